@@ -78,9 +78,11 @@ class StoredTable:
             return self._live(found)
         if set(on) <= set(self.keys):
             return self._live(self._latest(found))
-        later = self._scan(parts[1:]).select(F.struct(*self.keys).alias("key"), "_batch")
-        replaced = (F.struct(*self.keys) == F.col("key")) & (F.col("_batch") < F.col("later"))
-        return self._live(found.join(later.withColumnRenamed("_batch", "later"), replaced, "anti"))
+        # A later version of a found row need not match, and replaces it all the same.
+        key = F.struct(*self.keys)
+        later = self._scan(parts[1:]).select(key.alias("_key"), F.col("_batch").alias("_later"))
+        replaced = (key == F.col("_key")) & (F.col("_batch") < F.col("_later"))
+        return self._live(found.join(later, replaced, "anti"))
 
     def written_in(self, batch: int) -> DataFrame:
         """The rows that one batch added or changed."""

@@ -7,6 +7,7 @@ from cohortwise.incremental.stored_table import StoredTable
 from cohortwise.operators.order_lines import LOADED, ORDER_COLUMNS, type_order_lines
 from cohortwise.sources.scratch import cached, scratch_folder
 from cohortwise.sources.tables import read_table
+from cohortwise.sources.text_lines import read_lines
 
 _LINE = "line_id bigint, file_name string, line_number bigint"
 _ORDERS = f"""
@@ -49,3 +50,10 @@ def ingest_order_files(
     store = OrderFileStore(spark, store_dir or scratch_folder(spark, "order-files"))
     store.load(read_table(spark, data_dir, "order_csv_lines"))
     return store.outcomes()
+
+
+def load_text_files(spark: SparkSession, files: str, store_dir: str) -> DataFrame:
+    """Ingest order files straight from a path or pattern, rather than from a table of lines."""
+    store = OrderFileStore(spark, store_dir)
+    store.load(read_lines(spark, files))
+    return store.outcomes()

@@ -1,6 +1,6 @@
 """The Cox proportional hazards model of churn, h(t, x) = h0(t) * exp(coef . x)."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,19 +11,21 @@ from cohortwise.defaults import CHANNEL
 from cohortwise.errors import FitError
 from cohortwise.functions.numeric import constant, rank_among
 from cohortwise.models.kaplan_meier import DURATION, EVENT
-from cohortwise.models.partial_likelihood import Likelihood, evaluate
+from cohortwise.models.partial_likelihood import Likelihood, PartialLikelihood
 
 NUMERIC_COVARIATES = ("m0_gross_order_value", "m0_discount_share")
 
 # The modelled channels. The first is the baseline and gets no indicator.
 CHANNEL_LEVELS = ("creator_network", "direct", "google_ads", "meta_ads", "organic_search")
 
-MAX_STEPS = 30
+MAX_STEPS = 80
 STEP_TOLERANCE = 1e-9
+GAIN_TOLERANCE = 1e-10
+ROUNDING_SLACK = 1e-10
 SINGULAR_BELOW = 1e-11
 
-# Sums per duration are collected. This many hundredths of a month are over eighty years.
-MAX_DURATIONS = 100_000
+# A log hazard ratio this large across a covariate's usual spread is on its way to infinity.
+DIVERGED_ABOVE = 20
 
 
 def covariate_names(
@@ -61,23 +63,28 @@ def cox_design_matrix(
 class CoxModel:
     """A fitted model. Covariates that were constant are in ``covariates`` but not in ``fitted``.
 
-    ``likelihood`` is taken at the optimum, for covariates less ``means`` and over ``scales``.
+    ``likelihood`` is taken at the optimum, for covariates less ``centres`` and over ``scales``.
     """
 
     covariates: list[str]
     fitted: list[str]
     means: np.ndarray
+    centres: np.ndarray
     scales: np.ndarray
     coef: np.ndarray
     likelihood: Likelihood
 
     def score(self) -> Column:
-        """A subject's log hazard relative to one with the mean covariates."""
-        terms = zip(self.fitted, self.means.tolist(), self.coef.tolist())
-        return sum(((F.col(name) - mean) * coef for name, mean, coef in terms), F.lit(0.0))
+        """A subject's log hazard relative to that of one whose covariates are the ``centres``."""
+        terms = zip(self.fitted, self.centres.tolist(), self.coef.tolist())
+        return sum(((F.col(name) - centre) * coef for name, centre, coef in terms), F.lit(0.0))
+
+    def score_at(self, values: np.ndarray | float) -> float:
+        """The same score for given values of the fitted covariates."""
+        return float((values - self.centres) @ self.coef)
 
     def cumulative_hazard(self, months: Column) -> Column:
-        """Breslow's estimate of the hazard up to a tenure, at the mean covariates."""
+        """Breslow's estimate of the hazard up to a tenure, at a score of 0."""
         steps = constant([0.0, *self.likelihood.hazards.cumsum().tolist()], "array<double>")
         return steps[rank_among(months.cast("double"), self.likelihood.times.tolist())]
 
@@ -87,36 +94,56 @@ class CoxModel:
         return np.sqrt(np.diag(covariance)) / self.scales
 
 
+def _no_maximum(reason: str) -> FitError:
+    return FitError(f"the Cox likelihood has no unique finite maximum: {reason}")
+
+
 def _newton_step(likelihood: Likelihood) -> np.ndarray:
     information = likelihood.informations.sum(axis=0)
     size = np.sqrt(np.diag(likelihood.second_moments.sum(axis=0)))
-    if not np.all(size > 0) or np.any(
-        np.linalg.eigvalsh(information / np.outer(size, size)) < SINGULAR_BELOW
-    ):
-        raise FitError(
-            "the Cox likelihood has no unique finite maximum: "
-            "covariates are collinear, or they separate the churned from the retained"
-        )
+    if not np.all(size > 0):
+        raise _no_maximum("a covariate does not vary among those at risk when anyone churns")
+    if np.any(np.linalg.eigvalsh(information / np.outer(size, size)) < SINGULAR_BELOW):
+        raise _no_maximum("covariates are collinear, or separate the churned from the retained")
     return np.linalg.solve(information, likelihood.gradients.sum(axis=0))
 
 
-def _maximise(design: DataFrame, covariates: list[Column], ties: str) -> tuple:
-    """Newton's method with one pass over the subjects a step, halving steps that overshoot."""
-    coef = np.zeros(len(covariates))
-    current = evaluate(design, covariates, coef, ties)
+def _maximise(likelihood_at: Callable[[np.ndarray], Likelihood], size: int) -> tuple:
+    """Newton's method from zero, halving steps that overshoot."""
+    coef = np.zeros(size)
+    current = likelihood_at(coef)
     step = _newton_step(current)
     for _ in range(MAX_STEPS):
-        if np.all(np.abs(step) <= STEP_TOLERANCE * (1 + np.abs(coef))):
+        gain = step @ current.gradients.sum(axis=0)
+        if gain <= GAIN_TOLERANCE and np.all(np.abs(step) <= STEP_TOLERANCE):
             return coef, current
-        trial = evaluate(design, covariates, coef + step, ties)
-        if np.isfinite(trial.value) and trial.value >= current.value - 1e-10 * abs(current.value):
-            coef, current, step = coef + step, trial, _newton_step(trial)
-        else:
+        trial = likelihood_at(coef + step)
+        if not np.isfinite(trial.value) or trial.value < current.value * (1 + ROUNDING_SLACK):
             step = step / 2
-    raise FitError(
-        f"the Cox likelihood has no unique finite maximum: a coefficient is still growing "
-        f"after {MAX_STEPS} steps"
-    )
+        elif np.any(np.abs(coef + step) > DIVERGED_ABOVE):
+            raise _no_maximum("a coefficient grows without bound")
+        else:
+            coef, current, step = coef + step, trial, _newton_step(trial)
+    raise FitError(f"the Cox fit did not converge in {MAX_STEPS} steps")
+
+
+def _measure(design: DataFrame, covariates: Sequence[str]) -> dict[str, tuple]:
+    """The mean, centre and scale of each covariate that varies.
+
+    Quartiles give the centre and scale, so that one absurd amount costs the rest no precision.
+    """
+    summaries = [
+        F.struct(
+            F.avg(name), F.max(name) - F.min(name), F.percentile_approx(name, [0.25, 0.5, 0.75], 50)
+        )
+        for name in covariates
+    ]
+    measured = design.agg(*summaries).first()
+    return {
+        name: (mean, quartiles[1], quartiles[2] - quartiles[0] or extent)
+        for name, (mean, extent, quartiles) in zip(covariates, measured)
+        if extent
+    }
 
 
 def fit_cox(
@@ -127,16 +154,8 @@ def fit_cox(
     The design is read once per step, so pass a stored or cached table.
     """
     covariates = covariate_names() if covariates is None else list(covariates)
-    spreads = [
-        F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in covariates
-    ]
-    durations, *measured = design.agg(F.approx_count_distinct(DURATION), *spreads).first()
-    if durations > MAX_DURATIONS:
-        raise ValueError(f"about {durations} distinct durations: round them to a coarser grid")
-
-    varying = {name: spread for name, spread in zip(covariates, measured) if spread[2]}
-    means = np.array([mean for mean, _, _ in varying.values()])
-    scales = np.array([scale for _, scale, _ in varying.values()])
-    standardised = [(F.col(name) - mean) / scale for name, (mean, scale, _) in varying.items()]
-    coef, likelihood = _maximise(design, standardised, ties)
-    return CoxModel(covariates, list(varying), means, scales, coef / scales, likelihood)
+    varying = _measure(design, covariates)
+    means, centres, scales = np.array(list(varying.values())).reshape(-1, 3).T
+    standardised = [(F.col(name) - centre) / scale for name, (_, centre, scale) in varying.items()]
+    coef, likelihood = _maximise(PartialLikelihood(design, standardised, ties).at, len(varying))
+    return CoxModel(covariates, list(varying), means, centres, scales, coef / scales, likelihood)

@@ -77,9 +77,8 @@ def cox_adjusted_curves(
 
     The baseline hazard beside it is that of a subject whose covariates are all 0.
     """
-    at_mean = {
-        name: F.lit(mean) for name, mean in zip(model.fitted, model.means.tolist()) if name in averaged
-    }
+    means = dict(zip(model.fitted, model.means.tolist()))
+    at_mean = {name: F.lit(mean) for name, mean in means.items() if name in averaged}
     indicators = [name for name in model.fitted if name not in averaged]
     hazard = model.cumulative_hazard(F.col("tenure_month_t"))
     return (
@@ -90,7 +89,7 @@ def cox_adjusted_curves(
         .select(
             *keys,
             "tenure_month_t",
-            (hazard * math.exp(-model.means @ model.coef)).alias("baseline_cumulative_hazard"),
+            (hazard * math.exp(model.score_at(0.0))).alias("baseline_cumulative_hazard"),
             F.exp(-hazard * F.exp(model.score())).alias("adjusted_survival"),
         )
     )
@@ -100,14 +99,14 @@ def cox_customer_risk(
     design: DataFrame, model: CoxModel, keys: Sequence[str] = BY_CHANNEL, months_ahead: int = 3
 ) -> DataFrame:
     """Each active customer's relative risk and chance of churning in the coming months."""
-    tenure, risk = F.col(DURATION), F.exp(model.score())
+    tenure, score = F.col(DURATION), model.score()
     ahead = model.cumulative_hazard(tenure + months_ahead) - model.cumulative_hazard(tenure)
     return design.where(F.col(EVENT) == 0).select(
         "customer_id",
         *keys,
         tenure,
-        risk.alias("risk_multiplier"),
-        F.abs(F.expm1(-ahead * risk)).alias(f"churn_probability_{months_ahead}m"),
+        F.exp(score - model.score_at(model.means)).alias("risk_multiplier"),
+        F.abs(F.expm1(-ahead * F.exp(score))).alias(f"churn_probability_{months_ahead}m"),
     )
 
 

@@ -1,8 +1,9 @@
 """The Cox partial likelihood and its derivatives, from one Spark aggregation.
 
 Subjects matter only through sums of w, w * x and w * x * x' per duration, with w = exp(score).
-Durations have two decimal places, so those sums are a few thousand rows for any number of
-customers. Methods: Cox (1972), JRSS B 34; Efron (1977), JASA 72.
+Durations are taken to two decimal places, so those sums are at most 200 rows per month of
+follow-up, for any number of customers.
+Methods: Cox (1972), JRSS B 34; Efron (1977), JASA 72.
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortwise.functions.numeric import round_double
 from cohortwise.models.kaplan_meier import DURATION, EVENT
 
 _NODES = 12
@@ -52,64 +54,78 @@ def tie_fractions(events: int) -> tuple[np.ndarray, np.ndarray]:
     return 1 - remaining / events, np.concatenate([weights for _, weights in rules])
 
 
-def _duration_sums(subjects: DataFrame, covariates: Sequence[Column], coef: np.ndarray) -> tuple:
-    """Per duration: the moments of (1, x) at risk and of the events, and the events' plain sums."""
-    names = [f"x{index}" for index in range(len(covariates) + 1)]
-    upper = np.triu_indices(len(names))
-    score = sum((value * float(weight) for value, weight in zip(covariates, coef)), F.lit(0.0))
-    weighted = [f"sum(w * {names[row]} * {names[column]})" for row, column in zip(*upper)]
-    plain = [f"sum({name})" for name in names]
-    table = (
-        subjects.select(
-            F.col(DURATION).cast("double").alias("time"),
-            F.col(EVENT).alias("event"),
-            F.exp(score).alias("w"),
-            *[value.alias(name) for name, value in zip(names, [F.lit(1.0), *covariates])],
+def _breslow_fractions(events: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.zeros(1), np.full(1, events)
+
+
+class PartialLikelihood:
+    """The likelihood of some subjects, with ties treated as ``efron`` or ``breslow``."""
+
+    def __init__(self, subjects: DataFrame, covariates: Sequence[Column], ties: str = "efron"):
+        rules = {"efron": tie_fractions, "breslow": _breslow_fractions}
+        if ties not in rules:
+            raise ValueError(f"unknown treatment of ties: {ties}")
+        self._fractions = rules[ties]
+
+        # With a leading 1, the products x * x' also hold the sums of w and of w * x.
+        terms = {f"x{index}": value for index, value in enumerate([F.lit(1.0), *covariates])}
+        self._names = list(terms)
+        self._pairs = np.triu_indices(len(terms))
+        self._sums = [
+            *[F.sum(name) for name in terms],
+            *[F.expr(f"sum(w * x{row} * x{column})") for row, column in zip(*self._pairs)],
+        ]
+        self._subjects = subjects.select(
+            round_double(F.col(DURATION).cast("double"), 2).alias(DURATION),
+            EVENT,
+            *[value.alias(name) for name, value in terms.items()],
         )
-        .groupBy("time", "event")
-        .agg(*map(F.expr, [*weighted, *plain]))
-        .toArrow()
-    )
-    cells = np.column_stack([column.to_numpy() for column in table.columns])
-    times, time_index = np.unique(cells[:, 0], return_inverse=True)
-    sums = np.zeros((len(times), 2, cells.shape[1] - 2))
-    sums[time_index, cells[:, 1].astype(int)] = cells[:, 2:]
-
-    moments = np.zeros((len(times), 2, len(names), len(names)))
-    moments[..., upper[0], upper[1]] = moments[..., upper[1], upper[0]] = sums[..., : len(weighted)]
-    at_risk = moments.sum(axis=1)[::-1].cumsum(axis=0)[::-1]
-    event_sums = sums[:, 1, len(weighted) :]
-    churning = event_sums[:, 0] > 0
-    return times[churning], at_risk[churning], moments[churning, 1], event_sums[churning]
-
-
-def evaluate(
-    subjects: DataFrame, covariates: Sequence[Column], coef: np.ndarray, ties: str = "efron"
-) -> Likelihood:
-    """The likelihood at ``coef``, with tied durations treated as ``efron`` or ``breslow``."""
-    if ties not in ("efron", "breslow"):
-        raise ValueError(f"unknown treatment of ties: {ties}")
-    times, at_risk, leaving, event_sums = _duration_sums(subjects, covariates, coef)
-    events = event_sums[:, 0]
-    rules = [tie_fractions(int(count)) if ties == "efron" else ([0.0], [count]) for count in events]
-    time = np.repeat(np.arange(len(times)), [len(fractions) for fractions, _ in rules])
-    fraction = np.concatenate([[], *[fractions for fractions, _ in rules]])
-    weight = np.concatenate([[], *[weights for _, weights in rules]])
-
-    def per_time(terms: np.ndarray) -> np.ndarray:
-        totals = np.zeros((len(times), *terms.shape[1:]))
-        np.add.at(totals, time, np.einsum("i,i...->i...", weight, terms))
-        return totals
-
-    with np.errstate(all="ignore"):
-        remaining = at_risk[time] - fraction[:, None, None] * leaving[time]
-        mean = remaining[:, 0, 1:] / remaining[:, 0, :1]
-        second_moments = per_time(remaining[:, 1:, 1:] / remaining[:, :1, :1])
-        return Likelihood(
-            times=times,
-            value=event_sums[:, 1:].sum(axis=0) @ coef - weight @ np.log(remaining[:, 0, 0]),
-            gradients=event_sums[:, 1:] - per_time(mean),
-            informations=second_moments - per_time(mean[:, :, None] * mean[:, None, :]),
-            second_moments=second_moments,
-            hazards=events / at_risk[:, 0, 0],
+
+    def at(self, coef: np.ndarray) -> Likelihood:
+        """Evaluate the likelihood and its derivatives in one pass over the subjects."""
+        times, event_sums, leaving, at_risk = self._risk_sets(coef)
+        events = event_sums[:, 0]
+        rules = [self._fractions(int(count)) for count in events]
+        time = np.repeat(np.arange(len(times)), [len(fractions) for fractions, _ in rules])
+        fraction = np.concatenate([[], *[fractions for fractions, _ in rules]])
+        weight = np.concatenate([[], *[weights for _, weights in rules]])
+
+        def per_time(terms: np.ndarray) -> np.ndarray:
+            totals = np.zeros((len(times), *terms.shape[1:]))
+            np.add.at(totals, time, np.einsum("i,i...->i...", weight, terms))
+            return totals
+
+        with np.errstate(all="ignore"):
+            remaining = at_risk[time] - fraction[:, None, None] * leaving[time]
+            mean = remaining[:, 0, 1:] / remaining[:, 0, :1]
+            second_moments = per_time(remaining[:, 1:, 1:] / remaining[:, :1, :1])
+            return Likelihood(
+                times=times,
+                value=event_sums[:, 1:].sum(axis=0) @ coef - weight @ np.log(remaining[:, 0, 0]),
+                gradients=event_sums[:, 1:] - per_time(mean),
+                informations=second_moments - per_time(mean[:, :, None] * mean[:, None, :]),
+                second_moments=second_moments,
+                hazards=events / at_risk[:, 0, 0],
+            )
+
+    def _risk_sets(self, coef: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Per churn time: the events' plain sums, their weighted moments, and those at risk."""
+        products = [F.col(name) * weight for name, weight in zip(self._names[1:], coef.tolist())]
+        table = (
+            self._subjects.withColumn("w", F.exp(sum(products, F.lit(0.0))))
+            .groupBy(DURATION, EVENT)
+            .agg(*self._sums)
+            .toArrow()
         )
+        size = len(self._names)
+        cells = np.column_stack([column.to_numpy() for column in table.columns])
+        times, time = np.unique(cells[:, 0], return_inverse=True)
+        sums = np.zeros((len(times), 2, len(self._sums)))
+        sums[time, cells[:, 1].astype(int)] = cells[:, 2:]
+
+        rows, columns = self._pairs
+        moments = np.zeros((len(times), 2, size, size))
+        moments[..., rows, columns] = moments[..., columns, rows] = sums[..., size:]
+        at_risk = moments.sum(axis=1)[::-1].cumsum(axis=0)[::-1]
+        churning = sums[:, 1, 0] > 0
+        return times[churning], sums[churning, 1, :size], moments[churning, 1], at_risk[churning]

@@ -74,10 +74,13 @@ def fit_glm(training: DataFrame, label: Column, features: Sequence[str], family:
     if not varies or not encoded:
         return F.lit(round(mean, PREDICTION_PLACES))
 
+    # Spark starts a Poisson fit from the logarithms of the labels, with 0.1 for zero. That is
+    # close enough to converge only when the labels are of the order of 1.
+    unit = mean if family == "poisson" else 1.0
     examples = training.select(
-        label.alias("label"), array_to_vector(F.array(*encoded)).alias("features")
+        (label / unit).alias("label"), array_to_vector(F.array(*encoded)).alias("features")
     )
     model = GeneralizedLinearRegression(family=family, regParam=1 / rows, tol=1e-4).fit(examples)
     terms = [value * weight for value, weight in zip(encoded, model.coefficients.tolist())]
     prediction = _INVERSE_LINKS[family](sum(terms, F.lit(model.intercept)))
-    return round_double(prediction, PREDICTION_PLACES)
+    return round_double(prediction * unit, PREDICTION_PLACES)

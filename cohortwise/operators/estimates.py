@@ -139,16 +139,15 @@ def heavy_accounts(orders: DataFrame, min_share: float = 0.001) -> DataFrame:
     """
     tracked = F.lit(math.ceil(28 / min_share))
     reportable = F.lit(math.ceil(2 / min_share))
+    sketched = F.call_function("approx_top_k_accumulate", F.col("customer_id"), tracked)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    # Grouping by a constant gives no row for no orders, where merging no sketches would fail.
     return (
         orders.where(F.col("customer_id").isNotNull())
         .groupBy(whole_quotient(F.spark_partition_id(), SKETCHES_PER_MERGE))
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col("customer_id"), tracked).alias("sketch"),
-            F.count("*").alias("rows"),
-        )
+        .agg(sketched.alias("sketch"), F.count("*").alias("rows"))
+        .groupBy(F.lit(True))
         .agg(merged.alias("sketch"), F.sum("rows").alias("total_rows"))
-        .where(F.col("total_rows") > 0)
         .select(
             F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), reportable)),
             "total_rows",

@@ -7,6 +7,9 @@ from cohortwise.operators.skew import spread_out
 from cohortwise.operators.slices import SLICE
 from cohortwise.plans.layers import Layers
 from cohortwise.plans.planning import SEGMENT, usable_segments
+from cohortwise.sources import exports
+from cohortwise.sources.schemas import PAYBACK_MART
+from cohortwise.sources.scratch import scratch_folder
 
 
 def flag_paid_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +99,13 @@ def payback_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return payback.payback_status(cumulative_margin_ltv(spark, data_dir))
 
 
+def write_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The finished payback mart as the readers of its CSV export get it."""
+    path = f"{scratch_folder(spark, 'export')}/payback"
+    exports.write_mart(Layers.from_parquet(spark, data_dir).payback_mart, path)
+    return exports.read_raw_csv(spark, path, PAYBACK_MART)
+
+
 def customer_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order span, order count and margin of every customer id, registered or not."""
     return lifetimes.customer_lifetimes(Layers.from_parquet(spark, data_dir).orders)

@@ -43,3 +43,8 @@ def standalone(select: str) -> str:
 def statement(name: str) -> str:
     """The self-contained SQL of the named query."""
     return standalone(_files()[name])
+
+
+def stated_names() -> set[str]:
+    """The names that have a statement."""
+    return set(_files())

@@ -2,6 +2,7 @@
 
 import math
 from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -11,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortwise.sources.schemas import INPUTS
+from cohortwise.sources.tables import small_table
 from cohortwise.sql_statements import standalone
 
 
@@ -24,6 +26,23 @@ def order(order_id, customer, time, gross=100.0, discount=0.0, cogs=0.0, refund=
     return (order_id, customer, time, gross, discount, cogs, refund, status)
 
 
+def input_table(spark, name, rows):
+    """Rows as a DataFrame with the schema of the input table ``name``."""
+    return small_table(spark, rows, INPUTS[name])
+
+
+def subjects_table(spark, rows, covariates=()):
+    """Survival subjects from rows of channel, duration, event and covariates."""
+    schema = "acquisition_channel_id string, observed_duration_t decimal(18,2), event_churned_e int"
+    exact = [(channel, Decimal(f"{duration:.2f}"), *rest) for channel, duration, *rest in rows]
+    return small_table(spark, exact, ", ".join([schema, *[f"{name} double" for name in covariates]]))
+
+
+def rows_of(result):
+    """A DataFrame's rows as tuples."""
+    return tuples(result.toArrow())
+
+
 def write_table(path, name, rows):
     """Write rows as one Parquet file with the schema of the input table ``name``."""
     schema = to_arrow_schema(StructType.fromDDL(INPUTS[name]))
