@@ -40,7 +40,7 @@ class OrderBook:
 
         Any revision beats the first load, so only earlier revisions are read.
         """
-        revised = self.table.lookup(arrived, ["order_id"], through=batch - 1, after=0)
+        revised = self.table.lookup(arrived, "order_id", through=batch - 1, after=0)
         self.table.write(batch, revisions.newer_than(revisions.latest_revisions(arrived), revised))
 
     def orders(self) -> DataFrame:
@@ -49,12 +49,12 @@ class OrderBook:
 
     def orders_of(self, customers: DataFrame, through: int) -> DataFrame:
         """The orders of some customers after a batch."""
-        return _standing(self.table.lookup(customers, ["customer_id"], through))
+        return _standing(self.table.lookup(customers, "customer_id", through))
 
     def changes(self, batch: int) -> tuple[DataFrame, DataFrame]:
         """The order versions that a batch ended, and those that it began."""
         written = self.table.written_in(batch)
-        ended = self.table.lookup(written, ["order_id"], through=batch - 1)
+        ended = self.table.lookup(written, "order_id", through=batch - 1)
         return _standing(ended), _standing(written)
 
 
@@ -76,17 +76,14 @@ class FactStore:
                 self._refresh(batch, ended, begun)
 
     def _refresh(self, batch: int, ended: DataFrame, begun: DataFrame) -> None:
-        """Rebuild the histories that lost or gained an order, and drop orders that left them."""
-        owners = ["order_id", "customer_id"]
-        with (
-            cached(ended.select(*owners).union(begun.select(*owners))) as changed,
-            cached(self.book.orders_of(changed, batch)) as orders,
-        ):
-            registrations = matching(self.registrations, changed, ["customer_id"])
-            kept = matching(begun, registrations, ["customer_id"])
-            stale = changed.select("order_id").subtract(kept.select("order_id"))
-            rows = self._build(registrations, orders).unionByName(stale, allowMissingColumns=True)
-            self.table.write(batch, rows, removed=F.col("customer_id").isNull())
+        """Drop the ended orders, and rebuild the histories that lost or gained one."""
+        with cached(ended.select("order_id", "customer_id")) as stale:
+            affected = stale.select("customer_id").union(begun.select("customer_id"))
+            registrations = matching(self.registrations, affected, "customer_id")
+            with cached(self.book.orders_of(affected, batch).drop("order_status")) as orders:
+                rebuilt = self._build(registrations, orders)
+                rows = rebuilt.unionByName(stale.select("order_id"), allowMissingColumns=True)
+                self.table.write(batch, rows, removed=F.col("customer_id").isNull())
 
     @staticmethod
     def _build(registrations: DataFrame, orders: DataFrame) -> DataFrame:

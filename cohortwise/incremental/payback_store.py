@@ -83,12 +83,12 @@ class PaybackStore:
         with (
             cached(cohorts.customer_months(ended).select(*self.months.columns)) as less,
             cached(less.select("customer_id").union(begun.select("customer_id"))) as affected,
-            cached(self.months.lookup(affected, ["customer_id"], batch - 1)) as before,
+            cached(self.months.lookup(affected, "customer_id", batch - 1)) as before,
         ):
             after = _net(before, less, plus, CUSTOMER_MONTH, "total_orders")
             self.months.write(batch, after, removed=F.col("total_orders") == 0)
 
-            registrations = matching(self.registrations, affected, ["customer_id"])
+            registrations = matching(self.registrations, affected, "customer_id")
             old_part = self._activity(before, registrations)
             new_part = self._activity(self.months.written_in(batch), registrations)
             active = "active_retained_customers"

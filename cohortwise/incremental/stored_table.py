@@ -42,7 +42,10 @@ class StoredTable:
         return max((part.last for part in self._parts()), default=-1)
 
     def write(self, batch: int, rows: DataFrame, removed: Column | bool = False) -> None:
-        """Store a batch unless it is there already. Rows that are ``removed`` delete their key."""
+        """Store a batch unless it is there already.
+
+        A row that is ``removed`` deletes its key, unless the batch also has a new row for it.
+        """
         if batch <= self.last_batch():
             return
         marks = [F.lit(batch).cast("long").alias("_batch"), F.lit(removed).alias("_removed")]
@@ -66,9 +69,9 @@ class StoredTable:
         return self._live(untouched.unionByName(self._latest(changes)))
 
     def lookup(
-        self, wanted: DataFrame, on: Sequence[str], through: int | None = None, after: int = -1
+        self, wanted: DataFrame, on: str, through: int | None = None, after: int = -1
     ) -> DataFrame:
-        """The rows that match ``wanted`` in the columns ``on``, if written ``after`` a batch."""
+        """The rows that match ``wanted`` in the column ``on``, if written ``after`` a batch."""
         parts = [part for part in self._parts(through) if part.last > after]
         rows = self._scan(parts).where(F.col("_batch") > after)
         if not parts:
@@ -76,7 +79,7 @@ class StoredTable:
         found = matching(rows, wanted, on)
         if not self.keys or len(parts) == 1:
             return self._live(found)
-        if set(on) <= set(self.keys):
+        if on in self.keys:
             return self._live(self._latest(found))
         # A later version of a found row need not match, and replaces it all the same.
         key = F.struct(*self.keys)
@@ -119,7 +122,8 @@ class StoredTable:
         rows.write.parquet(f"{self.folder.path}/batches-{first:08d}-{last:08d}-{uuid.uuid4().hex}")
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        return keep_first(rows, self.keys, [F.desc("_batch")]) if self.keys else rows
+        newest_first = [F.desc("_batch"), F.asc("_removed")]
+        return keep_first(rows, self.keys, newest_first) if self.keys else rows
 
     def _live(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col("_removed")).select(*self.columns)

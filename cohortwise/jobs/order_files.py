@@ -31,7 +31,7 @@ class OrderFileStore:
         accepted = F.col("reason") == LOADED
         with cached(type_order_lines(lines).withColumnRenamed("outcome", "reason")) as typed:
             for table, belongs in ((self.orders, accepted), (self.quarantine, ~accepted)):
-                stored = table.lookup(files, ["file_name"])
+                stored = table.lookup(files, "file_name")
                 unseen = typed.where(belongs).join(stored, ["file_name", "line_number"], "anti")
                 table.write(table.last_batch() + 1, unseen)
 

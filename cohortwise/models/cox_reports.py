@@ -12,6 +12,7 @@ from cohortwise.functions.numeric import rank_among
 from cohortwise.models.cox import NUMERIC_COVARIATES, SINGULAR_BELOW, CoxModel
 from cohortwise.models.kaplan_meier import DURATION, EVENT
 from cohortwise.operators.order_statistics import ordered_pairs, with_score_bands
+from cohortwise.operators.skew import spread_out
 from cohortwise.sources.tables import small_table
 
 
@@ -128,7 +129,7 @@ def cox_concordance(
         with_score_bands(design.withColumn("score", model.score()))
         .groupBy(*keys, "band", "score", DURATION, EVENT)
         .count()
-        .repartition(*keys, "band")
+        .transform(spread_out, [*keys, "band"])
         .withColumn("exit", exit_number)
         .withColumn("bit", F.explode(F.lit(bits)))
         .where(outlives | (F.col(EVENT) == 1))

@@ -196,7 +196,7 @@ def bootstrap_ltv_intervals(
         customers >= min_customers, F.percentile(F.when(~is_sample, mean), [tail, 1 - tail])
     )
     return (
-        spread_out(totals, [*keys, "block"])
+        spread_out(totals, ["block"])
         .withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
         .withColumn("weight", weight)
         .groupBy(*keys, "replicate")

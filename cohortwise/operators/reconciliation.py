@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.functions.dates import month_start
 from cohortwise.functions.money import sum_money, to_amount, total_money
+from cohortwise.operators.skew import lookup_join
 from cohortwise.operators.staging import is_stageable_order
 
 
@@ -19,10 +20,16 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _known_ids(customers: DataFrame) -> DataFrame:
+    return customers.select("customer_id").distinct().withColumn("known", F.lit(True))
+
+
 def orphan_keys(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
     """The customer ids that have orders but no registration."""
+    identified = raw_orders.where(F.col("customer_id").isNotNull())
     return (
-        raw_orders.where(F.col("customer_id").isNotNull())
+        lookup_join(identified, _known_ids(raw_customers), "customer_id", "left")
+        .where(F.col("known").isNull())
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("order_rows"),
@@ -30,7 +37,6 @@ def orphan_keys(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
             F.min("order_timestamp").alias("first_order_timestamp"),
             F.max("order_timestamp").alias("last_order_timestamp"),
         )
-        .join(raw_customers.select("customer_id").distinct(), "customer_id", "left_anti")
     )
 
 
@@ -45,11 +51,10 @@ def reconcile_order_layers(
         F.count(F.when(staged, F.col("order_timestamp"))).alias("dated"),
         sum_money(F.when(staged, to_amount(F.col("gross_order_value")))).alias("staged_gross"),
     )
-    registered = customers.select("customer_id").distinct().withColumn("known", F.lit(True))
     kept = (
         resolved.groupBy("customer_id", "order_month")
         .agg(F.count("*").alias("orders"), sum_money("gross_order_value").alias("gross"))
-        .join(registered, "customer_id", "left")
+        .join(_known_ids(customers), "customer_id", "left")
         .groupBy("order_month")
         .agg(
             F.sum("orders").alias("resolved"),

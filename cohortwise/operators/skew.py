@@ -27,11 +27,6 @@ def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
     return left.join(right.select(*keys).toDF(*others), equal, how)
 
 
-def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys occur in ``wanted``; while those are few, ``rows`` is only scanned."""
-    return same_keys(rows, broadcast_if_small(wanted.select(*keys), BROADCAST_KEYS), keys, "semi")
-
-
 def spread_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition rows by ``keys`` over all cores before each is expanded into many.
 
@@ -109,3 +104,13 @@ def lookup_join(
     shuffled = rows.where(~in_place).join(lookup, key, how)
     hot_lookup = F.broadcast(lookup.where(F.col(key).isin(list(hot))))
     return shuffled.unionByName(rows.where(in_place).join(hot_lookup, key, how))
+
+
+def matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``wanted``. While those are few, none is shuffled."""
+    keys = wanted.select(key)
+    if keys.count() <= BROADCAST_KEYS:
+        found = rows.join(F.broadcast(keys), key, "semi")
+    else:
+        found = lookup_join(rows, keys.distinct(), key)
+    return found.select(*rows.columns)

@@ -16,7 +16,8 @@ from cohortwise.operators.valuation import plan_hazard
 
 # A total this close to the acquisition cost has reached it but for floating-point error.
 PAYBACK_TOLERANCE = 1e-9
-NEWTON_STEPS = 12
+NEWTON_STEPS = 20
+NEWTON_TOLERANCE = 1e-10
 
 
 def _later_margins(horizon: int) -> Column:
@@ -86,39 +87,55 @@ def scenario_valuation(
     )
 
 
-def breakeven_hurdle_rate(
-    plans: DataFrame, keys: Sequence[str] = BY_CHANNEL, horizon: int = HORIZON_MONTHS
-) -> DataFrame:
-    """The cost of capital at which each plan just repays its acquisition cost.
+def _discount_to_reach(target: Column, margins: Column) -> Column:
+    """The monthly discount factor at which later margins, last month first, are worth ``target``.
 
-    The logarithm of present value is convex and nearly linear in ln(1 + r). Newton's method on
-    it therefore climbs from 0 to the root in a few steps, however large the rate is.
+    The logarithm of their value is convex and nearly linear in that of the factor. Newton's
+    method on it therefore descends from 1 to the root in a few steps, however small that is.
     """
-    cac, opening = F.col("cac"), F.col("m0")
 
-    def newton_step(force: Column) -> Column:
-        def present(period: Column) -> Column:
-            return period["margin"] * F.exp(-force * period["month"])
+    def pair(first: Column, second: Column) -> Column:
+        return F.struct(first.alias("first"), second.alias("second"))
+
+    def newton_step(state: Column) -> Column:
+        factor, previous = state["first"], state["second"]
+
+        def discount_a_month(sums: Column, margin: Column) -> Column:
+            value = (sums["first"] + margin) * factor
+            return pair(value, sums["second"] * factor + value)
+
+        def improve(sums: Column) -> Column:
+            value, month_weighted = sums["first"], sums["second"]
+            return pair(factor * F.pow(target / value, value / month_weighted), factor)
 
-        value = array_sum("margins", present)
-        mean_wait = array_sum("margins", lambda period: period["month"] * present(period)) / value
-        return force + F.log(value / (cac - opening)) / mean_wait
+        improved = F.aggregate(margins, pair(F.lit(0.0), F.lit(0.0)), discount_a_month, improve)
+        return F.when(previous > factor * (1 + NEWTON_TOLERANCE), improved).otherwise(state)
 
+    return iterate(pair(F.lit(1.0), F.lit(2.0)), newton_step, NEWTON_STEPS)["first"]
+
+
+def breakeven_hurdle_rate(
+    plans: DataFrame, keys: Sequence[str] = BY_CHANNEL, horizon: int = HORIZON_MONTHS
+) -> DataFrame:
+    """The cost of capital at which each plan just repays its acquisition cost, if there is one."""
+    cac, opening, margins = F.col("cac"), F.col("m0"), F.col("margins")
     outcome = (
         F.when(cac <= 0, "no_cost")
         .when(opening >= cac, "immediate")
-        .when(opening + array_sum("margins", lambda period: period["margin"]) <= cac, "never")
+        .when(opening + array_sum(margins, lambda margin: margin) <= cac, "never")
         .otherwise("solved")
     )
-    force = F.when(F.col("outcome") == "solved", iterate(F.lit(0.0), newton_step, NEWTON_STEPS))
+    in_question = (cac > 0) & (opening < cac)
+    growth = F.when(F.col("outcome") == "solved", 1 / _discount_to_reach(cac - opening, margins))
     return (
-        plans.withColumn("margins", _later_margins(horizon))
+        spread_out(plans, keys)
+        .withColumn("margins", F.when(in_question, F.reverse(_later_margins(horizon)["margin"])))
         .withColumn("outcome", outcome)
-        .withColumn("force", force)
+        .withColumn("growth", growth)
         .select(
             *keys,
             "outcome",
-            F.expm1("force").alias("monthly_rate"),
-            F.expm1(12 * F.col("force")).alias("annual_rate"),
+            (F.col("growth") - 1).alias("monthly_rate"),
+            (F.col("growth") ** 12 - 1).alias("annual_rate"),
         )
     )

@@ -37,8 +37,8 @@ class SignupConversion(StreamJob):
             self._recount(batch, self.signups.read(batch), self.orders.read(batch))
             return
         with cached(self._affected(batch)) as affected:
-            signups = self.signups.lookup(affected, ["customer_id"], batch)
-            self._recount(batch, signups, self.orders.lookup(affected, ["customer_id"], batch))
+            signups = self.signups.lookup(affected, "customer_id", batch)
+            self._recount(batch, signups, self.orders.lookup(affected, "customer_id", batch))
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -46,7 +46,7 @@ class SignupConversion(StreamJob):
     def _affected(self, batch: int) -> DataFrame:
         """Customers with a new signup, or a new order near one. Regular buyers are neither."""
         orders = self.orders.written_in(batch)
-        signups = self.signups.lookup(orders, ["customer_id"], batch)
+        signups = self.signups.lookup(orders, "customer_id", batch)
         ordering = conversion.orders_near_signups(orders, signups).select("customer_id")
         return ordering.union(self.signups.written_in(batch).select("customer_id")).distinct()
 

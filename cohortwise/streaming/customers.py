@@ -33,7 +33,7 @@ class CustomerLifetimes(StreamJob):
 
     def apply(self, arrived: DataFrame, batch: int) -> None:
         orders = self.ingest.admit(arrived, batch)
-        stored = self.table.lookup(orders, ["customer_id"], batch - 1)
+        stored = self.table.lookup(orders, "customer_id", batch - 1)
         parts = lifetimes.customer_lifetimes(orders).unionByName(stored)
         self.table.write(batch, lifetimes.merge_lifetimes(parts))
 
@@ -53,7 +53,7 @@ class ActivitySpells(StreamJob):
 
     def apply(self, arrived: DataFrame, batch: int) -> None:
         orders = self.ingest.admit(arrived, batch)
-        stored = self.table.lookup(orders, ["customer_id"], batch - 1)
+        stored = self.table.lookup(orders, "customer_id", batch - 1)
         merged = lifetimes.merge_spells(lifetimes.order_bursts(orders).unionByName(stored))
         changes = changed_rows(stored, merged, self.table.keys).select("*", "new.*")
         self.table.write(batch, changes, removed=F.col("change_type") == "deleted")

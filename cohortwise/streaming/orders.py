@@ -65,7 +65,7 @@ class OrderIngest(StreamJob):
         month = F.col("order_month")
         months = staged.agg(F.collect_set(month)).first()[0]
         stored = self.table.read(batch - 1).where(month.isin(months) | month.isNull())
-        return matching(stored, staged, ["order_id"])
+        return matching(stored, staged, "order_id")
 
 
 class OrderChecks(StreamJob):
@@ -77,7 +77,7 @@ class OrderChecks(StreamJob):
         self.raw_customers = raw_customers
 
     def apply(self, arrived: DataFrame, batch: int) -> None:
-        registrations = matching(self.raw_customers, arrived, ["customer_id"])
+        registrations = matching(self.raw_customers, arrived, "customer_id")
         flagged = quality.flag_order_faults(arrived, registrations)
         _add_to(self.table, batch, quality.daily_fault_counts(flagged))
 
@@ -97,7 +97,7 @@ class DailyChannelMargin(StreamJob):
 
     def apply(self, arrived: DataFrame, batch: int) -> None:
         orders = self.ingest.admit(arrived, batch)
-        customers = staging.resolve_customers(matching(self.registrations, orders, ["customer_id"]))
+        customers = staging.resolve_customers(matching(self.registrations, orders, "customer_id"))
         amounts = ("gross_order_value", "net_order_revenue", "gross_contribution_margin")
         totals = reporting.totals_by_registration(
             customers,

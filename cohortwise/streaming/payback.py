@@ -23,7 +23,7 @@ class CohortPayback(StreamJob):
 
     def apply(self, arrived: DataFrame, batch: int) -> None:
         dated = staging.stage_orders(arrived).where(F.col("order_timestamp").isNotNull())
-        stored = self.orders.lookup(dated, ["order_id"], batch - 1)
+        stored = self.orders.lookup(dated, "order_id", batch - 1)
         rivals = dated.withColumn("is_new", F.lit(True)).unionByName(
             stored.withColumn("is_new", F.lit(False))
         )

@@ -30,13 +30,13 @@ def test_it_behaves_like_a_dictionary_with_history(spark, tmp_path, monkeypatch)
         written = [row for row in changes.items() if row[1]]
         assert_rows_equal(rows_of(table.written_in(batch)), written)
 
-    wanted = small_table(spark, [(None, 1), ("a", 1)], SCHEMA)
+    wanted = small_table(spark, [("b", 1), ("a", 1), ("a", None)], SCHEMA)
     for batch, state in enumerate(states):
         assert_rows_equal(rows_of(table.read(batch)), state.items())
-        by_key = [row for row in state.items() if row[0] in (None, "a")]
-        assert_rows_equal(rows_of(table.lookup(wanted, ["key"], batch)), by_key)
+        by_key = [row for row in state.items() if row[0] in ("a", "b")]
+        assert_rows_equal(rows_of(table.lookup(wanted, "key", batch)), by_key)
         by_value = [row for row in state.items() if row[1] == 1]
-        assert_rows_equal(rows_of(table.lookup(wanted, ["value"], batch)), by_value)
+        assert_rows_equal(rows_of(table.lookup(wanted, "value", batch)), by_value)
 
     read = {name.rsplit("/", 2)[1] for name in table.read().inputFiles()}
     assert len(read) == 4
