@@ -53,7 +53,9 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
         function
         for module in (backlog, runs, *_TOPICS, steps)
         for name, function in vars(module).items()
-        if inspect.getmodule(function) is module and not name.startswith("_")
+        if inspect.getmodule(function) is module
+        and not name.startswith("_")
+        and "data_dir" in inspect.signature(function).parameters
     ]
     return {function.__name__: function for function in (*_JOBS, *found)}
 

@@ -59,7 +59,9 @@ def array_sum(items: Column | str, term: Callable[[Column], Column]) -> Column:
     return F.aggregate(items, F.lit(0.0), lambda total, item: total + term(item))
 
 
-def bisect(rising: Callable[[Column], Column], low: Column, high: Column, steps: int = 48) -> Column:
+def bisect(
+    rising: Callable[[Column], Column], low: Column, high: Column, steps: int = 48
+) -> Column:
     """The root of a rising function between two bounds, separately in every row."""
 
     def halve(bracket: Column) -> Column:

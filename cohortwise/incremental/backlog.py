@@ -50,4 +50,4 @@ def restate_cohort_payback(
     published = PaybackStore(spark, store, *fixed)
     for batch in range(published.mart.last_batch() + 1, book.table.last_batch() + 1):
         published.apply(batch, *book.changes(batch))
-    return published.log.read()
+    return published.log.read().drop("restated_in")

@@ -31,7 +31,7 @@ _LOG = """
     old_active_retained_customers bigint, new_active_retained_customers bigint,
     old_cumulative_net_margin decimal(18,2), new_cumulative_net_margin decimal(18,2),
     old_channel_cac double, new_channel_cac double,
-    old_payback_status string, new_payback_status string
+    old_payback_status string, new_payback_status string, restated_in int
 """
 
 
@@ -111,6 +111,6 @@ class PaybackStore:
             sides = {
                 f"{side}_{name}": F.col(side)[name] for side in ("old", "new") for name in _LOGGED
             }
-            self.log.write(batch, changes.withColumns(sides))
+            self.log.write(batch, changes.withColumns({**sides, "restated_in": F.lit(batch)}))
             cells = changes.select(*CELL, "change_type", "new.*")
             self.mart.write(batch, cells, removed=F.col("change_type") == "deleted")

@@ -91,9 +91,10 @@ class StoredTable:
         """The rows that one batch added or changed."""
         return self._live(self._scan(self._parts(batch)[-1:]).where(F.col("_batch") == batch))
 
-    def superseded(self) -> list[str]:
-        """The folders that the latest state does not read, for a retention policy to expire."""
-        return sorted(part.path for part in set(self._listed()) - set(self._parts()))
+    def superseded(self, since: int) -> list[str]:
+        """The folders that no state from batch ``since`` on reads, for a retention policy."""
+        unread = set(self._listed()) - set(self._parts(since))
+        return sorted(part.path for part in unread if part.last <= since)
 
     def _listed(self) -> list[_Part]:
         found = [re.fullmatch(r"batches-(\d+)-(\d+)-\w+", name) for name in self.folder.names()]

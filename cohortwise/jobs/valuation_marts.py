@@ -9,6 +9,7 @@ from cohortwise.defaults import BY_CHANNEL, CHANNEL
 from cohortwise.jobs import marts
 from cohortwise.models import cox, cox_reports, kaplan_meier, weibull
 from cohortwise.operators import cohorts, measured_value, quality, valuation
+from cohortwise.operators.skew import spread_out
 from cohortwise.plans.planning import SEGMENT, usable_segments
 from cohortwise.sources import schemas
 from cohortwise.sources.exports import publish, read_export
@@ -50,9 +51,8 @@ def export_valuation_marts(
     Standard plans have no ``segment_id``. Returns the main figures of both exports.
     """
     output = output_dir or scratch_folder(spark, "valuation-marts")
-    plans = usable_segments(spark, data_dir).unionByName(
-        valuation.standard_plans(spark), allowMissingColumns=True
-    )
+    segments, standard = usable_segments(spark, data_dir), valuation.standard_plans(spark)
+    plans = spread_out(segments.unionByName(standard, allowMissingColumns=True), SEGMENT)
     projections = valuation.round_projection(valuation.dcf_ltv_projections(plans, SEGMENT))
     publish({CURVES: valuation.survival_curves(plans, SEGMENT), PROJECTIONS: projections}, output)
     return _side_by_side(

@@ -32,14 +32,19 @@ def _at_risk(keys: Sequence[str]) -> Column:
     return F.sum(leaving).over(everyone) - F.sum(leaving).over(in_order) + leaving
 
 
-def life_table(subjects: DataFrame, keys: Sequence[str] = BY_CHANNEL) -> DataFrame:
-    """Churned and censored subjects per group and duration; null keys drop out."""
+def life_table(
+    subjects: DataFrame, keys: Sequence[str] = BY_CHANNEL, weight: Column | int = 1
+) -> DataFrame:
+    """Churned and censored subjects per group and duration; null keys drop out.
+
+    Each row stands for ``weight`` subjects.
+    """
     return (
         subjects.dropna(subset=[*keys, DURATION, EVENT])
         .groupBy(*keys, DURATION)
         .agg(
-            F.count_if(F.col(EVENT) == 1).alias("churn_events"),
-            F.count_if(F.col(EVENT) == 0).alias("censored"),
+            F.sum(F.col(EVENT) * weight).alias("churn_events"),
+            F.sum((1 - F.col(EVENT)) * weight).alias("censored"),
         )
     )
 

@@ -91,9 +91,8 @@ class PartialLikelihood:
         weight = np.concatenate([[], *[weights for _, weights in rules]])
 
         def per_time(terms: np.ndarray) -> np.ndarray:
-            totals = np.zeros((len(times), *terms.shape[1:]))
-            np.add.at(totals, time, np.einsum("i,i...->i...", weight, terms))
-            return totals
+            starts = np.searchsorted(time, np.arange(len(times)))
+            return np.add.reduceat(np.einsum("i,i...->i...", weight, terms), starts)
 
         with np.errstate(all="ignore"):
             remaining = at_risk[time] - fraction[:, None, None] * leaving[time]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.defaults import BY_CHANNEL, WEIBULL_RATE
 from cohortwise.errors import FitError
+from cohortwise.functions.finance import weibull_hazard
 from cohortwise.functions.numeric import array_sum, bisect, constant
 from cohortwise.models.kaplan_meier import DURATION, subject_counts
 from cohortwise.operators.skew import spread_out
@@ -125,3 +126,16 @@ def fit_weibull_per_group(table: DataFrame, keys: Sequence[str]) -> DataFrame:
         .select(*keys, "customers", "churned_customers", _rate(shape).alias("rate"), shape)
         .withColumn("median_lifetime", F.pow(F.log(F.lit(2)), 1 / shape) / F.col("rate"))
     )
+
+
+def fit_gap(fit: DataFrame, curves: DataFrame, keys: Sequence[str] = BY_CHANNEL) -> DataFrame:
+    """How far each fitted curve lies above its Kaplan-Meier curve, and whether within bounds."""
+    fitted = F.exp(-weibull_hazard(F.col("tenure_month_t"), F.col("channel_rate"), F.col("shape")))
+    return curves.join(fit, list(keys)).select(
+        *keys,
+        "tenure_month_t",
+        "survival_probability_s_t",
+        fitted.alias("weibull_survival_s_t"),
+        (fitted - F.col("survival_probability_s_t")).alias("survival_gap"),
+        fitted.between(F.col("ci_lower_bound"), F.col("ci_upper_bound")).alias("within_bounds"),
+    )

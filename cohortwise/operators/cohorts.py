@@ -72,7 +72,7 @@ def cohort_sizes(cohorts: DataFrame, keys: Sequence[str] = BY_CHANNEL) -> DataFr
 
 
 def customer_months(orders: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """One row per customer and month with orders: their count and whichever amounts they have."""
+    """One row per customer and month with orders: their span, their count and any amounts."""
     totals = [
         sum_money(amount).alias(name)
         for amount, name in PERIOD_TOTALS.items()
@@ -83,7 +83,12 @@ def customer_months(orders: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return (
         orders.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id", "order_month", *carry)
-        .agg(F.count("*").alias("total_orders"), *totals)
+        .agg(
+            F.min("order_timestamp").alias("first_in_month"),
+            F.max("order_timestamp").alias("last_in_month"),
+            F.count("*").alias("total_orders"),
+            *totals,
+        )
     )
 
 

@@ -121,6 +121,19 @@ def as_subjects(
     )
 
 
+def months_with_lifetimes(
+    months: DataFrame, cutoff: datetime = STUDY_CUTOFF, inactive_days: int = INACTIVE_DAYS
+) -> DataFrame:
+    """Give every customer month the duration and churn event of its customer."""
+    customer = Window.partitionBy("customer_id")
+    span = {
+        "first_order_timestamp": F.min("first_in_month").over(customer),
+        "last_order_timestamp": F.max("last_in_month").over(customer),
+        "lifetime_orders_count": F.sum("total_orders").over(customer),
+    }
+    return churn_event(observed_duration(months.withColumns(span)), cutoff, inactive_days)
+
+
 def customer_survival_input(
     customers: DataFrame,
     orders: DataFrame,
@@ -177,10 +190,11 @@ def _state_changes(orders: DataFrame, inactive_days: int) -> DataFrame:
     in_order = Window.partitionBy("customer_id").orderBy("seen")
     lapse = F.max("order_timestamp") + dates.days(inactive_days) + dates.micros(1)
     lapsed_before, seen_next = F.lag("lapses").over(in_order), F.lead("seen").over(in_order)
+    seen, lapses = F.col("seen"), F.col("lapses")
     months = {
-        "new_customers": F.when(lapsed_before.isNull(), F.col("seen")),
-        "newly_churned": F.when(seen_next.isNull() | (F.col("lapses") < seen_next), F.col("lapses")),
-        "reactivated": F.when(lapsed_before < F.col("seen"), F.col("seen")),
+        "new_customers": F.when(lapsed_before.isNull(), seen),
+        "newly_churned": F.when(seen_next.isNull() | (lapses < seen_next), lapses),
+        "reactivated": F.when(lapsed_before < seen, seen),
     }
     return (
         orders.groupBy("customer_id", _first_snapshot_at(F.col("order_timestamp")).alias("seen"))

@@ -18,8 +18,7 @@ from cohortwise.sources.schemas import ORDER_FACT
 def history_slices(orders: DataFrame, min_slice_rows: int = HOT_ROWS) -> Slices:
     """Cut long order histories by time and, within one instant, by order id."""
     order = [epoch_micros(F.col("order_timestamp")), F.col("order_id")]
-    dated = orders.dropna(subset=["order_id", "order_timestamp"])
-    return Slices.measure(dated, "customer_id", order, min_slice_rows)
+    return Slices.measure(orders, "customer_id", order, min_slice_rows)
 
 
 def order_sequence(orders: DataFrame, slices: Slices) -> DataFrame:

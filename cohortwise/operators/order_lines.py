@@ -30,18 +30,16 @@ def split_order_csv(lines: DataFrame) -> DataFrame:
     kind = (
         F.when(F.col("line_text").isin("", _BYTE_ORDER_MARK), "blank")
         .when(~F.size(fields).eqNullSafe(len(FIELDS)), "malformed")
-        .when(unquote(F.get(fields, 0)) == FIELDS[0], "header")
+        .when(F.get(fields, 0) == FIELDS[0], "header")
         .otherwise("record")
     )
     is_record = F.col("line_kind") == "record"
-    texts = {
-        name: F.when(is_record, unquote(F.get(fields, index))) for index, name in enumerate(FIELDS)
-    }
+    texts = {name: F.when(is_record, F.get(fields, index)) for index, name in enumerate(FIELDS)}
     line = F.regexp_replace("line_text", f"^{_BYTE_ORDER_MARK}", "")
     # Splitting inside a generator stops later filters from being pushed below the split,
-    # where each of their references to a field would repeat it.
+    # where they would repeat it for every field that they use.
     return (
-        lines.withColumn("fields", F.explode(F.array(split_fields(line))))
+        lines.withColumn("fields", F.explode(F.array(F.transform(split_fields(line), unquote))))
         .withColumn("line_kind", kind)
         .withColumns(texts)
         .drop("fields")

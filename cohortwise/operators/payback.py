@@ -177,6 +177,34 @@ def channel_payback_curve(framed: DataFrame, keys: Sequence[str] = BY_CHANNEL) -
     )
 
 
+def completed_cohort_matrix(framed: DataFrame, keys: Sequence[str] = BY_CHANNEL) -> DataFrame:
+    """Extend young cohorts to the age of their channel's oldest, to see when they will pay back.
+
+    A month not yet observed is credited with the median margin per customer that older cohorts
+    earned at that age. The median keeps one wholesale account from setting everyone's forecast.
+    The framed matrix is read three times, so pass a stored one.
+    """
+    per_customer = ratio(F.col("period_net_margin"), F.col(SIZE))
+    typical = framed.groupBy(*keys, AGE).agg(F.median(per_customer).alias("typical"))
+    observed = framed.select("cohort_month", *keys, AGE, per_customer.alias("observed"))
+    value = F.sum(F.coalesce("observed", "typical")).over(_by_age(keys))
+    return (
+        framed.where(F.col(AGE) == 0)
+        .select("cohort_month", *keys, "channel_cac")
+        .join(typical, list(keys))
+        .join(observed, ["cohort_month", *keys, AGE], "left")
+        .select(
+            "cohort_month",
+            *keys,
+            AGE,
+            F.col("observed").isNull().alias("is_projected"),
+            "channel_cac",
+            value.alias("cumulative_ltv"),
+            value_to_cost(value, F.col("channel_cac")).alias("ltv_to_cac_ratio"),
+        )
+    )
+
+
 def payback_horizon(mart: DataFrame, keys: Sequence[str] = BY_CHANNEL) -> DataFrame:
     """The age at which each cohort first covered its cost, and whether it fell short again."""
     recovered = is_paid_back(F.col("cumulative_margin_ltv"), F.col("channel_cac"))

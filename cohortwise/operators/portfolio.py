@@ -24,7 +24,7 @@ PAY_ON_REPEAT = "pay on second orders"
 def buyer_quality(subjects: DataFrame, keys: Sequence[str] = BY_CHANNEL) -> DataFrame:
     """Each channel's repeat rate, also relative to the portfolio, and what deep discounts cost."""
     deep = F.coalesce(F.col("m0_discount_share") > DISCOUNT_CAP, F.lit(False))
-    repeat_rate = F.avg((F.col("lifetime_orders_count") > 1).cast("int"))
+    portfolio_rate = F.expr("sum(repeaters) OVER () / sum(customers) OVER ()")
 
     def mean_margin(among: Column) -> Column:
         return ratio(total_money(F.when(among, F.col("lifetime_margin_total"))), F.count_if(among))
@@ -34,10 +34,11 @@ def buyer_quality(subjects: DataFrame, keys: Sequence[str] = BY_CHANNEL) -> Data
         .groupBy(*keys)
         .agg(
             F.count("*").alias("customers"),
-            repeat_rate.alias("repeat_rate"),
+            F.count_if(F.col("lifetime_orders_count") > 1).alias("repeaters"),
             (mean_margin(~deep) - mean_margin(deep)).alias("deep_discount_penalty"),
         )
-        .withColumn("repeat_index", ratio(F.col("repeat_rate"), subjects.agg(repeat_rate).scalar()))
+        .withColumn("repeat_rate", F.col("repeaters") / F.col("customers"))
+        .withColumn("repeat_index", ratio(F.col("repeat_rate"), portfolio_rate))
     )
 
 

@@ -62,9 +62,8 @@ def reconcile_order_layers(
             sum_money(F.when(F.col("known"), F.col("gross"))).alias("fact_gross"),
         )
     )
-    rows = {
-        layer: F.zeroifnull(F.sum(layer)) for layer in ("raw", "staged", "dated", "resolved", "fact")
-    }
+    layers = ("raw", "staged", "dated", "resolved", "fact")
+    rows = {layer: F.zeroifnull(F.sum(layer)) for layer in layers}
     return (
         received.unionByName(kept, allowMissingColumns=True)
         .groupBy("order_month")

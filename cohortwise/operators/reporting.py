@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.defaults import BY_CHANNEL, CHANNEL
 from cohortwise.functions.dates import calendar_attributes
-from cohortwise.functions.money import sum_money, to_cents, total_money
+from cohortwise.functions.money import TOTAL, to_cents, total_money
 from cohortwise.functions.numeric import ratio
 from cohortwise.operators.order_statistics import median_amount
 from cohortwise.operators.skew import broadcast_if_small
@@ -160,6 +160,32 @@ def channel_profile(
     )
 
 
+def margin_waterfall(
+    customers: DataFrame, orders: DataFrame, spend: DataFrame, keys: Sequence[str] = BY_CHANNEL
+) -> DataFrame:
+    """From each channel's gross sales down to its margin after marketing, exact to the cent.
+
+    Orders with a missing amount have no margin, so their gross is taken out in a step of its own.
+    """
+    priced = F.col("gross_contribution_margin").isNotNull()
+    steps = {
+        "gross_sales": F.col("gross_order_value"),
+        "unpriced_sales": F.when(~priced, F.col("gross_order_value")),
+        "discounts": F.when(priced, F.col("discount_amount")),
+        "refunds": F.when(priced, F.col("refund_amount")),
+        "cost_of_goods": F.when(priced, F.col("cogs_amount")),
+        "contribution_margin": F.col("gross_contribution_margin"),
+    }
+    remaining = F.col("contribution_margin") - F.col("marketing_spend")
+    return (
+        totals_by_registration(customers, orders, steps, keys)
+        .unionByName(spend.select(*keys, "marketing_spend"), allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(*[total_money(name).alias(name) for name in (*steps, "marketing_spend")])
+        .withColumn("margin_after_marketing", remaining.cast(TOTAL))
+    )
+
+
 def repeat_purchase_ladder(fact: DataFrame, keys: Sequence[str] = BY_CHANNEL) -> DataFrame:
     """For each order number: how many customers reach it, how many go on, and how soon.
 

@@ -1,6 +1,7 @@
 """Deduplication and joins that stay balanced when one key holds much of a table."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 100_000
 BROADCAST_KEYS = 1_000_000
 
+# Enough to pass under a tenth of the unwanted rows for fifty million keys.
+SIEVE_WORDS = 2**22
+
 # A key is hot from about HOT_ROWS rows. Only the MAX_HOT_KEYS heaviest get special treatment;
 # any other holds too small a share of the table to matter and takes the ordinary path.
 HOT_ROWS = 10_000
@@ -99,18 +103,34 @@ def lookup_join(
     Rows of hot and null keys are not shuffled: they meet a broadcast of at most one lookup row
     per hot key. Pass ``hot`` when it can be measured on something cheaper than ``rows``.
     """
-    hot = hot_keys(rows, key) if hot is None else hot
-    in_place = F.col(key).isNull() | F.col(key).isin(list(hot))
+    is_hot = F.col(key).isin(list(hot_keys(rows, key) if hot is None else hot))
+    in_place = F.col(key).isNull() | is_hot
     shuffled = rows.where(~in_place).join(lookup, key, how)
-    hot_lookup = F.broadcast(lookup.where(F.col(key).isin(list(hot))))
-    return shuffled.unionByName(rows.where(in_place).join(hot_lookup, key, how))
+    local = rows.where(in_place).join(F.broadcast(lookup.where(is_hot)), key, how)
+    return shuffled.unionByName(local)
+
+
+def sieve(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Drop most rows whose key is not among ``keys``, and none whose key is.
+
+    This is a Bloom filter as a broadcast table of at most SIEVE_WORDS words, whatever the number
+    of keys. Each key sets three bits of one word.
+    """
+    code = F.xxhash64(key)
+    word = F.pmod(F.shiftright(code, 18), SIEVE_WORDS)
+    places = [F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), passes, "semi")
 
 
 def matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs in ``wanted``. While those are few, none is shuffled."""
-    keys = wanted.select(key)
+    """The rows whose ``key`` occurs in ``wanted``, found without shuffling all of ``rows``."""
+    keys = wanted.select(F.col(key).cast(rows.schema[key].dataType))
     if keys.count() <= BROADCAST_KEYS:
         found = rows.join(F.broadcast(keys), key, "semi")
     else:
-        found = lookup_join(rows, keys.distinct(), key)
+        found = lookup_join(sieve(rows, keys, key), keys.distinct(), key, hot=hot_keys(rows, key))
     return found.select(*rows.columns)

@@ -9,6 +9,8 @@ and cost nothing extra. Results are exact wherever the cuts fall.
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,8 +51,8 @@ class Slices:
         cls, rows: DataFrame, key: str, order: Sequence[Column], min_slice_rows: int = HOT_ROWS
     ) -> "Slices":
         """Choose at most MAX_CUTS cuts from ``rows``, or from a cheaper table spread like them."""
-        positions = rows.where(F.col(key).isNotNull()).select(_position(key, order).alias("at"))
-        cut_type = positions.schema["at"].dataType.simpleString()
+        position = _position(key, order).alias("at")
+        cut_type = rows.select(position).schema["at"].dataType.simpleString()
         total = rows.count()
         if total <= min_slice_rows:
             return cls(key, order, [], cut_type)
@@ -59,7 +61,9 @@ class Slices:
         slice_rows = max(min_slice_rows, total // wanted)
         stride = min(SAMPLES_PER_SLICE, slice_rows)
         cuts = (
-            positions.sample(stride / slice_rows, seed=0)
+            rows.sample(stride / slice_rows, seed=0)
+            .where(reduce(and_, [column.isNotNull() for column in (F.col(key), *order)]))
+            .select(position)
             .withColumn("place", F.row_number().over(Window.partitionBy("at.key").orderBy("at")))
             .where(F.col("place") % stride == 0)
             .agg(F.to_json(F.slice(F.sort_array(F.collect_set("at")), 1, MAX_CUTS)))
@@ -70,8 +74,8 @@ class Slices:
         """Repeat each key's row for all of its slices, to be joined on the key and ``SLICE``."""
         if not self.cuts:
             return per_key.withColumn(SLICE, F.lit(0))
-        numbers = constant(self._slice_numbers(), "map<string,array<int>>")[F.col(self.key)]
-        slices = F.when(self._is_cut(), numbers).otherwise(F.array(F.lit(0)))
+        numbers = constant(self._slice_numbers, "map<string,array<int>>")[F.col(self.key)]
+        slices = F.when(self._is_cut, numbers).otherwise(F.array(F.lit(0)))
         return per_key.withColumn(SLICE, F.explode(slices))
 
     def accumulate(self, rows: DataFrame, **aggregates: Aggregate) -> DataFrame:
@@ -104,7 +108,7 @@ class Slices:
             Window.partitionBy(self.key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
         )
         return (
-            labelled.where(self._is_cut())
+            labelled.where(self._is_cut)
             .groupBy(self.key, SLICE)
             .agg(*[reduce(value).alias(name) for name, (reduce, value) in aggregates.items()])
             .select(
@@ -117,15 +121,17 @@ class Slices:
             )
         )
 
+    @cached_property
     def _slice_numbers(self) -> dict[str, list[int]]:
         numbers: dict[str, list[int]] = {}
         for index, cut in enumerate(self.cuts):
             numbers.setdefault(cut["key"], [index]).append(index + 1)
         return numbers
 
+    @cached_property
     def _is_cut(self) -> Column:
-        return F.col(self.key).isin(list(self._slice_numbers()))
+        return F.col(self.key).isin(list(self._slice_numbers))
 
     def _slice(self) -> Column:
         rank = rank_among(_position(self.key, self.order), self.cuts, self.cut_type)
-        return F.coalesce(F.when(self._is_cut(), rank), F.lit(0))
+        return F.coalesce(F.when(self._is_cut, rank), F.lit(0))

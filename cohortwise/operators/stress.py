@@ -87,6 +87,22 @@ def scenario_valuation(
     )
 
 
+def capital_at_risk(values: DataFrame, keys: Sequence[str] = BY_CHANNEL) -> DataFrame:
+    """Total scenario values that carry ``planned_customers`` and ``cac``, per scenario and key.
+
+    The capital at risk is the acquisition cost that loss-making plans leave uncovered; the
+    surplus of the others does not offset it.
+    """
+    planned, cac, value = F.col("planned_customers"), F.col("cac"), F.col("dcf_ltv")
+    return values.groupBy("param_id", *keys).agg(
+        F.count("*").alias("segments"),
+        F.count_if(F.col("dcf_payback_month").isNull()).alias("unrecovered_segments"),
+        F.sum(planned * cac).alias("acquisition_cost"),
+        F.sum(planned * (value - cac)).alias("net_present_value"),
+        F.sum(planned * F.greatest(cac - value, F.lit(0.0))).alias("capital_at_risk"),
+    )
+
+
 def _discount_to_reach(target: Column, margins: Column) -> Column:
     """The monthly discount factor at which later margins, last month first, are worth ``target``.
 

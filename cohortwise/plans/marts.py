@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.operators import lifetimes, payback
 from cohortwise.plans.layers import Layers
+from cohortwise.sources.scratch import materialize
 
 
 def assign_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +47,12 @@ def channel_payback_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return payback.channel_payback_curve(Layers.from_parquet(spark, data_dir).framed_mart)
 
 
+def completed_cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cohort's value per customer, projected over the ages that it has not reached yet."""
+    framed = materialize(Layers.from_parquet(spark, data_dir).framed_mart, "framed-mart")
+    return payback.completed_cohort_matrix(framed)
+
+
 def payback_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month in which each cohort paid back, and whether the payback held."""
     return payback.payback_horizon(Layers.from_parquet(spark, data_dir).payback_mart)

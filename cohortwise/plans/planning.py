@@ -38,6 +38,14 @@ def scenario_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.select(*key, *[name for name in values.columns if name not in key])
 
 
+def scenario_capital_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's planned investment under each scenario: its net value and what may be lost."""
+    scenarios = read_table(spark, data_dir, "dim_scenario_params")
+    carried = [*SEGMENT, "planned_customers", "cac"]
+    values = stress.scenario_valuation(usable_segments(spark, data_dir), scenarios, carried)
+    return stress.capital_at_risk(values)
+
+
 def breakeven_hurdle_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest cost of capital at which each segment still repays its acquisition cost."""
     return stress.breakeven_hurdle_rate(usable_segments(spark, data_dir), SEGMENT)

@@ -26,6 +26,12 @@ def channel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.channel_profile(layers.customers, layers.orders)
 
 
+def margin_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each channel's sales goes to discounts, refunds, goods and marketing."""
+    layers = Layers.from_parquet(spark, data_dir)
+    return reporting.margin_waterfall(layers.customers, layers.orders, layers.spend)
+
+
 def repeat_purchase_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each order number, how many customers order again and how soon."""
     return reporting.repeat_purchase_ladder(Layers.from_parquet(spark, data_dir).timelines)

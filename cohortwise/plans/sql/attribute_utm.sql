@@ -1,7 +1,8 @@
 WITH tagged AS (
     SELECT
         visit_id, customer_id, visit_timestamp,
-        string_split(regexp_extract(split_part(landing_url, '#', 1), '(?s)\?(.*)', 1), '&') AS pairs,
+        string_split(regexp_extract(split_part(landing_url, '#', 1), '(?s)\?(.*)', 1), '&')
+            AS pairs,
         [
             [pair[12:] FOR pair IN pairs IF split_part(pair, '=', 1) = tag][1]
             FOR tag IN ['utm_source', 'utm_medium']

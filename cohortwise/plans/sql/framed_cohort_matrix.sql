@@ -1,7 +1,8 @@
 WITH frame AS (
     SELECT
         cohort_month AS cohort, acquisition_channel_id AS channel,
-        unnest(range(least(24, date_diff('month', cohort_month, DATE '2025-12-01')) + 1))::int AS age
+        unnest(range(least(24, date_diff('month', cohort_month, DATE '2025-12-01')) + 1))::int
+            AS age
     FROM cohort_retention_payback
     WHERE cohort_month_index = 0
 )

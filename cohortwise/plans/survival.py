@@ -51,6 +51,12 @@ def fit_weibull_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return weibull.fit_weibull_per_group(_life_table(spark, data_dir, BY_COHORT), BY_COHORT)
 
 
+def weibull_fit_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the Weibull curve behind each channel's valuation departs from observed survival."""
+    table = materialize(_life_table(spark, data_dir), "life-table")
+    return weibull.fit_gap(weibull.fit_weibull(table), product_limit.kaplan_meier_curves(table))
+
+
 def cox_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn regression's subjects with first-order covariates and channel indicators."""
     return cox.cox_design_matrix(Layers.from_parquet(spark, data_dir).survival_input).drop(CHANNEL)

@@ -1,17 +1,30 @@
 """Queries that value channels and customers from what they actually ordered."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cohortwise.defaults import CHANNEL
 from cohortwise.models import kaplan_meier, weibull
-from cohortwise.operators import measured_value, portfolio, valuation
+from cohortwise.models.cox import NUMERIC_COVARIATES
+from cohortwise.models.kaplan_meier import DURATION, EVENT
+from cohortwise.operators import cohorts, lifetimes, measured_value, portfolio, valuation
+from cohortwise.operators.payback import AGE
 from cohortwise.plans.layers import Layers
 from cohortwise.sources.scratch import materialize
 
 
-def _fitted_projection(layers: Layers, subjects: DataFrame) -> DataFrame:
-    decay = weibull.fit_weibull(kaplan_meier.life_table(subjects))
-    economics = measured_value.channel_economics(layers.activity, layers.spend)
-    return measured_value.fitted_dcf_projections(decay, economics)
+def _observe(layers: Layers) -> tuple[DataFrame, DataFrame]:
+    """Cohort activity and the life table from one pass over the orders.
+
+    Activity is split by duration and event as well, so its cells of age 0 count the subjects.
+    """
+    months = lifetimes.months_with_lifetimes(layers.buyer_months, layers.cutoff)
+    keys, active = [CHANNEL, DURATION, EVENT], F.col("active_retained_customers")
+    cells = cohorts.cohort_activity(months, keys).select(
+        *keys, AGE, active, "orders_with_margin", "period_net_margin"
+    )
+    activity = materialize(cells, "activity")
+    return activity, kaplan_meier.life_table(activity.where(F.col(AGE) == 0), weight=active)
 
 
 def channel_economics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,15 +35,16 @@ def channel_economics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def empirical_dcf_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's discounted value from its observed margins and Kaplan-Meier survival."""
-    layers = Layers.from_parquet(spark, data_dir)
-    curves = kaplan_meier.kaplan_meier_curves(kaplan_meier.life_table(layers.survival_input))
-    return measured_value.empirical_dcf_ltv(layers.activity, curves)
+    activity, table = _observe(Layers.from_parquet(spark, data_dir))
+    return measured_value.empirical_dcf_ltv(activity, kaplan_meier.kaplan_meier_curves(table))
 
 
 def fitted_dcf_projections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's projected value from fitted decay and measured margins."""
     layers = Layers.from_parquet(spark, data_dir)
-    return _fitted_projection(layers, layers.subjects)
+    activity, table = _observe(layers)
+    economics = measured_value.channel_economics(activity, layers.spend)
+    return measured_value.fitted_dcf_projections(weibull.fit_weibull(table), economics)
 
 
 def channel_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,15 +55,14 @@ def channel_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def portfolio_capital_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's portfolio role, and the budget, discount or payout action that follows."""
     layers = Layers.from_parquet(spark, data_dir)
-    subjects = materialize(layers.survival_input, "subjects")
-    scorecard = valuation.channel_scorecard(_fitted_projection(layers, subjects))
-    return portfolio.portfolio_capital_actions(scorecard, subjects, layers.spend)
+    scorecard = channel_scorecard(spark, data_dir)
+    return portfolio.portfolio_capital_actions(scorecard, layers.survival_input, layers.spend)
 
 
 def customer_residual_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's margin so far, acquisition cost, and discounted margin still expected."""
     layers = Layers.from_parquet(spark, data_dir)
-    subjects = materialize(layers.survival_input, "subjects")
+    subjects = materialize(layers.survival_input.drop(*NUMERIC_COVARIATES), "subjects")
     plans = valuation.standard_plans(spark)
     return measured_value.customer_residual_value(subjects, layers.spend, plans)
 

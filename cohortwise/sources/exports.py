@@ -2,8 +2,10 @@
 
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.sources.folders import Folder
@@ -50,14 +52,20 @@ def write_mart(rows: DataFrame, path: str, file_format: str = "csv") -> None:
 def publish(tables: Mapping[str, DataFrame], folder: str, file_format: str = "csv") -> None:
     """Write each table to ``folder/name``, replacing the export of an earlier run.
 
-    All tables are written aside before any takes its place, so a failed write leaves the earlier
-    exports untouched. Nothing is deleted: replaced exports are kept under ``_replaced``.
+    All are written aside, concurrently, before any takes its place, so a failed write leaves the
+    earlier exports untouched. Nothing is deleted: replaced exports are kept under ``_replaced``.
     """
-    root = Folder(next(iter(tables.values())).sparkSession, folder)
+    spark = next(iter(tables.values())).sparkSession
+    root, in_this_job = Folder(spark, folder), inheritable_thread_target(spark)
     run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     incoming = {name: root / f"_incoming-{run}-{name}" for name in tables}
-    for name, rows in tables.items():
-        write_mart(rows, incoming[name].path, file_format)
+    with ThreadPoolExecutor(len(tables)) as pool:
+        writes = [
+            pool.submit(in_this_job(write_mart), rows, incoming[name].path, file_format)
+            for name, rows in tables.items()
+        ]
+    for write in writes:
+        write.result()
     for name, written in incoming.items():
         if (root / name).exists():
             (root / name).move_to(root / "_replaced" / run / name)

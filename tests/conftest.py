@@ -12,7 +12,7 @@ from tests import awkward_rows
 from tests.support import write_tables
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "3",

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cohortwise.operators import payback
 from cohortwise.sources.schemas import INPUTS
 from cohortwise.sources.tables import small_table
 from cohortwise.sql_statements import standalone
@@ -35,7 +36,12 @@ def subjects_table(spark, rows, covariates=()):
     """Survival subjects from rows of channel, duration, event and covariates."""
     schema = "acquisition_channel_id string, observed_duration_t decimal(18,2), event_churned_e int"
     exact = [(channel, Decimal(f"{duration:.2f}"), *rest) for channel, duration, *rest in rows]
-    return small_table(spark, exact, ", ".join([schema, *[f"{name} double" for name in covariates]]))
+    return small_table(spark, exact, schema + "".join(f", {name} double" for name in covariates))
+
+
+def break_retention(patch):
+    """Make the payback mart report an impossible retention rate."""
+    patch.setattr(payback, "retention_rate", lambda rows: rows.selectExpr("*", "2d retention_rate"))
 
 
 def rows_of(result):

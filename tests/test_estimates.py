@@ -70,7 +70,8 @@ def test_quantiles(spark, shop_dir):
 
 def assert_heavy_accounts(found, counts):
     total = counts.total()
-    assert {name for name, count in counts.items() if count >= total / 1000} <= {r[0] for r in found}
+    heavy = {name for name, count in counts.items() if count >= total / 1000}
+    assert heavy <= {row[0] for row in found}
     for name, estimate, rows in found:
         assert rows == total and counts[name] >= total / 2000
         assert abs(estimate - counts[name]) <= total / 2000

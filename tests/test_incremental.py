@@ -11,7 +11,6 @@ from cohortwise.incremental import backlog
 from cohortwise.incremental.order_book import OrderBook
 from cohortwise.incremental.payback_store import CELL
 from cohortwise.incremental.stored_table import StoredTable
-from cohortwise.operators import payback
 from cohortwise.operators.revisions import backlog_batches
 from cohortwise.sources.schemas import PAYBACK_MART
 from cohortwise.sources.tables import read_table
@@ -22,6 +21,7 @@ from cohortwise.streaming.customers import ActivitySpells
 from tests.support import (
     assert_matches_sql,
     at,
+    break_retention,
     order,
     rows_of,
     tuples,
@@ -109,8 +109,7 @@ def test_a_mart_that_fails_its_checks_is_not_published(spark, tmp_path, monkeypa
         raw_customers=[("C", None, "direct", None)],
         raw_orders=[order("A", "C", "2024-01-01")],
     )
-    # Breaks retention on purpose.
-    monkeypatch.setattr(payback, "retention_rate", lambda rows: rows.selectExpr("*", "2d retention_rate"))
+    break_retention(monkeypatch)
     with pytest.raises(StreamingQueryException, match="retention_bounds: 1"):
         runs.stream_cohort_payback(spark, data_dir, str(tmp_path / "store"))
     assert not (tmp_path / "store" / "payback_mart").exists()

@@ -8,13 +8,20 @@ import pytest
 from cohortwise import cli
 from cohortwise.errors import DataQualityError, FitError
 from cohortwise.jobs import marts, order_files, raw_data, refresh, star_schema, valuation_marts
-from cohortwise.operators import payback
 from cohortwise.plans import survival, value
 from cohortwise.sources import schemas
 from cohortwise.sources.exports import publish, read_export
 from cohortwise.sources.tables import read_table
 from cohortwise.sql_statements import statement
-from tests.support import assert_matches_sql, assert_rows_equal, at, order, rows_of, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows_equal,
+    at,
+    break_retention,
+    order,
+    rows_of,
+    write_tables,
+)
 
 CLEAN = {
     "raw_customers": [("C1", at("2024-01-01"), "direct", "NA")],
@@ -28,18 +35,15 @@ def exported_raw(spark, folder, name, extra=""):
 
 
 def csv_lines(folder):
-    lines = [line for part in sorted(folder.glob("*.csv")) for line in part.read_text().splitlines()]
-    return list(csv.reader(lines))
-
-
-def break_retention(patch):
-    patch.setattr(payback, "retention_rate", lambda rows: rows.selectExpr("*", "2d retention_rate"))
+    text = "".join(part.read_text() for part in sorted(folder.glob("*.csv")))
+    return list(csv.reader(text.splitlines()))
 
 
 @pytest.fixture(scope="module")
 def marts_dir(spark, shop_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("marts")
-    publish({name: read_table(spark, shop_dir, name) for name in schemas.RAW_TABLES}, f"{folder}/in")
+    raw = {name: read_table(spark, shop_dir, name) for name in schemas.RAW_TABLES}
+    publish(raw, f"{folder}/in")
     marts.build_marts(spark, f"{folder}/in", f"{folder}/out")
     return f"{folder}/out"
 

@@ -58,7 +58,8 @@ def layers(spark, data_dir):
 
 
 def test_payback_mart(layers):
-    meta, creators, direct = (JANUARY, "meta_ads"), (OCTOBER, "creator_network"), (OCTOBER, "direct")
+    meta = (JANUARY, "meta_ads")
+    creators, direct = (OCTOBER, "creator_network"), (OCTOBER, "direct")
     expected = [
         (*meta, 0, 3, 3, 1, 74, 74, 33.33, 24.67, -25.99, 0.74, "Unrecovered Capital"),
         (*meta, 1, 3, 1, 0.3333, 65, 139, 33.33, 46.33, 39.01, 1.39, "Breakeven / Recovered"),

@@ -100,7 +100,8 @@ def test_margin_model_beats_a_constant_addition(spark, medium_dir, buyers, repor
 
     to_come = training.year - training.early
     model = squared_error(found.predicted_margin, labels)
-    baseline = squared_error(later.early + to_come.clip(upper=to_come.quantile(0.99)).mean(), labels)
+    typical = to_come.clip(upper=to_come.quantile(0.99)).mean()
+    baseline = squared_error(later.early + typical, labels)
     assert model < baseline
     assert reported["first_year_margin"] == pytest.approx((labels.count(), model, baseline), 1e-3)
 

@@ -49,7 +49,7 @@ def test_a_flood_of_orders_in_one_instant_is_split_evenly(spark, tmp_path):
 
 @pytest.fixture(scope="module")
 def skewed(spark):
-    key = F.expr("CASE id % 6 WHEN 0 THEN NULL WHEN 1 THEN 'hot' WHEN 2 THEN 'hot' ELSE '' || id END")
+    key = F.expr("CASE WHEN id % 6 IN (1, 2) THEN 'hot' WHEN id % 6 > 0 THEN string(id) END")
     return spark.range(3000, numPartitions=12).select(key.alias("key"), "id")
 
 
@@ -62,6 +62,22 @@ def test_lookup_join_equals_a_plain_join(spark, skewed, how):
     assert_rows_equal(rows_of(joined), rows_of(skewed.join(lookup, "key", how)))
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 10**6])
+def test_matching_is_exact_for_few_and_for_many_keys(skewed, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", broadcast_keys)
+    monkeypatch.setattr(skew, "SIEVE_WORDS", 8)
+    wanted = skewed.where("id < 400")
+    found = skew.matching(skewed, wanted, "key")
+    assert_rows_equal(rows_of(found), rows_of(skewed.join(wanted.select("key"), "key", "semi")))
+
+
+def test_the_sieve_keeps_all_wanted_rows_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(skew, "SIEVE_WORDS", 100)
+    passed = skew.sieve(spark.range(100_000), spark.range(1000), "id")
+    assert passed.where("id < 1000").count() == 1000
+    assert passed.count() < 10_000
+
+
 def test_repeats_of_a_hot_key_are_flagged_without_meeting_in_one_task(spark, skewed):
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
     spark.conf.set(setting, "false")
@@ -84,9 +100,10 @@ def test_only_small_tables_are_broadcast(spark, capsys):
 
 def test_medians_are_exact_across_bands(spark):
     draw = random.Random(0)
+    shapes = [("one", 1, 9), ("apart", 2, 10**7), ("tied", 500, 3), (None, 401, 10**5)]
     groups = {
         name: [Decimal(draw.randint(-spread, spread)) / 100 for _ in range(size)]
-        for name, size, spread in [("one", 1, 9), ("apart", 2, 10**7), ("tied", 500, 3), (None, 401, 10**5)]
+        for name, size, spread in shapes
     }
     rows = [(name, amount) for name, amounts in groups.items() for amount in [*amounts, None]]
     table = small_table(spark, [*rows, ("empty", None)], "name string, amount decimal(18,2)")

@@ -40,7 +40,10 @@ def test_it_behaves_like_a_dictionary_with_history(spark, tmp_path, monkeypatch)
 
     read = {name.rsplit("/", 2)[1] for name in table.read().inputFiles()}
     assert len(read) == 4
-    assert read.isdisjoint(name.rsplit("/", 1)[1] for name in table.superseded())
+    expired = tuple(f"file://{path}/" for path in table.superseded(since=5))
+    assert len(expired) == 5
+    for batch in (5, 6, 7):
+        assert not [name for name in table.read(batch).inputFiles() if name.startswith(expired)]
 
 
 def test_without_keys_batches_add_up_and_a_replay_adds_nothing(spark, tmp_path, monkeypatch):

@@ -1,5 +1,7 @@
 """Kaplan-Meier, log-rank and Weibull estimates against worked examples and the raw likelihood."""
 
+import math
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,7 +10,7 @@ from cohortwise.defaults import BY_CHANNEL, CHANNEL
 from cohortwise.errors import FitError
 from cohortwise.models import kaplan_meier, weibull
 from cohortwise.plans import survival
-from tests.support import rows_of, select, subjects_table
+from tests.support import assert_rows_equal, rows_of, select, subjects_table
 
 WORKED = [(1, 1), (2, 1), (2, 1), (3, 0), (4, 1), (4, 0), (5, 1), (6, 0)]
 
@@ -88,8 +90,21 @@ def test_shared_weibull_fit_is_stationary(spark, shop_dir, subjects):
     groups = dict(list(subjects.groupby(CHANNEL)))
     fits = survival.fit_weibull(spark, shop_dir).collect()
     assert {fit[0] for fit in fits} == {key for key in groups if groups[key].event_churned_e.any()}
-    slopes = np.array([weibull_gradient(groups[fit[0]], fit.channel_rate, fit.shape) for fit in fits])
-    np.testing.assert_allclose([*slopes[:, 0], slopes[:, 1].sum()], 0, atol=1e-6)
+    slopes = [weibull_gradient(groups[fit[0]], fit.channel_rate, fit.shape) for fit in fits]
+    by_rate, by_shape = zip(*slopes)
+    np.testing.assert_allclose([*by_rate, sum(by_shape)], 0, atol=1e-6)
+
+
+def test_weibull_fit_gap_compares_the_two_curves(spark, shop_dir):
+    fits = {fit[0]: fit for fit in survival.fit_weibull(spark, shop_dir).collect()}
+    expected = []
+    for point in select(shop_dir, "SELECT * FROM kaplan_meier_curves"):
+        channel, month, observed, lower, upper = point.values()
+        if channel in fits:
+            fitted = math.exp(-((fits[channel].channel_rate * month) ** fits[channel].shape))
+            comparison = (observed, fitted, fitted - observed, lower <= fitted <= upper)
+            expected.append((channel, month, *comparison))
+    assert_rows_equal(rows_of(survival.weibull_fit_gap(spark, shop_dir)), expected)
 
 
 def test_each_cohorts_weibull_fit_is_stationary(spark, shop_dir, subjects):

@@ -65,8 +65,13 @@ def test_valuation_checks_catch_planted_faults(plans):
 
 
 def test_breakeven_rates_repay_exactly_the_acquisition_cost(spark, shop_dir):
-    margins = "list(expected_period_margin ORDER BY forecast_month_t) AS margins"
-    planned = select(shop_dir, f"SELECT segment_id, cac, {margins} FROM expected_margin GROUP BY ALL")
+    planned = select(
+        shop_dir,
+        """
+        SELECT segment_id, cac, list(expected_period_margin ORDER BY forecast_month_t) AS margins
+        FROM expected_margin GROUP BY ALL
+        """,
+    )
     found = {row[0]: row[2:] for row in rows_of(planning.breakeven_hurdle_rate(spark, shop_dir))}
     assert len(found) == len(planned)
     assert {row[0] for row in found.values()} == {"no_cost", "immediate", "never", "solved"}
