@@ -37,6 +37,7 @@ _JOBS = (
     valuation_marts.export_valuation_marts,
     valuation_marts.fit_survival_marts,
     refresh.full_refresh,
+    refresh.full_refresh_with_restart,
     star_schema.publish_star_schema,
     order_files.ingest_order_files,
     order_files.load_text_files,

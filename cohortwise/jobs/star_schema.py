@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortwise.defaults import CHANNEL
 from cohortwise.operators import quality, reporting
 from cohortwise.plans.layers import Layers
-from cohortwise.sources.exports import publish
+from cohortwise.sources.exports import Publication
 from cohortwise.sources.folders import Folder
-from cohortwise.sources.scratch import cached, scratch_folder
+from cohortwise.sources.scratch import scratch_folder
 
 FACT = "fact_order_transactions"
 DATES = "dim_date"
@@ -28,6 +28,16 @@ def _check_replaceable(spark: SparkSession, table: str) -> None:
         raise ValueError(f"{table} exists and is not an external table, so it is not replaced")
 
 
+def _register(
+    spark: SparkSession, database: str, folder: Folder, tables: dict[str, DataFrame]
+) -> None:
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, folder.uri()])
+    for name, rows in tables.items():
+        table = f"{database}.{name}"
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [table])
+        spark.catalog.createTable(table, (folder / name).uri(), "parquet", rows.schema)
+
+
 def publish_star_schema(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str = "cohortwise"
 ) -> DataFrame:
@@ -35,23 +45,25 @@ def publish_star_schema(
 
     Returns daily sales as a dashboard would read them from the published tables.
     """
-    output = Folder(spark, output_dir or scratch_folder(spark, "star-schema"))
     for name in PRIMARY_KEYS:
         _check_replaceable(spark, f"{database}.{name}")
-
     layers = Layers.from_parquet(spark, data_dir)
+    publication = Publication(spark, output_dir or scratch_folder(spark, "star-schema"), "parquet")
+
+    def draft(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        publication.draft(tables)
+        return {
+            name: spark.read.schema(rows.schema).parquet(publication.drafts[name].path)
+            for name, rows in tables.items()
+        }
+
     # Sorted files let the date filters of dashboards skip most row groups.
-    by_time = layers.fact.sortWithinPartitions("order_timestamp")
-    with cached(by_time) as fact, cached(reporting.date_dimension(fact)) as calendar:
-        given = {name: layers.table(name) for name in (CHANNELS, SCENARIOS)}
-        tables = {FACT: fact, DATES: calendar, **given}
-        quality.require(check_star_schema(tables))
-        publish(tables, output.path, "parquet")
-
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, output.uri()])
-    for name, rows in tables.items():
-        table = f"{database}.{name}"
-        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [table])
-        spark.catalog.createTable(table, (output / name).uri(), "parquet", rows.schema)
+    fact = layers.fact.sortWithinPartitions("order_timestamp")
+    tables = draft({FACT: fact, **{name: layers.table(name) for name in (CHANNELS, SCENARIOS)}})
+    tables |= draft({DATES: reporting.date_dimension(tables[FACT])})
+    quality.require(check_star_schema(tables))
+    publication.commit()
+
+    _register(spark, database, publication.folder, tables)
     published = [spark.table(f"{database}.{name}") for name in (FACT, DATES, CHANNELS)]
     return reporting.daily_sales(*published)

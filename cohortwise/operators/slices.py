@@ -91,15 +91,15 @@ class Slices:
             .rowsBetween(Window.unboundedPreceding, -1)
         )
         local = labelled.withColumns(
-            {name: reduce(value).over(earlier) for name, (reduce, value) in aggregates.items()}
+            {name: fold(value).over(earlier) for name, (fold, value) in aggregates.items()}
         )
         # One row per slice of a cut history, so at most twice MAX_CUTS.
         carried = F.broadcast(self._carried(labelled, aggregates))
         return local.join(carried, [self.key, SLICE], "left").select(
             *labelled.columns,
             *[
-                _COMBINE[reduce](F.col(name), F.col(f"carried_{name}")).alias(name)
-                for name, (reduce, _) in aggregates.items()
+                _COMBINE[fold](F.col(name), F.col(f"carried_{name}")).alias(name)
+                for name, (fold, _) in aggregates.items()
             ],
         )
 
@@ -110,13 +110,13 @@ class Slices:
         return (
             labelled.where(self._is_cut)
             .groupBy(self.key, SLICE)
-            .agg(*[reduce(value).alias(name) for name, (reduce, value) in aggregates.items()])
+            .agg(*[fold(value).alias(name) for name, (fold, value) in aggregates.items()])
             .select(
                 self.key,
                 SLICE,
                 *[
-                    reduce(F.col(name)).over(earlier_slices).alias(f"carried_{name}")
-                    for name, (reduce, _) in aggregates.items()
+                    fold(F.col(name)).over(earlier_slices).alias(f"carried_{name}")
+                    for name, (fold, _) in aggregates.items()
                 ],
             )
         )

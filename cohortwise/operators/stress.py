@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from cohortwise.defaults import BY_CHANNEL, HORIZON_MONTHS
 from cohortwise.functions.finance import discount_factor, value_to_cost
 from cohortwise.functions.numeric import array_sum, is_finite, iterate
-from cohortwise.operators.skew import broadcast_if_small, shuffle_width, spread_out
+from cohortwise.operators.skew import shuffle_width, spread_out
 from cohortwise.operators.valuation import plan_hazard
 
 # A total this close to the acquisition cost has reached it but for floating-point error.
 PAYBACK_TOLERANCE = 1e-9
+MAX_INLINE_SCENARIOS = 1000
 NEWTON_STEPS = 20
 NEWTON_TOLERANCE = 1e-10
 
@@ -32,11 +33,13 @@ def _later_margins(horizon: int) -> Column:
 
 
 def _under_each_scenario(plans: DataFrame, scenarios: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Plans are hashed into shards and every shard gets the scenarios, however many they are."""
+    """Expand each plan in place by a few scenarios; send many of them to shards of the plans."""
+    if scenarios.count() <= MAX_INLINE_SCENARIOS:
+        return plans.select("*", F.inline(scenarios.agg(F.collect_list(F.struct("*"))).scalar()))
     shards = shuffle_width(plans)
     copies = scenarios.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     sharded = plans.withColumn("shard", F.pmod(F.hash(*keys), F.lit(shards)))
-    return sharded.join(broadcast_if_small(copies), "shard").drop("shard")
+    return sharded.join(copies, "shard").drop("shard")
 
 
 def scenario_valuation(

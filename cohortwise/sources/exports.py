@@ -7,30 +7,40 @@ from datetime import UTC, datetime
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortwise.sources.folders import Folder
 
+WHOLE_FILE_BYTES = 128 * 2**20
+
 _DIALECT = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 # Spark reads "" as null unless nulls have a spelling of their own. This Unicode noncharacter is
 # never written; naming it keeps empty text apart from an empty field.
 _NO_TEXT = chr(0xFFFF)
 
 
-def read_raw_csv(
-    spark: SparkSession, path: str, schema: str | None = None, multiline: bool = True
-) -> DataFrame:
+def _read_in_blocks(spark: SparkSession, path: str) -> bool:
+    """Whether a file is too large for one task, and no quoted line break forbids splitting it."""
+    if Folder(spark, path).size() <= WHOLE_FILE_BYTES:
+        return False
+    sizes = spark.read.format("binaryFile").load(path).select("length")
+    if sizes.where(F.col("length") > WHOLE_FILE_BYTES).isEmpty():
+        return False
+    return spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
+def read_raw_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a headed CSV file or folder. A bad value or an unexpected header fails the job.
 
-    Types are inferred only without a schema. Line breaks inside values stop Spark from splitting
-    a file, so deliver large tables in parts, or turn ``multiline`` off if they have none.
+    Types are inferred only without a schema.
     """
+    multiline = not _read_in_blocks(spark, path)
     reader = spark.read.options(**_DIALECT, multiLine=multiline, nullValue=_NO_TEXT)
     if schema is None:
         return reader.csv(path, inferSchema=True, mode="FAILFAST")
@@ -45,28 +55,52 @@ def read_export(spark: SparkSession, folder: str, name: str, schema: str) -> Dat
 
 def write_mart(rows: DataFrame, path: str, file_format: str = "csv") -> None:
     """Write a new folder. In CSV, null is an empty field, empty text is quoted and spaces stay."""
-    options = {**_DIALECT, "timestampNTZFormat": _TIME_FORMAT} if file_format == "csv" else {}
-    rows.write.format(file_format).options(**options).save(path)
+    if file_format != "csv":
+        rows.write.save(path, file_format)
+        return
+    # The writer's own format stops at milliseconds; a cast spells all of a fraction, or none.
+    times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+    spelled = rows.withColumns({name: F.col(name).cast("string") for name in times})
+    spelled.write.options(**_DIALECT).csv(path)
 
 
-def publish(tables: Mapping[str, DataFrame], folder: str, file_format: str = "csv") -> None:
-    """Write each table to ``folder/name``, replacing the export of an earlier run.
+class Publication:
+    """Tables that are first written aside, and then take the place of an earlier run's exports.
 
-    All are written aside, concurrently, before any takes its place, so a failed write leaves the
-    earlier exports untouched. Nothing is deleted: replaced exports are kept under ``_replaced``.
+    Until ``commit`` the earlier exports stay untouched, whatever fails. Nothing is ever deleted:
+    replaced exports are kept under ``_replaced``.
     """
-    spark = next(iter(tables.values())).sparkSession
-    root, in_this_job = Folder(spark, folder), inheritable_thread_target(spark)
-    run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    incoming = {name: root / f"_incoming-{run}-{name}" for name in tables}
-    with ThreadPoolExecutor(len(tables)) as pool:
-        writes = [
-            pool.submit(in_this_job(write_mart), rows, incoming[name].path, file_format)
-            for name, rows in tables.items()
-        ]
-    for write in writes:
-        write.result()
-    for name, written in incoming.items():
-        if (root / name).exists():
-            (root / name).move_to(root / "_replaced" / run / name)
-        written.move_to(root / name)
+
+    def __init__(self, spark: SparkSession, folder: str, file_format: str = "csv"):
+        self.spark = spark
+        self.folder = Folder(spark, folder)
+        self.file_format = file_format
+        self.drafts: dict[str, Folder] = {}
+        self._run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+    def draft(self, tables: Mapping[str, DataFrame]) -> None:
+        """Write tables aside, all at the same time."""
+        paths = {name: self.folder / f"draft-{self._run}-{name}" for name in tables}
+        in_this_job = inheritable_thread_target(self.spark)
+        with ThreadPoolExecutor(len(tables)) as pool:
+            writes = [
+                pool.submit(in_this_job(write_mart), rows, paths[name].path, self.file_format)
+                for name, rows in tables.items()
+            ]
+        for write in writes:
+            write.result()
+        self.drafts.update(paths)
+
+    def commit(self) -> None:
+        """Move every draft to ``folder/name``."""
+        for name, draft in self.drafts.items():
+            if (self.folder / name).exists():
+                (self.folder / name).move_to(self.folder / "_replaced" / self._run / name)
+            draft.move_to(self.folder / name)
+
+
+def publish(tables: Mapping[str, DataFrame], folder: str, file_format: str = "csv") -> None:
+    """Write each table to ``folder/name``, replacing earlier exports only if all writes succeed."""
+    publication = Publication(next(iter(tables.values())).sparkSession, folder, file_format)
+    publication.draft(tables)
+    publication.commit()

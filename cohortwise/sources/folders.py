@@ -23,6 +23,10 @@ class Folder:
         """Whether anything lies at this path."""
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in all files at or under this path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder is missing."""
         if not self.exists():

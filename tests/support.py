@@ -1,6 +1,7 @@
 """Shared test helpers: building small tables and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -39,6 +40,16 @@ def subjects_table(spark, rows, covariates=()):
     return small_table(spark, exact, schema + "".join(f", {name} double" for name in covariates))
 
 
+@contextmanager
+def setting(spark, name, value):
+    """Change a session setting for the length of a block."""
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def break_retention(patch):
     """Make the payback mart report an impossible retention rate."""
     patch.setattr(payback, "retention_rate", lambda rows: rows.selectExpr("*", "2d retention_rate"))

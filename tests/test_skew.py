@@ -14,7 +14,15 @@ from cohortwise.plans import marts, planning
 from cohortwise.plans.layers import Layers
 from cohortwise.sources.tables import small_table
 from cohortwise.sql_statements import statement
-from tests.support import assert_matches_sql, assert_rows_equal, at, order, rows_of, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows_equal,
+    at,
+    order,
+    rows_of,
+    setting,
+    write_tables,
+)
 
 
 def plan_of(result, capsys):
@@ -79,13 +87,9 @@ def test_the_sieve_keeps_all_wanted_rows_and_few_others(spark, monkeypatch):
 
 
 def test_repeats_of_a_hot_key_are_flagged_without_meeting_in_one_task(spark, skewed):
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    try:
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         flagged = skew.flag_repeats(skewed, ["key"], [F.desc("id")])
         rows = rows_of(flagged.withColumn("task", F.spark_partition_id()))
-    finally:
-        spark.conf.unset(setting)
     assert len(rows) == 3000
     firsts = [(key, number) for key, number, repeat, _ in rows if not repeat]
     assert_rows_equal(firsts, rows_of(skewed.groupBy("key").agg(F.max("id"))))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from cohortwise.sources import exports, scratch
 from cohortwise.sources.schemas import INPUTS
+from cohortwise.sources.tables import small_table
 from cohortwise.sources.text_lines import read_lines
 from tests import awkward_rows
-from tests.support import assert_rows_equal, input_table, rows_of
+from tests.support import assert_rows_equal, input_table, rows_of, setting
 
 
 @pytest.mark.parametrize("name", awkward_rows.TABLES)
@@ -23,6 +24,18 @@ def test_csv_round_trips_exactly(spark, tmp_path, name):
     assert_rows_equal(rows_of(read_back), rows, tolerance=0)
 
 
+@pytest.mark.parametrize(("text", "is_split"), [('a, "b"', True), ("line\nbreak", False)])
+def test_a_large_file_is_split_only_if_that_is_safe(spark, tmp_path, monkeypatch, text, is_split):
+    monkeypatch.setattr(exports, "WHOLE_FILE_BYTES", 500)
+    rows, schema = list(enumerate([text, "", None, " "] * 100)), "id int, text string"
+    exports.write_mart(small_table(spark, rows, schema).coalesce(1), f"{tmp_path}/table")
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "500"):
+        read_back = exports.read_export(spark, str(tmp_path), "table", schema)
+        found = rows_of(read_back.withColumn("task", F.spark_partition_id()))
+    assert sorted(row[:2] for row in found) == rows
+    assert (len({task for _, _, task in found}) > 1) == is_split
+
+
 def test_types_are_inferred_without_a_schema(spark, tmp_path):
     (tmp_path / "spend.csv").write_text("month,channel,spend\n2024-01-01,direct,1.5\n,,\n")
     inferred = exports.read_raw_csv(spark, str(tmp_path / "spend.csv"))
@@ -56,11 +69,8 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     files = {name: [f"{name} {number}" * (number % 4) for number in range(400)] for name in "ab"}
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
-    try:
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "500"):
         found = rows_of(read_lines(spark, str(tmp_path)))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     expected = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
     assert sorted((path[-1], number, text) for _, path, number, text in found) == expected
 

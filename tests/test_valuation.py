@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortwise.defaults import BY_CHANNEL
-from cohortwise.operators import portfolio, quality, valuation
+from cohortwise.operators import portfolio, quality, stress, valuation
 from cohortwise.plans import marketing, planning, survival, value
 from cohortwise.sources.tables import small_table
-from tests.support import rows_of, select
+from cohortwise.sql_statements import statement
+from tests.support import assert_matches_sql, rows_of, select
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +65,12 @@ def test_valuation_checks_catch_planted_faults(plans):
     assert violations(rising, inflated) == [5, 15, 10]
 
 
+def test_many_scenarios_give_the_same_values_as_few(spark, shop_dir, monkeypatch):
+    monkeypatch.setattr(stress, "MAX_INLINE_SCENARIOS", 3)
+    values = planning.scenario_valuation(spark, shop_dir)
+    assert_matches_sql(values, shop_dir, statement("scenario_valuation"))
+
+
 def test_breakeven_rates_repay_exactly_the_acquisition_cost(spark, shop_dir):
     planned = select(
         shop_dir,
