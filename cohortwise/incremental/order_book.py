@@ -87,5 +87,4 @@ class FactStore:
 
     @staticmethod
     def _build(registrations: DataFrame, orders: DataFrame) -> DataFrame:
-        customers = staging.resolve_customers(registrations)
-        return order_fact.fact_order_transactions(order_fact.order_histories(customers, orders))
+        return order_fact.fact_order_transactions(staging.resolve_customers(registrations), orders)

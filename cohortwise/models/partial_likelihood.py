@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.functions.numeric import round_double
+from cohortwise.functions.numeric import constant, round_double
 from cohortwise.models.kaplan_meier import DURATION, EVENT
 
 _NODES = 12
@@ -109,7 +109,10 @@ class PartialLikelihood:
 
     def _risk_sets(self, coef: np.ndarray) -> tuple[np.ndarray, ...]:
         """Per churn time: the events' plain sums, their weighted moments, and those at risk."""
-        products = [F.col(name) * weight for name, weight in zip(self._names[1:], coef.tolist())]
+        # An index that depends on the row keeps the coefficients from being folded into the
+        # generated code, so every pass reuses the class that the first one compiled.
+        weights, first = constant(coef.tolist(), "array<double>"), F.col(EVENT) * 0
+        products = [F.col(name) * weights[first + at] for at, name in enumerate(self._names[1:])]
         table = (
             self._subjects.withColumn("w", F.exp(sum(products, F.lit(0.0))))
             .groupBy(DURATION, EVENT)

@@ -168,8 +168,8 @@ def bootstrap_ltv_intervals(
     subjects: DataFrame,
     keys: Sequence[str] = BY_CHANNEL,
     confidence: float = 0.95,
-    replicates: int = 1000,
-    blocks: int = 2048,
+    replicates: int = 2000,
+    blocks: int = 4096,
     min_customers: int = 100,
 ) -> DataFrame:
     """Mean lifetime margin with percentile bootstrap bounds; small groups get no bounds.

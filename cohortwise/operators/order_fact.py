@@ -62,7 +62,12 @@ def with_cohort_age(histories: DataFrame) -> DataFrame:
     return cohort_month_index(histories.withColumn("cohort_month", cohort))
 
 
-def fact_order_transactions(histories: DataFrame, paid: Sequence[str] = PAID_CHANNELS) -> DataFrame:
-    """The published form of order histories: cohort, age, sequence, gap and amounts."""
-    fact = flag_paid_acquisition(with_cohort_age(histories), paid)
+def fact_order_transactions(
+    customers: DataFrame,
+    orders: DataFrame,
+    slices: Slices | None = None,
+    paid: Sequence[str] = PAID_CHANNELS,
+) -> DataFrame:
+    """Each order of a registered customer with its cohort, age, sequence, gap and amounts."""
+    fact = flag_paid_acquisition(with_cohort_age(order_histories(customers, orders, slices)), paid)
     return fact.select(*StructType.fromDDL(ORDER_FACT).names)

@@ -89,7 +89,7 @@ class Layers:
     @cached_property
     def fact(self) -> DataFrame:
         """The order fact."""
-        return order_fact.fact_order_transactions(self.histories)
+        return order_fact.fact_order_transactions(self.customers, self.orders, self.slices)
 
     @cached_property
     def assignments(self) -> DataFrame:

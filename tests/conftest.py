@@ -11,14 +11,23 @@ from cohortwise.sources.schemas import INPUTS
 from tests import awkward_rows
 from tests.support import write_tables
 
+QUICK_ON_TINY_INPUT = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.sql.ui.explainMode": "simple",
+    "spark.shuffle.compress": "false",
+    "spark.shuffle.checksum.enabled": "false",
+    "spark.broadcast.compress": "false",
+}
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "4g",
-        # Tiny inputs never repay the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        **QUICK_ON_TINY_INPUT,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving time exposes any dependence on the session's zone.

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from cohortwise.operators import payback
 from cohortwise.sources.schemas import INPUTS
 from cohortwise.sources.tables import small_table
-from cohortwise.sql_statements import standalone
+from cohortwise.sql_statements import statement
 
 
 def at(text):
@@ -81,13 +81,13 @@ def run_sql(data_dir, sql):
         for name in INPUTS:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE TABLE {name} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 
-def select(data_dir, sql):
-    """The rows, as dictionaries, of a SELECT that may name the packaged SQL statements."""
-    return run_sql(data_dir, standalone(sql)).to_pylist()
+def sql_rows(data_dir, name):
+    """The rows, as dictionaries, of one of the packaged SQL statements."""
+    return run_sql(data_dir, statement(name)).to_pylist()
 
 
 def tuples(table):

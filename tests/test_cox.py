@@ -11,7 +11,7 @@ from cohortwise.errors import FitError
 from cohortwise.models import cox, cox_reports
 from cohortwise.models.partial_likelihood import tie_fractions
 from cohortwise.plans import survival
-from tests.support import rows_of, select, subjects_table
+from tests.support import rows_of, sql_rows, subjects_table
 
 WORKED = [(1, 1, 1), (2, 1, 1), (2, 1, 0), (3, 0, 1), (4, 1, 0), (4, 0, 1), (5, 1, 1), (6, 0, 0)]
 
@@ -54,8 +54,8 @@ class Direct:
 
 @pytest.fixture(scope="module")
 def direct(shop_dir):
-    joined = "SELECT * FROM cox_design_matrix JOIN assign_cohorts USING (customer_id)"
-    return Direct(pd.DataFrame(select(shop_dir, joined)))
+    design = pd.DataFrame(sql_rows(shop_dir, "cox_design_matrix"))
+    return Direct(design.merge(pd.DataFrame(sql_rows(shop_dir, "assign_cohorts"))))
 
 
 @pytest.mark.parametrize(

@@ -11,20 +11,11 @@ from cohortwise.defaults import CHANNEL
 from cohortwise.operators import estimates
 from cohortwise.plans import reports
 from cohortwise.plans.layers import Layers
-from tests.support import rows_of, select
+from tests.support import rows_of, sql_rows
 
 
 def test_active_customer_rollup(spark, shop_dir):
-    exact = select(
-        shop_dir,
-        """
-        SELECT
-            grain, date_trunc(nullif(grain, 'all'), order_timestamp)::date AS start,
-            acquisition_channel_id, count(*) AS orders, count(DISTINCT customer_id) AS buyers
-        FROM fact_order_transactions, unnest(['month', 'quarter', 'year', 'all']) AS grains (grain)
-        GROUP BY ALL
-        """,
-    )
+    exact = sql_rows(shop_dir, "exact_active_customers")
     found = rows_of(reports.approx_active_customer_rollup(spark, shop_dir))
     found = {row[:3]: row[3:] for row in found}
     assert len(found) == len(exact)
@@ -45,20 +36,7 @@ def test_sketches_stay_small_and_accurate_for_many_buyers(spark):
 
 
 def test_quantiles(spark, shop_dir):
-    exact = select(
-        shop_dir,
-        """
-        SELECT channel, metric, list(value::double) AS sample FROM (
-            SELECT acquisition_channel_id, 'lifetime_margin', lifetime_margin_total
-            FROM customer_survival_input
-            UNION ALL SELECT acquisition_channel_id, 'first_order_value', m0_gross_order_value
-            FROM customer_survival_input
-            UNION ALL SELECT acquisition_channel_id, 'repurchase_days', days_since_prior_order
-            FROM fact_order_transactions WHERE customer_order_sequence > 1
-        ) AS measured (channel, metric, value)
-        WHERE value IS NOT NULL GROUP BY ALL
-        """,
-    )
+    exact = sql_rows(shop_dir, "ltv_metric_values")
     samples = {(row["channel"], row["metric"]): np.array(row["sample"]) for row in exact}
     found = rows_of(reports.approx_ltv_quantiles(spark, shop_dir))
     assert len(found) == 6 * len(samples)
@@ -78,8 +56,8 @@ def assert_heavy_accounts(found, counts):
 
 
 def test_heavy_accounts(spark, shop_dir):
-    staged = select(shop_dir, "SELECT customer_id FROM stage_orders WHERE customer_id IS NOT NULL")
-    counts = Counter(row["customer_id"] for row in staged)
+    staged = sql_rows(shop_dir, "stage_orders")
+    counts = Counter(row["customer_id"] for row in staged if row["customer_id"] is not None)
     assert_heavy_accounts(rows_of(reports.approx_heavy_accounts(spark, shop_dir)), counts)
 
 
@@ -96,7 +74,7 @@ def test_heavy_accounts_among_more_customers_than_a_sketch_holds(spark, monkeypa
 
 
 def test_bootstrap_bounds_agree_with_drawing_customers(spark, medium_dir):
-    subjects = pd.DataFrame(select(medium_dir, "SELECT * FROM customer_survival_input"))
+    subjects = pd.DataFrame(sql_rows(medium_dir, "customer_survival_input"))
     margins = dict(list(subjects.lifetime_margin_total.astype(float).groupby(subjects[CHANNEL])))
     found = sorted(rows_of(reports.bootstrap_ltv_intervals(spark, medium_dir)))
     assert [row[0] for row in found] == sorted(margins)

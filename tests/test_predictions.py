@@ -10,33 +10,7 @@ from cohortwise.functions.dates import days, instant
 from cohortwise.models import predictions
 from cohortwise.plans import forecasts
 from cohortwise.plans.layers import Layers
-from tests.support import assert_rows_equal, at, order, rows_of, select, write_tables
-
-ACTIVE = """
-    SELECT
-        customer_id, acquisition_channel_id,
-        (count(*) FILTER (order_timestamp > snapshot) = 0)::int AS churned,
-        epoch(snapshot - max(order_timestamp) FILTER (order_timestamp <= snapshot)) AS idle
-    FROM fact_order_transactions, (SELECT TIMESTAMP '2025-10-02 23:59:59' AS snapshot)
-    WHERE order_timestamp <= '2025-12-31 23:59:59'
-    GROUP BY customer_id, acquisition_channel_id, snapshot
-    HAVING idle <= 90 * 86400
-"""
-BUYERS = """
-    SELECT
-        customer_id, acquisition_channel_id, began,
-        max((customer_order_sequence = 2 AND age <= 90)::int) AS reordered,
-        ifnull(sum(gross_contribution_margin) FILTER (age < 30), 0)::double AS early,
-        ifnull(sum(gross_contribution_margin) FILTER (age < 365), 0)::double AS year
-    FROM (
-        SELECT
-            *,
-            min(order_timestamp) OVER (PARTITION BY customer_id) AS began,
-            epoch(order_timestamp - began) / 86400 AS age
-        FROM fact_order_transactions
-    )
-    GROUP BY ALL
-"""
+from tests.support import assert_rows_equal, at, order, rows_of, sql_rows, write_tables
 
 
 def by_customer(rows):
@@ -60,11 +34,11 @@ def reported(spark, medium_dir):
 
 @pytest.fixture(scope="module")
 def buyers(medium_dir):
-    return by_customer(select(medium_dir, BUYERS))
+    return by_customer(sql_rows(medium_dir, "new_buyer_outcomes"))
 
 
 def test_churn_model_beats_recency_and_is_calibrated(spark, medium_dir, reported):
-    truth = by_customer(select(medium_dir, ACTIVE))
+    truth = by_customer(sql_rows(medium_dir, "churn_outcomes"))
     found = by_customer(forecasts.predict_churn_90d(spark, medium_dir).toPandas())
     assert found.churned.to_dict() == truth.churned.to_dict()
     assert found.churn_probability.between(0, 1).all()
@@ -114,7 +88,7 @@ def test_churn_predictions_ignore_orders_after_the_snapshot(spark, shop_dir):
         return rows_of(predictions.predict_churn(examples))
 
     informed = predict(layers.orders)
-    truth = [tuple(row.values())[:3] for row in select(shop_dir, ACTIVE)]
+    truth = [tuple(row.values())[:3] for row in sql_rows(shop_dir, "churn_outcomes")]
     assert_rows_equal([row[:3] for row in informed], truth)
 
     blind = predict(layers.orders.where(F.col("order_timestamp") <= instant(snapshot)))

@@ -10,7 +10,7 @@ from cohortwise.defaults import BY_CHANNEL, CHANNEL
 from cohortwise.errors import FitError
 from cohortwise.models import kaplan_meier, weibull
 from cohortwise.plans import survival
-from tests.support import assert_rows_equal, rows_of, select, subjects_table
+from tests.support import assert_rows_equal, rows_of, sql_rows, subjects_table
 
 WORKED = [(1, 1), (2, 1), (2, 1), (3, 0), (4, 1), (4, 0), (5, 1), (6, 0)]
 
@@ -22,7 +22,7 @@ def table_of(spark, **groups):
 
 @pytest.fixture(scope="module")
 def subjects(shop_dir):
-    rows = pd.DataFrame(select(shop_dir, "SELECT * FROM customer_survival_input"))
+    rows = pd.DataFrame(sql_rows(shop_dir, "customer_survival_input"))
     return rows.assign(time=rows.observed_duration_t.astype(float).clip(lower=0.005))
 
 
@@ -98,7 +98,7 @@ def test_shared_weibull_fit_is_stationary(spark, shop_dir, subjects):
 def test_weibull_fit_gap_compares_the_two_curves(spark, shop_dir):
     fits = {fit[0]: fit for fit in survival.fit_weibull(spark, shop_dir).collect()}
     expected = []
-    for point in select(shop_dir, "SELECT * FROM kaplan_meier_curves"):
+    for point in sql_rows(shop_dir, "kaplan_meier_curves"):
         channel, month, observed, lower, upper = point.values()
         if channel in fits:
             fitted = math.exp(-((fits[channel].channel_rate * month) ** fits[channel].shape))

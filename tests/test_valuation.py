@@ -11,7 +11,7 @@ from cohortwise.operators import portfolio, quality, stress, valuation
 from cohortwise.plans import marketing, planning, survival, value
 from cohortwise.sources.tables import small_table
 from cohortwise.sql_statements import statement
-from tests.support import assert_matches_sql, rows_of, select
+from tests.support import assert_matches_sql, rows_of, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -72,13 +72,7 @@ def test_many_scenarios_give_the_same_values_as_few(spark, shop_dir, monkeypatch
 
 
 def test_breakeven_rates_repay_exactly_the_acquisition_cost(spark, shop_dir):
-    planned = select(
-        shop_dir,
-        """
-        SELECT segment_id, cac, list(expected_period_margin ORDER BY forecast_month_t) AS margins
-        FROM expected_margin GROUP BY ALL
-        """,
-    )
+    planned = sql_rows(shop_dir, "margin_schedules")
     found = {row[0]: row[2:] for row in rows_of(planning.breakeven_hurdle_rate(spark, shop_dir))}
     assert len(found) == len(planned)
     assert {row[0] for row in found.values()} == {"no_cost", "immediate", "never", "solved"}
@@ -105,7 +99,7 @@ def test_reallocation_keeps_the_budget_and_cannot_be_improved(spark, shop_dir):
 
 
 def test_scorecard_follows_from_the_fit_and_the_measured_economics(spark, shop_dir):
-    economics = select(shop_dir, "SELECT * FROM channel_economics")
+    economics = sql_rows(shop_dir, "channel_economics")
     economics = {row["acquisition_channel_id"]: row for row in economics}
     fits = {row[0]: row for row in survival.fit_weibull(spark, shop_dir).collect()}
     lines = value.channel_scorecard(spark, shop_dir).collect()
@@ -177,6 +171,6 @@ def test_portfolio_advice(spark):
 
 def test_every_channel_with_buyers_or_spend_gets_advice(spark, shop_dir):
     advice = value.portfolio_capital_actions(spark, shop_dir).collect()
-    expected = select(shop_dir, "SELECT * EXCLUDE (blended_cac) FROM blended_cac")
-    assert sorted(row[:3] for row in advice) == sorted(tuple(row.values()) for row in expected)
+    expected = sql_rows(shop_dir, "blended_cac")
+    assert sorted(row[:3] for row in advice) == sorted(tuple(row.values())[:3] for row in expected)
     assert all(row.portfolio_role and row.recommended_action for row in advice)
