@@ -21,14 +21,14 @@ NEWTON_STEPS = 20
 NEWTON_TOLERANCE = 1e-10
 
 
+def _later_months(horizon: int) -> Column:
+    return F.sequence(F.lit(1), F.lit(horizon), F.lit(1))
+
+
 def _later_margins(horizon: int) -> Column:
-    """A plan's expected margins in months 1 to ``horizon``, as (month, margin) pairs."""
+    """A plan's expected margins in months 1 to ``horizon``."""
     return F.transform(
-        F.sequence(F.lit(1), F.lit(horizon), F.lit(1)),
-        lambda month: F.struct(
-            month.alias("month"),
-            (F.exp(-plan_hazard(month)) * F.col("aov_margin")).alias("margin"),
-        ),
+        _later_months(horizon), lambda month: F.exp(-plan_hazard(month)) * F.col("aov_margin")
     )
 
 
@@ -50,42 +50,39 @@ def scenario_valuation(
 ) -> DataFrame:
     """Value every plan under every usable pair of hurdle rate and margin multiplier."""
     hurdle, multiplier, cac = map(F.col, ("wacc_hurdle_rate", "margin_multiplier", "cac"))
-    factors = F.transform(
-        F.sequence(F.lit(0), F.lit(horizon)), lambda month: discount_factor(month, hurdle)
-    )
+    factors = F.transform(_later_months(horizon), lambda month: discount_factor(month, hurdle))
     usable = scenarios.where(is_finite(hurdle) & is_finite(multiplier) & (hurdle > -1))
 
-    def totals(nominal: Column, discounted: Column, paid_in: Column, month: Column) -> Column:
-        paid_back = (cac <= 0) | (discounted >= cac - PAYBACK_TOLERANCE)
-        return F.struct(
-            nominal.alias("nominal"),
-            discounted.alias("discounted"),
-            F.coalesce(paid_in, F.when(paid_back, month)).alias("paid_in"),
-        )
+    def present(month: Column | int) -> Column:
+        return F.element_at("margins", month) * F.element_at("factors", month)
 
-    def add_month(so_far: Column, period: Column) -> Column:
-        margin = period["margin"] * multiplier
-        present = margin * F.get("factors", period["month"])
-        return totals(
-            so_far["nominal"] + margin,
-            so_far["discounted"] + present,
-            so_far["paid_in"],
-            period["month"],
-        )
+    def repay(owed: Column, month: Column) -> Column:
+        """What is still owed after a month; once nothing is, minus the month that settled it."""
+        earned = present(month) * multiplier
+        return F.when(owed <= 0, owed).when(earned >= owed, -month).otherwise(owed - earned)
 
-    opening = F.col("m0") * multiplier
-    start = totals(opening, opening, F.lit(None).cast("int"), F.lit(0))
-    scheduled = spread_out(plans, keys).withColumn("margins", _later_margins(horizon))
+    owed_at_first = F.when(cac > 0, cac - PAYBACK_TOLERANCE - F.col("m0") * multiplier)
+    payback_month = F.aggregate(
+        _later_months(horizon),
+        F.greatest(owed_at_first, F.lit(0.0)),
+        repay,
+        lambda owed: F.when(owed <= 0, -owed).cast("int"),
+    )
+    # Written out term by term, the sum is compiled; a fold over the arrays would be interpreted.
+    value = sum(map(present, range(1, horizon + 1)), F.col("m0")) * multiplier
     return (
-        _under_each_scenario(scheduled, usable.withColumn("factors", factors), keys)
-        .withColumn("value", F.aggregate("margins", start, add_month))
+        spread_out(plans, keys)
+        .withColumn("margins", _later_margins(horizon))
+        .withColumn("nominal", F.aggregate("margins", "m0", lambda total, margin: total + margin))
+        .transform(_under_each_scenario, usable.withColumn("factors", factors), keys)
+        .withColumn("dcf_ltv", value)
         .select(
             *keys,
             "param_id",
-            F.col("value.nominal").alias("nominal_ltv"),
-            F.col("value.discounted").alias("dcf_ltv"),
-            value_to_cost(F.col("value.discounted"), cac).alias("dcf_ltv_to_cac_ratio"),
-            F.col("value.paid_in").alias("dcf_payback_month"),
+            (F.col("nominal") * multiplier).alias("nominal_ltv"),
+            "dcf_ltv",
+            value_to_cost(F.col("dcf_ltv"), cac).alias("dcf_ltv_to_cac_ratio"),
+            payback_month.alias("dcf_payback_month"),
         )
     )
 
@@ -148,7 +145,7 @@ def breakeven_hurdle_rate(
     growth = F.when(F.col("outcome") == "solved", 1 / _discount_to_reach(cac - opening, margins))
     return (
         spread_out(plans, keys)
-        .withColumn("margins", F.when(in_question, F.reverse(_later_margins(horizon)["margin"])))
+        .withColumn("margins", F.when(in_question, F.reverse(_later_margins(horizon))))
         .withColumn("outcome", outcome)
         .withColumn("growth", growth)
         .select(
