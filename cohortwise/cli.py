@@ -28,6 +28,7 @@ from cohortwise.plans import (
 )
 from cohortwise.session import build_session
 from cohortwise.sources.exports import write_mart
+from cohortwise.sources.scratch import cached
 from cohortwise.streaming import runs
 
 _JOBS = (
@@ -83,6 +84,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _deliver(result: DataFrame, save: str | None, file_format: str) -> None:
+    if save:
+        write_mart(result, save, file_format)
+    else:
+        result.show(truncate=32)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a check or a model fit fails."""
     arguments = vars(_parser().parse_args(argv))
@@ -91,15 +99,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("cohortwise").setLevel(logging.INFO)
     try:
         result = commands()[name](build_session(f"cohortwise {name}"), **arguments)
-        is_report = set(quality.REPORT_COLUMNS) <= set(result.columns)
-        if is_report:
-            result = result.cache()
-        if save:
-            write_mart(result, save, file_format)
+        if set(quality.REPORT_COLUMNS) <= set(result.columns):
+            with cached(result) as report:
+                _deliver(report, save, file_format)
+                quality.require(report)
         else:
-            result.show(truncate=32)
-        if is_report:
-            quality.require(result)
+            _deliver(result, save, file_format)
     except (DataQualityError, FitError) as failure:
         _log.error("%s", failure)
         return 1

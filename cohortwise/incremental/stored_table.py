@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortwise.operators.skew import keep_first, matching, same_keys
+from cohortwise.operators.skew import BROADCAST_KEYS, broadcast_if_small, keep_first, matching
 from cohortwise.sources.folders import Folder
 from cohortwise.sources.tables import small_table
 
@@ -55,8 +55,7 @@ class StoredTable:
         while batch and batch % (span * MERGE_EVERY) == 0:
             span *= MERGE_EVERY
         if span > 1:
-            recent = [part for part in self._parts() if part.first > batch - span]
-            self._write_part(recent[0].first, batch, self._latest(self._scan(recent)))
+            self.compact(after=batch - span)
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table after batch ``through``, by default the latest."""
@@ -65,7 +64,7 @@ class StoredTable:
             return self._live(self._scan(parts))
         # The first load is usually by far the largest part, so it is filtered but never ranked.
         changes = self._scan(parts[1:])
-        untouched = same_keys(self._scan(parts[:1]), changes, self.keys, "anti")
+        untouched = self._unless_replaced(self._scan(parts[:1]), changes)
         return self._live(untouched.unionByName(self._latest(changes)))
 
     def lookup(
@@ -82,15 +81,18 @@ class StoredTable:
         if on in self.keys:
             return self._live(self._latest(found))
         # A later version of a found row need not match, and replaces it all the same.
-        key = F.struct(*self.keys)
-        later = self._scan(parts[1:]).select(key.alias("_key"), F.col("_batch").alias("_later"))
-        replaced = (key == F.col("_key")) & (F.col("_batch") < F.col("_later"))
-        return self._live(found.join(later, replaced, "anti"))
+        return self._live(self._unless_replaced(found, self._scan(parts[1:])))
 
     def written_in(self, batch: int) -> DataFrame:
         """The rows that one batch added or changed."""
         return self._live(self._scan(self._parts(batch)[-1:]).where(F.col("_batch") == batch))
 
+    def compact(self, after: int = -1) -> None:
+        """Write the batches ``after`` a number as one folder. With all, reads are plain scans."""
+        parts = [part for part in self._parts() if part.first > after]
+        if len(parts) > 1:
+            self._write_part(parts[0].first, parts[-1].last, self._latest(self._scan(parts)))
+
     def superseded(self, since: int) -> list[str]:
         """The folders that no state from batch ``since`` on reads, for a retention policy."""
         unread = set(self._listed()) - set(self._parts(since))
@@ -126,5 +128,11 @@ class StoredTable:
         newest_first = [F.desc("_batch"), F.asc("_removed")]
         return keep_first(rows, self.keys, newest_first) if self.keys else rows
 
+    def _unless_replaced(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        names = {name: f"_later_{name}" for name in (*self.keys, "_batch")}
+        later = broadcast_if_small(changes.select(*names).withColumnsRenamed(names), BROADCAST_KEYS)
+        same_key = [F.col(key).eqNullSafe(F.col(names[key])) for key in self.keys]
+        return rows.join(later, [*same_key, F.col("_batch") < F.col(names["_batch"])], "anti")
+
     def _live(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col("_removed")).select(*self.columns)

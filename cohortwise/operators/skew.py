@@ -24,13 +24,6 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
-def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Semi- or anti-join on ``keys``, with null equal to null."""
-    others = [f"other_{key}" for key in keys]
-    equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in zip(keys, others)]
-    return left.join(right.select(*keys).toDF(*others), equal, how)
-
-
 def spread_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition rows by ``keys`` over all cores before each is expanded into many.
 

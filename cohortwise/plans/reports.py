@@ -65,13 +65,14 @@ def approx_active_customer_rollup(spark: SparkSession, data_dir: str) -> DataFra
 def approx_ltv_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of lifetime margin, first-order value and repurchase gaps in each channel."""
     layers = Layers.from_parquet(spark, data_dir)
-    of_buyers = {
-        "lifetime_margin": F.col("lifetime_margin_total"),
-        "first_order_value": F.col("m0_gross_order_value"),
+    is_first = F.col("customer_order_sequence") == 1
+    of_buyers = {"lifetime_margin": F.col("lifetime_margin_total")}
+    of_orders = {
+        "first_order_value": F.when(is_first, F.col("gross_order_value")),
+        "repurchase_days": F.when(~is_first, F.col("days_since_prior_order")),
     }
-    gap = F.when(F.col("customer_order_sequence") > 1, F.col("days_since_prior_order"))
     return estimates.quantiles(layers.survival_input, of_buyers).unionByName(
-        estimates.quantiles(layers.fact, {"repurchase_days": gap})
+        estimates.quantiles(layers.fact, of_orders)
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortwise.defaults import CHANNEL
 from cohortwise.incremental.stored_table import StoredTable
 from cohortwise.operators import quality, reporting, staging
-from cohortwise.operators.skew import matching, same_keys
+from cohortwise.operators.skew import matching
 from cohortwise.sources.schemas import STAGED_ORDERS
 from cohortwise.streaming.base import StreamJob
 
@@ -46,10 +46,12 @@ class OrderIngest(StreamJob):
 
     def apply(self, arrived: DataFrame, batch: int) -> None:
         staged = staging.stage_orders(arrived)
-        fresh = staged.distinct()
+        rows = staged.withColumn("is_new", F.lit(True))
         if batch > 0:
-            fresh = same_keys(fresh, self._earlier_versions(staged, batch), staged.columns, "anti")
-        self.table.write(batch, fresh.sortWithinPartitions("order_month"))
+            stored = self._earlier_versions(staged, batch)
+            rows = rows.unionByName(stored.withColumn("is_new", F.lit(False)))
+        distinct = rows.groupBy(*staged.columns).agg(F.bool_and("is_new").alias("is_new"))
+        self.table.write(batch, distinct.where("is_new").sortWithinPartitions("order_month"))
 
     def admit(self, arrived: DataFrame, batch: int) -> DataFrame:
         """Apply a batch and return its new rows that have a customer and a time, with margins."""

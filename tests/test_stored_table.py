@@ -45,6 +45,10 @@ def test_it_behaves_like_a_dictionary_with_history(spark, tmp_path, monkeypatch)
     for batch in (5, 6, 7):
         assert not [name for name in table.read(batch).inputFiles() if name.startswith(expired)]
 
+    table.compact()
+    assert_rows_equal(rows_of(table.read()), state.items())
+    assert len({name.rsplit("/", 2)[1] for name in table.read().inputFiles()}) == 1
+
 
 def test_without_keys_batches_add_up_and_a_replay_adds_nothing(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored_table, "MERGE_EVERY", 2)
