@@ -122,7 +122,11 @@ class StoredTable:
         return self.spark.read.schema(self._schema).parquet(*[part.path for part in parts])
 
     def _write_part(self, first: int, last: int, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self.folder.path}/batches-{first:08d}-{last:08d}-{uuid.uuid4().hex}")
+        part = self.folder / f"batches-{first:08d}-{last:08d}-{uuid.uuid4().hex}"
+        rows.write.parquet(part.path)
+        # Some clusters turn Spark's own marker off.
+        if not part.is_complete():
+            part.mark_complete()
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         newest_first = [F.desc("_batch"), F.asc("_removed")]

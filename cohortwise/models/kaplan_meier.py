@@ -75,6 +75,7 @@ def kaplan_meier_curves(
     reached = F.col("tenure_month_t") >= F.col(DURATION)
     survival = F.when(reached, F.col("survival_probability")).otherwise(1.0)
 
+    # The normal quantile as it is tabulated, such as 1.959964.
     critical = round(NormalDist().inv_cdf(1 - alpha / 2), 6)
     reach = F.zeroifnull(F.try_divide(critical * F.sqrt("greenwood"), F.abs(F.log(survival))))
     return (

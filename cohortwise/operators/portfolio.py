@@ -24,6 +24,7 @@ PAY_ON_REPEAT = "pay on second orders"
 def buyer_quality(subjects: DataFrame, keys: Sequence[str] = BY_CHANNEL) -> DataFrame:
     """Each channel's repeat rate, also relative to the portfolio, and what deep discounts cost."""
     deep = F.coalesce(F.col("m0_discount_share") > DISCOUNT_CAP, F.lit(False))
+    # These windows see only the totals, one row per key.
     portfolio_rate = F.expr("sum(repeaters) OVER () / sum(customers) OVER ()")
 
     def mean_margin(among: Column) -> Column:

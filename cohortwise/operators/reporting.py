@@ -147,6 +147,7 @@ def channel_profile(
     totals = totals_by_registration(customers, orders, measures, keys)
     count, cents = F.col("orders").cast("double"), F.col("cents").cast("double")
     spread = F.greatest(count * F.col("squares") - cents * cents, F.lit(0.0))
+    # The window without a partition sees only the totals, one row per key.
     return totals.select(
         *keys,
         "customers",

@@ -2,12 +2,14 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortwise.defaults import CHANNEL
 from cohortwise.functions.dates import month_start
 from cohortwise.functions.money import AMOUNT_LIMIT, TOTAL, to_amount
 from cohortwise.functions.text import lower_label, upper_label
 from cohortwise.operators.skew import keep_first, nulls_last
+from cohortwise.sources.schemas import INPUTS
 
 AMOUNTS = ("gross_order_value", "discount_amount", "cogs_amount", "refund_amount")
 
@@ -16,9 +18,20 @@ CUSTOMER_PRECEDENCE = ("signup_timestamp", CHANNEL, "country_code")
 ORDER_PRECEDENCE = ("order_timestamp", "customer_id", *AMOUNTS, "order_status")
 
 
+def as_declared(raw: DataFrame, table: str) -> DataFrame:
+    """Cast the columns whose types were inferred, or that were delivered as text."""
+    casts = {
+        field.name: F.col(field.name).cast(field.dataType)
+        for field in StructType.fromDDL(INPUTS[table])
+        if raw.schema[field.name].dataType != field.dataType
+    }
+    return raw.withColumns(casts) if casts else raw
+
+
 def stage_customers(raw: DataFrame) -> DataFrame:
     """Registrations that have an id, with their signup month and normalised labels."""
-    return raw.where(F.col("customer_id").isNotNull()).select(
+    typed = as_declared(raw, "raw_customers")
+    return typed.where(F.col("customer_id").isNotNull()).select(
         "customer_id",
         "signup_timestamp",
         month_start(F.col("signup_timestamp")).alias("signup_month"),
@@ -47,12 +60,13 @@ def staged_order_columns() -> list[Column]:
 
 def stage_orders(raw: DataFrame) -> DataFrame:
     """Orders with an id and a positive value, in cents. Unusable amounts become null."""
-    return raw.where(is_stageable_order()).select(*staged_order_columns())
+    typed = as_declared(raw, "raw_orders")
+    return typed.where(is_stageable_order()).select(*staged_order_columns())
 
 
 def clean_bookings(raw: DataFrame) -> DataFrame:
     """Every marketing booking, dated or not, with a normalised channel and an amount in cents."""
-    return raw.select(
+    return as_declared(raw, "raw_channel_spend").select(
         "spend_month",
         lower_label(F.col(CHANNEL)).alias(CHANNEL),
         to_amount(F.col("marketing_spend")).alias("marketing_spend"),

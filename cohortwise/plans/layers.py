@@ -74,7 +74,8 @@ class Layers:
     @cached_property
     def slices(self) -> Slices:
         """Cuts through long histories, measured on the raw scan to spare a shuffle."""
-        return order_fact.history_slices(self.table("raw_orders"))
+        raw = staging.as_declared(self.table("raw_orders"), "raw_orders")
+        return order_fact.history_slices(raw)
 
     @cached_property
     def histories(self) -> DataFrame:

@@ -7,6 +7,7 @@ state before that number, and finished writes are skipped, so every row counts e
 """
 
 import re
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,9 @@ from cohortwise.sources.schemas import INPUTS
 
 BYTES_PER_BATCH = 256 * 2**30
 
+# PySpark sets up its callbacks on first use, which is not safe from several threads at once.
+_REGISTERING = threading.Lock()
+
 
 def read_feed(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
@@ -49,12 +53,9 @@ class StreamJob(ABC):
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Poll the feed at an interval such as ``"5 minutes"``, or stop once it is drained."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            feed.writeStream.foreachBatch(self.apply)
-            .option("checkpointLocation", f"{self.store}/_checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+        with _REGISTERING:
+            writer = feed.writeStream.foreachBatch(self.apply)
+        return writer.trigger(**trigger).start(checkpointLocation=f"{self.store}/_checkpoint")
 
     def run(self, feed: DataFrame, every: str | None = None) -> DataFrame:
         """Start the job, wait until it stops, and return the result."""

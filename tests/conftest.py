@@ -33,7 +33,7 @@ def spark(tmp_path_factory):
         # A zone with daylight saving time exposes any dependence on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("tests", "local[4]", settings)
+    session = build_session("tests", "local[8]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -1,6 +1,7 @@
 """Shared test helpers: building small tables and comparing results."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
@@ -40,6 +41,22 @@ def subjects_table(spark, rows, covariates=()):
     return small_table(spark, exact, schema + "".join(f", {name} double" for name in covariates))
 
 
+@contextmanager
+def concurrently(function, names):
+    """Futures of ``function(name)``. On tiny input Spark mostly plans, which uses one core each."""
+    pool = ThreadPoolExecutor(5)
+    try:
+        yield {name: pool.submit(function, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def selected_names(request):
+    """The ``name`` parameters of the selected tests that use the fixture being set up."""
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    return [item.callspec.params["name"] for item in users]
+
+
 @contextmanager
 def setting(spark, name, value):
     """Change a session setting for the length of a block."""
@@ -116,8 +133,9 @@ def assert_rows_equal(actual, expected, tolerance=1e-9):
 
 
 def assert_matches_sql(result, data_dir, sql):
-    """A DataFrame has the columns, types and rows of self-contained SQL."""
-    actual, expected = result.toArrow(), run_sql(data_dir, sql)
+    """A DataFrame or Arrow table has the columns, types and rows of self-contained SQL."""
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
+    expected = run_sql(data_dir, sql)
     columns = [[(field.name, field.type) for field in table.schema] for table in (actual, expected)]
     assert columns[0] == columns[1], set(columns[0]) ^ set(columns[1])
     assert_rows_equal(tuples(actual), tuples(expected))

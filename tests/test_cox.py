@@ -11,7 +11,7 @@ from cohortwise.errors import FitError
 from cohortwise.models import cox, cox_reports
 from cohortwise.models.partial_likelihood import tie_fractions
 from cohortwise.plans import survival
-from tests.support import rows_of, sql_rows, subjects_table
+from tests.support import concurrently, rows_of, sql_rows, subjects_table
 
 WORKED = [(1, 1, 1), (2, 1, 1), (2, 1, 0), (3, 0, 1), (4, 1, 0), (4, 0, 1), (5, 1, 1), (6, 0, 0)]
 
@@ -58,6 +58,19 @@ def direct(shop_dir):
     return Direct(design.merge(pd.DataFrame(sql_rows(shop_dir, "assign_cohorts"))))
 
 
+@pytest.fixture(scope="module")
+def reports(spark, shop_dir):
+    queries = [
+        survival.cox_hazard_summary,
+        survival.cox_proportionality_check,
+        survival.cox_adjusted_curves,
+        survival.cox_customer_risk,
+        survival.cox_concordance,
+    ]
+    with concurrently(lambda query: query(spark, shop_dir), queries) as fits:
+        return {query: future.result() for query, future in fits.items()}
+
+
 @pytest.mark.parametrize(
     ("ties", "expected"),
     [("efron", (0.182468, 0.917220, -7.876553)), ("breslow", (0.192113, 0.917006, -8.028512))],
@@ -121,8 +134,8 @@ def test_significance_stays_finite_and_smooth_in_the_far_tail():
     assert math.isfinite(cox_reports.surprise_bits(-1e6))
 
 
-def test_hazard_summary(spark, shop_dir, direct):
-    summary = survival.cox_hazard_summary(spark, shop_dir).toPandas()
+def test_hazard_summary(reports, direct):
+    summary = reports[survival.cox_hazard_summary].toPandas()
     errors = np.sqrt(np.diag(np.linalg.inv(direct.information)))
     tails = [math.erfc(abs(z) / 2**0.5) for z in direct.coef / errors]
     expected = [direct.coef, np.exp(direct.coef), errors, tails, -np.log2(tails)]
@@ -130,16 +143,16 @@ def test_hazard_summary(spark, shop_dir, direct):
     np.testing.assert_allclose(summary.T, expected, rtol=1e-7)
 
 
-def test_proportionality_check(spark, shop_dir, direct):
-    found = rows_of(survival.cox_proportionality_check(spark, shop_dir))
+def test_proportionality_check(reports, direct):
+    found = rows_of(reports[survival.cox_proportionality_check])
     for (_, chi_square, drift), values in zip(found, direct.x.T, strict=True):
         gradient, information = direct.derivatives(lambda t, x=values: np.c_[direct.x, x * t])
         expected = gradient[-1] * np.linalg.inv(information)[-1, -1]
         assert (chi_square, drift) == pytest.approx((expected * gradient[-1], expected))
 
 
-def test_adjusted_curves(spark, shop_dir, direct):
-    found = rows_of(survival.cox_adjusted_curves(spark, shop_dir))
+def test_adjusted_curves(reports, direct):
+    found = rows_of(reports[survival.cox_adjusted_curves])
     assert len(found) == 5 * 25
     for channel, month, hazard, adjusted in found:
         indicators = [channel == level for level in cox.CHANNEL_LEVELS[1:]]
@@ -148,8 +161,8 @@ def test_adjusted_curves(spark, shop_dir, direct):
         assert (hazard, adjusted) == pytest.approx((expected, np.exp(-expected * risk)))
 
 
-def test_customer_risk(spark, shop_dir, direct):
-    found = {row[0]: row[3:] for row in rows_of(survival.cox_customer_risk(spark, shop_dir))}
+def test_customer_risk(reports, direct):
+    found = {row[0]: row[3:] for row in rows_of(reports[survival.cox_customer_risk])}
     assert len(found) == (~direct.event).sum()
     for index in np.flatnonzero(~direct.event):
         time, score = direct.time[index], direct.score[index]
@@ -158,8 +171,8 @@ def test_customer_risk(spark, shop_dir, direct):
         assert found[direct.design.customer_id[index]] == pytest.approx(expected)
 
 
-def test_concordance_counts_every_comparable_pair(spark, shop_dir, direct):
-    found = rows_of(survival.cox_concordance(spark, shop_dir))
+def test_concordance_counts_every_comparable_pair(reports, direct):
+    found = rows_of(reports[survival.cox_concordance])
     assert len(found) == 5
     for channel, customers, pairs, concordance in found:
         own = (direct.design[CHANNEL] == channel).to_numpy()

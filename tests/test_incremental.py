@@ -1,7 +1,7 @@
 """Streams and revision jobs give the batch answer across batches, stops and replays."""
 
 import random
-from contextlib import contextmanager
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +12,7 @@ from cohortwise.incremental.order_book import OrderBook
 from cohortwise.incremental.payback_store import CELL
 from cohortwise.incremental.stored_table import StoredTable
 from cohortwise.operators.revisions import backlog_batches
-from cohortwise.sources.schemas import PAYBACK_MART
+from cohortwise.sources.schemas import PAYBACK_MART, RAW_TABLES
 from cohortwise.sources.tables import read_table
 from cohortwise.sql_statements import statement
 from cohortwise.streaming import runs
@@ -22,8 +22,10 @@ from tests.support import (
     assert_matches_sql,
     at,
     break_retention,
+    concurrently,
     order,
     rows_of,
+    selected_names,
     tuples,
     write_table,
     write_tables,
@@ -41,21 +43,26 @@ LAST_TABLES = {
 }
 
 
-@contextmanager
-def stopping(table_name, *, after_write, error=InterruptedError, at_batch=1):
-    """Stop the job in the block just before or just after it writes a batch to a table."""
-    write = StoredTable.write
+@pytest.fixture(scope="module")
+def stopping():
+    """A block whose job must stop, just before or just after it writes a batch to a table."""
+    write, stops = StoredTable.write, {}
 
-    def interrupted(table, batch, *args, **kwargs):
-        stops = table.folder.path.endswith(f"/{table_name}") and batch == at_batch
-        if after_write or not stops:
+    def interruptible(table, batch, *args, **kwargs):
+        when = stops.pop((table.folder.path, batch), None)
+        if when != "before":
             write(table, batch, *args, **kwargs)
-        if stops:
+        if when:
             raise InterruptedError("stopped for the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(error, match="stopped for the test"):
-        patch.setattr(StoredTable, "write", interrupted)
-        yield
+    def expect_stop(when, table_path, batch):
+        stops[str(table_path), batch] = when
+        errors = (InterruptedError, StreamingQueryException)
+        return pytest.raises(errors, match="stopped for the test")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StoredTable, "write", interruptible)
+        yield expect_stop
 
 
 def shuffled(shop_dir, name):
@@ -63,30 +70,38 @@ def shuffled(shop_dir, name):
     return random.Random(name).sample(rows, len(rows))
 
 
-@pytest.mark.parametrize("name", LAST_TABLES)
-def test_streams_survive_any_arrival_order_and_stops(spark, shop_dir, tmp_path, name):
-    raw = {table: shuffled(shop_dir, table) for table in ("raw_customers", "raw_channel_spend")}
-    arriving = {"raw_orders": shuffled(shop_dir, "raw_orders")}
-    if name == "stream_signup_conversion":
-        arriving["raw_customers"] = raw.pop("raw_customers")
-    data_dir = write_tables(tmp_path / "data", **raw)
-
-    def deliver(part):
-        for table, rows in arriving.items():
-            write_table(f"{data_dir}/{table}.parquet/late-{part}.parquet", table, rows[part::3])
-
-    def run():
-        return getattr(runs, name)(spark, data_dir, str(tmp_path / "store"))
-
-    deliver(0)
-    run()
-    deliver(1)
-    with stopping(LAST_TABLES[name], after_write=False, error=StreamingQueryException):
-        run()
-    deliver(2)
-    with stopping(LAST_TABLES[name], after_write=True, error=StreamingQueryException, at_batch=2):
+@pytest.fixture(scope="module")
+def troubled_streams(request, spark, shop_dir, tmp_path_factory, stopping):
+    """Each stream's result after three shuffled deliveries, two of them interrupted."""
+    root = tmp_path_factory.mktemp("streams")
+
+    def run_with_stops(name):
+        fixed = {table: shuffled(shop_dir, table) for table in RAW_TABLES}
+        arriving = {"raw_orders": fixed.pop("raw_orders")}
+        if name == "stream_signup_conversion":
+            arriving["raw_customers"] = fixed.pop("raw_customers")
+        data_dir, store = write_tables(root / name / "data", **fixed), root / name / "store"
+        run = partial(getattr(runs, name), spark, data_dir, str(store))
+
+        def deliver(part):
+            for table, rows in arriving.items():
+                write_table(f"{data_dir}/{table}.parquet/late-{part}.parquet", table, rows[part::3])
+
+        deliver(0)
         run()
-    assert_matches_sql(run(), shop_dir, statement(name))
+        for batch, when in enumerate(("before", "after"), 1):
+            deliver(batch)
+            with stopping(when, store / LAST_TABLES[name], batch):
+                run()
+        return run()
+
+    with concurrently(run_with_stops, selected_names(request)) as futures:
+        yield futures
+
+
+@pytest.mark.parametrize("name", LAST_TABLES)
+def test_streams_survive_any_arrival_order_and_stops(troubled_streams, shop_dir, name):
+    assert_matches_sql(troubled_streams[name].result(), shop_dir, statement(name))
 
 
 def test_a_late_order_joins_two_spells(spark, tmp_path):
@@ -132,8 +147,8 @@ def test_a_backlog_is_split_without_loss(spark, shop_dir):
     assert [part.count() for part in backlog_batches(revisions.limit(0), 2)] == [0, 0]
 
 
-def test_the_fact_refresh_resumes_with_its_unfinished_batch(spark, shop_dir, tmp_path):
-    with stopping("order_fact", after_write=False):
+def test_the_fact_refresh_resumes_with_its_unfinished_batch(spark, shop_dir, tmp_path, stopping):
+    with stopping("before", tmp_path / "order_fact", 1):
         backlog.refresh_order_fact(spark, shop_dir, str(tmp_path), batches=1)
     (first_load,) = (tmp_path / "order_fact").iterdir()
 
@@ -144,8 +159,8 @@ def test_the_fact_refresh_resumes_with_its_unfinished_batch(spark, shop_dir, tmp
     assert 0 < rewritten < pq.read_table(first_load).num_rows / 2
 
 
-def test_a_restatement_is_logged_once_and_leaves_the_new_mart(spark, shop_dir, tmp_path):
-    with stopping("restatements", after_write=True):
+def test_a_restatement_is_logged_once_and_leaves_the_new_mart(spark, shop_dir, tmp_path, stopping):
+    with stopping("after", tmp_path / "restatements", 1):
         backlog.restate_cohort_payback(spark, shop_dir, str(tmp_path))
     log = backlog.restate_cohort_payback(spark, shop_dir, str(tmp_path))
     assert_matches_sql(log, shop_dir, statement("restate_cohort_payback"))

@@ -124,6 +124,16 @@ def test_repeated_and_reshuffled_input_changes_nothing(layers):
     assert_rows_equal(rows_of(Layers(doubled).payback_mart), rows_of(layers.payback_mart))
 
 
+def test_input_that_is_all_text_is_typed_by_staging(layers):
+    def spelled(name):
+        rows = layers.table(name)
+        return rows.select(*[F.col(column).cast("string") for column in rows.columns])
+
+    as_text = Layers(spelled)
+    assert_rows_equal(rows_of(as_text.fact), rows_of(layers.fact))
+    assert_rows_equal(rows_of(as_text.spend), rows_of(layers.spend))
+
+
 def test_mart_checks_catch_planted_faults(layers):
     quality.require(quality.check_marts(layers.payback_mart, layers.survival_input))
     broken_mart = layers.payback_mart.withColumns(

@@ -10,7 +10,15 @@ from cohortwise.functions.dates import days, instant
 from cohortwise.models import predictions
 from cohortwise.plans import forecasts
 from cohortwise.plans.layers import Layers
-from tests.support import assert_rows_equal, at, order, rows_of, sql_rows, write_tables
+from tests.support import (
+    assert_rows_equal,
+    at,
+    concurrently,
+    order,
+    rows_of,
+    sql_rows,
+    write_tables,
+)
 
 
 def by_customer(rows):
@@ -28,8 +36,20 @@ def squared_error(predicted, actual):
 
 
 @pytest.fixture(scope="module")
-def reported(spark, medium_dir):
-    return {row[0]: row[2:] for row in rows_of(forecasts.prediction_quality(spark, medium_dir))}
+def results(spark, medium_dir):
+    queries = [
+        forecasts.prediction_quality,
+        forecasts.predict_churn_90d,
+        forecasts.second_order_propensity,
+        forecasts.predict_first_year_margin,
+    ]
+    with concurrently(lambda query: query(spark, medium_dir), queries) as fits:
+        return {query: future.result() for query, future in fits.items()}
+
+
+@pytest.fixture(scope="module")
+def reported(results):
+    return {row[0]: row[2:] for row in rows_of(results[forecasts.prediction_quality])}
 
 
 @pytest.fixture(scope="module")
@@ -37,9 +57,9 @@ def buyers(medium_dir):
     return by_customer(sql_rows(medium_dir, "new_buyer_outcomes"))
 
 
-def test_churn_model_beats_recency_and_is_calibrated(spark, medium_dir, reported):
+def test_churn_model_beats_recency_and_is_calibrated(results, medium_dir, reported):
     truth = by_customer(sql_rows(medium_dir, "churn_outcomes"))
-    found = by_customer(forecasts.predict_churn_90d(spark, medium_dir).toPandas())
+    found = by_customer(results[forecasts.predict_churn_90d].toPandas())
     assert found.churned.to_dict() == truth.churned.to_dict()
     assert found.churn_probability.between(0, 1).all()
     assert found.churn_probability.mean() == pytest.approx(truth.churned.mean(), abs=0.05)
@@ -50,10 +70,10 @@ def test_churn_model_beats_recency_and_is_calibrated(spark, medium_dir, reported
     assert reported["churn"] == pytest.approx((len(truth), model, baseline))
 
 
-def test_second_order_model_beats_the_channel_share(spark, medium_dir, buyers, reported):
+def test_second_order_model_beats_the_channel_share(results, buyers, reported):
     training, later = buyers[buyers.began < "2025-01-01"], buyers[buyers.began >= "2025-01-01"]
     labels = later.reordered.where(later.began <= "2025-10-02 23:59:59")
-    found = by_customer(forecasts.second_order_propensity(spark, medium_dir).toPandas())
+    found = by_customer(results[forecasts.second_order_propensity].toPandas())
     pd.testing.assert_series_equal(found.reordered, labels)
     assert found.reorder_probability.between(0, 1).all()
 
@@ -64,10 +84,10 @@ def test_second_order_model_beats_the_channel_share(spark, medium_dir, buyers, r
     assert reported["second_order"] == pytest.approx((labels.count(), model, baseline))
 
 
-def test_margin_model_beats_a_constant_addition(spark, medium_dir, buyers, reported):
+def test_margin_model_beats_a_constant_addition(results, buyers, reported):
     training, later = buyers[buyers.began < "2024-07-01"], buyers[buyers.began >= "2024-07-01"]
     labels = later.year.where(later.began < "2025-01-01")
-    found = by_customer(forecasts.predict_first_year_margin(spark, medium_dir).toPandas())
+    found = by_customer(results[forecasts.predict_first_year_margin].toPandas())
     np.testing.assert_allclose(found.early_margin.astype(float), later.early)
     np.testing.assert_allclose(found.first_year_margin.astype(float), labels)
     assert np.isfinite(found.predicted_margin).all()

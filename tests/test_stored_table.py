@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortwise.incremental import stored_table
 from cohortwise.incremental.stored_table import StoredTable
 from cohortwise.sources.tables import small_table
-from tests.support import assert_rows_equal, rows_of
+from tests.support import assert_rows_equal, concurrently, rows_of
 
 SCHEMA = "key string, value int"
 
@@ -31,13 +31,19 @@ def test_it_behaves_like_a_dictionary_with_history(spark, tmp_path, monkeypatch)
         assert_rows_equal(rows_of(table.written_in(batch)), written)
 
     wanted = small_table(spark, [("b", 1), ("a", 1), ("a", None)], SCHEMA)
-    for batch, state in enumerate(states):
-        assert_rows_equal(rows_of(table.read(batch)), state.items())
-        by_key = [row for row in state.items() if row[0] in ("a", "b")]
+
+    def check_as_of(batch):
+        rows = states[batch].items()
+        assert_rows_equal(rows_of(table.read(batch)), rows)
+        by_key = [row for row in rows if row[0] in ("a", "b")]
         assert_rows_equal(rows_of(table.lookup(wanted, "key", batch)), by_key)
-        by_value = [row for row in state.items() if row[1] == 1]
+        by_value = [row for row in rows if row[1] == 1]
         assert_rows_equal(rows_of(table.lookup(wanted, "value", batch)), by_value)
 
+    with concurrently(check_as_of, range(len(states))) as checks:
+        for check in checks.values():
+            check.result()
+
     read = {name.rsplit("/", 2)[1] for name in table.read().inputFiles()}
     assert len(read) == 4
     expired = tuple(f"file://{path}/" for path in table.superseded(since=5))
