@@ -35,6 +35,7 @@ _JOBS = (
     raw_data.audit_and_export_raw,
     raw_data.quarantine_and_publish_raw,
     mart_job.build_marts,
+    valuation_marts.export_standard_valuation,
     valuation_marts.export_valuation_marts,
     valuation_marts.fit_survival_marts,
     refresh.full_refresh,

@@ -43,6 +43,22 @@ def _side_by_side(
     )
 
 
+def _export_plans(plans: DataFrame, keys: Sequence[str], output_dir: str) -> None:
+    curves = valuation.survival_curves(spread_out(plans, keys), keys)
+    projections = valuation.round_projection(valuation.dcf_ltv_projections(plans, keys))
+    publish({CURVES: curves, PROJECTIONS: projections}, output_dir)
+
+
+def export_standard_valuation(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Export the curves and projections of the standard channel plans alone.
+
+    Returns one scorecard line per channel from the export.
+    """
+    _export_plans(valuation.standard_plans(spark), BY_CHANNEL, output_dir)
+    exported = read_export(spark, output_dir, PROJECTIONS, schemas.DCF_PROJECTIONS)
+    return valuation.channel_scorecard(exported)
+
+
 def export_valuation_marts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -52,9 +68,7 @@ def export_valuation_marts(
     """
     output = output_dir or scratch_folder(spark, "valuation-marts")
     segments, standard = usable_segments(spark, data_dir), valuation.standard_plans(spark)
-    plans = spread_out(segments.unionByName(standard, allowMissingColumns=True), SEGMENT)
-    projections = valuation.round_projection(valuation.dcf_ltv_projections(plans, SEGMENT))
-    publish({CURVES: valuation.survival_curves(plans, SEGMENT), PROJECTIONS: projections}, output)
+    _export_plans(segments.unionByName(standard, allowMissingColumns=True), SEGMENT, output)
     return _side_by_side(
         read_export(spark, output, CURVES, f"segment_id bigint, {schemas.SURVIVAL_CURVES}"),
         read_export(spark, output, PROJECTIONS, f"segment_id bigint, {schemas.DCF_PROJECTIONS}"),

@@ -11,6 +11,7 @@ from cohortwise.operators.skew import shuffle_width
 # Dollars per band when searching for a median: at most 10,000 distinct amounts in one task.
 MEDIAN_BAND = 100
 BANDS_PER_PARTITION = 4
+MAX_BANDS = 8192
 
 # Pairs are counted in decimals: a few billion subjects have more pairs than a bigint holds.
 _COUNT = "decimal(18,0)"
@@ -55,7 +56,7 @@ def median_amount(frequencies: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def with_score_bands(rows: DataFrame) -> DataFrame:
     """Add ``band``, which rises with ``score`` and splits the rows evenly over the cluster."""
-    bands = BANDS_PER_PARTITION * shuffle_width(rows)
+    bands = min(MAX_BANDS, BANDS_PER_PARTITION * shuffle_width(rows))
     levels = [step / bands for step in range(1, bands)]
     cuts = sorted(set(rows.approxQuantile("score", levels, 0.5 / bands)))
     return rows.withColumn("band", rank_among(F.col("score"), cuts))

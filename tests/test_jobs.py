@@ -116,6 +116,14 @@ def test_a_valuation_rerun_replaces_the_exports(spark, shop_dir, tmp_path):
     assert first_month.split(",") in csv_lines(output / valuation_marts.PROJECTIONS)
 
 
+def test_the_standard_plans_can_be_exported_alone(spark, tmp_path):
+    scorecard = valuation_marts.export_standard_valuation(spark, str(tmp_path))
+    line = ("google_ads", 46.0, 1, 103.81, 101.44, 101.44 / 46, "Profitable Compounding")
+    assert line in rows_of(scorecard)
+    point = "direct,12,0.059,0.0213,0.0966"
+    assert point.split(",") in csv_lines(tmp_path / valuation_marts.CURVES)
+
+
 def test_a_refresh_resumes_at_the_stage_that_failed(spark, tmp_path):
     data_dir, run_dir = write_tables(tmp_path, **CLEAN), tmp_path / "run"
     with pytest.MonkeyPatch.context() as patch, pytest.raises(DataQualityError):
