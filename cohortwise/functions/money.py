@@ -1,4 +1,8 @@
-"""Exact money arithmetic."""
+"""Exact money arithmetic.
+
+Nearly every plan applies ``to_amount`` and ``sum_money`` to a dozen columns. They are written as
+SQL text, which reaches the JVM in one call where column operators take over a hundred.
+"""
 
 from decimal import Decimal
 
@@ -17,26 +21,32 @@ def to_cents(money: Column) -> Column:
     return (money * 100).cast("long")
 
 
-def from_cents(cents: Column, money_type: str = TOTAL) -> Column:
+def from_cents(cents: Column) -> Column:
     """A whole number of cents as a decimal amount."""
-    return (cents.cast("decimal(18,0)") * F.lit(Decimal("0.01"))).cast(money_type)
+    return (cents.cast("decimal(18,0)") * F.lit(Decimal("0.01"))).cast(TOTAL)
+
+
+def _cents_as(cents: str, money_type: str) -> str:
+    return f"CAST(CAST({cents} AS decimal(18,0)) * 0.01 AS {money_type})"
 
 
-def to_amount(value: Column) -> Column:
-    """Round a double to cents, half away from zero, as it is spelled: 1.005 gives 1.01.
+def to_amount(name: str) -> Column:
+    """Round a double column to cents, half away from zero, as it is spelled: 1.005 gives 1.01.
 
     NaN, infinite and oversized values give null. Comparing with the double nearest to the half
     cent decides the same way as a cast to decimal, without printing every value as text first.
     """
-    size = F.abs(value)
-    whole = F.floor(size * 100)
-    cents = whole + (size >= (2 * whole + 1) / 200).cast("long")
-    return F.when(size < AMOUNT_LIMIT, from_cents(cents * F.signum(value).cast("long"), AMOUNT))
+    size = f"abs(`{name}`)"
+    whole = f"floor({size} * 100)"
+    cents = f"({whole} + int({size} >= (2 * {whole} + 1) / 200)) * int(signum(`{name}`))"
+    return F.expr(f"CASE WHEN {size} < {AMOUNT_LIMIT}d THEN {_cents_as(cents, AMOUNT)} END")
 
 
 def sum_money(money: Column | str) -> Column:
     """Exact sum, null if every value is. Whole cents aggregate faster than wide decimals."""
-    return from_cents(F.sum(to_cents(F.col(money) if isinstance(money, str) else money)))
+    if isinstance(money, str):
+        return F.expr(_cents_as(f"sum(bigint(`{money}` * 100))", TOTAL))
+    return from_cents(F.sum(to_cents(money)))
 
 
 def or_zero(money: Column | str) -> Column:

@@ -49,7 +49,7 @@ def reconcile_order_layers(
         F.count("*").alias("raw"),
         F.count_if(staged).alias("staged"),
         F.count(F.when(staged, F.col("order_timestamp"))).alias("dated"),
-        sum_money(F.when(staged, to_amount(F.col("gross_order_value")))).alias("staged_gross"),
+        sum_money(F.when(staged, to_amount("gross_order_value"))).alias("staged_gross"),
     )
     kept = (
         resolved.groupBy("customer_id", "order_month")

@@ -53,7 +53,7 @@ def staged_order_columns() -> list[Column]:
         F.col("customer_id"),
         F.col("order_timestamp"),
         month_start(F.col("order_timestamp")).alias("order_month"),
-        *[to_amount(F.col(name)).alias(name) for name in AMOUNTS],
+        *[to_amount(name).alias(name) for name in AMOUNTS],
         lower_label(F.col("order_status")).alias("order_status"),
     ]
 
@@ -69,7 +69,7 @@ def clean_bookings(raw: DataFrame) -> DataFrame:
     return as_declared(raw, "raw_channel_spend").select(
         "spend_month",
         lower_label(F.col(CHANNEL)).alias(CHANNEL),
-        to_amount(F.col("marketing_spend")).alias("marketing_spend"),
+        to_amount("marketing_spend").alias("marketing_spend"),
     )
 
 

@@ -22,6 +22,10 @@ def assert_maps(spark, expression, cases, data_type="string"):
     assert dict(zip(cases, evaluate(spark, expression, cases, data_type))) == cases
 
 
+def amounts(spark, values):
+    return evaluate(spark, lambda _: money.to_amount("value"), values, "double")
+
+
 def spelled_cents(value):
     if not math.isfinite(value) or abs(value) >= 1e11:
         return None
@@ -32,13 +36,13 @@ def spelled_cents(value):
 @settings(max_examples=15, deadline=None, database=None)
 @given(st.lists(st.floats() | st.integers(-(10**13), 10**13).map(lambda n: n / 1000), min_size=50))
 def test_amounts_round_as_they_are_spelled(spark, values):
-    assert evaluate(spark, money.to_amount, values, "double") == list(map(spelled_cents, values))
+    assert amounts(spark, values) == list(map(spelled_cents, values))
 
 
 def test_amounts_at_and_beside_every_half_cent(spark):
     halves = [(2 * cents + 1) / 200 for cents in [*range(-3000, 3000), *range(10**12 - 99, 10**12)]]
     values = [math.nextafter(half, way) for half in halves for way in (-math.inf, half, math.inf)]
-    assert evaluate(spark, money.to_amount, values, "double") == list(map(spelled_cents, values))
+    assert amounts(spark, values) == list(map(spelled_cents, values))
 
 
 def test_exact_halves_of_quotients_round_away_from_zero(spark):
