@@ -1,7 +1,9 @@
 """The batch jobs: what they export, and what they leave alone when they fail."""
 
 import csv
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -196,3 +198,8 @@ def test_the_command_line_builds_marts_from_single_csv_files(spark, tmp_path):
 def test_the_command_line_fails_when_a_check_does(spark, shop_dir, tmp_path):
     assert cli.main(["check_order_amounts", write_tables(tmp_path, **CLEAN)]) == 0
     assert cli.main(["check_order_amounts", shop_dir]) == 1
+
+
+def test_every_command_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)` \|", catalogue, re.MULTILINE)) == sorted(cli.commands())
