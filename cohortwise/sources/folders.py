@@ -1,5 +1,9 @@
 """Folder operations on any file system that Spark can write to."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -41,6 +45,18 @@ class Folder:
         """Leave the marker that Spark's own writers leave when they finish."""
         self._files.create((self / "_SUCCESS")._path).close()
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file at this path, which must be free. It appears whole or not at all."""
+        draft = Folder(self.spark, self._path.getParent().toString()) / f".{uuid.uuid4().hex}"
+        with closing(self._files.create(draft._path, False)) as stream:
+            stream.write(content)
+        draft.move_to(self)
+
+    def read_bytes(self) -> bytes:
+        """The content of the small file at this path."""
+        with closing(self._files.open(self._path)) as stream:
+            return bytes(stream.readAllBytes())
+
     def move_to(self, target: "Folder") -> None:
         """Rename this folder to a path that is still free."""
         if target.exists():
@@ -56,3 +72,13 @@ class Folder:
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
         return self
+
+    @contextmanager
+    def temporary_child(self, prefix: str) -> Iterator["Folder"]:
+        """Create a folder under a new random name in this one, and remove it after the block."""
+        child = (self / f"{prefix}-{uuid.uuid4().hex}").create_temporary()
+        try:
+            yield child
+        finally:
+            child._files.cancelDeleteOnExit(child._path)
+            child._files.delete(child._path, True)

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.sources.folders import Folder
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; only local mode may go without."""
@@ -31,11 +33,46 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     Unlike a cache, the table cuts the lineage, is pruned by column and has a known size.
     """
-    path = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
+    return _stored(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Workspace:
+    """Scratch tables that one step of a job needs and later steps do not."""
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+
+    def new_path(self) -> str:
+        """A free path in the workspace."""
+        return f"{self._folder.path}/{uuid.uuid4().hex}"
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once, like ``materialize``, into a table that ends with the workspace."""
+        return _stored(rows, self.new_path())
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
+    """Shared scratch space that is given back when the block ends.
+
+    Within the block, Spark also drops each action's shuffle files as soon as the action ends, so
+    a long chain of steps needs the disk of its largest step rather than of all. Whatever leaves
+    the block must have been through ``materialize`` or be independent of the workspace.
+    """
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        with Folder(spark, scratch_root(spark)).temporary_child(f"cohortwise-{purpose}") as folder:
+            yield Workspace(folder)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Their lineage stays, so a lost block is recomputed."""
