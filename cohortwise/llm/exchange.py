@@ -108,7 +108,7 @@ def move_gains(
     cells = _n_log_n(rest + following) - before + _n_log_n(rest.T + preceding) - before.T
     within = _n_log_n(rest.diagonal() + following + preceding + doubled) - before.diagonal()
     np.fill_diagonal(cells, within)
-    totals = rest.sum(axis=1)
+    totals = bigrams.sum(axis=1) - count * at_home
     gains = cells.sum(axis=1) - 2 * (_n_log_n(totals + count) - _n_log_n(totals))
     return gains - gains[home]
 

@@ -1,8 +1,8 @@
 """Remove long passages that an earlier document already holds.
 
 Recompression gives every window of words an anchor, a high-level symbol that equal windows share.
-Consecutive windows with one anchor form a span, so about a tenth as many rows are shuffled as there
-are words. Spans whose anchor no other document has are dropped. The rest are verified by 128-bit
+Consecutive windows with one anchor form a span, so only one row is shuffled for about every eight
+words. Spans whose anchor no other document has are dropped. The rest are verified by 128-bit
 digests of their words: whole spans first, which settles copies however many there are, and then
 single windows, only where different spans share an anchor.
 """
