@@ -24,8 +24,9 @@ GAIN_TOLERANCE = 1e-10
 ROUNDING_SLACK = 1e-10
 SINGULAR_BELOW = 1e-11
 
-# A log hazard ratio this large across a covariate's usual spread is on its way to infinity.
-DIVERGED_ABOVE = 20
+# Near a maximum, steps shrink as fast as their gain. Towards infinity the gain vanishes while the
+# steps keep their length; shorter ones than this only work off a single outlying subject.
+NOTICEABLE_STEP = 1e-3
 
 
 def covariate_names(
@@ -109,40 +110,45 @@ def _newton_step(likelihood: Likelihood) -> np.ndarray:
 
 
 def _maximise(likelihood_at: Callable[[np.ndarray], Likelihood], size: int) -> tuple:
-    """Newton's method from zero, halving steps that overshoot."""
-    coef = np.zeros(size)
+    """Newton's method from zero, halving steps that overshoot. Coefficients may be of any size."""
+    coef, stride = np.zeros(size), np.inf
     current = likelihood_at(coef)
     step = _newton_step(current)
     for _ in range(MAX_STEPS):
-        gain = step @ current.gradients.sum(axis=0)
-        if gain <= GAIN_TOLERANCE and np.all(np.abs(step) <= STEP_TOLERANCE):
-            return coef, current
+        length = np.abs(step).max(initial=0)
+        if step @ current.gradients.sum(axis=0) <= GAIN_TOLERANCE:
+            if np.all(np.abs(step) <= STEP_TOLERANCE * np.maximum(np.abs(coef), 1)):
+                return coef, current
+            if length > max(stride / 2, NOTICEABLE_STEP):
+                raise _no_maximum("a coefficient grows without bound")
         trial = likelihood_at(coef + step)
         if not np.isfinite(trial.value) or trial.value < current.value * (1 + ROUNDING_SLACK):
             step = step / 2
-        elif np.any(np.abs(coef + step) > DIVERGED_ABOVE):
-            raise _no_maximum("a coefficient grows without bound")
         else:
-            coef, current, step = coef + step, trial, _newton_step(trial)
-    raise FitError(f"the Cox fit did not converge in {MAX_STEPS} steps")
+            coef, current, step, stride = coef + step, trial, _newton_step(trial), length
+    raise _no_maximum(f"none was reached in {MAX_STEPS} steps")
 
 
 def _measure(design: DataFrame, covariates: Sequence[str]) -> dict[str, tuple]:
     """The mean, centre and scale of each covariate that varies.
 
     Quartiles give the centre and scale, so that one absurd amount costs the rest no precision.
+    Where they coincide, the median size of the values other than zero is the scale.
     """
     summaries = [
         F.struct(
-            F.avg(name), F.max(name) - F.min(name), F.percentile_approx(name, [0.25, 0.5, 0.75], 50)
+            F.avg(name),
+            F.max(name) > F.min(name),
+            F.percentile_approx(name, [0.25, 0.5, 0.75], 50),
+            F.percentile_approx(F.nullifzero(F.abs(name)), 0.5, 50),
         )
         for name in covariates
     ]
     measured = design.agg(*summaries).first()
     return {
-        name: (mean, quartiles[1], quartiles[2] - quartiles[0] or extent)
-        for name, (mean, extent, quartiles) in zip(covariates, measured)
-        if extent
+        name: (mean, quartiles[1], quartiles[2] - quartiles[0] or usual_size)
+        for name, (mean, varies, quartiles, usual_size) in zip(covariates, measured)
+        if varies
     }
 
 

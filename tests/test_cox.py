@@ -24,13 +24,13 @@ def fit(spark, rows, covariates, **options):
 class Direct:
     """Efron's likelihood written out over subjects and tied events."""
 
-    def __init__(self, design):
+    def __init__(self, design, covariates=None, steps=12):
         self.design = design
         self.time = design.observed_duration_t.to_numpy(float)
         self.event = design.event_churned_e.to_numpy() == 1
-        self.x = design[cox.covariate_names()].to_numpy()
+        self.x = design[covariates or cox.covariate_names()].to_numpy()
         self.coef = np.zeros(self.x.shape[1])
-        for _ in range(12):
+        for _ in range(steps):
             gradient, self.information = self.derivatives(lambda _: self.x)
             self.coef += np.linalg.solve(self.information, gradient)
         self.score = (self.x * self.coef).sum(axis=1)
@@ -182,3 +182,17 @@ def test_concordance_counts_every_comparable_pair(reports, direct):
         right = (1 + np.sign(score[:, None] - score)) / 2
         assert (customers, pairs) == (own.sum(), comparable.sum())
         assert concordance == pytest.approx(right[comparable].mean(), rel=1e-12)
+
+
+def test_one_discount_far_above_gross_does_not_pass_for_divergence(spark):
+    draw = np.random.default_rng(0)
+    share = 0.2 * (draw.random(1000) < 0.1)
+    times = np.round(draw.exponential(3 * np.exp(2.5 * share)), 1)
+    rows = [*zip(times, [1] * 1000, draw.uniform(25, 200, 1000), share), (5.0, 0, 1.0, 20.0)]
+    model = fit(spark, rows, cox.NUMERIC_COVARIATES)
+
+    columns = ["observed_duration_t", "event_churned_e", *cox.NUMERIC_COVARIATES]
+    expected = Direct(pd.DataFrame(rows, columns=columns), columns[2:], steps=20)
+    assert 20 * abs(expected.coef[1]) > 30
+    assert model.coef == pytest.approx(expected.coef)
+    assert model.standard_errors() ** 2 == pytest.approx(np.diag(np.linalg.inv(expected.information)))
