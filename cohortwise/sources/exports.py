@@ -4,6 +4,8 @@ import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from fnmatch import fnmatchcase
+from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +13,9 @@ from pyspark.sql import functions as F
 
 from cohortwise.sources.folders import Folder
 
-WHOLE_FILE_BYTES = 128 * 2**20
+# Small enough for one task to read a whole file, so a quoted line break needs no precaution.
+ROWS_PER_FILE = 1_000_000
+ALL_FILES = "*"
 
 _DIALECT = {
     "header": True,
@@ -25,32 +29,48 @@ _DIALECT = {
 _NO_TEXT = chr(0xFFFF)
 
 
-def _read_in_blocks(spark: SparkSession, path: str) -> bool:
-    """Whether a file is too large for one task, and no quoted line break forbids splitting it."""
-    if Folder(spark, path).size() <= WHOLE_FILE_BYTES:
-        return False
-    sizes = spark.read.format("binaryFile").load(path).select("length")
-    if sizes.where(F.col("length") > WHOLE_FILE_BYTES).isEmpty():
-        return False
-    return spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+def read_raw_csv(
+    spark: SparkSession, path: str, schema: str | None = None, multiline: str = ALL_FILES
+) -> DataFrame:
+    """Read a headed CSV file or folder in one pass. A bad value or header fails the job.
 
+    ``multiline`` is a pattern for the names of the files that may have line breaks inside quoted
+    values. Each of those is read by one task; all others are split into blocks, so pass "" for
+    large deliveries without such breaks. Types are inferred only without a schema.
+    """
 
-def read_raw_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read a headed CSV file or folder. A bad value or an unexpected header fails the job.
+    def read(paths: list[str], whole_files: bool) -> DataFrame:
+        reader = spark.read.options(**_DIALECT, multiLine=whole_files, nullValue=_NO_TEXT)
+        if schema is None:
+            return reader.csv(paths, inferSchema=True, mode="FAILFAST")
+        return reader.csv(paths, schema=schema, enforceSchema=False, mode="FAILFAST")
 
-    Types are inferred only without a schema.
-    """
-    multiline = not _read_in_blocks(spark, path)
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, nullValue=_NO_TEXT)
-    if schema is None:
-        return reader.csv(path, inferSchema=True, mode="FAILFAST")
-    return reader.csv(path, schema=schema, enforceSchema=False, mode="FAILFAST")
+    if multiline in (ALL_FILES, ""):
+        return read([path], multiline == ALL_FILES)
+    kinds: dict[bool, list[str]] = {}
+    for file in Folder(spark, path).data_files() or [path]:
+        kinds.setdefault(fnmatchcase(file.rpartition("/")[2], multiline), []).append(file)
+    return reduce(DataFrame.unionByName, [read(files, whole) for whole, files in kinds.items()])
+
+
+def _draft(folder: Folder, run: str, name: str) -> Folder:
+    return folder / f"draft-{run}-{name}"
 
 
-def read_export(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
+def current_export(spark: SparkSession, folder: str, name: str) -> Folder:
+    """Where the published table ``name`` lies, even if its publisher stopped while moving it."""
+    home = Folder(spark, folder)
+    committed = [_draft(home, run, name) for run in (home / "_committing").names()]
+    return next((draft for draft in reversed(committed) if draft.exists()), home / name)
+
+
+def read_export(
+    spark: SparkSession, folder: str, name: str, schema: str, multiline: str = ALL_FILES
+) -> DataFrame:
     """Read the CSV table ``name``: a folder of parts, or else a single ``name.csv``."""
-    parts = Folder(spark, folder) / name
-    return read_raw_csv(spark, parts.path if parts.exists() else f"{parts.path}.csv", schema)
+    parts = current_export(spark, folder, name)
+    path = parts.path if parts.exists() else f"{parts.path}.csv"
+    return read_raw_csv(spark, path, schema, multiline)
 
 
 def write_mart(rows: DataFrame, path: str, file_format: str = "csv") -> None:
@@ -61,14 +81,29 @@ def write_mart(rows: DataFrame, path: str, file_format: str = "csv") -> None:
     # The writer's own format stops at milliseconds; a cast spells all of a fraction, or none.
     times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
     spelled = rows.withColumns({name: F.col(name).cast("string") for name in times})
-    spelled.write.options(**_DIALECT).csv(path)
+    spelled.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+
+
+def finish_commits(spark: SparkSession, folder: str) -> None:
+    """Move into place the tables of every publication that was committed but then stopped."""
+    home = Folder(spark, folder)
+    for run in (home / "_committing").names():
+        record = home / "_committing" / run
+        for name in record.read_bytes().decode().splitlines():
+            if _draft(home, run, name).exists():
+                if (home / name).exists():
+                    (home / name).move_to(home / "_replaced" / run / name)
+                _draft(home, run, name).move_to(home / name)
+        record.move_to(home / "_committed" / run)
 
 
 class Publication:
     """Tables that are first written aside, and then take the place of an earlier run's exports.
 
-    Until ``commit`` the earlier exports stay untouched, whatever fails. Nothing is ever deleted:
-    replaced exports are kept under ``_replaced``.
+    Until ``commit`` the earlier exports stay untouched, whatever fails. The commit is one record
+    that names all tables; from then on ``read_export`` sees the new set, and the next publication
+    finishes any moves that a stop left undone. Nothing is ever deleted: replaced exports are kept
+    under ``_replaced``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, file_format: str = "csv"):
@@ -77,10 +112,11 @@ class Publication:
         self.file_format = file_format
         self.drafts: dict[str, Folder] = {}
         self._run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        finish_commits(spark, folder)
 
     def draft(self, tables: Mapping[str, DataFrame]) -> None:
         """Write tables aside, all at the same time."""
-        paths = {name: self.folder / f"draft-{self._run}-{name}" for name in tables}
+        paths = {name: _draft(self.folder, self._run, name) for name in tables}
         in_this_job = inheritable_thread_target(self.spark)
         with ThreadPoolExecutor(len(tables)) as pool:
             writes = [
@@ -92,11 +128,9 @@ class Publication:
         self.drafts.update(paths)
 
     def commit(self) -> None:
-        """Move every draft to ``folder/name``."""
-        for name, draft in self.drafts.items():
-            if (self.folder / name).exists():
-                (self.folder / name).move_to(self.folder / "_replaced" / self._run / name)
-            draft.move_to(self.folder / name)
+        """Record that the drafts count from now on, and move each to ``folder/name``."""
+        (self.folder / "_committing" / self._run).write_bytes("\n".join(self.drafts).encode())
+        finish_commits(self.spark, self.folder.path)
 
 
 def publish(tables: Mapping[str, DataFrame], folder: str, file_format: str = "csv") -> None:

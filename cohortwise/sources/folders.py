@@ -27,15 +27,18 @@ class Folder:
         """Whether anything lies at this path."""
         return self._files.exists(self._path)
 
-    def size(self) -> int:
-        """The bytes in all files at or under this path."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def names(self) -> list[str]:
-        """The sorted names of the entries; none if the folder is missing."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        """The sorted names of the entries that are not hidden; none if the folder is missing."""
+        return [path.rpartition("/")[2] for path in self._entries(skipped=".")]
+
+    def data_files(self) -> list[str]:
+        """The entries that Spark's readers would read, or this path itself if it is a file."""
+        return self._entries(skipped="._")
+
+    def _entries(self, skipped: str) -> list[str]:
+        listed = self._files.listStatus(self._path) if self.exists() else []
+        paths = sorted(entry.getPath().toString() for entry in listed)
+        return [path for path in paths if path.rpartition("/")[2][0] not in skipped]
 
     def is_complete(self) -> bool:
         """Whether the job that wrote this folder finished."""

@@ -41,6 +41,13 @@ STAGED_ORDERS = """
     refund_amount decimal(12,2), order_status string
 """
 
+ORDER_LEDGER = """
+    order_id string, order_source string, customer_id string, order_timestamp timestamp_ntz,
+    gross_order_value decimal(12,2), discount_amount decimal(12,2), cogs_amount decimal(12,2),
+    refund_amount decimal(12,2), order_status string, gross_contribution_margin decimal(18,2),
+    cohort_month date, acquisition_channel_id string, is_paid_acquisition boolean
+"""
+
 PRICED_ORDERS = f"""
     {STAGED_ORDERS}, net_order_revenue decimal(18,2), gross_contribution_margin decimal(18,2)
 """

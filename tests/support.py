@@ -60,11 +60,18 @@ def selected_names(request):
 @contextmanager
 def setting(spark, name, value):
     """Change a session setting for the length of a block."""
+    before = spark.conf.get(name)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(name)
+        spark.conf.set(name, before)
+
+
+def plan_of(result, capsys):
+    """The physical plan: the tree, a blank line, and then the details of each node."""
+    result.explain("formatted")
+    return capsys.readouterr().out
 
 
 def break_retention(patch):

@@ -1,5 +1,7 @@
 """Readers, writers and scratch space, with made-up and deliberately broken files."""
 
+from collections import Counter
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cohortwise.sources import exports, scratch
+from cohortwise.sources.folders import Folder
 from cohortwise.sources.schemas import INPUTS
 from cohortwise.sources.tables import small_table
 from cohortwise.sources.text_lines import read_lines
@@ -24,16 +27,55 @@ def test_csv_round_trips_exactly(spark, tmp_path, name):
     assert_rows_equal(rows_of(read_back), rows, tolerance=0)
 
 
-@pytest.mark.parametrize(("text", "is_split"), [('a, "b"', True), ("line\nbreak", False)])
-def test_a_large_file_is_split_only_if_that_is_safe(spark, tmp_path, monkeypatch, text, is_split):
-    monkeypatch.setattr(exports, "WHOLE_FILE_BYTES", 500)
-    rows, schema = list(enumerate([text, "", None, " "] * 100)), "id int, text string"
-    exports.write_mart(small_table(spark, rows, schema).coalesce(1), f"{tmp_path}/table")
+def test_a_multiline_file_does_not_stop_the_others_from_splitting(spark, tmp_path):
+    schema, delivered = "file string, id int, text string", []
+    (tmp_path / "in").mkdir()
+    for name, text in (("plain", 'a, "b"'), ("notes", "line\nbreak")):
+        rows = [(name, *row) for row in enumerate([text, "", None, " "] * 100)]
+        exports.write_mart(small_table(spark, rows, schema).coalesce(1), f"{tmp_path}/{name}")
+        (written,) = (tmp_path / name).glob("*.csv")
+        (tmp_path / "in" / f"{name}.csv").write_bytes(written.read_bytes())
+        delivered += rows
     with setting(spark, "spark.sql.files.maxPartitionBytes", "500"):
-        read_back = exports.read_export(spark, str(tmp_path), "table", schema)
+        read_back = exports.read_raw_csv(spark, f"{tmp_path}/in", schema, multiline="note*")
         found = rows_of(read_back.withColumn("task", F.spark_partition_id()))
-    assert sorted(row[:2] for row in found) == rows
-    assert (len({task for _, _, task in found}) > 1) == is_split
+    assert_rows_equal([row[:3] for row in found], delivered)
+    tasks = Counter(name for name, _ in {(row[0], row[3]) for row in found})
+    assert tasks["notes"] == 1 < tasks["plain"]
+
+
+def test_exports_are_small_files_that_open_without_a_scan(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "ROWS_PER_FILE", 100)
+    exports.publish({"table": spark.range(1000, numPartitions=1)}, str(tmp_path))
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "opening")
+    read_back = exports.read_export(spark, str(tmp_path), "table", "id bigint")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert (len(read_back.inputFiles()), read_back.count(), jobs("opening")) == (10, 1000, [])
+
+
+@pytest.mark.parametrize("moves_done", range(6))
+def test_a_stopped_commit_leaves_one_consistent_set(spark, tmp_path, moves_done):
+    def sizes():
+        tables = [exports.read_export(spark, str(tmp_path), name, "id bigint") for name in "ab"]
+        return [table.count() for table in tables]
+
+    exports.publish({name: spark.range(1) for name in "ab"}, str(tmp_path))
+    move, moves = Folder.move_to, count()
+
+    def interruptible(folder, target):
+        if next(moves) == moves_done:
+            raise InterruptedError
+        move(folder, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move_to", interruptible)
+        exports.publish({name: spark.range(2) for name in "ab"}, str(tmp_path))
+    # The first move is the one that puts the commit record in place.
+    expected = [2, 2] if moves_done else [1, 1]
+    assert sizes() == expected
+    exports.finish_commits(spark, str(tmp_path))
+    assert [spark.read.csv(f"{tmp_path}/{name}", header=True).count() for name in "ab"] == expected
 
 
 def test_types_are_inferred_without_a_schema(spark, tmp_path):
@@ -82,6 +124,15 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert all(name.startswith(shared) for name in stored.inputFiles())
 
 
+def test_a_workspace_gives_back_its_own_tables_only(spark):
+    with pytest.raises(InterruptedError), scratch.workspace(spark, "test") as space:
+        passing = space.table(spark.range(3))
+        lasting = scratch.materialize(passing, "numbers")
+        raise InterruptedError
+    assert not [name for name in passing.inputFiles() if Folder(spark, name).exists()]
+    assert lasting.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
