@@ -30,6 +30,13 @@ def round_double(value: Column, places: int) -> Column:
     return F.when(F.abs(value) < 2**52 / scale, rounded).otherwise(value)
 
 
+def cast_or_fail(value: Column, data_type: str, name: str) -> Column:
+    """The column ``name`` as a narrower type. A value that does not fit fails the job."""
+    narrowed = value.try_cast(data_type)
+    failure = F.raise_error(f"{name} is too large for the type {data_type}")
+    return F.when(value.isNotNull() & narrowed.isNull(), failure).otherwise(narrowed).alias(name)
+
+
 def constant(value: list | dict, data_type: str) -> Column:
     """A nested Python value as one literal, however many elements it has."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
@@ -49,9 +56,15 @@ def rank_among(value: Column, cuts: Sequence, element_type: str = "double") -> C
     return F.aggregate(F.lit(strides), F.lit(0), advance)
 
 
-def iterate(start: Column, step: Callable[[Column], Column], times: int) -> Column:
-    """Apply ``step`` to its own result ``times`` times, separately in every row."""
-    return F.aggregate(F.sequence(F.lit(1), F.lit(times)), start, lambda state, _: step(state))
+def iterate(
+    start: Column,
+    step: Callable[[Column], Column],
+    times: int,
+    finish: Callable[[Column], Column] | None = None,
+) -> Column:
+    """Apply ``step`` to its own result ``times`` times, then ``finish``, in every row."""
+    rounds = F.sequence(F.lit(1), F.lit(times))
+    return F.aggregate(rounds, start, lambda state, _: step(state), finish)
 
 
 def array_sum(items: Column | str, term: Callable[[Column], Column]) -> Column:

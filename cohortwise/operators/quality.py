@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from cohortwise.defaults import BY_CHANNEL
 from cohortwise.errors import DataQualityError
 from cohortwise.functions.money import TOTAL
-from cohortwise.operators.skew import lookup_join
+from cohortwise.functions.numeric import cast_or_fail
+from cohortwise.operators.skew import HOT_ROWS, heaviest_keys, lookup_join
+from cohortwise.sources.scratch import materialize
 
 REPORT_COLUMNS = ("check_name", "rows_checked", "violations")
 ORDER_FAULTS = ("null_order_id", "unknown_customer", "bad_amount", "bad_time")
@@ -69,7 +71,20 @@ def amount_faults() -> dict[str, Column]:
     return {name: ~holds.eqNullSafe(True) for name, holds in rules.items()}
 
 
-def flag_order_faults(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
+def count_order_ids(raw_orders: DataFrame) -> tuple[DataFrame, list]:
+    """From one narrow pass: each repeated ``order_id`` with its ``count``, and hot customers."""
+    ids = F.array(*[F.col(name).cast("string") for name in ("order_id", "customer_id")])
+    counts = raw_orders.select(F.posexplode(ids).alias("kind", "id")).groupBy("kind", "id").count()
+    of_order = F.col("kind") == 0
+    notable = counts.where(F.col("count") >= F.when(of_order, 2).otherwise(HOT_ROWS))
+    notable = materialize(notable, "order-ids")
+    repeated = notable.where(of_order).select(F.col("id").alias("order_id"), "count")
+    return repeated, heaviest_keys(notable.where(~of_order), "id", HOT_ROWS)
+
+
+def flag_order_faults(
+    raw_orders: DataFrame, raw_customers: DataFrame, hot: Sequence | None = None
+) -> DataFrame:
     """Add the flags ``null_order_id``, ``unknown_customer``, ``bad_amount`` and ``bad_time``."""
     registered = (
         raw_customers.where(F.col("customer_id").isNotNull())
@@ -78,7 +93,7 @@ def flag_order_faults(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFr
     )
     known = F.col("registered").isNotNull()
     after_signup = F.col("order_timestamp") >= F.col("signed_up")
-    return lookup_join(raw_orders, registered, "customer_id", "left").select(
+    return lookup_join(raw_orders, registered, "customer_id", "left", hot).select(
         *raw_orders.columns,
         F.col("order_id").isNull().alias("null_order_id"),
         (~known).alias("unknown_customer"),
@@ -123,12 +138,14 @@ def check_order_after_signup(flagged: DataFrame) -> DataFrame:
 
 
 def audit_raw(raw_customers: DataFrame, raw_orders: DataFrame) -> DataFrame:
-    """All nine integrity checks on the raw data."""
-    flagged = flag_order_faults(raw_orders, raw_customers)
+    """All nine integrity checks on the raw data, from two passes over the orders."""
+    repeated, hot = count_order_ids(raw_orders)
+    repeats = repeated.agg(F.sum(F.col("count") - 1)).first()[0] or 0
+    unique = _check("order_id_unique", F.lit(repeats).cast("long"))
+    flagged = flag_order_faults(raw_orders, raw_customers, hot)
     return combine(
         check_unique_keys(raw_customers, "customer_id"),
-        check_unique_keys(raw_orders, "order_id"),
-        _report(flagged, _customer_exists(), *_amount_checks(), _order_after_signup()),
+        _report(flagged, unique, _customer_exists(), *_amount_checks(), _order_after_signup()),
     )
 
 
@@ -214,7 +231,7 @@ def check_dcf_bound(
         F.count_if(exceeds).alias("violations"),
         F.count_distinct(F.when(exceeds, F.col(plan))).alias("violating_segments"),
         F.min(F.when(exceeds, F.col("forecast_month_t"))).alias("earliest_violation_month"),
-        F.max(F.when(exceeds, discounted - nominal)).try_cast(TOTAL).alias("largest_excess"),
+        cast_or_fail(F.max(F.when(exceeds, discounted - nominal)), TOTAL, "largest_excess"),
     )
 
 

@@ -1,28 +1,45 @@
 """An outcome for every raw row: published, or the reason why it is held back."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.defaults import CHANNEL
 from cohortwise.functions.text import lower_label, upper_label
-from cohortwise.operators.quality import ORDER_FAULTS, flag_order_faults
-from cohortwise.operators.skew import flag_repeats, nulls_last
+from cohortwise.operators.quality import ORDER_FAULTS, count_order_ids, flag_order_faults
+from cohortwise.operators.skew import flag_repeats, join_dimension, nulls_last
 from cohortwise.operators.staging import ORDER_PRECEDENCE
+from cohortwise.sources.scratch import materialize
 
 PUBLISHED = "published"
 
+_CONTESTED = "contested"
+
+
+def _with_outcome(
+    judged: DataFrame, repeated: DataFrame, key: str, precedence: Sequence[Column]
+) -> DataFrame:
+    """Turn ``fault`` into ``outcome``. Only faultless rows with a ``repeated`` key are ranked.
 
-def _with_outcome(flagged: DataFrame, columns: list[str]) -> DataFrame:
-    otherwise = F.when(F.col("is_repeat"), "repeated").otherwise(PUBLISHED)
-    return flagged.select(*columns, F.coalesce("fault", otherwise).alias("outcome"))
+    The rows are stored by outcome, so selecting some outcomes reads no others.
+    """
+    marked = join_dimension(judged, repeated.select(key, F.lit(_CONTESTED).alias("doubt")), [key])
+    outcome = F.coalesce("fault", "doubt", F.lit(PUBLISHED)).alias("outcome")
+    rows = materialize(marked.select(*judged.drop("fault").columns, outcome), "triage", "outcome")
+    is_contested = F.col("outcome") == _CONTESTED
+    ranked = flag_repeats(rows.where(is_contested), [key], precedence)
+    verdict = F.when(F.col("is_repeat"), "repeated").otherwise(PUBLISHED)
+    decided = materialize(ranked.withColumn("outcome", verdict).drop("is_repeat"), "repeats")
+    return rows.where(~is_contested).unionByName(decided)
 
 
 def triage_orders(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
     """Add ``outcome``: an order's first fault, else whether it repeats a faultless one."""
-    fault = F.coalesce(*[F.when(F.col(name), name) for name in ORDER_FAULTS])
-    judged = flag_order_faults(raw_orders, raw_customers).withColumn("fault", fault)
-    flagged = flag_repeats(judged, ["order_id", "fault"], nulls_last(*ORDER_PRECEDENCE))
-    return _with_outcome(flagged, raw_orders.columns)
+    repeated, hot = count_order_ids(raw_orders)
+    fault = F.coalesce(*[F.when(F.col(name), name) for name in ORDER_FAULTS]).alias("fault")
+    judged = flag_order_faults(raw_orders, raw_customers, hot).select(*raw_orders.columns, fault)
+    return _with_outcome(judged, repeated, "order_id", nulls_last(*ORDER_PRECEDENCE))
 
 
 def triage_customers(raw_customers: DataFrame) -> DataFrame:
@@ -33,7 +50,7 @@ def triage_customers(raw_customers: DataFrame) -> DataFrame:
         upper_label(F.col("country_code")).asc_nulls_last(),
         *nulls_last(CHANNEL, "country_code"),
     ]
-    flagged = flag_repeats(raw_customers, ["customer_id"], precedence).withColumn(
-        "fault", F.when(F.col("customer_id").isNull(), "null_customer_id")
-    )
-    return _with_outcome(flagged, raw_customers.columns)
+    repeated = raw_customers.groupBy("customer_id").count().where(F.col("count") > 1)
+    fault = F.when(F.col("customer_id").isNull(), "null_customer_id")
+    judged = raw_customers.withColumn("fault", fault)
+    return _with_outcome(judged, materialize(repeated, "customer-ids"), "customer_id", precedence)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from cohortwise.functions.dates import month_start
 from cohortwise.functions.money import sum_money, to_amount, total_money
-from cohortwise.operators.skew import lookup_join
+from cohortwise.operators.skew import matching
 from cohortwise.operators.staging import is_stageable_order
+from cohortwise.sources.scratch import materialize
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -26,10 +27,10 @@ def _known_ids(customers: DataFrame) -> DataFrame:
 
 def orphan_keys(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
     """The customer ids that have orders but no registration."""
-    identified = raw_orders.where(F.col("customer_id").isNotNull())
+    named = raw_orders.select("customer_id").dropna().distinct()
+    orphans = materialize(named.join(_known_ids(raw_customers), "customer_id", "anti"), "orphans")
     return (
-        lookup_join(identified, _known_ids(raw_customers), "customer_id", "left")
-        .where(F.col("known").isNull())
+        matching(raw_orders, orphans, "customer_id")
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("order_rows"),

@@ -1,7 +1,6 @@
 """Deduplication and joins that stay balanced when one key holds much of a table."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,9 +8,6 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 100_000
 BROADCAST_KEYS = 1_000_000
 
-# Enough to pass under a tenth of the unwanted rows for fifty million keys.
-SIEVE_WORDS = 2**22
-
 # A key is hot from about HOT_ROWS rows. Only the MAX_HOT_KEYS heaviest get special treatment;
 # any other holds too small a share of the table to matter and takes the ordinary path.
 HOT_ROWS = 10_000
@@ -69,61 +65,57 @@ def flag_repeats(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
     )
 
 
+def heaviest_keys(counts: DataFrame, key: str, least: float) -> list:
+    """The non-null keys whose ``count`` is at least ``least``; at most MAX_HOT_KEYS of them."""
+    heavy = counts.where(F.col(key).isNotNull() & (F.col("count") >= least))
+    return [row[key] for row in heavy.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+
+
 def hot_keys(rows: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> list:
     """The non-null keys heavy enough to unbalance a shuffle, estimated from one column's sample.
 
     The estimate only routes rows; results are the same whichever keys it names.
     """
     fraction = min(1.0, SAMPLES_PER_HOT_KEY / hot_rows)
-    heaviest = (
-        rows.select(key)
-        .where(F.col(key).isNotNull())
-        .sample(fraction, seed=0)
-        .groupBy(key)
-        .count()
-        .where(F.col("count") >= hot_rows * fraction)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-    )
-    return [row[key] for row in heaviest.collect()]
+    counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
+    return heaviest_keys(counts, key, hot_rows * fraction)
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: Sequence | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    hot: Sequence | None = None,
+    more_keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Inner- or left-join a large table that has one row per key to a skewed one.
+    """Inner- or left-join a large table that has one row per key to a skewed one, in one join.
 
-    Rows of hot and null keys are not shuffled: they meet a broadcast of at most one lookup row
-    per hot key. Pass ``hot`` when it can be measured on something cheaper than ``rows``.
+    Rows of hot and null keys are salted with their input partition, so they stay as spread out as
+    they came, and the lookup rows of hot keys are repeated for every salt. Pass ``hot`` when it can
+    be measured on something cheaper than ``rows``.
     """
     is_hot = F.col(key).isin(list(hot_keys(rows, key) if hot is None else hot))
-    in_place = F.col(key).isNull() | is_hot
-    shuffled = rows.where(~in_place).join(lookup, key, how)
-    local = rows.where(in_place).join(F.broadcast(lookup.where(is_hot)), key, how)
-    return shuffled.unionByName(local)
-
+    width = shuffle_width(rows)
+    salt = F.when(F.col(key).isNull() | is_hot, F.spark_partition_id() % width).otherwise(0)
+    salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, width - 1).otherwise(0)))
+    salted = rows.withColumn("_salt", salt)
+    joined = salted.join(lookup.withColumn("_salt", salts), [key, *more_keys, "_salt"], how)
+    return joined.drop("_salt")
 
-def sieve(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Drop most rows whose key is not among ``keys``, and none whose key is.
 
-    This is a Bloom filter as a broadcast table of at most SIEVE_WORDS words, whatever the number
-    of keys. Each key sets three bits of one word.
-    """
-    code = F.xxhash64(key)
-    word = F.pmod(F.shiftright(code, 18), SIEVE_WORDS)
-    places = [F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12)]
-    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
-    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(words), passes, "semi")
+def join_dimension(rows: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a table that is usually small: by broadcast if it is, and else with salting."""
+    if dimension.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(dimension), list(keys), "left")
+    return lookup_join(rows, dimension, keys[0], "left", more_keys=keys[1:])
 
 
 def matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs in ``wanted``, found without shuffling all of ``rows``."""
-    keys = wanted.select(F.col(key).cast(rows.schema[key].dataType))
+    """The rows whose ``key`` occurs in ``wanted``. With few keys, ``rows`` are not shuffled."""
+    keys = wanted.select(F.col(key).cast(rows.schema[key].dataType)).distinct()
     if keys.count() <= BROADCAST_KEYS:
         found = rows.join(F.broadcast(keys), key, "semi")
     else:
-        found = lookup_join(sieve(rows, keys, key), keys.distinct(), key, hot=hot_keys(rows, key))
+        found = lookup_join(rows, keys, key)
     return found.select(*rows.columns)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.functions.numeric import constant, rank_among
 from cohortwise.operators.skew import HOT_ROWS, shuffle_width
+from cohortwise.sources.scratch import materialize
 
 SLICE = "history_slice"
 SAMPLES_PER_SLICE = 32
@@ -83,8 +84,14 @@ class Slices:
 
         Each aggregate pairs ``F.sum``, ``F.min`` or ``F.max`` with a column. Without earlier rows
         a sum is 0 and the others are null. Rows without a key have no history and drop out.
+        If any history is cut, the rows are computed once into a scratch table, of which only the
+        cut histories are read a second time.
         """
         labelled = rows.where(F.col(self.key).isNotNull()).withColumn(SLICE, self._slice())
+        cut = labelled.limit(0)
+        if self.cuts:
+            stored = materialize(labelled.withColumn("is_cut", self._is_cut), "slices", "is_cut")
+            labelled, cut = stored.drop("is_cut"), stored.where("is_cut")
         earlier = (
             Window.partitionBy(self.key, SLICE)
             .orderBy(*self.order)
@@ -94,7 +101,7 @@ class Slices:
             {name: fold(value).over(earlier) for name, (fold, value) in aggregates.items()}
         )
         # One row per slice of a cut history, so at most twice MAX_CUTS.
-        carried = F.broadcast(self._carried(labelled, aggregates))
+        carried = F.broadcast(self._carried(cut, aggregates))
         return local.join(carried, [self.key, SLICE], "left").select(
             *labelled.columns,
             *[
@@ -103,13 +110,12 @@ class Slices:
             ],
         )
 
-    def _carried(self, labelled: DataFrame, aggregates: dict[str, Aggregate]) -> DataFrame:
+    def _carried(self, cut: DataFrame, aggregates: dict[str, Aggregate]) -> DataFrame:
         earlier_slices = (
             Window.partitionBy(self.key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
         )
         return (
-            labelled.where(self._is_cut)
-            .groupBy(self.key, SLICE)
+            cut.groupBy(self.key, SLICE)
             .agg(*[fold(value).alias(name) for name, (fold, value) in aggregates.items()])
             .select(
                 self.key,
