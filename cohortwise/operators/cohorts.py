@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cohortwise.defaults import BY_CHANNEL, CHANNEL, PAID_CHANNELS
 from cohortwise.functions.dates import month_start, months_apart
 from cohortwise.functions.money import sum_money
+from cohortwise.operators.skew import lookup_join
 
 # Each order amount and the name of its total over a period.
 PERIOD_TOTALS = {
@@ -64,6 +65,16 @@ def assign_cohorts(
     )
 
 
+def attach_cohorts(orders: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """Give each order its customer's cohort, channel and paid flag; unknown customers drop out.
+
+    No history is sorted, and the orders of a very large account stay spread over all tasks.
+    """
+    tags = ["cohort_month", CHANNEL, "is_paid_acquisition"]
+    tagged = lookup_join(orders, cohorts.select("customer_id", *tags), "customer_id")
+    return tagged.select(*orders.columns, *tags)
+
+
 def cohort_sizes(cohorts: DataFrame, keys: Sequence[str] = BY_CHANNEL) -> DataFrame:
     """The number of buyers in each cohort, from one row per buyer."""
     return cohorts.groupBy("cohort_month", *keys).agg(
@@ -92,7 +103,7 @@ def customer_months(orders: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def attach_cohorts(months: DataFrame, customers: DataFrame) -> DataFrame:
+def months_in_cohorts(months: DataFrame, customers: DataFrame) -> DataFrame:
     """Give customer months their cohort, age and registration; unknown customers drop out."""
     cohort = F.min("order_month").over(Window.partitionBy("customer_id"))
     return cohort_month_index(months.withColumn("cohort_month", cohort)).join(

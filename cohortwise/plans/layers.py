@@ -110,7 +110,7 @@ class Layers:
     @cached_property
     def buyer_months(self) -> DataFrame:
         """One row per registered buyer and month with orders."""
-        return cohorts.attach_cohorts(cohorts.customer_months(self.orders), self.customers)
+        return cohorts.months_in_cohorts(cohorts.customer_months(self.orders), self.customers)
 
     @cached_property
     def activity(self) -> DataFrame:

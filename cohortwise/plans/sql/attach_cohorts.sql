@@ -1,6 +1,3 @@
-SELECT
-    customer_id, order_month, cohort_month, cohort_month_index, acquisition_channel_id,
-    count(*) AS total_orders,
-    sum(gross_contribution_margin)::decimal(18, 2) AS period_net_margin
-FROM fact_order_transactions
-GROUP BY ALL
+SELECT orders.* EXCLUDE (order_status), cohort_month, acquisition_channel_id, is_paid_acquisition
+FROM order_economics AS orders
+JOIN assign_cohorts USING (customer_id)

@@ -9,7 +9,7 @@ from cohortwise.plans.layers import Layers
 from cohortwise.plans.planning import SEGMENT, usable_segments
 from cohortwise.sources import exports
 from cohortwise.sources.schemas import PAYBACK_MART
-from cohortwise.sources.scratch import scratch_folder
+from cohortwise.sources.scratch import materialize, scratch_folder
 
 
 def flag_paid_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,16 +51,10 @@ def cohort_month_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each buyer's orders and margin per month, under the mart cell that they count in."""
-    return Layers.from_parquet(spark, data_dir).buyer_months.select(
-        "customer_id",
-        "order_month",
-        "cohort_month",
-        "cohort_month_index",
-        "acquisition_channel_id",
-        "total_orders",
-        "period_net_margin",
-    )
+    """Every order of a registered customer, with their cohort, channel and paid flag."""
+    layers = Layers.from_parquet(spark, data_dir)
+    orders = materialize(layers.orders, "orders")
+    return cohorts.attach_cohorts(orders, cohorts.assign_cohorts(layers.customers, orders))
 
 
 def cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

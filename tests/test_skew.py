@@ -8,9 +8,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from cohortwise.operators import order_fact, order_statistics, skew
+from cohortwise.operators import order_fact, order_statistics, quality, quarantine, skew
 from cohortwise.operators.slices import SLICE
-from cohortwise.plans import marts, planning
+from cohortwise.plans import marts, planning, steps
 from cohortwise.plans.layers import Layers
 from cohortwise.sources.tables import small_table
 from cohortwise.sql_statements import statement
@@ -19,17 +19,13 @@ from tests.support import (
     assert_rows_equal,
     at,
     order,
+    plan_of,
     rows_of,
     setting,
     write_tables,
 )
 
 
-def plan_of(result, capsys):
-    result.explain("formatted")
-    return capsys.readouterr().out
-
-
 @pytest.mark.parametrize("slice_rows", [1, 40])
 def test_the_fact_is_the_same_wherever_histories_are_cut(spark, shop_dir, monkeypatch, slice_rows):
     monkeypatch.setattr("cohortwise.operators.slices.SLICES_PER_PARTITION", 400)
@@ -73,17 +69,27 @@ def test_lookup_join_equals_a_plain_join(spark, skewed, how):
 @pytest.mark.parametrize("broadcast_keys", [0, 10**6])
 def test_matching_is_exact_for_few_and_for_many_keys(skewed, monkeypatch, broadcast_keys):
     monkeypatch.setattr(skew, "BROADCAST_KEYS", broadcast_keys)
-    monkeypatch.setattr(skew, "SIEVE_WORDS", 8)
     wanted = skewed.where("id < 400")
     found = skew.matching(skewed, wanted, "key")
     assert_rows_equal(rows_of(found), rows_of(skewed.join(wanted.select("key"), "key", "semi")))
 
 
-def test_the_sieve_keeps_all_wanted_rows_and_few_others(spark, monkeypatch):
-    monkeypatch.setattr(skew, "SIEVE_WORDS", 100)
-    passed = skew.sieve(spark.range(100_000), spark.range(1000), "id")
-    assert passed.where("id < 1000").count() == 1000
-    assert passed.count() < 10_000
+def test_a_salted_join_spreads_the_hot_key_and_reads_its_input_once(spark, skewed, capsys):
+    lookup = small_table(spark, [("hot", 1)], "key string, value int").hint("merge")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        with setting(spark, "spark.sql.shuffle.partitions", "12"):
+            joined = skew.lookup_join(skewed, lookup, "key", hot=["hot"])
+            assert plan_of(joined, capsys).split("\n\n")[0].count("Range") == 1
+            per_task = rows_of(joined.select(F.spark_partition_id().alias("n")).groupBy("n").count())
+    assert max(count for _, count in per_task) < 400
+
+
+def test_a_large_dimension_joins_like_a_small_one(skewed, monkeypatch):
+    rows = skewed.withColumn("parity", F.col("id") % 2)
+    dimension = rows.where("id < 50").groupBy("key", "parity").count()
+    small = rows_of(skew.join_dimension(rows, dimension, ["key", "parity"]))
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    assert_rows_equal(rows_of(skew.join_dimension(rows, dimension, ["key", "parity"])), small)
 
 
 def test_repeats_of_a_hot_key_are_flagged_without_meeting_in_one_task(spark, skewed):
@@ -132,3 +138,37 @@ def test_plans_are_shuffled_at_most_before_they_are_expanded(spark, small_dir, c
     assert "Exchange" not in plan_of(planning.survival_curves(spark, small_dir), capsys)
     tree = plan_of(planning.dcf_ltv_projections(spark, small_dir), capsys).split("\n\n")[0]
     assert tree.count("Exchange") == 1 and tree.index("Generate") < tree.index("Exchange")
+
+
+@pytest.mark.parametrize(("slice_rows", "in_last_plan"), [(40, 0), (10**6, 1)])
+def test_the_fact_resolves_orders_once(spark, small_dir, capsys, slice_rows, in_last_plan):
+    layers = Layers.from_parquet(spark, small_dir)
+    layers.slices = order_fact.history_slices(layers.table("raw_orders"), slice_rows)
+    assert bool(layers.slices.cuts) != bool(in_last_plan)
+    assert plan_of(layers.fact, capsys).count("GreaterThan(gross_order_value,0.0)") == in_last_plan
+
+
+def test_orders_get_their_cohort_without_being_sequenced(spark, small_dir, capsys):
+    plan = plan_of(steps.attach_cohorts(spark, small_dir), capsys)
+    assert "_salt" in plan
+    assert not [line for line in plan.splitlines() if "windowspec" in line and "order_" in line]
+
+
+def test_the_audit_scans_orders_once_more_after_counting_ids(spark, small_dir, capsys):
+    raw = Layers.from_parquet(spark, small_dir).table
+    plan = plan_of(quality.audit_raw(raw("raw_customers"), raw("raw_orders")), capsys)
+    assert plan.count("raw_orders.parquet") == 1
+
+
+def test_only_repeated_ids_are_ranked_for_the_quarantine(spark, small_dir, monkeypatch):
+    ranked = []
+
+    def flag_repeats(rows, *arguments):
+        ranked.extend(rows_of(rows.select("order_id")))
+        return skew.flag_repeats(rows, *arguments)
+
+    monkeypatch.setattr(quarantine, "flag_repeats", flag_repeats)
+    raw = Layers.from_parquet(spark, small_dir).table
+    quarantine.triage_orders(raw("raw_orders"), raw("raw_customers"))
+    repeated = raw("raw_orders").groupBy("order_id").count().where("count > 1")
+    assert ranked and set(ranked) <= set(rows_of(repeated.select("order_id")))
