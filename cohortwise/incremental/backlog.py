@@ -1,14 +1,13 @@
 """Jobs that work off a backlog of order revisions.
 
-Each can be run again on the same store, after a stop or with a longer backlog: revisions that
-the store has seen change nothing. Without a ``store_dir`` the store lasts for the application.
+Each can be run again on the same store, after a stop or with a longer backlog, and then does only
+what is left. Without a ``store_dir`` the store lasts for the application.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.incremental.order_book import FactStore, OrderBook
 from cohortwise.incremental.payback_store import PaybackStore
-from cohortwise.operators.revisions import backlog_batches
 from cohortwise.sources.scratch import scratch_folder
 from cohortwise.sources.tables import read_table
 
@@ -16,8 +15,7 @@ from cohortwise.sources.tables import read_table
 def _revised_book(spark: SparkSession, data_dir: str, store: str, batches: int) -> OrderBook:
     book = OrderBook(spark, store)
     book.load(read_table(spark, data_dir, "raw_orders"))
-    for arrived in backlog_batches(read_table(spark, data_dir, "order_revisions"), batches):
-        book.apply(book.table.last_batch() + 1, arrived)
+    book.work_off(read_table(spark, data_dir, "order_revisions"), batches)
     return book
 
 
@@ -43,11 +41,11 @@ def refresh_order_fact(
 def restate_cohort_payback(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Restate the stored payback mart in one step; return the log of restated cells."""
+    """Restate the stored payback mart; return each cell that differs from its first publication."""
     store = store_dir or scratch_folder(spark, "restatement")
     book = _revised_book(spark, data_dir, store, batches=1)
     fixed = [read_table(spark, data_dir, name) for name in ("raw_customers", "raw_channel_spend")]
     published = PaybackStore(spark, store, *fixed)
     for batch in range(published.mart.last_batch() + 1, book.table.last_batch() + 1):
         published.apply(batch, *book.changes(batch))
-    return published.log.read().drop("restated_in")
+    return published.net_restatements()

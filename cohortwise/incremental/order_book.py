@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortwise.incremental.parts import Layout
 from cohortwise.incremental.stored_table import StoredTable
 from cohortwise.operators import order_fact, revisions, staging
 from cohortwise.operators.skew import matching
@@ -10,6 +11,8 @@ from cohortwise.sources.schemas import ORDER_FACT, PRICED_ORDERS
 from cohortwise.sources.scratch import cached
 
 _BOOK = f"{PRICED_ORDERS}, revision_id bigint, revised_at timestamp_ntz, is_withdrawn boolean"
+_PLACE = ("customer_id", "order_id", "order_timestamp", "order_month")
+_MONEY = (*staging.AMOUNTS, "net_order_revenue", "gross_contribution_margin")
 
 
 def _standing(rows: DataFrame) -> DataFrame:
@@ -23,7 +26,7 @@ class OrderBook:
     """
 
     def __init__(self, spark: SparkSession, store: str):
-        self.table = StoredTable(spark, f"{store}/orders", _BOOK, ["order_id"])
+        self.table = StoredTable(spark, f"{store}/orders", _BOOK, ["order_id"], Layout("order_id"))
 
     def load(self, raw_orders: DataFrame) -> None:
         """Store the orders as they stand before any revision."""
@@ -35,22 +38,24 @@ class OrderBook:
         }
         self.table.write(0, orders.withColumns(unrevised))
 
-    def apply(self, batch: int, arrived: DataFrame) -> None:
+    def apply(self, batch: int, arrived: DataFrame, receipt: dict | None = None) -> None:
         """Insert, update and withdraw orders. The newest revision wins, whenever it arrives.
 
         Any revision beats the first load, so only earlier revisions are read.
         """
         revised = self.table.lookup(arrived, "order_id", through=batch - 1, after=0)
-        self.table.write(batch, revisions.newer_than(revisions.latest_revisions(arrived), revised))
+        newer = revisions.newer_than(revisions.latest_revisions(arrived), revised)
+        self.table.write(batch, newer, note=receipt)
+
+    def work_off(self, backlog: DataFrame, batches: int) -> None:
+        """Apply a backlog in so many batches, skipping the part that earlier runs have finished."""
+        for arrived, receipt in revisions.backlog_batches(backlog, batches, self.table.last_note()):
+            self.apply(self.table.last_batch() + 1, arrived, receipt)
 
     def orders(self) -> DataFrame:
         """The standing orders, with the id of the revision behind each."""
         return _standing(self.table.read())
 
-    def orders_of(self, customers: DataFrame, through: int) -> DataFrame:
-        """The orders of some customers after a batch."""
-        return _standing(self.table.lookup(customers, "customer_id", through))
-
     def changes(self, batch: int) -> tuple[DataFrame, DataFrame]:
         """The order versions that a batch ended, and those that it began."""
         written = self.table.written_in(batch)
@@ -59,10 +64,14 @@ class OrderBook:
 
 
 class FactStore:
-    """The order fact of an order book, batch for batch."""
+    """The order fact of an order book, batch for batch.
+
+    Registrations are taken as fixed; rebuild the store when they change.
+    """
 
     def __init__(self, spark: SparkSession, store: str, book: OrderBook, raw_customers: DataFrame):
-        self.table = StoredTable(spark, f"{store}/order_fact", ORDER_FACT, ["order_id"])
+        keys, layout = ["customer_id", "order_id"], Layout("customer_id", crowded=True)
+        self.table = StoredTable(spark, f"{store}/order_fact", ORDER_FACT, keys, layout)
         self.book = book
         self.registrations = staging.stage_customers(raw_customers)
 
@@ -76,14 +85,32 @@ class FactStore:
                 self._refresh(batch, ended, begun)
 
     def _refresh(self, batch: int, ended: DataFrame, begun: DataFrame) -> None:
-        """Drop the ended orders, and rebuild the histories that lost or gained one."""
-        with cached(ended.select("order_id", "customer_id")) as stale:
-            affected = stale.select("customer_id").union(begun.select("customer_id"))
-            registrations = matching(self.registrations, affected, "customer_id")
-            with cached(self.book.orders_of(affected, batch).drop("order_status")) as orders:
-                rebuilt = self._build(registrations, orders)
-                rows = rebuilt.unionByName(stale.select("order_id"), allowMissingColumns=True)
-                self.table.write(batch, rows, removed=F.col("customer_id").isNull())
+        """Write the rows that change.
+
+        A history is numbered anew only if it gained, lost or moved an order. Anywhere else, a
+        revision such as a late refund changes the amounts of its own row alone.
+        """
+        keys, orders = self.table.keys, begun.select(*_PLACE, *_MONEY)
+        versions = ended.select(*_PLACE).union(begun.select(*_PLACE))
+        with (
+            cached(versions.groupBy(*_PLACE).count()) as places,
+            cached(self.table.lookup(places, "customer_id", batch - 1)) as stored,
+        ):
+            reordered = places.where(F.col("count") == 1).select("customer_id").distinct()
+            repriced = orders.join(reordered, "customer_id", "anti")
+            repriced = stored.drop(*_MONEY).join(repriced, list(_PLACE))
+
+            before = matching(stored, reordered, "customer_id")
+            unrevised = before.join(places, keys, "anti").select(*orders.columns)
+            after = self._build(
+                matching(self.registrations, reordered, "customer_id"),
+                unrevised.unionByName(matching(orders, reordered, "customer_id")),
+            )
+            changes = revisions.changed_rows(before, after, keys)
+            rows = changes.select(*keys, "new.*", "change_type").unionByName(
+                repriced.withColumn("change_type", F.lit("updated"))
+            )
+            self.table.write(batch, rows, removed=F.col("change_type") == "deleted")
 
     @staticmethod
     def _build(registrations: DataFrame, orders: DataFrame) -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from cohortwise.defaults import CHANNEL
 from cohortwise.functions.money import total_money
+from cohortwise.incremental.parts import Layout
 from cohortwise.incremental.stored_table import StoredTable
 from cohortwise.operators import cohorts, payback, quality, staging
-from cohortwise.operators.revisions import changed_rows
+from cohortwise.operators.revisions import change_type, changed_rows
 from cohortwise.operators.skew import matching
 from cohortwise.sources.schemas import PAYBACK_MART
 from cohortwise.sources.scratch import cached
@@ -31,7 +32,8 @@ _LOG = """
     old_active_retained_customers bigint, new_active_retained_customers bigint,
     old_cumulative_net_margin decimal(18,2), new_cumulative_net_margin decimal(18,2),
     old_channel_cac double, new_channel_cac double,
-    old_payback_status string, new_payback_status string, restated_in int
+    old_payback_status string, new_payback_status string,
+    old_digest bigint, new_digest bigint, restated_in int
 """
 
 
@@ -66,7 +68,9 @@ class PaybackStore:
     ):
         self.mart = StoredTable(spark, f"{store}/payback_mart", PAYBACK_MART, CELL)
         self.log = StoredTable(spark, f"{store}/restatements", _LOG)
-        self.months = StoredTable(spark, f"{store}/customer_months", _MONTHS, CUSTOMER_MONTH)
+        self.months = StoredTable(
+            spark, f"{store}/customer_months", _MONTHS, CUSTOMER_MONTH, Layout("customer_id")
+        )
         self.registrations = staging.stage_customers(raw_customers)
         self.spend = staging.stage_channel_spend(raw_spend)
 
@@ -84,21 +88,33 @@ class PaybackStore:
             cached(cohorts.customer_months(ended).select(*self.months.columns)) as less,
             cached(less.select("customer_id").union(begun.select("customer_id"))) as affected,
             cached(self.months.lookup(affected, "customer_id", batch - 1)) as before,
+            cached(matching(self.registrations, affected, "customer_id")) as registrations,
         ):
             after = _net(before, less, plus, CUSTOMER_MONTH, "total_orders")
-            self.months.write(batch, after, removed=F.col("total_orders") == 0)
+            self.months.write(batch, after.exceptAll(before), removed=F.col("total_orders") == 0)
 
-            registrations = matching(self.registrations, affected, "customer_id")
             old_part = self._activity(before, registrations)
-            new_part = self._activity(self.months.written_in(batch), registrations)
+            new_part = self._activity(after.where(F.col("total_orders") != 0), registrations)
             active = "active_retained_customers"
             cells = _net(self.mart.read(batch - 1), old_part, new_part, CELL, active)
             self._publish(batch, cells.where(F.col(active) != 0))
 
+    def net_restatements(self) -> DataFrame:
+        """One row per cell that differs from its first publication. The log keeps every step."""
+        ends = [
+            pick(f"{side}_{name}", "restated_in").alias(f"{side}_{name}")
+            for name in (*_LOGGED, "digest")
+            for side, pick in (("old", F.min_by), ("new", F.max_by))
+        ]
+        old, new = F.col("old_digest"), F.col("new_digest")
+        cells = self.log.read().groupBy(*CELL).agg(*ends).where(~old.eqNullSafe(new))
+        figures = [f"{side}_{name}" for name in _LOGGED for side in ("old", "new")]
+        return cells.select(*CELL, change_type(old, new).alias("change_type"), *figures)
+
     @staticmethod
     def _activity(months: DataFrame, registrations: DataFrame) -> DataFrame:
         customers = staging.resolve_customers(registrations)
-        return cohorts.cohort_activity(cohorts.attach_cohorts(months, customers))
+        return cohorts.cohort_activity(cohorts.months_in_cohorts(months, customers))
 
     def _publish(self, batch: int, activity: DataFrame) -> None:
         """Check the new state, log how it differs from the old one, and store those cells only."""
@@ -111,6 +127,9 @@ class PaybackStore:
             sides = {
                 f"{side}_{name}": F.col(side)[name] for side in ("old", "new") for name in _LOGGED
             }
+            for side in ("old", "new"):
+                digest = F.xxhash64(F.to_json(side))
+                sides[f"{side}_digest"] = F.when(F.col(side).isNotNull(), digest)
             self.log.write(batch, changes.withColumns({**sides, "restated_in": F.lit(batch)}))
             cells = changes.select(*CELL, "change_type", "new.*")
             self.mart.write(batch, cells, removed=F.col("change_type") == "deleted")

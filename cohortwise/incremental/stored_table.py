@@ -1,142 +1,172 @@
 """A Parquet table that changes in numbered batches, for clusters without a table format.
 
-A batch writes only its own rows, to a new folder, and counts once Spark has marked that folder
-complete. A stop therefore leaves the last complete state readable, and a replay writes nothing.
+A batch writes only its own rows, to a new folder, and counts once that folder is marked complete.
+A stop therefore leaves the last complete state readable, and a replay writes nothing.
 """
 
 import re
 import uuid
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortwise.operators.skew import BROADCAST_KEYS, broadcast_if_small, keep_first, matching
+from cohortwise.incremental.parts import Layout, Part, Wanted
+from cohortwise.operators.skew import keep_first, matching
 from cohortwise.sources.folders import Folder
 from cohortwise.sources.tables import small_table
 
 # Every so many batches are also written as one folder, and so on for those folders.
 MERGE_EVERY = 8
 
-
-class _Part(NamedTuple):
-    first: int
-    last: int
-    path: str
+# Once the changes to a keyed table pass this share of its oldest folder, and this many rows, they
+# are folded into it. Each row is thus rewritten a constant number of times on average.
+FOLD_SHARE = 0.5
+FOLD_ROWS = 100_000
 
 
 class StoredTable:
-    """With ``keys``, the latest batch that names a key decides its row; without, batches add up."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ()):
+    """With ``keys``, the latest batch that names a key decides its row; without, batches add up.
+
+    ``layout`` names the column, one of any keys, on which a lookup shuffles no stored row.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str] = (),
+        layout: Layout = Layout(),
+    ):
+        if keys and layout.on not in (None, *keys):
+            raise ValueError(f"the lookup column {layout.on} must be one of the keys")
         self.spark = spark
         self.folder = Folder(spark, path)
         self.columns = StructType.fromDDL(schema).names
         self.keys = list(keys)
+        self._layout = layout
         self._schema = f"{schema}, _batch bigint, _removed boolean"
+        self._complete: dict[str, Part] = {}
 
     def last_batch(self) -> int:
         """The number of the latest complete batch; -1 before the first."""
-        return max((part.last for part in self._parts()), default=-1)
+        return max((part.last for part in self._listed()), default=-1)
+
+    def last_note(self) -> object:
+        """What the writer of the latest complete batch noted with it."""
+        parts = self._parts()
+        return parts[-1].facts["note"] if parts else None
 
-    def write(self, batch: int, rows: DataFrame, removed: Column | bool = False) -> None:
-        """Store a batch unless it is there already.
+    def write(
+        self, batch: int, rows: DataFrame, removed: Column | bool = False, note: object = None
+    ) -> None:
+        """Store a batch, together with a small JSON ``note``, unless it is there already.
 
         A row that is ``removed`` deletes its key, unless the batch also has a new row for it.
         """
         if batch <= self.last_batch():
             return
         marks = [F.lit(batch).cast("long").alias("_batch"), F.lit(removed).alias("_removed")]
-        self._write_part(batch, batch, rows.select(*self.columns, *marks))
+        self._new_part(batch, batch).write(rows.select(*self.columns, *marks), note)
 
+        oldest, *later = [part.facts["rows"] for part in self._parts()]
         span = 1
         while batch and batch % (span * MERGE_EVERY) == 0:
             span *= MERGE_EVERY
-        if span > 1:
+        if self.keys and sum(later) > max(FOLD_SHARE * oldest, FOLD_ROWS):
+            self.compact()
+        elif span > 1:
             self.compact(after=batch - span)
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table after batch ``through``, by default the latest."""
-        parts = self._parts(through)
-        if not self.keys or len(parts) < 2:
-            return self._live(self._scan(parts))
-        # The first load is usually by far the largest part, so it is filtered but never ranked.
-        changes = self._scan(parts[1:])
-        untouched = self._unless_replaced(self._scan(parts[:1]), changes)
-        return self._live(untouched.unionByName(self._latest(changes)))
+        return self._live(self._merged(self._parts(through)))
 
     def lookup(
-        self, wanted: DataFrame, on: str, through: int | None = None, after: int = -1
+        self,
+        wanted: DataFrame,
+        on: str,
+        through: int | None = None,
+        after: int = -1,
+        within: Column | bool = True,
     ) -> DataFrame:
-        """The rows that match ``wanted`` in the column ``on``, if written ``after`` a batch."""
+        """The rows that match ``wanted`` in the column ``on``, if written ``after`` a batch.
+
+        ``within`` is a condition on columns that never change, such as the layout's partition. Any
+        other column than the layout's takes a scan of the whole table.
+        """
         parts = [part for part in self._parts(through) if part.last > after]
-        rows = self._scan(parts).where(F.col("_batch") > after)
+        condition = (F.col("_batch") > after) & F.lit(within)
         if not parts:
-            return self._live(rows)
-        found = matching(rows, wanted, on)
-        if not self.keys or len(parts) == 1:
-            return self._live(found)
-        if on in self.keys:
-            return self._live(self._latest(found))
-        # A later version of a found row need not match, and replaces it all the same.
-        return self._live(self._unless_replaced(found, self._scan(parts[1:])))
+            return self._live(self._union([]))
+        if on != self._layout.on:
+            return matching(self._live(self._merged(parts).where(condition)), wanted, on)
+        values = Wanted(wanted, on)
+        found = self._union(part.matching(values, condition) for part in parts)
+        return self._live(self._latest(found) if len(parts) > 1 else found)
 
     def written_in(self, batch: int) -> DataFrame:
         """The rows that one batch added or changed."""
-        return self._live(self._scan(self._parts(batch)[-1:]).where(F.col("_batch") == batch))
+        ending = sorted((p for p in self._listed() if p.last == batch), key=lambda p: -p.first)
+        rows = self._union(part.rows for part in ending[:1])
+        return self._live(rows.where(F.col("_batch") == batch))
 
     def compact(self, after: int = -1) -> None:
         """Write the batches ``after`` a number as one folder. With all, reads are plain scans."""
         parts = [part for part in self._parts() if part.first > after]
         if len(parts) > 1:
-            self._write_part(parts[0].first, parts[-1].last, self._latest(self._scan(parts)))
+            merged = self._new_part(parts[0].first, parts[-1].last)
+            merged.write(self._merged(parts), parts[-1].facts["note"])
 
     def superseded(self, since: int) -> list[str]:
         """The folders that no state from batch ``since`` on reads, for a retention policy."""
         unread = set(self._listed()) - set(self._parts(since))
-        return sorted(part.path for part in unread if part.last <= since)
+        return sorted(part.folder.path for part in unread if part.last <= since)
 
-    def _listed(self) -> list[_Part]:
-        found = [re.fullmatch(r"batches-(\d+)-(\d+)-\w+", name) for name in self.folder.names()]
-        return [
-            _Part(int(match[1]), int(match[2]), f"{self.folder.path}/{match[0]}")
-            for match in found
-            if match
-        ]
+    def _part(self, name: str, first: int, last: int) -> Part:
+        identity = self.keys or self.columns
+        return Part(self.folder / name, first, last, self._schema, identity, self._layout)
 
-    def _parts(self, through: int | None = None) -> list[_Part]:
+    def _new_part(self, first: int, last: int) -> Part:
+        return self._part(f"batches-{first:08d}-{last:08d}-{uuid.uuid4().hex}", first, last)
+
+    def _listed(self) -> list[Part]:
+        """The complete folders. They never change, so each is examined once."""
+        names = self.folder.names()
+        for name in set(names) - set(self._complete):
+            match = re.fullmatch(r"batches-(\d+)-(\d+)-\w+", name)
+            if match and (self.folder / name).is_complete():
+                self._complete[name] = self._part(name, int(match[1]), int(match[2]))
+        return [self._complete[name] for name in names if name in self._complete]
+
+    def _parts(self, through: int | None = None) -> list[Part]:
         """The fewest complete folders that cover the batches up to ``through``, oldest first."""
         chosen = []
         for part in sorted(self._listed(), key=lambda part: (-part.last, part.first)):
-            in_range = through is None or part.last <= through
-            if in_range and Folder(self.spark, part.path).is_complete():
+            if through is None or part.last <= through:
                 chosen.append(part)
                 through = part.first - 1
         return chosen[::-1]
 
-    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
-        if not parts:
-            return small_table(self.spark, [], self._schema)
-        return self.spark.read.schema(self._schema).parquet(*[part.path for part in parts])
+    def _union(self, tables: Iterable[DataFrame]) -> DataFrame:
+        tables = list(tables) or [small_table(self.spark, [], self._schema)]
+        return reduce(DataFrame.unionByName, tables)
 
-    def _write_part(self, first: int, last: int, rows: DataFrame) -> None:
-        part = self.folder / f"batches-{first:08d}-{last:08d}-{uuid.uuid4().hex}"
-        rows.write.parquet(part.path)
-        # Some clusters turn Spark's own marker off.
-        if not part.is_complete():
-            part.mark_complete()
+    def _merged(self, parts: Sequence[Part]) -> DataFrame:
+        if not self.keys or len(parts) < 2:
+            return self._union(part.rows for part in parts)
+        # The oldest part is by far the largest, so it is filtered in place and never ranked.
+        oldest, *later = parts
+        changes = self._union(part.rows for part in later)
+        untouched = oldest.without(changes, sum(part.facts["rows"] for part in later))
+        return untouched.unionByName(self._latest(changes))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         newest_first = [F.desc("_batch"), F.asc("_removed")]
         return keep_first(rows, self.keys, newest_first) if self.keys else rows
 
-    def _unless_replaced(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        names = {name: f"_later_{name}" for name in (*self.keys, "_batch")}
-        later = broadcast_if_small(changes.select(*names).withColumnsRenamed(names), BROADCAST_KEYS)
-        same_key = [F.col(key).eqNullSafe(F.col(names[key])) for key in self.keys]
-        return rows.join(later, [*same_key, F.col("_batch") < F.col(names["_batch"])], "anti")
-
     def _live(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col("_removed")).select(*self.columns)

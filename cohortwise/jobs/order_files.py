@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortwise.incremental.parts import Layout
 from cohortwise.incremental.stored_table import StoredTable
 from cohortwise.operators.order_lines import LOADED, ORDER_COLUMNS, type_order_lines
 from cohortwise.sources.scratch import cached, scratch_folder
@@ -22,8 +23,9 @@ class OrderFileStore:
     """The typed orders and the quarantined lines. A line is known by its file and number."""
 
     def __init__(self, spark: SparkSession, store: str):
-        self.orders = StoredTable(spark, f"{store}/delivered_orders", _ORDERS)
-        self.quarantine = StoredTable(spark, f"{store}/quarantined_lines", _QUARANTINE)
+        by_file = Layout("file_name", crowded=True)
+        self.orders = StoredTable(spark, f"{store}/delivered_orders", _ORDERS, (), by_file)
+        self.quarantine = StoredTable(spark, f"{store}/quarantined_lines", _QUARANTINE, (), by_file)
 
     def load(self, lines: DataFrame) -> None:
         """Add the lines that are not stored yet, so a repeated or stopped load is harmless."""

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.operators.skew import keep_first
@@ -35,22 +35,42 @@ def newer_than(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def backlog_batches(revisions: DataFrame, count: int) -> list[DataFrame]:
-    """Split a backlog into ``count`` consecutive ranges of revision ids that together cover it."""
+def backlog_batches(
+    revisions: DataFrame, count: int, finished: dict | None = None
+) -> list[tuple[DataFrame, dict]]:
+    """Split a backlog into ``count`` ranges of revision ids, each with a receipt.
+
+    A receipt holds the range's last id and a checksum of the backlog up to it. Given the receipt of
+    the last ``finished`` range, only later ids are returned, unless the backlog has changed below
+    it: then a revision came late, and all is returned again. Empty ranges are left out.
+    """
     number = F.col("revision_id")
-    first, last = (bound or 0 for bound in revisions.agg(F.min(number), F.max(number)).first())
-    bounds = [first + (last + 1 - first) * step // count for step in range(count + 1)]
-    return [revisions.where(number.between(start, stop - 1)) for start, stop in pairwise(bounds)]
+    first, last = revisions.agg(F.min(number), F.max(number)).first()
+    if first is None:
+        return []
+    ends = sorted({first + (last - first) * step // count for step in range(1, count + 1)})
+    probed = [*ends, finished["through"]] if finished else ends
+    digest = F.xxhash64(number).cast("decimal(20,0)")
+    sums = revisions.agg(*[F.sum(F.when(number <= end, digest)).cast("string") for end in probed])
+    checksums = dict(zip(probed, sums.first()))
+    if finished and checksums[finished["through"]] == finished["checksum"]:
+        first = finished["through"] + 1
+    return [
+        (revisions.where(number.between(done + 1, end)), {"through": end, "checksum": checksums[end]})
+        for done, end in pairwise([first - 1, *[end for end in ends if end >= first]])
+        if checksums[end] != checksums.get(done)
+    ]
+
+
+def change_type(old: Column, new: Column) -> Column:
+    """Whether a row was inserted, deleted or updated, given two states of which one may be null."""
+    return F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").otherwise("updated")
 
 
 def changed_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The non-null keys whose rows differ, with ``change_type`` and structs ``old`` and ``new``."""
     values = [name for name in new.columns if name not in keys]
-    change = (
-        F.when(F.col("old").isNull(), "inserted")
-        .when(F.col("new").isNull(), "deleted")
-        .otherwise("updated")
-    )
+    change = change_type(F.col("old"), F.col("new"))
     return (
         old.select(*keys, F.struct(*values).alias("old"))
         .join(new.select(*keys, F.struct(*values).alias("new")), list(keys), "full")

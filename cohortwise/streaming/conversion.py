@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortwise.incremental.parts import Layout
 from cohortwise.incremental.stored_table import StoredTable
 from cohortwise.operators import conversion, staging
+from cohortwise.operators.skew import matching
 from cohortwise.sources.scratch import cached
 from cohortwise.streaming.base import StreamJob
 
@@ -26,9 +28,11 @@ class SignupConversion(StreamJob):
 
     def __init__(self, spark: SparkSession, store: str):
         super().__init__(store)
-        self.signups = StoredTable(spark, f"{store}/signups", _SIGNUPS)
-        self.orders = StoredTable(spark, f"{store}/order_times", _ORDER_TIMES)
-        self.table = StoredTable(spark, f"{store}/conversions", _CONVERSIONS, self.signups.columns)
+        layout = Layout("customer_id", crowded=True)
+        self.signups = StoredTable(spark, f"{store}/signups", _SIGNUPS, layout=layout)
+        self.orders = StoredTable(spark, f"{store}/order_times", _ORDER_TIMES, layout=layout)
+        keys = self.signups.columns
+        self.table = StoredTable(spark, f"{store}/conversions", _CONVERSIONS, keys, layout)
 
     def apply(self, arrived: DataFrame, batch: int) -> None:
         for side in (self.signups, self.orders):
@@ -36,17 +40,20 @@ class SignupConversion(StreamJob):
         if batch == 0:
             self._recount(batch, self.signups.read(batch), self.orders.read(batch))
             return
-        with cached(self._affected(batch)) as affected:
-            signups = self.signups.lookup(affected, "customer_id", batch)
-            self._recount(batch, signups, self.orders.lookup(affected, "customer_id", batch))
+        with (
+            cached(self.signups.lookup(arrived, "customer_id", batch)) as known,
+            cached(self._affected(batch, known)) as affected,
+        ):
+            signups = matching(known, affected, "customer_id")
+            with cached(self.orders.lookup(affected, "customer_id", batch)) as orders:
+                self._recount(batch, signups, orders)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def _affected(self, batch: int) -> DataFrame:
+    def _affected(self, batch: int, signups: DataFrame) -> DataFrame:
         """Customers with a new signup, or a new order near one. Regular buyers are neither."""
         orders = self.orders.written_in(batch)
-        signups = self.signups.lookup(orders, "customer_id", batch)
         ordering = conversion.orders_near_signups(orders, signups).select("customer_id")
         return ordering.union(self.signups.written_in(batch).select("customer_id")).distinct()
 

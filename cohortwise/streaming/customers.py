@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.defaults import STUDY_CUTOFF
+from cohortwise.incremental.parts import Layout
 from cohortwise.incremental.stored_table import StoredTable
 from cohortwise.operators import lifetimes
 from cohortwise.operators.revisions import changed_rows
+from cohortwise.sources.scratch import cached
 from cohortwise.streaming.base import StreamJob
 from cohortwise.streaming.orders import OrderIngest
 
@@ -17,6 +19,7 @@ _LIFETIMES = """
     lifetime_orders_count bigint, lifetime_margin_total decimal(18,2)
 """
 _SPELLS = "customer_id string, spell_start timestamp_ntz, spell_end timestamp_ntz, orders bigint"
+_BY_CUSTOMER = Layout("customer_id")
 
 
 class CustomerLifetimes(StreamJob):
@@ -28,7 +31,9 @@ class CustomerLifetimes(StreamJob):
     def __init__(self, spark: SparkSession, store: str, cutoff: datetime = STUDY_CUTOFF):
         super().__init__(store)
         self.ingest = OrderIngest(spark, store)
-        self.table = StoredTable(spark, f"{store}/customer_lifetimes", _LIFETIMES, ["customer_id"])
+        self.table = StoredTable(
+            spark, f"{store}/customer_lifetimes", _LIFETIMES, ["customer_id"], _BY_CUSTOMER
+        )
         self.cutoff = cutoff
 
     def apply(self, arrived: DataFrame, batch: int) -> None:
@@ -48,15 +53,15 @@ class ActivitySpells(StreamJob):
         super().__init__(store)
         self.ingest = OrderIngest(spark, store)
         keys = ["customer_id", "spell_start"]
-        self.table = StoredTable(spark, f"{store}/activity_spells", _SPELLS, keys)
+        self.table = StoredTable(spark, f"{store}/activity_spells", _SPELLS, keys, _BY_CUSTOMER)
         self.cutoff = cutoff
 
     def apply(self, arrived: DataFrame, batch: int) -> None:
         orders = self.ingest.admit(arrived, batch)
-        stored = self.table.lookup(orders, "customer_id", batch - 1)
-        merged = lifetimes.merge_spells(lifetimes.order_bursts(orders).unionByName(stored))
-        changes = changed_rows(stored, merged, self.table.keys).select("*", "new.*")
-        self.table.write(batch, changes, removed=F.col("change_type") == "deleted")
+        with cached(self.table.lookup(orders, "customer_id", batch - 1)) as stored:
+            merged = lifetimes.merge_spells(lifetimes.order_bursts(orders).unionByName(stored))
+            changes = changed_rows(stored, merged, self.table.keys).select("*", "new.*")
+            self.table.write(batch, changes, removed=F.col("change_type") == "deleted")
 
     def result(self) -> DataFrame:
         churned = lifetimes.has_churned(F.col("spell_end"), self.cutoff)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.defaults import CHANNEL
+from cohortwise.incremental.parts import Layout
 from cohortwise.incremental.stored_table import StoredTable
 from cohortwise.operators import quality, reporting, staging
 from cohortwise.operators.skew import matching
@@ -42,7 +43,8 @@ class OrderIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, store: str):
         super().__init__(store)
-        self.table = StoredTable(spark, f"{store}/staged_orders", STAGED_ORDERS)
+        layout = Layout("order_id", crowded=True, partition="order_month")
+        self.table = StoredTable(spark, f"{store}/staged_orders", STAGED_ORDERS, layout=layout)
 
     def apply(self, arrived: DataFrame, batch: int) -> None:
         staged = staging.stage_orders(arrived)
@@ -51,7 +53,7 @@ class OrderIngest(StreamJob):
             stored = self._earlier_versions(staged, batch)
             rows = rows.unionByName(stored.withColumn("is_new", F.lit(False)))
         distinct = rows.groupBy(*staged.columns).agg(F.bool_and("is_new").alias("is_new"))
-        self.table.write(batch, distinct.where("is_new").sortWithinPartitions("order_month"))
+        self.table.write(batch, distinct.where("is_new"))
 
     def admit(self, arrived: DataFrame, batch: int) -> DataFrame:
         """Apply a batch and return its new rows that have a customer and a time, with margins."""
@@ -63,11 +65,10 @@ class OrderIngest(StreamJob):
         return self.table.read()
 
     def _earlier_versions(self, staged: DataFrame, batch: int) -> DataFrame:
-        """Stored rows that a batch may repeat. Files are sorted by month, so others are skipped."""
+        """Stored rows that a batch may repeat. Only the folders of its months are opened."""
         month = F.col("order_month")
-        months = staged.agg(F.collect_set(month)).first()[0]
-        stored = self.table.read(batch - 1).where(month.isin(months) | month.isNull())
-        return matching(stored, staged, "order_id")
+        months = month.isin(staged.agg(F.collect_set(month)).first()[0]) | month.isNull()
+        return self.table.lookup(staged, "order_id", batch - 1, within=months)
 
 
 class OrderChecks(StreamJob):

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortwise.incremental.parts import Layout
 from cohortwise.incremental.payback_store import PaybackStore
 from cohortwise.incremental.stored_table import StoredTable
 from cohortwise.operators import staging
 from cohortwise.operators.skew import keep_first, nulls_last
 from cohortwise.sources.schemas import STAGED_ORDERS
+from cohortwise.sources.scratch import cached
 from cohortwise.streaming.base import StreamJob
 
 
@@ -18,21 +20,23 @@ class CohortPayback(StreamJob):
         self, spark: SparkSession, store: str, raw_customers: DataFrame, raw_spend: DataFrame
     ):
         super().__init__(store)
-        self.orders = StoredTable(spark, f"{store}/resolved_orders", STAGED_ORDERS, ["order_id"])
+        self.orders = StoredTable(
+            spark, f"{store}/resolved_orders", STAGED_ORDERS, ["order_id"], Layout("order_id")
+        )
         self.published = PaybackStore(spark, store, raw_customers, raw_spend)
 
     def apply(self, arrived: DataFrame, batch: int) -> None:
         dated = staging.stage_orders(arrived).where(F.col("order_timestamp").isNotNull())
-        stored = self.orders.lookup(dated, "order_id", batch - 1)
-        rivals = dated.withColumn("is_new", F.lit(True)).unionByName(
-            stored.withColumn("is_new", F.lit(False))
-        )
-        winners = keep_first(rivals, ["order_id"], nulls_last(*staging.ORDER_PRECEDENCE, "is_new"))
-        self.orders.write(batch, winners.where("is_new"))
-
-        begun = self.orders.written_in(batch)
-        ended = stored.join(begun, "order_id", "semi")
-        self.published.apply(batch, staging.order_economics(ended), staging.order_economics(begun))
+        with cached(self.orders.lookup(dated, "order_id", batch - 1)) as stored:
+            rivals = dated.withColumn("is_new", F.lit(True)).unionByName(
+                stored.withColumn("is_new", F.lit(False))
+            )
+            precedence = nulls_last(*staging.ORDER_PRECEDENCE, "is_new")
+            self.orders.write(batch, keep_first(rivals, ["order_id"], precedence).where("is_new"))
+
+            begun = self.orders.written_in(batch)
+            ended = stored.join(begun, "order_id", "semi")
+            self.published.apply(batch, *map(staging.order_economics, (ended, begun)))
 
     def result(self) -> DataFrame:
         return self.published.mart.read()

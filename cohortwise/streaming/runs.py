@@ -5,8 +5,11 @@ returns the stored result. With ``every``, such as ``"5 minutes"``, it keeps pol
 Every job needs a store of its own; without one, the store lasts for the application.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortwise.defaults import STUDY_CUTOFF
 from cohortwise.sources.scratch import scratch_folder
 from cohortwise.sources.tables import read_table
 from cohortwise.streaming.base import read_feed
@@ -43,18 +46,26 @@ def stream_daily_channel_margin(
 
 
 def stream_customer_lifetimes(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    every: str | None = None,
+    cutoff: datetime = STUDY_CUTOFF,
 ) -> DataFrame:
     """Keep every customer's lifetime totals, duration and churn state current."""
-    job = CustomerLifetimes(spark, store_dir or scratch_folder(spark, "lifetimes"))
+    job = CustomerLifetimes(spark, store_dir or scratch_folder(spark, "lifetimes"), cutoff)
     return job.run(read_feed(spark, data_dir, "raw_orders"), every)
 
 
 def stream_activity_spells(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    every: str | None = None,
+    cutoff: datetime = STUDY_CUTOFF,
 ) -> DataFrame:
     """Cut each customer's orders into spells of activity that end after 90 idle days."""
-    job = ActivitySpells(spark, store_dir or scratch_folder(spark, "spells"))
+    job = ActivitySpells(spark, store_dir or scratch_folder(spark, "spells"), cutoff)
     return job.run(read_feed(spark, data_dir, "raw_orders"), every)
 
 

@@ -1,29 +1,37 @@
 """Streams and revision jobs give the batch answer across batches, stops and replays."""
 
 import random
+import re
+from datetime import timedelta
 from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
 from cohortwise.incremental import backlog
 from cohortwise.incremental.order_book import OrderBook
 from cohortwise.incremental.payback_store import CELL
 from cohortwise.incremental.stored_table import StoredTable
+from cohortwise.operators.order_lines import ORDER_COLUMNS
 from cohortwise.operators.revisions import backlog_batches
-from cohortwise.sources.schemas import PAYBACK_MART, RAW_TABLES
+from cohortwise.operators.staging import stage_orders
+from cohortwise.sources.schemas import INPUTS, PAYBACK_MART, RAW_TABLES
 from cohortwise.sources.tables import read_table
 from cohortwise.sql_statements import statement
 from cohortwise.streaming import runs
 from cohortwise.streaming.base import read_feed
 from cohortwise.streaming.customers import ActivitySpells
+from cohortwise.streaming.orders import OrderIngest
 from tests.support import (
     assert_matches_sql,
     at,
     break_retention,
     concurrently,
+    input_table,
     order,
+    plan_of,
     rows_of,
     selected_names,
     tuples,
@@ -143,20 +151,77 @@ def test_revisions_can_arrive_backwards_and_twice(spark, shop_dir, tmp_path):
 
 def test_a_backlog_is_split_without_loss(spark, shop_dir):
     revisions = read_table(spark, shop_dir, "order_revisions")
-    assert sum(part.count() for part in backlog_batches(revisions, 5)) == revisions.count()
-    assert [part.count() for part in backlog_batches(revisions.limit(0), 2)] == [0, 0]
+    batches = backlog_batches(revisions, 5)
+    assert sum(part.count() for part, _ in batches) == revisions.count()
+    assert backlog_batches(revisions.limit(0), 2) == []
+    assert backlog_batches(revisions, 3, finished=batches[-1][1]) == []
 
+    with_a_gap = revisions.where("revision_id % 7 != 3")
+    again = backlog_batches(revisions, 2, finished=backlog_batches(with_a_gap, 1)[-1][1])
+    assert sum(part.count() for part, _ in again) == revisions.count()
 
-def test_the_fact_refresh_resumes_with_its_unfinished_batch(spark, shop_dir, tmp_path, stopping):
-    with stopping("before", tmp_path / "order_fact", 1):
-        backlog.refresh_order_fact(spark, shop_dir, str(tmp_path), batches=1)
-    (first_load,) = (tmp_path / "order_fact").iterdir()
 
-    fact = backlog.refresh_order_fact(spark, shop_dir, str(tmp_path), batches=1)
-    assert_matches_sql(fact, shop_dir, statement("refresh_order_fact"))
-    later = set((tmp_path / "order_fact").iterdir()) - {first_load}
-    rewritten = sum(pq.read_table(folder).num_rows for folder in later)
-    assert 0 < rewritten < pq.read_table(first_load).num_rows / 2
+def batches_in(table):
+    return sorted(int(folder.name.split("-")[2]) for folder in table.iterdir())
+
+
+def test_the_fact_refresh_resumes_with_its_unfinished_batch(spark, small_dir, tmp_path, stopping):
+    refresh = partial(backlog.refresh_order_fact, spark, small_dir, str(tmp_path), batches=3)
+    for table in ("orders", "order_fact"):
+        with stopping("before", tmp_path / table, 2):
+            refresh()
+        assert batches_in(tmp_path / table) == [0, 1]
+
+    for _ in range(2):
+        assert_matches_sql(refresh(), small_dir, statement("refresh_order_fact"))
+        assert batches_in(tmp_path / "orders") == batches_in(tmp_path / "order_fact") == [0, 1, 2, 3]
+    first_load, *later = (pq.read_table(f).num_rows for f in sorted(tmp_path.glob("order_fact/*")))
+    assert 0 < sum(later) < first_load / 2
+
+
+def refund(revision_id, order_id, time, amount):
+    revised = dict(zip(ORDER_COLUMNS, order(order_id, "marketplace", time, refund=amount)))
+    revised |= {"revision_id": revision_id, "revised_at": at("2025-01-01"), "is_deleted": False}
+    return [revised[name] for name in StructType.fromDDL(INPUTS["order_revisions"]).names]
+
+
+def test_a_late_refund_does_not_rewrite_a_long_history(spark, tmp_path):
+    start = at("2024-01-01")
+    data_dir = write_tables(
+        tmp_path,
+        raw_customers=[("marketplace", start, "direct", "US")],
+        raw_orders=[order(f"O{n}", "marketplace", start + timedelta(hours=n)) for n in range(500)],
+        order_revisions=[refund(1, "O0", start, 10.0)],
+    )
+    fact = backlog.refresh_order_fact(spark, data_dir, f"{tmp_path}/store")
+    assert_matches_sql(fact, data_dir, statement("refresh_order_fact"))
+    folders = sorted(tmp_path.glob("store/order_fact/*"))
+    assert [pq.read_table(folder).num_rows for folder in folders] == [500, 1]
+
+
+def test_successive_backlogs_give_one_net_row_per_cell(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        raw_customers=[("marketplace", None, "direct", "US")],
+        raw_orders=[order("A", "marketplace", "2024-01-01")],
+    )
+    margins = []
+    for number, amount in enumerate([10.0, 30.0, 0.0], 1):
+        delivery = f"{data_dir}/order_revisions.parquet/late-{number}.parquet"
+        write_table(delivery, "order_revisions", [refund(number, "A", "2024-01-01", amount)])
+        cells = backlog.restate_cohort_payback(spark, data_dir, f"{tmp_path}/store")
+        margins.append([row[6:8] for row in rows_of(cells)])
+    assert margins == [[(100, 90)], [(100, 70)], []]
+    assert batches_in(tmp_path / "store" / "restatements") == [1, 2, 3]
+
+
+def test_arriving_orders_are_compared_with_their_own_months_only(spark, tmp_path, capsys):
+    job = OrderIngest(spark, str(tmp_path))
+    orders = [order(f"O{month}", "C", f"2024-0{month}-05") for month in range(1, 7)]
+    job.apply(input_table(spark, "raw_orders", orders), 0)
+    stored = job._earlier_versions(stage_orders(input_table(spark, "raw_orders", orders[2:3])), 1)
+    assert re.search(r"PartitionFilters: .*order_month.*2024-03-01", plan_of(stored, capsys))
+    assert rows_of(stored.select("order_id")) == [("O3",)]
 
 
 def test_a_restatement_is_logged_once_and_leaves_the_new_mart(spark, shop_dir, tmp_path, stopping):

@@ -1,15 +1,17 @@
 """Stored tables: upserts, deletions, replays, stops and merged folders."""
 
 import random
+import re
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cohortwise.incremental import stored_table
+from cohortwise.incremental import parts, stored_table
+from cohortwise.incremental.parts import Layout
 from cohortwise.incremental.stored_table import StoredTable
 from cohortwise.sources.tables import small_table
-from tests.support import assert_rows_equal, concurrently, rows_of
+from tests.support import assert_rows_equal, concurrently, plan_of, rows_of, setting
 
 SCHEMA = "key string, value int"
 
@@ -18,9 +20,15 @@ def write(table, batch, rows):
     table.write(batch, small_table(table.spark, rows, SCHEMA), removed=F.col("value").isNull())
 
 
-def test_it_behaves_like_a_dictionary_with_history(spark, tmp_path, monkeypatch):
+def folders_read(rows):
+    return {re.search(r"batches-[^/]+", name)[0] for name in rows.inputFiles()}
+
+
+@pytest.mark.parametrize("layout", [Layout(), Layout("key")], ids=["plain", "bucketed"])
+def test_it_behaves_like_a_dictionary_with_history(spark, tmp_path, monkeypatch, layout):
     monkeypatch.setattr(stored_table, "MERGE_EVERY", 2)
-    table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"])
+    monkeypatch.setattr(parts, "BUCKET_ROWS", 2)
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"], layout)
     draw, state, states = random.Random(3), {}, []
     for batch in range(8):
         changes = {key: draw.choice([None, 1, 2]) for key in draw.sample([None, *"abcdef"], 4)}
@@ -44,8 +52,7 @@ def test_it_behaves_like_a_dictionary_with_history(spark, tmp_path, monkeypatch)
         for check in checks.values():
             check.result()
 
-    read = {name.rsplit("/", 2)[1] for name in table.read().inputFiles()}
-    assert len(read) == 4
+    assert len(folders_read(table.read())) == 4
     expired = tuple(f"file://{path}/" for path in table.superseded(since=5))
     assert len(expired) == 5
     for batch in (5, 6, 7):
@@ -53,7 +60,7 @@ def test_it_behaves_like_a_dictionary_with_history(spark, tmp_path, monkeypatch)
 
     table.compact()
     assert_rows_equal(rows_of(table.read()), state.items())
-    assert len({name.rsplit("/", 2)[1] for name in table.read().inputFiles()}) == 1
+    assert len(folders_read(table.read())) == 1
 
 
 def test_without_keys_batches_add_up_and_a_replay_adds_nothing(spark, tmp_path, monkeypatch):
@@ -79,3 +86,58 @@ def test_a_stopped_batch_leaves_the_last_complete_state(spark, tmp_path):
     assert rows_of(table.read()) == [("a", 1)]
     write(table, 1, [("a", 2)])
     assert rows_of(table.read()) == [("a", 2)]
+
+
+@pytest.fixture
+def crowded(spark, tmp_path, monkeypatch):
+    """A keyed table in which one lookup value has a third of the rows, with a few changes."""
+    monkeypatch.setattr(parts, "BUCKET_ROWS", 100)
+    layout = Layout("key", crowded=True)
+    table = StoredTable(spark, f"{tmp_path}/a store", SCHEMA, ["key", "value"], layout)
+    rows = [("hot" if n % 3 == 0 else f"K{n // 2}", n) for n in range(3000)]
+    table.write(0, small_table(spark, rows, SCHEMA))
+    table.write(1, small_table(spark, rows[:10], SCHEMA), removed=True)
+    return table, rows
+
+
+def shuffled_columns(plan):
+    return set(re.findall(r"hashpartitioning\((\w+)", plan))
+
+
+@pytest.mark.parametrize(("few", "hashed"), [(1000, 1000), (0, 1000), (0, 0)])
+def test_stored_rows_are_never_shuffled(spark, crowded, monkeypatch, capsys, few, hashed):
+    monkeypatch.setattr(parts, "FEW_VALUES", few)
+    monkeypatch.setattr(parts, "HASHED_PER_BUCKET", hashed)
+    table, rows = crowded
+    keys = {"hot", "absent", *[f"K{n}" for n in range(0, 1500, 7)]}
+    wanted = small_table(spark, [(key,) for key in keys], "asked string").distinct().toDF("key")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        found, whole = table.lookup(wanted, "key", through=0), table.read()
+        for plan in (plan_of(found, capsys), plan_of(whole, capsys)):
+            assert plan.count("Bucketed: true") == 1
+            assert "_other_slot" in shuffled_columns(plan) and "_slot" not in shuffled_columns(plan)
+        assert_rows_equal(rows_of(found), [row for row in rows if row[0] in keys])
+        assert_rows_equal(rows_of(whole), rows[10:])
+
+
+def test_a_small_folder_moves_to_meet_very_many_keys(spark, crowded, monkeypatch):
+    monkeypatch.setattr(parts, "HASHED_PER_BUCKET", 0)
+    table, rows = crowded
+    assert_rows_equal(rows_of(table.lookup(small_table(spark, rows, SCHEMA), "key")), rows[10:])
+
+
+def test_a_hot_value_is_spread_over_the_buckets(crowded):
+    per_file = crowded[0].read(0).where("key = 'hot'").groupBy(F.input_file_name()).count()
+    assert max(count for _, count in rows_of(per_file)) < 400
+
+
+def test_many_changes_are_folded_into_the_first_load(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "FOLD_ROWS", 0)
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"], Layout("key"))
+    folders = []
+    for batch, keys in enumerate(["abcdef", "ab", "cg"]):
+        write(table, batch, [(key, batch) for key in keys])
+        folders.append(len(folders_read(table.read())))
+    assert folders == [1, 2, 1]
+    assert dict(rows_of(table.read())) == dict(zip("abcdefg", [1, 1, 2, 0, 0, 0, 2]))
+    assert sorted(rows_of(table.written_in(2))) == [("c", 2), ("g", 2)]
