@@ -12,8 +12,8 @@ from cohortwise.defaults import CHANNEL, INACTIVE_DAYS, STUDY_CUTOFF
 from cohortwise.functions.dates import MICROS_PER_DAY, days, instant, micros_between
 from cohortwise.functions.money import total_money
 from cohortwise.functions.numeric import ratio, whole_quotient
-from cohortwise.models.regression import clip, coarse_percentile, fit_glm
-from cohortwise.operators.skew import broadcast_if_small
+from cohortwise.models.regression import CLIPPED_SHARE, clip, coarse_percentile, fit_glm
+from cohortwise.operators.skew import join_dimension
 from cohortwise.sources.scratch import materialize
 
 ORDER_FEATURES = ("log_value", "discount_share")
@@ -28,7 +28,6 @@ HISTORY_FEATURES = (
     "log_missed_orders",
 )
 
-# Later margins above this percentile are learned as if they lay on it.
 TARGET_CAP = 0.995
 
 
@@ -89,18 +88,14 @@ def churn_examples(
     )
 
 
-def predict_churn(examples: DataFrame) -> DataFrame:
+def predict_churn(examples: DataFrame, clipped_share: float = CLIPPED_SHARE) -> DataFrame:
     """Score the snapshot's customers from the earlier periods, whose outcomes were known then."""
     examples = materialize(examples, "churn-examples")
     training = examples.where(F.col("period") < 0)
-    probability = fit_glm(training, F.col("churned"), HISTORY_FEATURES, "binomial")
-    return examples.where(F.col("period") == 0).select(
-        "customer_id",
-        CHANNEL,
-        "churned",
-        probability.alias("churn_probability"),
-        F.col("idle_share").alias("baseline"),
-    )
+    model = fit_glm(training, F.col("churned"), HISTORY_FEATURES, "binomial", clipped_share)
+    scored = model.predict(examples.where(F.col("period") == 0), "churn_probability")
+    baseline = F.col("idle_share").alias("baseline")
+    return scored.select("customer_id", CHANNEL, "churned", "churn_probability", baseline)
 
 
 def new_buyer_examples(
@@ -134,40 +129,51 @@ def predict_second_order(
     train_before: datetime,
     cutoff: datetime = STUDY_CUTOFF,
     reorder_days: int = INACTIVE_DAYS,
+    clipped_share: float = CLIPPED_SHARE,
 ) -> DataFrame:
     """Score later buyers from their first order alone, against their channel's reorder share.
 
     ``reordered`` is null for those whose ``reorder_days`` reach past the cutoff.
     """
     training, later = _split(examples, train_before)
-    probability = fit_glm(training, F.col("reordered"), ORDER_FEATURES, "binomial")
+    model = fit_glm(training, F.col("reordered"), ORDER_FEATURES, "binomial", clipped_share)
+    scored = model.predict(later, "reorder_probability")
     by_channel = training.groupBy(CHANNEL).agg(F.avg("reordered").alias("channel_share"))
     overall = F.lit(training.agg(F.avg("reordered")).first()[0]).cast("double")
     observed = F.col("first_order_timestamp") + days(reorder_days) <= instant(cutoff)
-    return later.join(broadcast_if_small(by_channel), CHANNEL, "left").select(
+    return join_dimension(scored, by_channel, [CHANNEL]).select(
         "customer_id",
         CHANNEL,
         F.when(observed, F.col("reordered")).alias("reordered"),
-        probability.alias("reorder_probability"),
+        "reorder_probability",
         F.coalesce("channel_share", overall).alias("baseline"),
     )
 
 
 def predict_first_year_margin(
-    examples: DataFrame, train_before: datetime, observed_before: datetime
+    examples: DataFrame,
+    train_before: datetime,
+    observed_before: datetime,
+    target_cap: float = TARGET_CAP,
+    clipped_share: float = CLIPPED_SHARE,
 ) -> DataFrame:
     """Add to later buyers' early margin what their first weeks suggest is still to come.
 
+    Later gains and later losses each have a model, so the sum can go either way. Amounts beyond the
+    percentile ``target_cap`` are learned as if they lay on it.
+
     The baseline adds the same amount for everyone: the training mean, capped at its 99th
     percentile. ``first_year_margin`` is null for first orders from ``observed_before`` on.
     """
     training, later = _split(examples, train_before)
     to_come = (F.col("first_year_margin") - F.col("early_margin")).cast("double")
-    gain = F.greatest(to_come, F.lit(0.0))
     cap, baseline_cap = training.agg(
-        F.expm1(coarse_percentile(F.log1p(gain), TARGET_CAP)), F.percentile_approx(to_come, 0.99)
+        F.expm1(coarse_percentile(F.log1p(F.abs(to_come)), target_cap)),
+        F.percentile_approx(to_come, 0.99),
     ).first()
-    expected = fit_glm(training, F.least(gain, F.lit(cap)), EARLY_FEATURES, "poisson")
+    for name, amount in (("gain", to_come), ("loss", -to_come)):
+        model = fit_glm(training, clip(amount, 0.0, cap), EARLY_FEATURES, "poisson", clipped_share)
+        later = model.predict(later, name)
     typical = training.agg(F.avg(F.least(to_come, F.lit(baseline_cap)))).first()[0] or 0.0
     observed = F.col("first_order_timestamp") < instant(observed_before)
     return later.select(
@@ -175,6 +181,6 @@ def predict_first_year_margin(
         CHANNEL,
         "early_margin",
         F.when(observed, F.col("first_year_margin")).alias("first_year_margin"),
-        (F.col("early_margin") + expected).alias("predicted_margin"),
+        (F.col("early_margin") + F.col("gain") - F.col("loss")).alias("predicted_margin"),
         (F.col("early_margin") + typical).alias("baseline"),
     )

@@ -1,6 +1,7 @@
 """Generalized linear models that a handful of wholesale accounts cannot dominate."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -9,16 +10,18 @@ from pyspark.sql import functions as F
 
 from cohortwise.defaults import CHANNEL
 from cohortwise.functions.numeric import round_double
+from cohortwise.operators.skew import join_dimension
+from cohortwise.sources.scratch import materialize
 
 CLIPPED_SHARE = 0.01
 
-# Channels beyond the largest, or with few examples, share the intercept.
-MAX_LEVELS = 50
-MIN_LEVEL_ROWS = 30
+# A channel's mean is drawn towards the overall mean as if it had this many average examples more.
+PRIOR_EXAMPLES = 30
 
 # Predictions are rounded so that the order of floating-point sums cannot show in them.
 PREDICTION_PLACES = 6
 
+_LINKS = {"binomial": lambda mean: F.log(mean / (1 - mean)), "poisson": F.log}
 _INVERSE_LINKS = {"binomial": lambda score: 1 / (1 + F.exp(-score)), "poisson": F.exp}
 
 
@@ -35,33 +38,55 @@ def coarse_percentile(value: Column, levels: float | Sequence[float]) -> Column:
     return F.percentile(round_double(value, 2), levels)
 
 
-def _encode(training: DataFrame, features: Sequence[str], ranges: Sequence) -> list[Column]:
-    """Features clipped, filled and scaled by their training percentiles, and channel indicators."""
+@dataclass(frozen=True)
+class Model:
+    """A prediction as a column expression over features and the joined ``channel_effect``."""
+
+    prediction: Column
+    channel_effects: DataFrame | None = None
+
+    def predict(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the prediction as the column ``name``. Null and unseen channels have no effect."""
+        if self.channel_effects is None:
+            return rows.withColumn(name, self.prediction)
+        joined = join_dimension(rows, self.channel_effects, [CHANNEL])
+        return joined.select(*rows.columns, self.prediction.alias(name))
+
+
+def _encode(features: Sequence[str], ranges: Sequence) -> list[Column]:
+    """Features clipped, filled and scaled by their training percentiles."""
     encoded = []
     for name, percentiles in zip(features, ranges):
         low, median, high = percentiles or (0, 0, 0)
         if low < high:
             clipped = clip(F.coalesce(name, F.lit(median)), low, high)
             encoded.append((clipped - median) / (high - low))
-    levels = (
-        training.where(F.col(CHANNEL).isNotNull())
-        .groupBy(CHANNEL)
-        .count()
-        .where(F.col("count") >= MIN_LEVEL_ROWS)
-        .orderBy(F.desc("count"), CHANNEL)
-        .limit(MAX_LEVELS)
-    )
-    indicators = [F.col(CHANNEL).eqNullSafe(level).cast("double") for level, _ in levels.collect()]
-    return [*encoded, *indicators]
+    return encoded
+
+
+def _channel_effects(training: DataFrame, label: Column, mean: float, family: str) -> DataFrame:
+    """How far each channel's shrunken mean lies from the overall one, on the model's scale."""
+    link = _LINKS[family]
+    shrunken = (F.sum(label) + PRIOR_EXAMPLES * mean) / (F.count("*") + PRIOR_EXAMPLES)
+    effect = round_double(link(shrunken) - link(F.lit(mean)), PREDICTION_PLACES)
+    effects = training.dropna(subset=[CHANNEL]).groupBy(CHANNEL).agg(effect.alias("channel_effect"))
+    return materialize(effects, "channel-effects")
 
 
-def fit_glm(training: DataFrame, label: Column, features: Sequence[str], family: str) -> Column:
-    """Fit a ``binomial`` or ``poisson`` model and return its prediction as a column expression.
+def fit_glm(
+    training: DataFrame,
+    label: Column,
+    features: Sequence[str],
+    family: str,
+    clipped_share: float = CLIPPED_SHARE,
+) -> Model:
+    """Fit a ``binomial`` or ``poisson`` model on the features and on any number of channels.
 
+    Each feature is clipped where ``clipped_share`` of the training values lie beyond, at both ends.
     With nothing to learn from, the prediction is the training mean, or else a neutral constant.
     The training rows are read once per iteration, so pass a stored or cached table.
     """
-    levels = [CLIPPED_SHARE, 0.5, 1 - CLIPPED_SHARE]
+    levels = [float(clipped_share), 0.5, 1.0 - clipped_share]
     rows, mean, varies, *ranges = training.agg(
         F.count("*"),
         F.avg(label),
@@ -69,18 +94,19 @@ def fit_glm(training: DataFrame, label: Column, features: Sequence[str], family:
         *[coarse_percentile(F.col(name), levels) for name in features],
     ).first()
     if not rows:
-        return F.lit(0.5 if family == "binomial" else 0.0)
-    encoded = _encode(training, features, ranges)
-    if not varies or not encoded:
-        return F.lit(round(mean, PREDICTION_PLACES))
+        return Model(F.lit(0.5 if family == "binomial" else 0.0))
+    if not varies:
+        return Model(F.lit(round(mean, PREDICTION_PLACES)))
+    effects = _channel_effects(training, label, mean, family)
+    encoded = [*_encode(features, ranges), F.zeroifnull("channel_effect")]
 
     # Spark starts a Poisson fit from the logarithms of the labels, with 0.1 for zero. That is
     # close enough to converge only when the labels are of the order of 1.
     unit = mean if family == "poisson" else 1.0
-    examples = training.select(
+    examples = join_dimension(training, effects, [CHANNEL]).select(
         (label / unit).alias("label"), array_to_vector(F.array(*encoded)).alias("features")
     )
     model = GeneralizedLinearRegression(family=family, regParam=1 / rows, tol=1e-4).fit(examples)
     terms = [value * weight for value, weight in zip(encoded, model.coefficients.tolist())]
     prediction = _INVERSE_LINKS[family](sum(terms, F.lit(model.intercept)))
-    return round_double(prediction * unit, PREDICTION_PLACES)
+    return Model(round_double(prediction * unit, PREDICTION_PLACES), effects)

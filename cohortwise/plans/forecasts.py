@@ -1,5 +1,9 @@
-"""Queries that predict what each customer will do. Each logs its held-out quality."""
+"""Queries that predict what each customer will do.
 
+Each result carries its held-out quality, also when saved as Parquet; ``quality_of`` reads it.
+"""
+
+import json
 import logging
 from datetime import datetime, timedelta
 from functools import reduce
@@ -41,8 +45,15 @@ def _first_year(layers: Layers) -> tuple[DataFrame, DataFrame]:
 
 
 def _reported(target: str, scored: DataFrame, quality: DataFrame) -> DataFrame:
-    _log.info("%s: %s on %d customers is %s, baseline %s", target, *quality.first())
-    return scored.drop("baseline")
+    report = quality.first()
+    _log.info("%s: %s on %d customers is %s, baseline %s", target, *report)
+    result = scored.drop("baseline")
+    return result.withMetadata(result.columns[-1], {"quality": json.dumps(report.asDict())})
+
+
+def quality_of(predicted: DataFrame) -> dict:
+    """The held-out quality of one of the three predictions, beside that of its baseline."""
+    return json.loads(predicted.schema.fields[-1].metadata["quality"])
 
 
 def predict_churn_90d(spark: SparkSession, data_dir: str) -> DataFrame:

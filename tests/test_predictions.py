@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.defaults import CHANNEL
 from cohortwise.functions.dates import days, instant
-from cohortwise.models import predictions
+from cohortwise.models import predictions, regression
 from cohortwise.plans import forecasts
 from cohortwise.plans.layers import Layers
 from tests.support import (
@@ -144,3 +144,33 @@ def test_too_little_history_still_gives_predictions(spark, tmp_path, history):
     for predict in (forecasts.predict_churn_90d, forecasts.predict_first_year_margin):
         (row,) = rows_of(predict(spark, data_dir))
         assert row[0] == "new" and 0 <= row[-1] <= 1
+
+
+def test_a_result_carries_its_quality(results, reported):
+    carried = forecasts.quality_of(results[forecasts.predict_churn_90d])
+    assert tuple(carried.values())[1:] == pytest.approx(reported["churn"])
+
+
+def test_each_of_sixty_channels_influences_its_prediction(spark):
+    rows = spark.range(60 * 61).selectExpr(
+        f"string(id % 60) AS {CHANNEL}", "int(id div 60 <= id % 60) AS label"
+    )
+    model = regression.fit_glm(rows, F.col("label"), [], "binomial")
+    predicted = dict(rows_of(model.predict(rows.select(CHANNEL).distinct(), "chance")))
+    chances = [predicted[str(channel)] for channel in range(60)]
+    assert chances == sorted(set(chances))
+    assert chances == pytest.approx([(channel + 1) / 61 for channel in range(60)], abs=0.06)
+
+
+def test_a_later_loss_can_be_predicted(spark):
+    examples = spark.range(400).selectExpr(
+        "string(id) AS customer_id",
+        f"if(id % 2 = 0, 'returning', 'refunding') AS {CHANNEL}",
+        "make_timestamp_ntz(if(id < 398, 2024, 2025), 1, 1, 0, 0, 0) AS first_order_timestamp",
+        *[f"0d AS {name}" for name in predictions.EARLY_FEATURES],
+        "50d AS early_margin",
+        "if(id % 2 = 0, 90d, 20d) AS first_year_margin",
+    )
+    scored = predictions.predict_first_year_margin(examples, at("2024-07-01"), at("2026-01-01"))
+    predicted = dict(rows_of(scored.select(CHANNEL, "predicted_margin")))
+    assert predicted == pytest.approx({"returning": 90, "refunding": 20}, abs=2)
