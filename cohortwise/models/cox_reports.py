@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.defaults import BY_CHANNEL, HORIZON_MONTHS
-from cohortwise.functions.numeric import rank_among
+from cohortwise.functions.numeric import cast_or_fail, rank_among
 from cohortwise.models.cox import NUMERIC_COVARIATES, SINGULAR_BELOW, CoxModel
 from cohortwise.models.kaplan_meier import DURATION, EVENT
 from cohortwise.operators.order_statistics import ordered_pairs, with_score_bands
@@ -148,7 +148,7 @@ def cox_concordance(
         .select(
             *keys,
             "customers",
-            F.zeroifnull("pairs").try_cast("long").alias("comparable_pairs"),
+            cast_or_fail(F.zeroifnull("pairs"), "bigint", "comparable_pairs"),
             "concordance",
         )
     )

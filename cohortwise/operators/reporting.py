@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from cohortwise.defaults import BY_CHANNEL, CHANNEL
 from cohortwise.functions.dates import calendar_attributes
 from cohortwise.functions.money import TOTAL, to_cents, total_money
-from cohortwise.functions.numeric import ratio
+from cohortwise.functions.numeric import ratio, whole_quotient
 from cohortwise.operators.order_statistics import median_amount
-from cohortwise.operators.skew import broadcast_if_small
+from cohortwise.operators.skew import join_dimension
 from cohortwise.sources.scratch import materialize
 
+_CENTS = "decimal(14,0)"
+
 
 def totals_by_registration(
     customers: DataFrame,
@@ -42,7 +44,7 @@ def _one_if(condition: Column) -> Column:
 def tag_channel_type(rows: DataFrame, channels: DataFrame) -> DataFrame:
     """Add ``channel_name`` and ``channel_type``; unlisted channels get nulls."""
     tags = channels.select(CHANNEL, "channel_name", "channel_type")
-    tagged = rows.join(broadcast_if_small(tags), CHANNEL, "left")
+    tagged = join_dimension(rows, tags, [CHANNEL])
     return tagged.select(*rows.columns, "channel_name", "channel_type")
 
 
@@ -138,7 +140,7 @@ def channel_profile(
     measures = {
         "orders": F.lit(1),
         "cents": gross,
-        "squares": gross.cast("double") * gross,
+        "squares": gross.cast(_CENTS) * gross.cast(_CENTS),
         "discounted": _one_if(F.col("discount_amount") > 0),
         "refunded": _one_if(F.col("refund_amount") > 0),
         "cogs_cents": cogs,
@@ -146,7 +148,10 @@ def channel_profile(
     }
     totals = totals_by_registration(customers, orders, measures, keys)
     count, cents = F.col("orders").cast("double"), F.col("cents").cast("double")
-    spread = F.greatest(count * F.col("squares") - cents * cents, F.lit(0.0))
+    # Squares around the whole cents of the mean are exact, so large, close values do not cancel.
+    whole, left = whole_quotient(F.col("cents"), F.col("orders")), F.col("cents") % F.col("orders")
+    around_whole = F.col("squares") - whole.cast(_CENTS) * (F.col("cents") + left)
+    spread = around_whole.cast("double") - left / count * left
     # The window without a partition sees only the totals, one row per key.
     return totals.select(
         *keys,
@@ -154,7 +159,7 @@ def channel_profile(
         "orders",
         ratio(F.col("customers"), F.expr("sum(customers) OVER ()")).alias("customer_share"),
         (cents / count / 100).alias("mean_order_value"),
-        (F.sqrt(ratio(spread, count * (count - 1))) / 100).alias("stddev_order_value"),
+        (F.sqrt(ratio(spread, count - 1)) / 100).alias("stddev_order_value"),
         (F.col("discounted") / count).alias("discount_frequency"),
         (F.col("refunded") / count).alias("refund_frequency"),
         ratio(F.col("cogs_cents"), F.col("costed_cents")).alias("cogs_ratio"),

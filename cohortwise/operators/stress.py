@@ -108,13 +108,21 @@ def _discount_to_reach(target: Column, margins: Column) -> Column:
 
     The logarithm of their value is convex and nearly linear in that of the factor. Newton's
     method on it therefore descends from 1 to the root in a few steps, however small that is.
+    The job fails rather than report a factor that was still falling at the last step.
     """
 
     def pair(first: Column, second: Column) -> Column:
         return F.struct(first.alias("first"), second.alias("second"))
 
+    def is_falling(state: Column) -> Column:
+        return state["second"] > state["first"] * (1 + NEWTON_TOLERANCE)
+
+    def root(state: Column) -> Column:
+        failure = F.raise_error(f"a break-even rate did not converge in {NEWTON_STEPS} steps")
+        return F.when(is_falling(state), failure).otherwise(state["first"])
+
     def newton_step(state: Column) -> Column:
-        factor, previous = state["first"], state["second"]
+        factor = state["first"]
 
         def discount_a_month(sums: Column, margin: Column) -> Column:
             value = (sums["first"] + margin) * factor
@@ -125,9 +133,9 @@ def _discount_to_reach(target: Column, margins: Column) -> Column:
             return pair(factor * F.pow(target / value, value / month_weighted), factor)
 
         improved = F.aggregate(margins, pair(F.lit(0.0), F.lit(0.0)), discount_a_month, improve)
-        return F.when(previous > factor * (1 + NEWTON_TOLERANCE), improved).otherwise(state)
+        return F.when(is_falling(state), improved).otherwise(state)
 
-    return iterate(pair(F.lit(1.0), F.lit(2.0)), newton_step, NEWTON_STEPS)["first"]
+    return iterate(pair(F.lit(1.0), F.lit(2.0)), newton_step, NEWTON_STEPS, root)
 
 
 def breakeven_hurdle_rate(
