@@ -1,16 +1,23 @@
 """Acquisition channels derived from the UTM tags of landing URLs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwise.defaults import CHANNEL
+from cohortwise.functions.finance import value_to_cost
+from cohortwise.functions.money import total_money
+from cohortwise.functions.numeric import ratio
 from cohortwise.functions.text import lower_label
 from cohortwise.functions.urls import decode_value, query_parameter
-from cohortwise.operators.skew import broadcast_if_small, hot_keys, lookup_join
+from cohortwise.operators.skew import hot_keys, join_dimension, lookup_join
 
 TAGS = ("utm_source", "utm_medium")
 UNTAGGED_CHANNEL = "direct"
 
+# The ways of crediting a buyer to channels.
+RECORDED = "recorded"
+TOUCH_MODELS = ("first_touch", "last_touch", "linear")
+
 
 def _written_tags(visits: DataFrame, url: str) -> DataFrame:
     """Visits with their tags as written in place of the URL, which is too long to shuffle."""
@@ -19,7 +26,7 @@ def _written_tags(visits: DataFrame, url: str) -> DataFrame:
 
 def _apply_rules(tagged: DataFrame, rules: DataFrame) -> DataFrame:
     """Clean the tags and add the channel: a rule naming the medium wins, then the lowest id."""
-    best = broadcast_if_small(rules.groupBy(*TAGS).agg(F.min_by(CHANNEL, "rule_id").alias("exact")))
+    best = rules.groupBy(*TAGS).agg(F.min_by(CHANNEL, "rule_id").alias("exact"))
     any_medium = best.where(F.col("utm_medium").isNull()).select(
         "utm_source", F.col("exact").alias("fallback")
     )
@@ -28,8 +35,8 @@ def _apply_rules(tagged: DataFrame, rules: DataFrame) -> DataFrame:
     return (
         tagged.withColumns({tag: lower_label(decode_value(F.col(tag))) for tag in TAGS})
         .replace("", None, list(TAGS))
-        .join(best, list(TAGS), "left")
-        .join(any_medium, "utm_source", "left")
+        .transform(join_dimension, best, TAGS)
+        .transform(join_dimension, any_medium, ["utm_source"])
         .select(*tagged.columns, channel.alias(CHANNEL))
     )
 
@@ -39,16 +46,21 @@ def attribute_utm(visits: DataFrame, rules: DataFrame, url: str = "landing_url")
     return _apply_rules(_written_tags(visits, url).distinct(), rules)
 
 
+def _touches(customers: DataFrame, visits: DataFrame, url: str) -> DataFrame:
+    """The distinct visits of each customer up to their signup, with their tags as written."""
+    identified = visits.where(F.col("customer_id").isNotNull())
+    signups = customers.select("customer_id", "signup_timestamp")
+    distinct = _written_tags(identified, url).distinct()
+    joined = lookup_join(distinct, signups, "customer_id", hot=hot_keys(visits, "customer_id"))
+    return joined.where(F.col("visit_timestamp") <= F.col("signup_timestamp"))
+
+
 def first_touch_channel(
     customers: DataFrame, visits: DataFrame, rules: DataFrame, url: str = "landing_url"
 ) -> DataFrame:
     """Compare each customer's recorded channel with that of their first visit up to the signup."""
-    identified = visits.where(F.col("customer_id").isNotNull())
-    signups = customers.select("customer_id", "signup_timestamp")
-    distinct_visits = _written_tags(identified, url).distinct()
     first_visits = (
-        lookup_join(distinct_visits, signups, "customer_id", hot=hot_keys(visits, "customer_id"))
-        .where(F.col("visit_timestamp") <= F.col("signup_timestamp"))
+        _touches(customers, visits, url)
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("touches"),
@@ -68,3 +80,70 @@ def first_touch_channel(
             (F.col("recorded_channel") == F.col(CHANNEL)).alias("channels_agree"),
         )
     )
+
+
+def touch_credits(
+    customers: DataFrame, visits: DataFrame, rules: DataFrame, url: str = "landing_url"
+) -> DataFrame:
+    """Each customer's ``touched`` channels, with their credit under each model that uses visits.
+
+    Visits are first counted per channel, so the window sees few rows even for a constant visitor.
+    """
+    moment, customer = F.struct("visit_timestamp", "visit_id"), Window.partitionBy("customer_id")
+    return (
+        _apply_rules(_touches(customers, visits, url), rules)
+        .groupBy("customer_id", F.col(CHANNEL).alias("touched"))
+        .agg(F.count("*").alias("n"), F.min(moment).alias("first"), F.max(moment).alias("last"))
+        .select(
+            "customer_id",
+            "touched",
+            (F.col("first") == F.min("first").over(customer)).cast("double").alias("first_touch"),
+            (F.col("last") == F.max("last").over(customer)).cast("double").alias("last_touch"),
+            (F.col("n") / F.sum("n").over(customer)).alias("linear"),
+        )
+    )
+
+
+def attributed_unit_economics(buyers: DataFrame, credits: DataFrame, spend: DataFrame) -> DataFrame:
+    """Customers, margin, cost and return of each channel under each way of crediting buyers.
+
+    A buyer without ``touch_credits`` credits the channel on record under every model. Channels with
+    recorded buyers or with spend appear under every model, so all models have the same totals.
+    """
+
+    def credit(model: str, channel: Column, share: Column) -> Column:
+        return F.struct(F.lit(model).alias("model"), channel.alias(CHANNEL), share.alias("credit"))
+
+    def totals(model: str) -> Column:
+        share = F.when(F.col("model") == model, F.col("credit"))
+        return F.struct(
+            F.lit(model).alias("attribution_model"),
+            F.zeroifnull(F.sum(share)).alias("attributed_customers"),
+            F.zeroifnull(F.sum(share * F.col("lifetime_margin_total"))).alias("attributed_margin"),
+        )
+
+    touched = F.when(F.col("linear").isNull(), F.col(CHANNEL)).otherwise(F.col("touched"))
+    shares = [
+        # A buyer has a row per touched channel, of which exactly one is the first touch.
+        credit(RECORDED, F.col(CHANNEL), F.coalesce("first_touch", F.lit(1.0))),
+        *[credit(model, touched, F.coalesce(model, F.lit(1.0))) for model in TOUCH_MODELS],
+    ]
+    on_record = F.col(CHANNEL).isNotNull() & F.bool_or(F.col("model") == RECORDED)
+    customers = F.col("attributed_customers")
+    cac, ltv = ratio(F.col("total_spend"), customers), ratio(F.col("attributed_margin"), customers)
+    bookings = spend.dropna(subset=[CHANNEL]).withColumn("model", F.lit(RECORDED))
+    return (
+        buyers.join(credits, "customer_id", "left")
+        .select("lifetime_margin_total", F.inline(F.array(*shares)))
+        .unionByName(bookings, allowMissingColumns=True)
+        .groupBy(CHANNEL)
+        .agg(
+            F.array(*map(totals, (RECORDED, *TOUCH_MODELS))).alias("models"),
+            total_money("marketing_spend").alias("total_spend"),
+            on_record.alias("on_record"),
+        )
+        .select("*", F.inline("models"))
+        .where(F.col("on_record") | (customers > 0))
+        .select("attribution_model", CHANNEL, customers, "attributed_margin", "total_spend")
+        .withColumns({"cac": cac, "ltv": ltv, "ltv_to_cac_ratio": value_to_cost(ltv, cac)})
+    )

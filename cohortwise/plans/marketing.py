@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.operators import acquisition, budget, cohorts, staging
+from cohortwise.operators import acquisition, attribution, budget, cohorts, staging
 from cohortwise.plans.layers import Layers
 
 
@@ -24,6 +24,14 @@ def blended_cac(spark: SparkSession, data_dir: str) -> DataFrame:
     return acquisition.blended_cac(layers.sizes, layers.spend)
 
 
+def attributed_unit_economics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's cost and return when buyers are credited as recorded or by their visits."""
+    layers = Layers.from_parquet(spark, data_dir)
+    visits, rules = layers.table("landing_visits"), layers.table("utm_rules")
+    credits = attribution.touch_credits(layers.customers, visits, rules)
+    return attribution.attributed_unit_economics(layers.survival_input, credits, layers.spend)
+
+
 def unallocated_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spend that monthly acquisition costs leave out, and why."""
     layers = Layers.from_parquet(spark, data_dir)
