@@ -10,8 +10,16 @@ from pyspark.sql import DataFrame
 
 from cohortwise.errors import DataQualityError, FitError
 from cohortwise.incremental import backlog
+from cohortwise.jobs import (
+    backtest,
+    ledger,
+    order_files,
+    raw_data,
+    refresh,
+    star_schema,
+    valuation_marts,
+)
 from cohortwise.jobs import marts as mart_job
-from cohortwise.jobs import order_files, raw_data, refresh, star_schema, valuation_marts
 from cohortwise.operators import quality
 from cohortwise.plans import (
     checks,
@@ -41,11 +49,19 @@ _JOBS = (
     refresh.full_refresh,
     refresh.full_refresh_with_restart,
     star_schema.publish_star_schema,
+    star_schema.publish_valuation_tables,
+    ledger.consolidate_order_ledger,
+    backtest.backtest_channel_valuation,
     order_files.ingest_order_files,
     order_files.load_text_files,
 )
 _TOPICS = (intake, marts, views, marketing, reports, checks, survival, planning, value, forecasts)
-_ARGUMENT_TYPES = {int: int, datetime: datetime.fromisoformat}
+_PARSING = {
+    int: {"type": int},
+    float: {"type": float},
+    datetime: {"type": datetime.fromisoformat},
+    Sequence[datetime]: {"type": datetime.fromisoformat, "nargs": "+"},
+}
 
 _log = logging.getLogger(__name__)
 
@@ -76,12 +92,12 @@ def _parser() -> argparse.ArgumentParser:
             name, parents=[result], help=text.splitlines()[0], description=text
         )
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
-            kind = _ARGUMENT_TYPES.get(parameter.annotation, str)
+            parsing = _PARSING.get(parameter.annotation, {})
             if parameter.default is parameter.empty:
-                command.add_argument(parameter.name, type=kind)
+                command.add_argument(parameter.name, **parsing)
             else:
                 flag = f"--{parameter.name.replace('_', '-')}"
-                command.add_argument(flag, type=kind, default=parameter.default)
+                command.add_argument(flag, default=parameter.default, **parsing)
     return parser
 
 

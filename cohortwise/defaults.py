@@ -10,6 +10,12 @@ STUDY_START = date(2024, 1, 1)
 STUDY_CUTOFF = datetime(2025, 12, 31, 23, 59, 59)
 HORIZON_MONTHS = 24
 
+# The quarter ends at which the valuation is replayed.
+BACKTEST_CUTOFFS = tuple(
+    datetime.fromisoformat(f"{day} 23:59:59")
+    for day in ("2024-06-30", "2024-09-30", "2024-12-31", "2025-03-31", "2025-06-30")
+)
+
 # The churn rule: idle days that end a lifetime, and the lifetime credited to one-time buyers.
 INACTIVE_DAYS = 90
 SINGLE_ORDER_DAYS = 30

@@ -10,7 +10,7 @@ from cohortwise.functions.money import total_money
 from cohortwise.operators import quality
 from cohortwise.plans.layers import Layers
 from cohortwise.sources import schemas
-from cohortwise.sources.exports import publish, read_export
+from cohortwise.sources.exports import ALL_FILES, publish, read_export
 from cohortwise.sources.scratch import cached
 
 FACT = "fact_order_transactions"
@@ -32,15 +32,20 @@ def read_mart(spark: SparkSession, marts_dir: str, name: str) -> DataFrame:
 
 
 def build_marts(
-    spark: SparkSession, input_dir: str, output_dir: str, cutoff: datetime = STUDY_CUTOFF
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    cutoff: datetime = STUDY_CUTOFF,
+    multiline: str = ALL_FILES,
 ) -> DataFrame:
     """Build, check and export the three marts, with the staged spend that valuation needs.
 
     A failed check raises ``DataQualityError`` before anything is exported. Returns a summary
-    of the exports.
+    of the exports. Input files whose names do not fit the pattern ``multiline`` must have no line
+    break inside a value, and are read in parallel blocks.
     """
     layers = Layers(
-        lambda name: read_export(spark, input_dir, name, schemas.INPUTS[name]), cutoff
+        lambda name: read_export(spark, input_dir, name, schemas.INPUTS[name], multiline), cutoff
     ).pinned()
     with cached(layers.payback_mart) as payback, cached(layers.survival_input) as survival:
         quality.require(quality.check_marts(payback, survival))

@@ -1,11 +1,12 @@
 """The whole chain from raw tables to channel values, resumable between its stages."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.defaults import CHANNEL, HORIZON_MONTHS
+from cohortwise.defaults import ANNUAL_RATE, CHANNEL, HORIZON_MONTHS, STUDY_CUTOFF
 from cohortwise.functions.money import total_money
 from cohortwise.jobs import marts
 from cohortwise.jobs.raw_data import quarantine_and_publish_raw
@@ -29,31 +30,50 @@ _COSTS = """
 """
 
 
-def value_channels(spark: SparkSession, marts_dir: str, output_dir: str) -> None:
+def value_channels(
+    spark: SparkSession, marts_dir: str, output_dir: str, annual_rate: float = ANNUAL_RATE
+) -> None:
     """Export each channel's observed lifetime value and its blended acquisition cost."""
     subjects = marts.read_mart(spark, marts_dir, marts.SURVIVAL)
     activity = cohorts.fact_activity(marts.read_mart(spark, marts_dir, marts.FACT))
     spend = marts.read_mart(spark, marts_dir, marts.SPEND)
     curves = kaplan_meier.kaplan_meier_curves(kaplan_meier.life_table(subjects))
+    values = measured_value.empirical_dcf_ltv(activity, curves, annual_rate=annual_rate)
     exports = {
-        "empirical_dcf_ltv": measured_value.empirical_dcf_ltv(activity, curves),
+        "empirical_dcf_ltv": values,
         "blended_cac": acquisition.blended_cac(cohorts.cohort_sizes(subjects), spend),
     }
     publish(exports, output_dir)
 
 
+def _hold_to_settings(run: Folder, settings: str) -> None:
+    """Record a new run's settings, and refuse to resume a run under other ones."""
+    record = run / "_settings"
+    if not record.exists():
+        record.write_bytes(settings.encode())
+    elif (recorded := record.read_bytes().decode()) != settings:
+        raise ValueError(f"{run.path} was started with {recorded}; use a new folder for {settings}")
+
+
 def run_stages(
-    spark: SparkSession, data_dir: str, run_dir: str, stop_after: str = STAGES[-1]
+    spark: SparkSession,
+    data_dir: str,
+    run_dir: str,
+    stop_after: str = STAGES[-1],
+    cutoff: datetime = STUDY_CUTOFF,
+    annual_rate: float = ANNUAL_RATE,
 ) -> list[str]:
     """Run the stages that ``run_dir`` does not record as finished, and return their names.
 
     A stage is recorded only after all its outputs are in place, so a stopped or failed stage is
-    redone and nothing after it starts. New input needs a new ``run_dir``.
+    redone and nothing after it starts. New input or settings need a new ``run_dir``.
     """
+    _hold_to_settings(Folder(spark, run_dir), f"cutoff {cutoff} and rate {float(annual_rate)}")
+    marts_dir = f"{run_dir}/marts"
     work = {
         "validate": lambda: quarantine_and_publish_raw(spark, data_dir, run_dir),
-        "build": lambda: marts.build_marts(spark, f"{run_dir}/published", f"{run_dir}/marts"),
-        "value": lambda: value_channels(spark, f"{run_dir}/marts", f"{run_dir}/valuation"),
+        "build": lambda: marts.build_marts(spark, f"{run_dir}/published", marts_dir, cutoff),
+        "value": lambda: value_channels(spark, marts_dir, f"{run_dir}/valuation", annual_rate),
     }
     ran = []
     for stage in STAGES[: STAGES.index(stop_after) + 1]:
@@ -88,9 +108,15 @@ def summarise_run(spark: SparkSession, run_dir: str) -> DataFrame:
     )
 
 
-def full_refresh(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
+def full_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    run_dir: str,
+    cutoff: datetime = STUDY_CUTOFF,
+    annual_rate: float = ANNUAL_RATE,
+) -> DataFrame:
     """Validate the raw data, build the marts and value the channels, resuming a stopped run."""
-    run_stages(spark, data_dir, run_dir)
+    run_stages(spark, data_dir, run_dir, cutoff=cutoff, annual_rate=annual_rate)
     return summarise_run(spark, run_dir)
 
 

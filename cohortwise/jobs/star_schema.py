@@ -1,8 +1,14 @@
-"""The order fact and its dimensions as catalog tables for dashboards."""
+"""The order fact, its dimensions and the valuation marts as catalog tables for dashboards."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortwise.defaults import CHANNEL
+from cohortwise.defaults import ANNUAL_RATE, BY_CHANNEL, CHANNEL, HORIZON_MONTHS, STUDY_CUTOFF
+from cohortwise.functions.money import or_zero, sum_money
+from cohortwise.jobs.valuation_marts import CURVES, PROJECTIONS
+from cohortwise.models import channel_value, kaplan_meier, weibull
 from cohortwise.operators import quality, reporting
 from cohortwise.plans.layers import Layers
 from cohortwise.sources.exports import Publication
@@ -15,6 +21,9 @@ CHANNELS = "dim_acquisition_channel"
 SCENARIOS = "dim_scenario_params"
 PRIMARY_KEYS = {FACT: "order_id", DATES: "calendar_date", CHANNELS: CHANNEL, SCENARIOS: "param_id"}
 
+# In these tables, the channel and this month identify a row.
+MART_MONTHS = {CURVES: "tenure_month_t", PROJECTIONS: "forecast_month_t"}
+
 
 def check_star_schema(tables: dict[str, DataFrame]) -> DataFrame:
     """Check that every primary key is unique and that every order date is in the calendar."""
@@ -22,6 +31,16 @@ def check_star_schema(tables: dict[str, DataFrame]) -> DataFrame:
     return quality.combine(*unique, quality.check_order_dates(tables[FACT], tables[DATES]))
 
 
+def check_valuation_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """Check that channel and month identify a row in both marts, and the marts' invariants."""
+    unique = [
+        quality.check_unique_keys(tables[name].select(F.struct(CHANNEL, month).alias(name)), name)
+        for name, month in MART_MONTHS.items()
+    ]
+    sound = quality.check_valuation(tables[CURVES], tables[PROJECTIONS], BY_CHANNEL)
+    return quality.combine(*unique, sound)
+
+
 def _check_replaceable(spark: SparkSession, table: str) -> None:
     """Only an external table can be dropped without deleting its data."""
     if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
@@ -38,16 +57,16 @@ def _register(
         spark.catalog.createTable(table, (folder / name).uri(), "parquet", rows.schema)
 
 
-def publish_star_schema(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str = "cohortwise"
-) -> DataFrame:
-    """Check and publish the fact and its date, channel and scenario dimensions in ``database``.
-
-    Returns daily sales as a dashboard would read them from the published tables.
-    """
-    for name in PRIMARY_KEYS:
+def _publish(
+    spark: SparkSession,
+    layers: Layers,
+    marts: dict[str, DataFrame],
+    output_dir: str | None,
+    database: str,
+) -> None:
+    """Write the star schema and any valuation marts aside, check them, and put all in place."""
+    for name in (*PRIMARY_KEYS, *marts):
         _check_replaceable(spark, f"{database}.{name}")
-    layers = Layers.from_parquet(spark, data_dir)
     publication = Publication(spark, output_dir or scratch_folder(spark, "star-schema"), "parquet")
 
     def draft(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -59,11 +78,80 @@ def publish_star_schema(
 
     # Sorted files let the date filters of dashboards skip most row groups.
     fact = layers.fact.sortWithinPartitions("order_timestamp")
-    tables = draft({FACT: fact, **{name: layers.table(name) for name in (CHANNELS, SCENARIOS)}})
+    dimensions = {name: layers.table(name) for name in (CHANNELS, SCENARIOS)}
+    tables = draft({FACT: fact, **dimensions, **marts})
     tables |= draft({DATES: reporting.date_dimension(tables[FACT])})
     quality.require(check_star_schema(tables))
+    if marts:
+        quality.require(check_valuation_tables(tables))
     publication.commit()
-
     _register(spark, database, publication.folder, tables)
+
+
+def publish_star_schema(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str = "cohortwise"
+) -> DataFrame:
+    """Check and publish the fact and its date, channel and scenario dimensions in ``database``.
+
+    Returns daily sales as a dashboard would read them from the published tables.
+    """
+    _publish(spark, Layers.from_parquet(spark, data_dir), {}, output_dir, database)
     published = [spark.table(f"{database}.{name}") for name in (FACT, DATES, CHANNELS)]
     return reporting.daily_sales(*published)
+
+
+def publish_valuation_tables(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: str = "cohortwise",
+    cutoff: datetime = STUDY_CUTOFF,
+    annual_rate: float = ANNUAL_RATE,
+) -> DataFrame:
+    """Publish the star schema together with the fitted survival curves and projections.
+
+    A failed fit or check leaves the earlier tables untouched. Returns each channel's months as a
+    dashboard would join them from the published tables.
+    """
+    layers = Layers.from_parquet(spark, data_dir, cutoff).pinned()
+    activity, table = channel_value.observe(layers.buyer_months, cutoff)
+    decay = weibull.fit_weibull(table)
+    marts = {
+        CURVES: kaplan_meier.kaplan_meier_curves(table),
+        PROJECTIONS: channel_value.project(activity, decay, layers.spend, annual_rate),
+    }
+    _publish(spark, layers, marts, output_dir, database)
+    return channel_months(spark, database)
+
+
+def channel_months(spark: SparkSession, database: str) -> DataFrame:
+    """Every listed or valued channel's months of age: survival, projected value and orders."""
+
+    def table(name: str) -> DataFrame:
+        rows = spark.table(f"{database}.{name}")
+        return rows.withColumnRenamed(MART_MONTHS.get(name, "cohort_month_index"), "month_t")
+
+    point = [CHANNEL, "month_t"]
+    listed = table(CHANNELS).select(
+        CHANNEL, F.lit(True).alias("is_listed"), "channel_name", "channel_type"
+    )
+    curves = table(CURVES)
+    projections = table(PROJECTIONS).select(
+        *point, "weibull_survival_s_t", "discount_factor", "cumulative_dcf_ltv"
+    )
+    margin = sum_money("gross_contribution_margin").alias("order_margin")
+    orders = table(FACT).groupBy(*point).agg(F.count("*").alias("orders"), margin)
+    return (
+        listed.select(CHANNEL)
+        .union(curves.select(CHANNEL))
+        .union(projections.select(CHANNEL))
+        .dropna()
+        .distinct()
+        .withColumn("month_t", F.explode(F.sequence(F.lit(0), F.lit(HORIZON_MONTHS))))
+        .join(listed, CHANNEL, "left")
+        .join(curves, point, "left")
+        .join(projections, point, "left")
+        .join(orders, point, "left")
+        .fillna({"is_listed": False, "orders": 0})
+        .withColumn("order_margin", or_zero("order_margin"))
+    )

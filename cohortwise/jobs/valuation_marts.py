@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.defaults import BY_CHANNEL, CHANNEL
+from cohortwise.defaults import ANNUAL_RATE, BY_CHANNEL, CHANNEL
 from cohortwise.jobs import marts
-from cohortwise.models import cox, cox_reports, kaplan_meier, weibull
-from cohortwise.operators import cohorts, measured_value, quality, valuation
+from cohortwise.models import channel_value, cox, cox_reports, kaplan_meier, weibull
+from cohortwise.operators import cohorts, quality, valuation
 from cohortwise.operators.skew import spread_out
 from cohortwise.plans.planning import SEGMENT, usable_segments
 from cohortwise.sources import schemas
@@ -43,24 +43,29 @@ def _side_by_side(
     )
 
 
-def _export_plans(plans: DataFrame, keys: Sequence[str], output_dir: str) -> None:
+def _export_plans(plans: DataFrame, keys: Sequence[str], folder: str, annual_rate: float) -> None:
     curves = valuation.survival_curves(spread_out(plans, keys), keys)
-    projections = valuation.round_projection(valuation.dcf_ltv_projections(plans, keys))
-    publish({CURVES: curves, PROJECTIONS: projections}, output_dir)
+    projections = valuation.dcf_ltv_projections(plans, keys, annual_rate=annual_rate)
+    publish({CURVES: curves, PROJECTIONS: valuation.round_projection(projections)}, folder)
 
 
-def export_standard_valuation(spark: SparkSession, output_dir: str) -> DataFrame:
+def export_standard_valuation(
+    spark: SparkSession, output_dir: str, annual_rate: float = ANNUAL_RATE
+) -> DataFrame:
     """Export the curves and projections of the standard channel plans alone.
 
     Returns one scorecard line per channel from the export.
     """
-    _export_plans(valuation.standard_plans(spark), BY_CHANNEL, output_dir)
+    _export_plans(valuation.standard_plans(spark), BY_CHANNEL, output_dir, annual_rate)
     exported = read_export(spark, output_dir, PROJECTIONS, schemas.DCF_PROJECTIONS)
     return valuation.channel_scorecard(exported)
 
 
 def export_valuation_marts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    annual_rate: float = ANNUAL_RATE,
 ) -> DataFrame:
     """Export the curve and the projection of every usable segment and standard channel plan.
 
@@ -68,7 +73,8 @@ def export_valuation_marts(
     """
     output = output_dir or scratch_folder(spark, "valuation-marts")
     segments, standard = usable_segments(spark, data_dir), valuation.standard_plans(spark)
-    _export_plans(segments.unionByName(standard, allowMissingColumns=True), SEGMENT, output)
+    plans = segments.unionByName(standard, allowMissingColumns=True)
+    _export_plans(plans, SEGMENT, output, annual_rate)
     return _side_by_side(
         read_export(spark, output, CURVES, f"segment_id bigint, {schemas.SURVIVAL_CURVES}"),
         read_export(spark, output, PROJECTIONS, f"segment_id bigint, {schemas.DCF_PROJECTIONS}"),
@@ -78,7 +84,9 @@ def export_valuation_marts(
     )
 
 
-def fit_survival_marts(spark: SparkSession, marts_dir: str, output_dir: str) -> DataFrame:
+def fit_survival_marts(
+    spark: SparkSession, marts_dir: str, output_dir: str, annual_rate: float = ANNUAL_RATE
+) -> DataFrame:
     """Fit the Kaplan-Meier, Cox and Weibull models to exported marts, and value each channel.
 
     Nothing is exported if a fit or a check fails. Returns the main figures of the three exports.
@@ -90,10 +98,8 @@ def fit_survival_marts(spark: SparkSession, marts_dir: str, output_dir: str) ->
     table = kaplan_meier.life_table(subjects)
     curves = materialize(kaplan_meier.kaplan_meier_curves(table), "curves")
     hazards = cox_reports.cox_hazard_summary(spark, cox.fit_cox(cox.cox_design_matrix(subjects)))
-    economics = measured_value.channel_economics(activity, spend)
-    projections = materialize(
-        measured_value.fitted_dcf_projections(weibull.fit_weibull(table), economics), "projections"
-    )
+    decay = weibull.fit_weibull(table)
+    projections = materialize(channel_value.project(activity, decay, spend, annual_rate), "values")
 
     quality.require(quality.check_valuation(curves, projections, BY_CHANNEL))
     headed = hazards.withColumnsRenamed({"se_coef": "se(coef)", "neg_log2_p": "-log2(p)"})

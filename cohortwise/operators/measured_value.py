@@ -13,8 +13,9 @@ from cohortwise.operators import valuation
 from cohortwise.operators.acquisition import monthly_channel_cac
 from cohortwise.operators.cohorts import cohort_sizes
 from cohortwise.operators.payback import AGE, SIZE
-from cohortwise.operators.skew import broadcast_if_small
+from cohortwise.operators.skew import join_dimension
 from cohortwise.operators.valuation import MONTH
+from cohortwise.sources.scratch import materialize
 
 
 def channel_economics(
@@ -84,24 +85,30 @@ def customer_residual_value(
 ) -> DataFrame:
     """Margin earned, less acquisition cost, plus what the channel's plan still expects.
 
-    Survival is conditional on the tenure already reached. The cost table has one row per month
-    and channel, and is broadcast while it is small.
+    Survival is conditional on the tenure already reached, so the expectation is worked out once per
+    channel and tenure. The subjects are read three times, so pass a stored table.
     """
-    costs = monthly_channel_cac(cohort_sizes(subjects), spend)
+    costs = materialize(monthly_channel_cac(cohort_sizes(subjects), spend), "costs")
     tenure = F.col("observed_duration_t").cast("double")
     months_left = array_sum(
         F.sequence(F.lit(1), F.lit(horizon), F.lit(1)),
         lambda ahead: F.exp(F.col("hazard_so_far") - valuation.plan_hazard(tenure + ahead))
         * discount_factor(ahead, annual_rate),
     )
-    residual = F.when(F.col("event_churned_e") == 1, 0.0).otherwise(
-        F.col("aov_margin") * months_left
+    standing = [CHANNEL, "observed_duration_t"]
+    expected = materialize(
+        subjects.select(*standing)
+        .distinct()
+        .join(plans, CHANNEL)
+        .withColumn("hazard_so_far", valuation.plan_hazard(tenure))
+        .select(*standing, (F.col("aov_margin") * months_left).alias("expected")),
+        "residuals",
     )
+    residual = F.when(F.col("event_churned_e") == 1, 0.0).otherwise(F.col("expected"))
     net_value = F.col("realized_margin") - F.col("allocated_cac") + F.col("residual_dcf")
     return (
-        subjects.join(broadcast_if_small(costs), ["cohort_month", CHANNEL], "left")
-        .join(broadcast_if_small(plans), CHANNEL, "left")
-        .withColumn("hazard_so_far", valuation.plan_hazard(tenure))
+        join_dimension(subjects, costs, [CHANNEL, "cohort_month"])
+        .transform(join_dimension, expected, standing)
         .select(
             "customer_id",
             CHANNEL,

@@ -51,11 +51,11 @@ def _advice(role: str, action: str, budget_change: int = 0) -> Column:
     )
 
 
-def _choose_advice() -> Column:
+def _choose_advice(min_customers: int) -> Column:
     """The first rule that applies. Cheap customers who never return do not earn more budget."""
     multiple, loyalty = F.col("dcf_ltv_to_cac_ratio"), F.col("repeat_index")
     unpaid = F.col("total_spend") <= 0
-    unproven = (F.col("customers") < MIN_CUSTOMERS) | F.col("dcf_ltv").isNull()
+    unproven = (F.col("customers") < min_customers) | F.col("dcf_ltv").isNull()
     compounding = (multiple >= PROFITABLE_MULTIPLE) & (loyalty >= 1)
     return (
         F.when((F.col("customers") == 0) & ~unpaid, _advice("no return", "stop spending", -100))
@@ -71,13 +71,18 @@ def _choose_advice() -> Column:
 
 
 def portfolio_capital_actions(
-    scorecard: DataFrame, subjects: DataFrame, spend: DataFrame, keys: Sequence[str] = BY_CHANNEL
+    scorecard: DataFrame,
+    subjects: DataFrame,
+    spend: DataFrame,
+    keys: Sequence[str] = BY_CHANNEL,
+    min_customers: int = MIN_CUSTOMERS,
 ) -> DataFrame:
     """Advise on every channel with buyers or spend, and size the advice.
 
     ``expected_value_change`` is the discounted value that the budget change wins under
     diminishing returns, net of its cost. ``second_order_payout`` spreads today's cost per
-    customer, at most their value, over those who order again.
+    customer, at most their value, over those who order again. A channel with fewer buyers than
+    ``min_customers`` counts as unproven.
     """
     spent = (
         spend.dropna(subset=list(keys))
@@ -94,7 +99,7 @@ def portfolio_capital_actions(
         .join(spent, list(keys), "full")
         .join(scorecard, list(keys), "left")
         .fillna(0, ["customers", "total_spend"])
-        .withColumn("advice", _choose_advice())
+        .withColumn("advice", _choose_advice(min_customers))
         .select(
             *keys,
             "customers",

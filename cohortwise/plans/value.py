@@ -1,30 +1,20 @@
 """Queries that value channels and customers from what they actually ordered."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cohortwise.defaults import CHANNEL
-from cohortwise.models import kaplan_meier, weibull
+from cohortwise.defaults import ANNUAL_RATE, STUDY_CUTOFF
+from cohortwise.models import channel_value, kaplan_meier, weibull
 from cohortwise.models.cox import NUMERIC_COVARIATES
-from cohortwise.models.kaplan_meier import DURATION, EVENT
-from cohortwise.operators import cohorts, lifetimes, measured_value, portfolio, valuation
-from cohortwise.operators.payback import AGE
+from cohortwise.operators import measured_value, portfolio, valuation
 from cohortwise.plans.layers import Layers
 from cohortwise.sources.scratch import materialize
 
 
-def _observe(layers: Layers) -> tuple[DataFrame, DataFrame]:
-    """Cohort activity and the life table from one pass over the orders.
-
-    Activity is split by duration and event as well, so its cells of age 0 count the subjects.
-    """
-    months = lifetimes.months_with_lifetimes(layers.buyer_months, layers.cutoff)
-    keys, active = [CHANNEL, DURATION, EVENT], F.col("active_retained_customers")
-    cells = cohorts.cohort_activity(months, keys).select(
-        *keys, AGE, active, "orders_with_margin", "period_net_margin"
-    )
-    activity = materialize(cells, "activity")
-    return activity, kaplan_meier.life_table(activity.where(F.col(AGE) == 0), weight=active)
+def _projections(layers: Layers, annual_rate: float) -> DataFrame:
+    activity, table = channel_value.observe(layers.buyer_months, layers.cutoff)
+    return channel_value.project(activity, weibull.fit_weibull(table), layers.spend, annual_rate)
 
 
 def channel_economics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,30 +23,52 @@ def channel_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     return measured_value.channel_economics(layers.activity, layers.spend)
 
 
-def empirical_dcf_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
+def empirical_dcf_ltv(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = STUDY_CUTOFF,
+    annual_rate: float = ANNUAL_RATE,
+) -> DataFrame:
     """Each channel's discounted value from its observed margins and Kaplan-Meier survival."""
-    activity, table = _observe(Layers.from_parquet(spark, data_dir))
-    return measured_value.empirical_dcf_ltv(activity, kaplan_meier.kaplan_meier_curves(table))
+    layers = Layers.from_parquet(spark, data_dir)
+    activity, table = channel_value.observe(layers.buyer_months, cutoff)
+    curves = kaplan_meier.kaplan_meier_curves(table)
+    return measured_value.empirical_dcf_ltv(activity, curves, annual_rate=annual_rate)
 
 
-def fitted_dcf_projections(spark: SparkSession, data_dir: str) -> DataFrame:
+def fitted_dcf_projections(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = STUDY_CUTOFF,
+    annual_rate: float = ANNUAL_RATE,
+) -> DataFrame:
     """Each channel's projected value from fitted decay and measured margins."""
-    layers = Layers.from_parquet(spark, data_dir)
-    activity, table = _observe(layers)
-    economics = measured_value.channel_economics(activity, layers.spend)
-    return measured_value.fitted_dcf_projections(weibull.fit_weibull(table), economics)
+    return _projections(Layers.from_parquet(spark, data_dir, cutoff), annual_rate)
 
 
-def channel_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_scorecard(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = STUDY_CUTOFF,
+    annual_rate: float = ANNUAL_RATE,
+) -> DataFrame:
     """Each channel in one line: cost, payback month, 24-month value, ratio and class."""
-    return valuation.channel_scorecard(fitted_dcf_projections(spark, data_dir))
+    return valuation.channel_scorecard(fitted_dcf_projections(spark, data_dir, cutoff, annual_rate))
 
 
-def portfolio_capital_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_capital_actions(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = STUDY_CUTOFF,
+    annual_rate: float = ANNUAL_RATE,
+    min_customers: int = portfolio.MIN_CUSTOMERS,
+) -> DataFrame:
     """Each channel's portfolio role, and the budget, discount or payout action that follows."""
-    layers = Layers.from_parquet(spark, data_dir)
-    scorecard = channel_scorecard(spark, data_dir)
-    return portfolio.portfolio_capital_actions(scorecard, layers.survival_input, layers.spend)
+    layers = Layers.from_parquet(spark, data_dir, cutoff).pinned()
+    scorecard = valuation.channel_scorecard(_projections(layers, annual_rate))
+    return portfolio.portfolio_capital_actions(
+        scorecard, layers.survival_input, layers.spend, min_customers=min_customers
+    )
 
 
 def customer_residual_value(spark: SparkSession, data_dir: str) -> DataFrame:

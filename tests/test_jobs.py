@@ -2,19 +2,31 @@
 
 import csv
 import re
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
 from cohortwise import cli
 from cohortwise.errors import DataQualityError, FitError
-from cohortwise.jobs import marts, order_files, raw_data, refresh, star_schema, valuation_marts
+from cohortwise.jobs import (
+    backtest,
+    ledger,
+    marts,
+    order_files,
+    raw_data,
+    refresh,
+    star_schema,
+    valuation_marts,
+)
+from cohortwise.models import kaplan_meier
 from cohortwise.plans import survival, value
 from cohortwise.sources import schemas
 from cohortwise.sources.exports import publish, read_export
 from cohortwise.sources.tables import read_table
 from cohortwise.sql_statements import statement
+from cohortwise.streaming import runs
+from tests import small_shop
 from tests.support import (
     assert_matches_sql,
     assert_rows_equal,
@@ -22,6 +34,7 @@ from tests.support import (
     break_retention,
     order,
     rows_of,
+    sql_rows,
     write_tables,
 )
 
@@ -31,6 +44,9 @@ CLEAN = {
     "raw_channel_spend": [(date(2024, 1, 1), "direct", 5.0)],
 }
 
+# Ids and months of delivered orders: one also exported, one delivered twice and one withdrawn.
+FILE_ORDERS = [("O1", 10), ("O3", 12), ("O3", 11), ("O4", 10)]
+
 
 def exported_raw(spark, folder, name, extra=""):
     return read_export(spark, str(folder), name, schemas.INPUTS[name] + extra)
@@ -200,6 +216,105 @@ def test_the_command_line_fails_when_a_check_does(spark, shop_dir, tmp_path):
     assert cli.main(["check_order_amounts", shop_dir]) == 1
 
 
+def test_the_mart_summary_shows_each_cohort_at_its_latest_age(spark, tmp_path):
+    data_dir = write_tables(tmp_path, **small_shop.TABLES)
+    publish({name: read_table(spark, data_dir, name) for name in schemas.RAW_TABLES}, data_dir)
+    summary = marts.build_marts(spark, data_dir, f"{tmp_path}/marts", multiline="")
+    assert {row[1]: row[7:] for row in rows_of(summary)} == {
+        "meta_ads": (3, 33.33, 89.67, "Profitable Compounding"),
+        "creator_network": (1, 48, 48, "Breakeven / Recovered"),
+        "direct": (1, 0, 60, "Organic / Pure Profit"),
+    }
+
+
+def test_cutoff_and_rate_reach_the_end_of_a_refresh_and_a_stream(spark, tmp_path):
+    orders = [order("O1", "C1", "2024-12-01"), order("O2", "C1", "2025-12-15")]
+    data_dir, later = write_tables(tmp_path, **CLEAN | {"raw_orders": orders}), at("2026-06-30")
+    (usual,) = refresh.full_refresh(spark, data_dir, f"{tmp_path}/usual").collect()
+    (changed,) = refresh.full_refresh(spark, data_dir, f"{tmp_path}/later", later, 0.25).collect()
+    assert (usual.churned_customers, changed.churned_customers) == (0, 1)
+    values = (usual.cumulative_dcf_ltv, changed.cumulative_dcf_ltv)
+    assert values == pytest.approx((100 + 100 / 1.12, 100 + 100 / 1.25))
+    with pytest.raises(ValueError, match="use a new folder"):
+        refresh.full_refresh(spark, data_dir, f"{tmp_path}/usual", later)
+    assert runs.stream_customer_lifetimes(spark, data_dir, cutoff=later).first().event_churned_e
+
+
+def test_valuation_tables_join_by_name_and_survive_a_failed_rerun(spark, tmp_path, monkeypatch):
+    data_dir = write_tables(tmp_path, **small_shop.TABLES)
+    arguments = (spark, data_dir, f"{tmp_path}/star", "valued")
+    found = {row[:2]: row[2:] for row in rows_of(star_schema.publish_valuation_tables(*arguments))}
+    curves = {row[:2]: row[2:] for row in rows_of(survival.kaplan_meier_curves(spark, data_dir))}
+    values = {row[:2]: row for row in rows_of(value.fitted_dcf_projections(spark, data_dir))}
+    assert len(found) == 4 * 25
+    assert found["google_ads", 0] == (True, "Google", *[None] * 7, 0, 0)
+    assert found["direct", 0] == (False, None, None, 1, 1, 1, None, None, None, 1, 60)
+    point = ("meta_ads", 3)
+    figures = (*curves[point], *[values[point][column] for column in (2, 4, 7)])
+    assert found[point] == pytest.approx((True, "Meta", "social", *figures, 1, 130))
+
+    sound = kaplan_meier.kaplan_meier_curves
+    monkeypatch.setattr(kaplan_meier, "kaplan_meier_curves", lambda t: sound(t).union(sound(t)))
+    with pytest.raises(DataQualityError, match="mart_survival_curves_unique: 75"):
+        star_schema.publish_valuation_tables(*arguments)
+    for mart in star_schema.MART_MONTHS:
+        joined = f"SELECT * FROM valued.{mart} NATURAL JOIN valued.dim_acquisition_channel"
+        assert spark.sql(joined).count() == 25
+
+
+def test_the_ledger_prefers_revisions_to_the_export_and_that_to_files(spark, tmp_path):
+    lines = [f"{name},C1,2023-{month}-01 00:00:00,7,0,0,0,ok" for name, month in FILE_ORDERS]
+    revised = order("O2", "C1", "2024-01-04", refund=30.0)
+    data_dir = write_tables(
+        tmp_path / "all",
+        **CLEAN,
+        order_csv_lines=[(n, "made-up.csv", n, line) for n, line in enumerate(lines, 1)],
+        order_revisions=[
+            (1, at("2024-02-01"), False, *revised),
+            (2, at("2024-02-01"), True, "O4", *[None] * 7),
+        ],
+    )
+    stored = ledger.consolidate_order_ledger(spark, data_dir, str(tmp_path))
+    december = date(2023, 12, 1)
+    assert sorted((*row[:2], *row[9:11]) for row in rows_of(stored)) == [
+        ("O1", "export", 100, december),
+        ("O2", "revision", 70, december),
+        ("O3", "file", 7, december),
+    ]
+    rerun = ledger.consolidate_order_ledger(spark, write_tables(tmp_path, **CLEAN), str(tmp_path))
+    assert rows_of(rerun.select("cohort_month")) == [(date(2024, 1, 1),)] * 2
+
+
+def test_a_backtest_knows_only_the_orders_up_to_its_cutoff(spark, shop_dir, tmp_path, caplog):
+    cutoff, rate = at("2025-03-15 12:00"), 0.2
+    tested = backtest.backtest_channel_valuation(spark, shop_dir, [at("1900-01-01"), cutoff], rate)
+    assert "no valuation as of 1900-01-01" in caplog.text
+
+    fact = sql_rows(shop_dir, "fact_order_transactions")
+    raw = {name: rows_of(read_table(spark, shop_dir, name)) for name in schemas.RAW_TABLES}
+    raw["raw_orders"] = [row for row in raw["raw_orders"] if row[2] and row[2] <= cutoff]
+    then = value.fitted_dcf_projections(spark, write_tables(tmp_path, **raw), cutoff, rate)
+    expected = []
+    for row in then.where("forecast_month_t <= 6").collect():
+        channel, month, projected = row[0], row[1], row.cumulative_dcf_ltv
+        own = [order for order in fact if order["acquisition_channel_id"] == channel]
+        known = sorted((o["order_timestamp"], o["customer_id"]) for o in own)
+        last_seen = {customer: time for time, customer in known if time <= cutoff}
+        churned = sum(cutoff - time > timedelta(days=90) for time in last_seen.values())
+        later = [o for o in own if date(2025, 4, 1) <= o["cohort_month"] <= date(2025, 6, 1)]
+        buyers = len({o["customer_id"] for o in later})
+        earned = sum(
+            float(o["gross_contribution_margin"] or 0) * (1 + rate) ** (-age / 12)
+            for o in later
+            if (age := o["cohort_month_index"]) <= month
+        )
+        actual = earned / buyers if buyers else None
+        attainment = actual / projected if buyers and projected > 0 else None
+        figures = (len(last_seen), churned, projected, buyers, actual, attainment)
+        expected.append((cutoff.date(), channel, month, *figures))
+    assert_rows_equal(rows_of(tested), expected, tolerance=1e-7)
+
+
 def test_every_command_is_documented():
     catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
     assert sorted(re.findall(r"^\| `(\w+)` \|", catalogue, re.MULTILINE)) == sorted(cli.commands())

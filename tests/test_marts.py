@@ -1,6 +1,5 @@
 """The marts on a made-up shop small enough to work out by hand."""
 
-from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -10,46 +9,13 @@ from cohortwise.errors import DataQualityError
 from cohortwise.operators import cohorts, payback, quality
 from cohortwise.plans import checks, reports, views
 from cohortwise.plans.layers import Layers
-from tests.support import assert_rows_equal, at, order, rows_of, write_tables
-
-JANUARY, OCTOBER = date(2025, 1, 1), date(2025, 10, 1)
+from tests.small_shop import JANUARY, OCTOBER, TABLES
+from tests.support import assert_rows_equal, at, rows_of, write_tables
 
 
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
-    return write_tables(
-        tmp_path_factory.mktemp("by-hand"),
-        raw_customers=[
-            ("C1", at("2025-01-10 14:00"), " Meta_Ads ", " us"),
-            ("C2", at("2025-01-31 23:00"), "meta_ads", "CA"),
-            ("C3", at("2025-01-20 09:00"), "meta_ads", "GB"),
-            ("C4", at("2025-09-28 10:00"), "direct", "DE"),
-            ("C5", at("2025-10-02 08:00"), "creator_network", "US"),
-            ("C6", at("2025-02-01"), "google_ads", "US"),
-            (None, at("2025-02-01"), "direct", "US"),
-        ],
-        raw_orders=[
-            order("O01", "C1", "2025-01-10 14:00", 100, 10, 35),
-            order("O02", "C1", "2025-04-12 01:00", 200, 0, 70),
-            order("O03", "C2", "2025-01-31 23:00", 80, 0, 28),
-            order("O04", "C2", "2025-02-01", 100, 0, 35),
-            order("O05", "C3", "2025-01-20 09:00", 60, 12, 21, 60),
-            order("O06", "C4", "2025-10-02 23:59:59", 90, 0, 30),
-            order("O08", "C5", "2025-10-02 23:59:58", 50, 0, 18),
-            order("O07", "C5", "2025-10-02 23:59:58", 40, 10, 14),
-            order("O07", "C5", "2025-10-03", 1),
-            order("O09", "C9", "2025-05-05", 70, 0, 25),
-            order("O10", "C6", "2025-02-01", 0),
-            order(None, "C1", "2025-06-01", 50, 0, 18),
-        ],
-        raw_channel_spend=[
-            (JANUARY, "meta_ads", 60),
-            (JANUARY, "meta_ads", 40),
-            (date(2025, 2, 1), "google_ads", 500),
-            (OCTOBER, "creator_network", 48),
-            (None, "direct", 10),
-        ],
-    )
+    return write_tables(tmp_path_factory.mktemp("by-hand"), **TABLES)
 
 
 @pytest.fixture(scope="module")
