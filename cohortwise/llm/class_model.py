@@ -149,7 +149,7 @@ def train_class_model(
     with workspace(documents.sparkSession, "contexts") as space:
         vocabulary = materialize(counts.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
         ends = F.sum(F.when(F.col("word") == _END, F.col("n")))
-        rows, tokens, types = (n or 0 for n in vocabulary.agg(ends, F.sum("n"), F.count("n")).first())
+        rows, tokens, types = vocabulary.agg(ends, F.sum("n"), F.count("n")).fillna(0).first()
         least_item_count = max(frequent_count, tokens * frequent_share)
         lexicon = _lexicon(vocabulary, tokens * lexicon_share, least_item_count)
         counted = map_batches(texts, partial(_count_contexts, lexicon), exchange.CONTEXTS)

@@ -87,7 +87,9 @@ def build_index(
     return ForestIndex(forest, materialize(routed, "forest-index"))
 
 
-def _closest(query_id: int, query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> dict:
+def _closest(
+    query_id: int, query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+) -> dict[int, float]:
     """The exact distances to the ``k`` nearest ids other than the query's own."""
     distances = np.sqrt(np.square(vectors - query).sum(axis=1))
     nearest: dict[int, float] = {}

@@ -66,7 +66,9 @@ def _ranked_terms(postings: DataFrame, phrases: DataFrame) -> DataFrame:
     return counted.withColumn("rarity", F.row_number().over(by_frequency)).drop("count")
 
 
-def _intersect(candidates: DataFrame, terms: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
+def _intersect(
+    candidates: DataFrame, terms: DataFrame, postings: DataFrame, slop: int
+) -> DataFrame:
     """The places where ``terms`` stand within ``slop`` words of where a candidate expects them."""
     leeway = F.when(F.col("rarity") == 1, 0).otherwise(slop)
     expected = (

@@ -43,7 +43,8 @@ def _tour(tree: DataFrame, block_size: int) -> DataFrame:
     family = F.coalesce("parent", -1 - F.col("message"))
     siblings = tree.withColumns({"family": family, "offers": F.lit(True)})
     last_replies = tree.groupBy("parent").agg(F.max("message")).toDF("message", "last_reply")
-    linked = with_latest_offer(siblings, ["family"], block_size).join(last_replies, "message", "left")
+    with_elder = with_latest_offer(siblings, ["family"], block_size)
+    linked = with_elder.join(last_replies, "message", "left")
     message = F.col("message")
     before_entering = F.coalesce(2 * F.col("latest") + 1, 2 * F.col("parent"), F.lit(_NONE))
     before_leaving = F.coalesce(2 * F.col("last_reply") + 1, 2 * message)

@@ -147,7 +147,8 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
     marked = documents.select(document_key(documents), simhash("text").alias("fingerprint"))
     with workspace(spark, "fingerprints") as space:
         marked = space.table(marked)
-        linked = lookup_join(marked, fingerprint_groups(marked, max_distance), "fingerprint", "left")
+        groups = fingerprint_groups(marked, max_distance)
+        linked = lookup_join(marked, groups, "fingerprint", "left")
         return materialize(linked.withColumn("group", F.coalesce("group", "fingerprint")), "groups")
 
 

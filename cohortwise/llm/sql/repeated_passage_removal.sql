@@ -2,7 +2,8 @@ WITH split AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), placed AS (
-    SELECT doc_id, len(words) AS n_words, generate_subscripts(words, 1) AS place, unnest(words) AS word
+    SELECT doc_id, len(words) AS n_words,
+        generate_subscripts(words, 1) AS place, unnest(words) AS word
     FROM split
 ), passages AS (
     SELECT doc_id, place, string_agg(word, ' ') OVER (

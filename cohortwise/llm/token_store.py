@@ -77,7 +77,8 @@ def _in_id_order(documents: DataFrame) -> DataFrame:
 def _shards(placed: DataFrame) -> DataFrame:
     """One row per partition that wrote a shard: its number, and the ids and rows before it."""
     in_order = Window.orderBy("part")
-    sizes = placed.groupBy("part", "file").agg(F.sum("length").alias("ids"), F.count("*").alias("n"))
+    totals = F.sum("length").alias("ids"), F.count("*").alias("n")
+    sizes = placed.groupBy("part", "file").agg(*totals)
     return sizes.select(
         "part",
         "file",
@@ -143,8 +144,8 @@ def write_token_store(
         entries = space.table(_entries(placed, shards))
         entries.select("doc_id", "copy").write.parquet((folder / "keys").path)
         buckets = max(math.ceil(entries.count() / bucket_keys), shuffle_width(entries))
-        write_buckets = partial(_write_buckets, folder.uri())
-        written = map_batches(_by_bucket(entries, buckets), write_buckets, "bucket int, file string")
+        write_index = partial(_write_buckets, folder.uri())
+        written = map_batches(_by_bucket(entries, buckets), write_index, "bucket int, file string")
         index_files = dict(written.collect())
         shard_files = sorted(shards.select("start", "file").collect())
 

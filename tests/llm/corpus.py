@@ -87,7 +87,8 @@ def assert_matches_statement(result, data_dir, name):
             connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         expected = pa.table(connection.sql(statement(name)))
     actual = result.toArrow()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_rows_equal(tuples(actual), tuples(expected))
 
 

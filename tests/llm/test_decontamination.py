@@ -105,7 +105,8 @@ def test_clean_rows_stay_whole(spark):
 
 def test_proximity_matches_in_a_stored_index(spark, tmp_path):
     edited = " ".join([*QUESTION[:2], "inserted", *QUESTION[2:5]])
-    rows = [(100, edited), (101, " ".join(QUESTION[:5])), *[(n, prose(n, 80, 5)) for n in range(20)]]
+    rows = [(100, edited), (101, " ".join(QUESTION[:5]))]
+    rows += [(n, prose(n, 80, 5)) for n in range(20)]
     items = [(1, " ".join(QUESTION[:5])), (2, "w0 w1 w2 w3 w4")]
     positional_index.write_index(documents_of(spark, rows), f"{tmp_path}/index")
     postings = positional_index.read_index(spark, f"{tmp_path}/index")

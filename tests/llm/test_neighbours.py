@@ -79,7 +79,8 @@ def test_unusable_and_repeated_rows(spark):
         (None, [1.0, 0.0]),
     ]
     rows = [*good, good[1], (3, [50.0, 50.0]), *unusable]
-    assert_rows_equal(search(spark, rows, [good[0], good[0], *unusable]), brute_force(good, good[:1]))
+    found = search(spark, rows, [good[0], good[0], *unusable])
+    assert_rows_equal(found, brute_force(good, good[:1]))
 
 
 def test_empty_tables(spark):

@@ -33,7 +33,8 @@ def labels_of(spark, rows):
 
 @pytest.fixture(scope="module")
 def model(spark, medium_dir):
-    return stages.quality_model(spark, read_corpus_table(spark, medium_dir, "documents"), medium_dir)
+    documents = read_corpus_table(spark, medium_dir, "documents")
+    return stages.quality_model(spark, documents, medium_dir)
 
 
 @pytest.mark.parametrize("affinity", [-1.0, 0.0, 2.5])
@@ -74,13 +75,14 @@ def test_held_out_accuracy(spark, medium_dir):
     for row in rows:
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.7)
         assert row.held_out == is_held_out(row.doc_id)
+    unseen = [row for row in rows if row.held_out]
     for label in (0, 1):
-        verdicts = [row.predicted for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        verdicts = [row.predicted for row in unseen if labels.get(row.doc_id) == label]
         assert verdicts.count(label) >= 0.95 * len(verdicts) > 0
 
 
 def test_held_out_labels_are_never_used(spark, small_dir, tmp_path):
-    labels = [(n, good ^ is_held_out(n), toxic) for n, good, toxic in read_rows(small_dir, "labels")]
+    labels = [(n, good ^ is_held_out(n)) for n, good, _ in read_rows(small_dir, "labels")]
     texts = [row[:2] for row in read_rows(small_dir, "documents")]
     flipped = write_corpus(tmp_path, documents=texts, labels=labels)
     assert_rows_equal(*(rows_of(queries.quality_scores(spark, at)) for at in (small_dir, flipped)))
@@ -95,7 +97,8 @@ def test_lines_of_a_mixed_document_get_their_own_labels(spark, model, medium_dir
     mixed = documents_of(spark, [(1, "\n\n".join(lines))])
     labelled = sorted(quality.label_lines(mixed, model).collect())
     assert [row.p_good > 0.5 for row in labelled] == [True] * 3 + [False] * 3 + [True] * 2
-    weighted = np.average([row.p_good for row in labelled], weights=[row.n_bytes for row in labelled])
+    lengths = [row.n_bytes for row in labelled]
+    weighted = np.average([row.p_good for row in labelled], weights=lengths)
     assert quality.score_quality(mixed, model).first().score == pytest.approx(weighted)
 
 
@@ -111,7 +114,8 @@ def test_odd_rows(spark, model):
 
 def test_training_on_odd_labels(spark):
     documents = documents_of(spark, ODD_DOCUMENTS)
-    labels = [(9001, 1), (9006, 1), (9007, 0), (9008, 0), (9008, 1), (9004, None), (None, 1), (1, 7)]
+    labels = [(9001, 1), (9006, 1), (9007, 0), (9008, 0), (9008, 1)]
+    labels += [(9004, None), (9005, 7), (None, 1), (1, 1)]
     odd, plain = (
         quality.train_quality_model(documents, labels_of(spark, some)).crf
         for some in (labels, [(9006, 1), (9007, 0), (9008, 0)])

@@ -16,7 +16,7 @@ THREAD = [
     (1, 0, "ana", "Which oven setting suits bread? Mine comes out pale."),
     (1, 1, "bo", "On Monday, Ana wrote:\n> Which oven setting\n> suits BREAD?\n\nTry more heat."),
     (1, 2, "cy", "> Mine comes out pale.\nAdd some malt.\n"),
-    (1, 3, "ana", "That helped.\n\nBo wrote:\n> Try more heat.\n>\n> > Which oven setting suits bread?"),
+    (1, 3, "ana", "That helped.\n\nBo wrote:\n> Try more heat.\n>\n> > Mine comes out pale."),
     (1, 4, "di", "Steam matters too."),
     (1, 5, "bo", ">> Add some malt.\n> Steam matters too.\nAgreed."),
     (2, 0, "ed", "> Try more heat.\nA quotation from another thread."),
@@ -75,7 +75,8 @@ def test_chains_hubs_and_random_trees_across_blocks(spark, block_size):
         while stack:
             turn, depth = stack.pop()
             positions[turn] = len(positions)
-            expected.append((conv_id, positions[turn], turn, depth, positions.get(parents.get(turn))))
+            reply_to = positions.get(parents.get(turn))
+            expected.append((conv_id, positions[turn], turn, depth, reply_to))
             stack += [(n, depth + 1) for n in reversed(parents) if parents[n] == turn]
     replies = linked(spark, rows, block_size=block_size)
     placed = replies.select("conv_id", "position", "turn", "depth", "reply_to")

@@ -40,7 +40,8 @@ def fingerprint(text):
 
 
 def linked_groups(values, max_distance):
-    near = [p for p in combinations(values, 2) if ((p[0] ^ p[1]) % 2**64).bit_count() <= max_distance]
+    pairs = combinations(values, 2)
+    near = [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= max_distance]
     return components_of(values, near)
 
 

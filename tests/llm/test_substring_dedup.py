@@ -97,7 +97,7 @@ def test_overlapping_excerpts_of_one_text(spark):
 
 def test_a_passage_in_a_third_of_all_documents(spark):
     common = prose("licence", 60)
-    rows = [(n, f"{prose(n, 20)} {common * (n % 3 == 0)} {prose(-n - 0.5, 20)}") for n in range(900)]
+    rows = [(n, f"{prose(n, 20)} {common * (n % 3 == 0)} {prose(n + 900, 20)}") for n in range(900)]
     assert_exact(spark, rows, 50)
 
 

@@ -20,7 +20,8 @@ from tests.support import assert_rows_equal, rows_of
 
 ROWS = [(n, prose(n, n % 7)) for n in range(300, 0, -1)] + [(77, "again")] * 200 + ODD_DOCUMENTS
 
-FRAGMENTS = [*" \n\t\r.,'!1aZé×ß日😀\x00\x1c\x7f\x85\u00a0\u2029", "  ", "'s", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,'!1aZé×ß日😀\x00\x1c\x7f\x85\u00a0\u2029"]
+FRAGMENTS += ["  ", "'s", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

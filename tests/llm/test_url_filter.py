@@ -46,7 +46,7 @@ def test_the_longest_fitting_rule_decides(spark):
 
 def test_blocks_spread_to_aliases_unless_a_rule_allows_them(spark):
     refresh = "<META content=\"0; URL='../a?x=1&amp;y=2#top'\" HTTP-EQUIV=Refresh>"
-    hidden = f"<!-- {canonical('//example.net/')} --><script>'{canonical('//example.net/')}'</script>"
+    hidden = "<!-- {0} --><script>'{0}'</script>".format(canonical("//example.net/"))
     pages = {
         "http://one.test/a?x=1&y=2": (canonical("https://EXAMPLE.net/spam"), "example.net/spam"),
         "https://one.test/sub/b": (refresh, "example.net/spam"),
@@ -70,7 +70,8 @@ def test_blocks_spread_to_aliases_unless_a_rule_allows_them(spark):
 
 def test_targets_resolve_as_in_the_standard_library(spark):
     base = "http://a.test/b/c/d?q"
-    targets = "g ./g g/ /g //g.test/h ?y g?y/../x#s . .. ../ ../g ../../../g /./g g/../h g. ..g".split()
+    targets = "g ./g g/ /g //g.test/h ?y g?y/../x#s".split()
+    targets += ". .. ../ ../g ../../../g /./g g/../h g. ..g".split()
     links = small_table(spark, [(base, target) for target in targets], "url string, target string")
     found = web_links.resolve_targets(links).select(web_links.address_of(F.col("target")))
     expected = [urljoin(base, target).removeprefix("http://").split("#")[0] for target in targets]
