@@ -1,3 +1,3 @@
 """Customer unit economics on Spark: cohorts, payback, churn survival and lifetime value."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

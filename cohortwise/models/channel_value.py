@@ -48,7 +48,9 @@ def project(
     return measured_value.fitted_dcf_projections(decay, economics, annual_rate=annual_rate)
 
 
-def months_cut_at(customers: DataFrame, orders: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame:
+def months_cut_at(
+    customers: DataFrame, orders: DataFrame, cutoffs: Sequence[datetime]
+) -> DataFrame:
     """Buyers' months, split wherever a cutoff falls, so that one roll-up serves all cutoffs."""
     passed = sum((F.col("order_timestamp") > instant(cutoff)).cast("int") for cutoff in cutoffs)
     parts = cohorts.customer_months(orders.withColumn("passed", F.lit(passed)), carry=["passed"])
@@ -89,6 +91,7 @@ def backtest(
     customers = F.zeroifnull(F.sum(F.when(F.col(AGE) == 0, F.col(_ACTIVE))))
     discounted = F.col("period_net_margin") * discount_factor(F.col(AGE), annual_rate)
     earned = F.zeroifnull(F.sum(F.when(F.col(AGE) <= F.col(MONTH), discounted)))
+    attainment = value_to_cost(F.col("actual_dcf_ltv"), F.col("projected_dcf_ltv"))
     return (
         projection.where(F.col(MONTH) <= observable - TEST_MONTHS)
         .join(decay, CHANNEL)
@@ -102,5 +105,5 @@ def backtest(
             F.col("cumulative_dcf_ltv").alias("projected_dcf_ltv"),
         )
         .agg(customers.alias("test_customers"), ratio(earned, customers).alias("actual_dcf_ltv"))
-        .withColumn("attainment", value_to_cost(F.col("actual_dcf_ltv"), F.col("projected_dcf_ltv")))
+        .withColumn("attainment", attainment)
     )

@@ -55,8 +55,9 @@ def backlog_batches(
     checksums = dict(zip(probed, sums.first()))
     if finished and checksums[finished["through"]] == finished["checksum"]:
         first = finished["through"] + 1
+    receipts = {end: {"through": end, "checksum": checksums[end]} for end in ends}
     return [
-        (revisions.where(number.between(done + 1, end)), {"through": end, "checksum": checksums[end]})
+        (revisions.where(number.between(done + 1, end)), receipts[end])
         for done, end in pairwise([first - 1, *[end for end in ends if end >= first]])
         if checksums[end] != checksums.get(done)
     ]

@@ -21,7 +21,8 @@ WITH models AS (
         END AS credit,
         lifetime_margin_total AS margin
     FROM (SELECT * FROM customer_survival_input, models) AS buyers
-    LEFT JOIN touches ON touches.customer_id = buyers.customer_id AND attribution_model != 'recorded'
+    LEFT JOIN touches
+        ON touches.customer_id = buyers.customer_id AND attribution_model != 'recorded'
 )
 SELECT
     attribution_model,

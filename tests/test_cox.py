@@ -195,4 +195,5 @@ def test_one_discount_far_above_gross_does_not_pass_for_divergence(spark):
     expected = Direct(pd.DataFrame(rows, columns=columns), columns[2:], steps=20)
     assert 20 * abs(expected.coef[1]) > 30
     assert model.coef == pytest.approx(expected.coef)
-    assert model.standard_errors() ** 2 == pytest.approx(np.diag(np.linalg.inv(expected.information)))
+    variances = np.diag(np.linalg.inv(expected.information))
+    assert model.standard_errors() ** 2 == pytest.approx(variances)

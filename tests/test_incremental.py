@@ -174,7 +174,8 @@ def test_the_fact_refresh_resumes_with_its_unfinished_batch(spark, small_dir, tm
 
     for _ in range(2):
         assert_matches_sql(refresh(), small_dir, statement("refresh_order_fact"))
-        assert batches_in(tmp_path / "orders") == batches_in(tmp_path / "order_fact") == [0, 1, 2, 3]
+        for table in ("orders", "order_fact"):
+            assert batches_in(tmp_path / table) == [0, 1, 2, 3]
     first_load, *later = (pq.read_table(f).num_rows for f in sorted(tmp_path.glob("order_fact/*")))
     assert 0 < sum(later) < first_load / 2
 

@@ -188,12 +188,20 @@ EXPECTED = {
     "check_dcf_bound": (
         3,
         1,
-        [(DIRECT, 25, 24, 1, 1, 2.63), (META, 25, 0, 0, None, None), ("radio", 25, 0, 0, None, None)],
+        [
+            (DIRECT, 25, 24, 1, 1, 2.63),
+            (META, 25, 0, 0, None, None),
+            ("radio", 25, 0, 0, None, None),
+        ],
     ),
     "channel_economics": (
         3,
         1,
-        [(META, 3, 74 / 3, 2, 97.5, 100 / 3), (CREATORS, 1, 48, 0, 0, 48), (DIRECT, 1, 60, 0, 0, 0)],
+        [
+            (META, 3, 74 / 3, 2, 97.5, 100 / 3),
+            (CREATORS, 1, 48, 0, 0, 48),
+            (DIRECT, 1, 60, 0, 0, 0),
+        ],
     ),
     "customer_residual_value": (
         5,
@@ -207,7 +215,10 @@ EXPECTED = {
     "plan_vs_actual_ltv": (
         18,
         3,
-        [(JANUARY, META, 0, 74 / 3, 38, 40 / 3, 74 / 114), (OCTOBER, DIRECT, 0, 60, 44, -16, 60 / 44)],
+        [
+            (JANUARY, META, 0, 74 / 3, 38, 40 / 3, 74 / 114),
+            (OCTOBER, DIRECT, 0, 60, 44, -16, 60 / 44),
+        ],
     ),
     "margin_waterfall": (
         4,
@@ -254,11 +265,14 @@ def test_capital_at_risk_counts_only_uncovered_cost(spark, data_dir):
 
 
 def test_a_cohort_of_the_last_month_is_completed_from_older_ones(spark, tmp_path):
-    orders = [("A", "old", "2025-10-01"), ("B", "old", "2025-11-30", 40), ("C", "new", "2025-12-31", 9)]
     data_dir = write_tables(
         tmp_path,
         raw_customers=[(name, None, DIRECT, None) for name in ("old", "new")],
-        raw_orders=[order(*fields) for fields in orders],
+        raw_orders=[
+            order("A", "old", "2025-10-01", 100),
+            order("B", "old", "2025-11-30", 40),
+            order("C", "new", "2025-12-31", 9),
+        ],
     )
     completed = sorted(rows_of(marts.completed_cohort_matrix(spark, data_dir)))
     assert [(row[2], row[3], row[5]) for row in completed] == [

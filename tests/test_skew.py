@@ -80,7 +80,8 @@ def test_a_salted_join_spreads_the_hot_key_and_reads_its_input_once(spark, skewe
         with setting(spark, "spark.sql.shuffle.partitions", "12"):
             joined = skew.lookup_join(skewed, lookup, "key", hot=["hot"])
             assert plan_of(joined, capsys).split("\n\n")[0].count("Range") == 1
-            per_task = rows_of(joined.select(F.spark_partition_id().alias("n")).groupBy("n").count())
+            tasks = joined.select(F.spark_partition_id().alias("task"))
+            per_task = rows_of(tasks.groupBy("task").count())
     assert max(count for _, count in per_task) < 400
 
 
