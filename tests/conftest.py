@@ -1,15 +1,13 @@
 """The Spark session and the data folders that tests share."""
 
-import os
 import shutil
-from pathlib import Path
 
 import pytest
 
 from cohortwise.session import build_session
 from cohortwise.sources.schemas import INPUTS
 from tests import awkward_rows
-from tests.support import write_tables
+from tests.support import data_folder, write_tables
 
 QUICK_ON_TINY_INPUT = {
     "spark.driver.extraJavaOptions": (
@@ -39,12 +37,6 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-def data_folder(scale):
-    if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
-    return str(Path(os.environ["TEST_DATA_DIR"], scale))
-
-
 @pytest.fixture(scope="session")
 def small_dir():
     return data_folder("sf0.001")
