@@ -36,6 +36,10 @@ _EXTRA_BYTES = 20
 _EXTRA_WORDS = 4
 _SHORT_WORD_BYTES = 3
 
+# Under a penalty on weights, this makes a line count for more than its neighbours unless the data
+# clearly say otherwise.
+_NEIGHBOUR_SCALE = 0.3
+
 
 class Lines(NamedTuple):
     """The non-blank lines of some texts, and the bounds of each text among them."""
@@ -103,4 +107,5 @@ def with_neighbours(features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """
     line, text = np.arange(len(features)), owners(bounds)
     before, after = np.maximum(line - 1, bounds[text]), np.minimum(line + 1, bounds[text + 1] - 1)
-    return np.column_stack([np.ones(len(line)), features, features[before], features[after]])
+    fainter = _NEIGHBOUR_SCALE * features
+    return np.column_stack([np.ones(len(line)), features, fainter[before], fainter[after]])

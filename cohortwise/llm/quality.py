@@ -5,8 +5,8 @@ a score.
 
 The labels given are those of documents. In training, all lines of a good document count as good.
 Of a bad one, the longest lines up to half its bytes count as bad; the others may be clean, so the
-field sums over their labels. The sample is laid end to end and cut into chains, which also shows
-the field what a change between good and bad text looks like.
+field sums over their labels. It sees the sample twice: document by document, as it will see texts
+later, and laid end to end, which shows it what a change between good and bad text looks like.
 """
 
 from collections.abc import Iterator
@@ -129,9 +129,11 @@ def train_quality_model(
     if not len(is_good):
         return QualityModel(_PRIOR, np.zeros(FEATURES), np.ones(FEATURES))
     centre, scale = lines.features.mean(0), np.maximum(lines.features.std(0), _LEAST_SCALE)
-    chains = np.append(np.arange(0, lines.bounds[-1], _CHAIN_LINES), lines.bounds[-1])
-    features = with_neighbours((lines.features - centre) / scale, chains)
-    crf = _PRIOR.fit(features, chains, _line_labels(lines, is_good), penalty)
+    total = lines.bounds[-1]
+    spliced = np.append(np.arange(0, total, _CHAIN_LINES), total)
+    chains = np.unique(np.concatenate([lines.bounds, spliced, total + spliced]))
+    features = with_neighbours(np.tile((lines.features - centre) / scale, (2, 1)), chains)
+    crf = _PRIOR.fit(features, chains, np.tile(_line_labels(lines, is_good), 2), penalty)
     return QualityModel(crf, centre, scale)
 
 

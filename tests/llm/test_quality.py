@@ -13,7 +13,7 @@ from cohortwise.llm.line_features import describe_lines
 from cohortwise.llm.tables import read_corpus_table
 from cohortwise.sources.tables import small_table
 from tests.llm.corpus import ODD_DOCUMENTS, documents_of, read_rows, with_clashes, write_corpus
-from tests.support import assert_rows_equal, rows_of
+from tests.support import assert_rows_equal, data_folder, rows_of
 
 
 def is_held_out(doc_id):
@@ -68,17 +68,19 @@ def test_a_score_does_not_depend_on_the_texts_around_it(model):
     assert model.scores(pa.array(texts)) == pytest.approx(alone)
 
 
-def test_held_out_accuracy(spark, medium_dir):
-    labels = {row[0]: row[1] for row in read_rows(medium_dir, "labels")}
-    rows = queries.quality_scores(spark, medium_dir).collect()
-    assert len(rows) == len(read_rows(medium_dir, "documents"))
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_held_out_accuracy(spark, scale):
+    data_dir = data_folder(scale)
+    labels = {row[0]: row[1] for row in read_rows(data_dir, "labels")}
+    rows = queries.quality_scores(spark, data_dir).collect()
+    assert len(rows) == len(read_rows(data_dir, "documents"))
     for row in rows:
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.7)
         assert row.held_out == is_held_out(row.doc_id)
     unseen = [row for row in rows if row.held_out]
     for label in (0, 1):
         verdicts = [row.predicted for row in unseen if labels.get(row.doc_id) == label]
-        assert verdicts.count(label) >= 0.95 * len(verdicts) > 0
+        assert verdicts.count(label) >= 0.99 * len(verdicts) > 0
 
 
 def test_held_out_labels_are_never_used(spark, small_dir, tmp_path):
