@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cohortwise.defaults import (
@@ -98,9 +98,13 @@ def discount_cash_flows(periods: DataFrame, annual_rate: Column | float = ANNUAL
     )
 
 
+def _so_far(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(MONTH).rowsBetween(Window.unboundedPreceding, 0)
+
+
 def cumulative_projection(periods: DataFrame, keys: Sequence[str] = BY_CHANNEL) -> DataFrame:
     """Add the running totals of the nominal and the discounted margins."""
-    so_far = Window.partitionBy(*keys).orderBy(MONTH).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = _so_far(keys)
     return periods.withColumns(
         {
             "cumulative_undiscounted_ltv": F.sum("expected_period_margin").over(so_far),
@@ -186,10 +190,13 @@ def discounting_gap(
 ) -> DataFrame:
     """How much of the value of all ``planned_customers`` the cost of capital takes.
 
-    Value is linear in the margins, so plans are totalled per month before any running sum.
+    Value is linear in the margins, so plans are totalled per month before any running sum. The gap
+    is summed month by month: as a difference of the totals, a large first margin would drown it.
     """
     planned = F.col("planned_customers")
     nominal, discounted = F.col("cumulative_undiscounted_ltv"), F.col("cumulative_dcf_ltv")
+    lost = F.col("expected_period_margin") * (1 - F.col("discount_factor"))
+    gap = F.sum(lost).over(_so_far(keys))
     return (
         expected_margin(weibull_survival(plans, horizon))
         .groupBy(*keys, MONTH)
@@ -205,8 +212,8 @@ def discounting_gap(
             planned,
             nominal.alias("nominal_value"),
             discounted.alias("discounted_value"),
-            (nominal - discounted).alias("discounting_gap"),
-            ratio(nominal - discounted, planned).alias("gap_per_customer"),
+            gap.alias("discounting_gap"),
+            ratio(gap, planned).alias("gap_per_customer"),
         )
     )
 

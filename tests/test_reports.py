@@ -302,6 +302,13 @@ def test_the_deviation_of_large_close_values_does_not_cancel(spark, tmp_path):
     assert deviations == pytest.approx({"close": 0.01, "largest": 0.01 / 2**0.5}, rel=1e-12)
 
 
+def test_a_large_first_margin_does_not_drown_the_discounting_gap(spark, tmp_path):
+    data_dir = write_tables(tmp_path, valuation_segments=[(1, META, 1000, 0, 0, 1e12, 0.01, 0)])
+    gaps = {row[1]: row[5] for row in rows_of(planning.discounting_gap(spark, data_dir))}
+    assert gaps[0] == 0
+    assert gaps[1] == pytest.approx(10 * (1 - 1.12 ** (-1 / 12)), rel=1e-12)
+
+
 def test_an_excess_too_large_for_its_column_fails(spark, tmp_path):
     data_dir = write_tables(tmp_path, valuation_segments=[(1, META, 1, 0, 0, 0, -1e20, 0)])
     with pytest.raises(PySparkException, match="largest_excess is too large"):
