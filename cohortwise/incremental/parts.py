@@ -72,7 +72,7 @@ def _within_ranges(column: Column, ordered: list) -> Column:
 @contextmanager
 def _passing_table(spark: SparkSession) -> Iterator[str]:
     """A new catalog name for a block. Spark knows of buckets only through an external table."""
-    name = f"cohortwise_part_{uuid.uuid4().hex}"
+    name = f"spark_catalog.default.cohortwise_part_{uuid.uuid4().hex}"
     try:
         yield name
     finally:
