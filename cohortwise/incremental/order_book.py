@@ -8,7 +8,7 @@ from cohortwise.incremental.stored_table import StoredTable
 from cohortwise.operators import order_fact, revisions, staging
 from cohortwise.operators.skew import matching
 from cohortwise.sources.schemas import ORDER_FACT, PRICED_ORDERS
-from cohortwise.sources.scratch import cached
+from cohortwise.sources.scratch import workspace
 
 _BOOK = f"{PRICED_ORDERS}, revision_id bigint, revised_at timestamp_ntz, is_withdrawn boolean"
 _PLACE = ("customer_id", "order_id", "order_timestamp", "order_month")
@@ -36,7 +36,7 @@ class OrderBook:
             "revised_at": F.lit(None).cast("timestamp_ntz"),
             "is_withdrawn": F.lit(False),
         }
-        self.table.write(0, orders.withColumns(unrevised))
+        self.table.write(0, orders.withColumns(unrevised), like=raw_orders)
 
     def apply(self, batch: int, arrived: DataFrame, receipt: dict | None = None) -> None:
         """Insert, update and withdraw orders. The newest revision wins, whenever it arrives.
@@ -45,7 +45,7 @@ class OrderBook:
         """
         revised = self.table.lookup(arrived, "order_id", through=batch - 1, after=0)
         newer = revisions.newer_than(revisions.latest_revisions(arrived), revised)
-        self.table.write(batch, newer, note=receipt)
+        self.table.write(batch, newer, note=receipt, like=arrived)
 
     def work_off(self, backlog: DataFrame, batches: int) -> None:
         """Apply a backlog in so many batches, skipping the part that earlier runs have finished."""
@@ -80,7 +80,7 @@ class FactStore:
         for batch in range(self.table.last_batch() + 1, self.book.table.last_batch() + 1):
             ended, begun = self.book.changes(batch)
             if batch == 0:
-                self.table.write(0, self._build(self.registrations, begun))
+                self.table.write(0, self._build(self.registrations, begun), like=begun)
             else:
                 self._refresh(batch, ended, begun)
 
@@ -92,10 +92,9 @@ class FactStore:
         """
         keys, orders = self.table.keys, begun.select(*_PLACE, *_MONEY)
         versions = ended.select(*_PLACE).union(begun.select(*_PLACE))
-        with (
-            cached(versions.groupBy(*_PLACE).count()) as places,
-            cached(self.table.lookup(places, "customer_id", batch - 1)) as stored,
-        ):
+        with workspace(self.table.spark, "fact-refresh") as space:
+            places = space.table(versions.groupBy(*_PLACE).count())
+            stored = space.table(self.table.lookup(places, "customer_id", batch - 1))
             reordered = places.where(F.col("count") == 1).select("customer_id").distinct()
             repriced = orders.join(reordered, "customer_id", "anti")
             repriced = stored.drop(*_MONEY).join(repriced, list(_PLACE))
@@ -104,7 +103,7 @@ class FactStore:
             unrevised = before.join(places, keys, "anti").select(*orders.columns)
             after = self._build(
                 matching(self.registrations, reordered, "customer_id"),
-                unrevised.unionByName(matching(orders, reordered, "customer_id")),
+                space.table(unrevised.unionByName(matching(orders, reordered, "customer_id"))),
             )
             changes = revisions.changed_rows(before, after, keys)
             rows = changes.select(*keys, "new.*", "change_type").unionByName(

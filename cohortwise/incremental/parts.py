@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from cohortwise.operators.skew import hot_keys, shuffle_width
 from cohortwise.sources.folders import Folder
-from cohortwise.sources.scratch import cached
 
 # Up to the width of the session's shuffles, there is a bucket for every so many rows.
 BUCKET_ROWS = 40_000
@@ -94,29 +93,30 @@ class Part:
         self.folder, self.first, self.last = folder, first, last
         self._schema, self._identity, self._layout = schema, list(identity), layout
 
-    def write(self, rows: DataFrame, note: object = None) -> None:
-        """Write the rows with a small JSON ``note``, and then mark the folder complete."""
-        path, on = (self.folder / "rows").uri(), self._layout.on
-        with cached(rows):
-            count = rows.count()
-            buckets = max(1, min(math.ceil(count / BUCKET_ROWS), shuffle_width(rows)))
-            may_crowd = self._layout.crowded and buckets > 1
-            hot = hot_keys(rows, on, max(1, count // buckets // 2)) if may_crowd else []
-            if on is None:
-                rows.repartition(buckets).write.parquet(path, partitionBy=self._layout.partition)
-            else:
-                slotted = rows.withColumn(_SLOT, self._slot(hot)).repartition(buckets, _SLOT)
-                writer = slotted.write.bucketBy(buckets, _SLOT).sortBy(on)
-                writer = writer.option("parquet.page.row.count.limit", PAGE_ROWS)
-                with _passing_table(self.folder.spark) as name:
-                    writer.saveAsTable(name, "parquet", None, self._layout.partition, path=path)
+    def write(self, rows: DataFrame, like: DataFrame, note: object = None) -> None:
+        """Write the rows with a small JSON ``note``, and then mark the folder complete.
+
+        Buckets and hot values are measured on ``like``, a cheap table of about the same rows.
+        """
+        path, on, count = (self.folder / "rows").uri(), self._layout.on, like.count()
+        buckets = max(1, min(math.ceil(count / BUCKET_ROWS), shuffle_width(rows)))
+        may_crowd = self._layout.crowded and buckets > 1
+        hot = hot_keys(like, on, max(1, count // buckets // 2)) if may_crowd else []
+        if on is None:
+            rows.repartition(buckets).write.parquet(path, partitionBy=self._layout.partition)
+        else:
+            slotted = rows.withColumn(_SLOT, self._slot(hot)).repartition(buckets, _SLOT)
+            writer = slotted.write.bucketBy(buckets, _SLOT).sortBy(on)
+            writer = writer.option("parquet.page.row.count.limit", PAGE_ROWS)
+            with _passing_table(self.folder.spark) as name:
+                writer.saveAsTable(name, "parquet", partitionBy=self._layout.partition, path=path)
         facts = {"rows": count, "buckets": buckets, "hot": hot, "note": note}
         (self.folder / "_facts.json").write_bytes(json.dumps(facts).encode())
         self.folder.mark_complete()
 
     @cached_property
     def facts(self) -> dict:
-        """The numbers of ``rows`` and ``buckets``, the ``hot`` values and the writer's ``note``."""
+        """About how many ``rows`` in how many ``buckets``, the ``hot`` values and the ``note``."""
         return json.loads((self.folder / "_facts.json").read_bytes())
 
     @cached_property

@@ -18,7 +18,7 @@ from cohortwise.operators import cohorts, payback, quality, staging
 from cohortwise.operators.revisions import change_type, changed_rows
 from cohortwise.operators.skew import matching
 from cohortwise.sources.schemas import PAYBACK_MART
-from cohortwise.sources.scratch import cached
+from cohortwise.sources.scratch import workspace
 
 CELL = ("cohort_month", CHANNEL, "cohort_month_index")
 CUSTOMER_MONTH = ("customer_id", "order_month")
@@ -84,13 +84,12 @@ class PaybackStore:
             self._publish(0, self._activity(self.months.read(0), self.registrations))
             return
 
-        with (
-            cached(cohorts.customer_months(ended).select(*self.months.columns)) as less,
-            cached(less.select("customer_id").union(begun.select("customer_id"))) as affected,
-            cached(self.months.lookup(affected, "customer_id", batch - 1)) as before,
-            cached(matching(self.registrations, affected, "customer_id")) as registrations,
-        ):
-            after = _net(before, less, plus, CUSTOMER_MONTH, "total_orders")
+        with workspace(self.months.spark, "payback-batch") as space:
+            less = space.table(cohorts.customer_months(ended).select(*self.months.columns))
+            affected = less.select("customer_id").union(begun.select("customer_id"))
+            before = space.table(self.months.lookup(affected, "customer_id", batch - 1))
+            registrations = space.table(matching(self.registrations, affected, "customer_id"))
+            after = space.table(_net(before, less, plus, CUSTOMER_MONTH, "total_orders"))
             self.months.write(batch, after.exceptAll(before), removed=F.col("total_orders") == 0)
 
             old_part = self._activity(before, registrations)
@@ -118,18 +117,20 @@ class PaybackStore:
 
     def _publish(self, batch: int, activity: DataFrame) -> None:
         """Check the new state, log how it differs from the old one, and store those cells only."""
-        with cached(payback.cohort_retention_payback(activity, self.spend)) as mart:
+        with workspace(self.mart.spark, "payback-mart") as space:
+            mart = space.table(payback.cohort_retention_payback(activity, self.spend))
             quality.require(quality.check_cohort_mart(mart))
             if batch == 0:
-                self.mart.write(0, mart)
+                self.mart.write(0, mart, like=mart)
                 return
-            changes = changed_rows(self.mart.read(batch - 1), mart, CELL)
+            changes = space.table(changed_rows(self.mart.read(batch - 1), mart, CELL))
             sides = {
                 f"{side}_{name}": F.col(side)[name] for side in ("old", "new") for name in _LOGGED
             }
             for side in ("old", "new"):
                 digest = F.xxhash64(F.to_json(side))
                 sides[f"{side}_digest"] = F.when(F.col(side).isNotNull(), digest)
-            self.log.write(batch, changes.withColumns({**sides, "restated_in": F.lit(batch)}))
+            logged = changes.withColumns({**sides, "restated_in": F.lit(batch)})
+            self.log.write(batch, logged, like=changes)
             cells = changes.select(*CELL, "change_type", "new.*")
-            self.mart.write(batch, cells, removed=F.col("change_type") == "deleted")
+            self.mart.write(batch, cells, removed=F.col("change_type") == "deleted", like=changes)

@@ -7,6 +7,7 @@ A stop therefore leaves the last complete state readable, and a replay writes no
 import re
 import uuid
 from collections.abc import Iterable, Sequence
+from contextlib import nullcontext
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 from cohortwise.incremental.parts import Layout, Part, Wanted
 from cohortwise.operators.skew import keep_first, matching
 from cohortwise.sources.folders import Folder
+from cohortwise.sources.scratch import cached
 from cohortwise.sources.tables import small_table
 
 # Every so many batches are also written as one folder, and so on for those folders.
@@ -61,16 +63,24 @@ class StoredTable:
         return parts[-1].facts["note"] if parts else None
 
     def write(
-        self, batch: int, rows: DataFrame, removed: Column | bool = False, note: object = None
+        self,
+        batch: int,
+        rows: DataFrame,
+        removed: Column | bool = False,
+        note: object = None,
+        like: DataFrame | None = None,
     ) -> None:
         """Store a batch, together with a small JSON ``note``, unless it is there already.
 
         A row that is ``removed`` deletes its key, unless the batch also has a new row for it.
+        The rows are cached to be measured, unless ``like`` is a cheap table of about the same rows.
         """
         if batch <= self.last_batch():
             return
         marks = [F.lit(batch).cast("long").alias("_batch"), F.lit(removed).alias("_removed")]
-        self._new_part(batch, batch).write(rows.select(*self.columns, *marks), note)
+        marked = rows.select(*self.columns, *marks)
+        with cached(marked) if like is None else nullcontext(like) as measured:
+            self._new_part(batch, batch).write(marked, measured, note)
 
         oldest, *later = [part.facts["rows"] for part in self._parts()]
         span = 1
@@ -119,7 +129,8 @@ class StoredTable:
         parts = [part for part in self._parts() if part.first > after]
         if len(parts) > 1:
             merged = self._new_part(parts[0].first, parts[-1].last)
-            merged.write(self._merged(parts), parts[-1].facts["note"])
+            all_versions = self._union(part.rows for part in parts)
+            merged.write(self._merged(parts), all_versions, parts[-1].facts["note"])
 
     def superseded(self, since: int) -> list[str]:
         """The folders that no state from batch ``since`` on reads, for a retention policy."""

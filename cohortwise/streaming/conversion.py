@@ -6,7 +6,7 @@ from cohortwise.incremental.parts import Layout
 from cohortwise.incremental.stored_table import StoredTable
 from cohortwise.operators import conversion, staging
 from cohortwise.operators.skew import matching
-from cohortwise.sources.scratch import cached
+from cohortwise.sources.scratch import cached, workspace
 from cohortwise.streaming.base import StreamJob
 
 _SIGNUPS = "customer_id string, signup_timestamp timestamp_ntz"
@@ -36,17 +36,16 @@ class SignupConversion(StreamJob):
 
     def apply(self, arrived: DataFrame, batch: int) -> None:
         for side in (self.signups, self.orders):
-            side.write(batch, arrived.select(*side.columns).dropna())
+            rows = arrived.select(*side.columns).dropna()
+            side.write(batch, rows, like=rows)
         if batch == 0:
             self._recount(batch, self.signups.read(batch), self.orders.read(batch))
             return
-        with (
-            cached(self.signups.lookup(arrived, "customer_id", batch)) as known,
-            cached(self._affected(batch, known)) as affected,
-        ):
-            signups = matching(known, affected, "customer_id")
-            with cached(self.orders.lookup(affected, "customer_id", batch)) as orders:
-                self._recount(batch, signups, orders)
+        with workspace(self.table.spark, "conversion-batch") as space:
+            known = space.table(self.signups.lookup(arrived, "customer_id", batch))
+            affected = space.table(self._affected(batch, known))
+            orders = space.table(self.orders.lookup(affected, "customer_id", batch))
+            self._recount(batch, matching(known, affected, "customer_id"), orders)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -60,4 +59,4 @@ class SignupConversion(StreamJob):
     def _recount(self, batch: int, signups: DataFrame, orders: DataFrame) -> None:
         nearby = conversion.orders_near_signups(orders, signups)
         with cached(conversion.conversion_events(signups, nearby)) as events:
-            self.table.write(batch, conversion.signup_conversion(events))
+            self.table.write(batch, conversion.signup_conversion(events), like=signups)

@@ -53,7 +53,7 @@ class OrderIngest(StreamJob):
             stored = self._earlier_versions(staged, batch)
             rows = rows.unionByName(stored.withColumn("is_new", F.lit(False)))
         distinct = rows.groupBy(*staged.columns).agg(F.bool_and("is_new").alias("is_new"))
-        self.table.write(batch, distinct.where("is_new"))
+        self.table.write(batch, distinct.where("is_new"), like=staged)
 
     def admit(self, arrived: DataFrame, batch: int) -> DataFrame:
         """Apply a batch and return its new rows that have a customer and a time, with margins."""

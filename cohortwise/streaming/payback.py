@@ -9,7 +9,7 @@ from cohortwise.incremental.stored_table import StoredTable
 from cohortwise.operators import staging
 from cohortwise.operators.skew import keep_first, nulls_last
 from cohortwise.sources.schemas import STAGED_ORDERS
-from cohortwise.sources.scratch import cached
+from cohortwise.sources.scratch import workspace
 from cohortwise.streaming.base import StreamJob
 
 
@@ -27,12 +27,14 @@ class CohortPayback(StreamJob):
 
     def apply(self, arrived: DataFrame, batch: int) -> None:
         dated = staging.stage_orders(arrived).where(F.col("order_timestamp").isNotNull())
-        with cached(self.orders.lookup(dated, "order_id", batch - 1)) as stored:
+        with workspace(self.orders.spark, "stored-orders") as space:
+            stored = space.table(self.orders.lookup(dated, "order_id", batch - 1))
             rivals = dated.withColumn("is_new", F.lit(True)).unionByName(
                 stored.withColumn("is_new", F.lit(False))
             )
             precedence = nulls_last(*staging.ORDER_PRECEDENCE, "is_new")
-            self.orders.write(batch, keep_first(rivals, ["order_id"], precedence).where("is_new"))
+            winners = keep_first(rivals, ["order_id"], precedence)
+            self.orders.write(batch, winners.where("is_new"), like=dated)
 
             begun = self.orders.written_in(batch)
             ended = stored.join(begun, "order_id", "semi")
