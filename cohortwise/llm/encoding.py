@@ -6,11 +6,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from cohortwise.llm.arrays import text_bytes
 
-_REMEMBERED_BYTES = 2**24
+_REMEMBERED_BYTES = 6 * 2**20
+_OFFSET_BYTES = 8
 
 
 def _cuts(data: np.ndarray) -> np.ndarray:
@@ -47,8 +49,8 @@ def _may_cut(settings: dict) -> bool:
 class Encoder:
     """Gives exactly the library's ids, with ``add_special_tokens=False`` and no truncation.
 
-    Where the tokenizer allows it, texts are cut into words, and the library sees each distinct word
-    once until a bounded memory is full. Any other tokenizer gets the whole texts.
+    Where the tokenizer allows it, texts are cut into words, and a bounded memory of the commonest
+    spares the library most of them. Any other tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -56,20 +58,26 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._may_cut = _may_cut(json.loads(definition))
-        self._forget()
+        self._pieces = pa.array([], pa.large_binary())
+        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._uses = np.empty(0, np.int64)
 
     @property
     def highest_id(self) -> int:
         """The highest id that a text can get."""
         return max(self._tokenizer.get_vocab().values())
 
-    def _forget(self) -> None:
-        self._pieces = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+    def _forget_the_rarest(self) -> None:
+        order = np.argsort(-self._uses, kind="stable")
+        sizes = pc.binary_length(self._pieces).to_numpy()[order] + _OFFSET_BYTES
+        kept = order[np.cumsum(sizes) <= 0.75 * _REMEMBERED_BYTES]
+        self._pieces, self._ids = self._pieces.take(kept), self._ids.take(kept)
+        # Old uses fade, so that the memory follows a change of language or subject.
+        self._uses = self._uses[kept] - self._uses[kept] // 4
 
-    def _ids_of(self, pieces: pa.Array) -> pa.LargeListArray:
+    def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
         if self._pieces.nbytes > _REMEMBERED_BYTES:
-            self._forget()
+            self._forget_the_rarest()
         known = len(self._pieces)
         numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
         new = numbered.dictionary[known:].to_numpy(zero_copy_only=False)
@@ -79,7 +87,9 @@ class Encoder:
             encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
             learned.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
         self._pieces, self._ids = numbered.dictionary, pa.concat_arrays(learned)
-        return self._ids.take(numbered.indices[known:])
+        numbers = numbered.indices[known:].to_numpy()
+        self._uses = np.pad(self._uses, (0, len(new))) + np.bincount(numbers, None, len(self._ids))
+        return self._ids.take(numbers)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each in them. Null counts as empty."""
