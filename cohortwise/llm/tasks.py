@@ -25,6 +25,10 @@ Columns = Mapping[str, object]
 # Work on a text takes some tens of times its bytes, so this keeps a task near 100 MB.
 CHUNK_BYTES = 2**21
 
+# A batch is held several times over, in the JVM and in Python. Spark's default is 64 MB.
+BATCH_BYTES = 2**23
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 _supplying = threading.Lock()
@@ -45,11 +49,18 @@ def _supply_package(spark: SparkSession) -> None:
         _supplied_contexts.add(spark.sparkContext)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Supply the code, and make Arrow batches small unless the session has chosen their size."""
+    _supply_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Run ``function`` on each partition. It yields the columns of ``schema`` as arrays by name."""
-    _supply_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_fields = to_arrow_schema(fields)
 
@@ -64,7 +75,7 @@ def text_function(
     spark: SparkSession, function: Callable[[pa.Array], np.ndarray], result_type: str
 ) -> Callable[[Column | str], Column]:
     """A column function from one that gives a number for each of an array of texts."""
-    _supply_package(spark)
+    _prepare(spark)
 
     def run(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([function(texts[part]) for part in _parts(texts)]))
@@ -79,7 +90,7 @@ def _equal_stretches(values: np.ndarray) -> list[slice]:
 
 def _parts(texts: pa.Array, size: int = CHUNK_BYTES) -> list[slice]:
     lengths = pc.binary_length(texts).fill_null(0).to_numpy()
-    return _equal_stretches(np.cumsum(lengths, dtype=np.int64) // size)
+    return _equal_stretches((np.cumsum(lengths, dtype=np.int64) - lengths) // size)
 
 
 def text_chunks(batches: Batches, size: int = CHUNK_BYTES) -> Batches:

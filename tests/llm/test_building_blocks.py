@@ -32,7 +32,7 @@ def test_words_and_bytes_of_any_slice(texts, skipped):
 
 
 def test_chunks_keep_every_text_whole():
-    texts = ["a" * 7, None, "b" * 50, "", "c", "d" * 9]
+    texts = ["a" * 7, None, "b" * 50, "", "c", "d" * 9, "e"]
     chunks = list(tasks.text_chunks([pa.record_batch({"text": texts})], size=10))
     assert len(chunks) > 2
     assert [text for chunk in chunks for text in chunk["text"].to_pylist()] == texts
