@@ -14,7 +14,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortwise.llm import token_files
@@ -22,7 +22,7 @@ from cohortwise.llm.arrays import bounds_of
 from cohortwise.llm.encoding import Encoder, worker_encoder
 from cohortwise.llm.tasks import Batches, Columns, groups, map_batches, text_chunks
 from cohortwise.llm.token_files import TokenStore
-from cohortwise.operators.skew import shuffle_width, spread_out
+from cohortwise.operators.skew import lookup_join, shuffle_width, spread_out
 from cohortwise.sources.folders import Folder
 from cohortwise.sources.scratch import workspace
 
@@ -88,19 +88,23 @@ def _shards(placed: DataFrame) -> DataFrame:
     )
 
 
+def _spelled_id() -> Column:
+    return F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+
+
 def _entries(placed: DataFrame, shards: DataFrame) -> DataFrame:
     """Add ``shard`` and ``copy``. Rows with one id lie together, so a subtraction numbers them."""
     rows = placed.join(F.broadcast(shards), ["part", "file"]).withColumns(
-        {"id": F.struct("doc_id"), "row": F.col("row") + F.col("rows_before")}
+        {"id": _spelled_id(), "row": F.col("row") + F.col("rows_before")}
     )
     first = rows.groupBy("id").agg(F.min("row").alias("first"))
     copy = (F.col("row") - F.col("first")).alias("copy")
-    return rows.join(first, "id").select("doc_id", copy, "shard", "offset", "length")
+    return lookup_join(rows, first, "id").select("doc_id", copy, "shard", "offset", "length")
 
 
 def _by_bucket(keyed: DataFrame, buckets: int) -> DataFrame:
     """Add ``key`` and ``bucket`` as ``TokenStore.get`` derives them, and gather each bucket."""
-    key = F.concat_ws("/", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "copy")
+    key = F.concat_ws("/", _spelled_id(), "copy")
     bucketed = keyed.withColumns({"key": key, "bucket": F.crc32(key) % buckets})
     return bucketed.repartition("bucket").sortWithinPartitions("bucket")
 
