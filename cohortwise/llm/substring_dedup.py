@@ -21,6 +21,7 @@ from cohortwise.llm.arrays import bounds_of, owners, ranges, run_starts, split_w
 from cohortwise.llm.documents import DOCUMENT_KEY, document_key
 from cohortwise.llm.recompression import window_anchors
 from cohortwise.llm.tasks import Batches, Columns, map_batches, text_chunks
+from cohortwise.operators.skew import lookup_join
 from cohortwise.sources.scratch import Workspace, materialize, workspace
 
 WINDOW_WORDS = 50
@@ -106,14 +107,15 @@ def _with_is_repeat(digested: DataFrame) -> DataFrame:
     """Add whether a document with a lower id has the same digest."""
     first = digested.groupBy(*_DIGEST).agg(F.min("document.doc_id").alias("first"))
     is_repeat = F.col("document.doc_id") > F.col("first")
-    return digested.join(first, _DIGEST).withColumn("is_repeat", is_repeat).drop("first")
+    joined = lookup_join(digested, first, _DIGEST[0], more_keys=_DIGEST[1:])
+    return joined.withColumn("is_repeat", is_repeat).drop("first")
 
 
 def _where_anchor_has_several(spans: DataFrame, *names: str) -> DataFrame:
     """The spans whose anchor occurs with more than one value of the named columns."""
     varies = F.array_max(F.array(*[F.min(name) < F.max(name) for name in names]))
     anchors = spans.groupBy("anchor").agg(varies.alias("varies")).where("varies")
-    return spans.join(anchors, "anchor", "semi")
+    return lookup_join(spans, anchors.drop("varies"), "anchor")
 
 
 def _repeated_spans(texts: DataFrame, width: int, space: Workspace) -> DataFrame:
