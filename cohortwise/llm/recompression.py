@@ -20,6 +20,9 @@ from cohortwise.llm.arrays import run_starts, scramble
 
 _LENGTH_BITS = 8
 
+# A longer text is parsed in overlapping stretches, which gives the same anchors in less memory.
+WINDOWS_AT_ONCE = 2**16
+
 
 class Symbols(NamedTuple):
     """Symbols with the words that each stands for, and the first and last word of its context."""
@@ -90,6 +93,12 @@ def window_anchors(codes: np.ndarray, width: int) -> np.ndarray:
     The anchor depends on the window's words alone, so equal windows always have equal anchors.
     Neighbouring windows mostly share theirs.
     """
+    starts = range(0, max(1, len(codes)), WINDOWS_AT_ONCE)
+    stretches = (codes[start : start + WINDOWS_AT_ONCE + width - 1] for start in starts)
+    return np.concatenate([_longest_interior(stretch, width) for stretch in stretches])
+
+
+def _longest_interior(codes: np.ndarray, width: int) -> np.ndarray:
     windows = max(0, len(codes) - width + 1)
     # Entry [k, i] is the best symbol known to be interior to all 2 ** k windows from i on.
     best = np.zeros((width.bit_length(), windows), np.uint64)

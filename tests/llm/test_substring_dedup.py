@@ -58,6 +58,13 @@ def test_anchors_are_high_level_symbols_that_neighbours_share():
     assert np.median(anchors >> 56) >= 5
 
 
+def test_parsing_in_stretches_changes_no_anchor(monkeypatch):
+    codes = scramble(np.random.default_rng(0).integers(0, 9, 1000).astype(np.uint64))
+    whole = window_anchors(codes, 50)
+    monkeypatch.setattr("cohortwise.llm.recompression.WINDOWS_AT_ONCE", 70)
+    assert window_anchors(codes, 50).tolist() == whole.tolist()
+
+
 def test_copies_edits_and_the_exact_threshold(spark):
     source = prose("source", 400).split()
     edited = [*source[:120], "changed", *source[121:169], "changed", *source[170:]]
