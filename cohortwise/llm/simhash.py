@@ -133,7 +133,7 @@ def fingerprint_groups(
     distinct = fingerprints.select("fingerprint").distinct()
     schema = "fingerprint bigint, anchor bigint, at_home boolean"
     with workspace(fingerprints.sparkSession, "anchors") as space:
-        spread = spread_out(distinct, ["fingerprint"])
+        spread = spread_out(space.table(distinct), ["fingerprint"])
         copies = map_batches(spread, partial(_replicate, max_distance), schema)
         tiles = _tiled(copies, tile_side, space).repartition("tile").sortWithinPartitions("tile")
         links = map_batches(tiles, partial(_compare, max_distance), "left bigint, right bigint")
