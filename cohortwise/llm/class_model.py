@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from cohortwise.llm import exchange
 from cohortwise.llm.arrays import bounds_of, owners, split_words, text_bytes
 from cohortwise.llm.tasks import Batches, Columns, map_batches, text_chunks
+from cohortwise.operators.skew import lookup_join
 from cohortwise.sources.scratch import materialize, workspace
 
 # No word is empty, so the empty text can stand for the end token.
@@ -227,7 +228,7 @@ def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
     )
     rare = (
         scored.select("row", F.explode("unlisted").alias("word"))
-        .join(model.vocabulary, "word")
+        .transform(lookup_join, model.vocabulary, "word")
         .groupBy("row")
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") / smoothing + 1)).alias("lift"))
     )

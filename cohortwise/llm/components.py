@@ -1,51 +1,58 @@
 """Connected components by alternating large-star and small-star steps, in DataFrame operations.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
-Neighbourhoods are never gathered: each step is a partially aggregated minimum and a join that
-adaptive execution can split, so a node may touch any share of the edges.
+Neighbourhoods are never gathered: each step is a partially aggregated minimum and a join in which
+hubs are salted, so a node may touch any share of the edges.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortwise.operators.skew import hot_keys, lookup_join
 from cohortwise.sources.scratch import materialize, workspace
 
 
-def _lowest_neighbours(links: DataFrame, node: str) -> DataFrame:
-    return links.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))
+def _ends(links: DataFrame) -> DataFrame:
+    return links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _with_lowest(links: DataFrame, end: str, hubs: list) -> DataFrame:
+    """Add ``lowest``: the lowest of the lower neighbours of one end, if it has any."""
+    lowest = links.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
+    return lookup_join(links, lowest, end, "left", hubs)
+
+
+def _large_star(links: DataFrame, hubs: list) -> DataFrame:
     """Tie every node's higher neighbours to the lowest of itself and its neighbours."""
-    moved = links.join(_lowest_neighbours(links, "low"), "low", "left")
+    moved = _with_lowest(links, "low", hubs)
     return moved.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hubs: list) -> DataFrame:
     """Tie every node and its lower neighbours to the lowest of them."""
     high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    moved = links.join(_lowest_neighbours(links, "high"), "high")
+    moved = _with_lowest(links, "high", hubs)
     return moved.select(high.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other."""
-    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("n"))
-    return degrees.where((F.col("is_high") == 1) & (F.col("n") > 1)).count() == 0
+    is_inner = (F.max("is_high") == 1) & (F.count("*") > 1)
+    return _ends(links).groupBy("node").agg(is_inner.alias("inner")).where("inner").count() == 0
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the edges ``left``-``right``, with the lowest it reaches as ``component``.
 
-    Nodes may have any ordered type. Loops and edges with a null end are ignored. Every step is
+    Nodes are numbers or texts. Loops and edges with a null end are ignored. Every step is
     stored in the shared scratch folder, so a lost executor costs part of one step.
     """
     ends = (F.greatest("left", "right").alias("high"), F.least("left", "right").alias("low"))
     with workspace(edges.sparkSession, "stars") as space:
         links = space.table(edges.where(F.col("left") != F.col("right")).select(*ends).distinct())
         while not _are_stars(links):
-            links = space.table(_small_star(_large_star(links)))
+            hubs = hot_keys(_ends(links), "node")
+            links = space.table(_small_star(_large_star(links, hubs), hubs))
         leaves = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
         centres = leaves.select(F.col("component").alias("node"), "component").distinct()
         return materialize(leaves.unionByName(centres), "components")

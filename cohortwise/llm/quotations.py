@@ -14,7 +14,7 @@ from cohortwise.llm.numbering import numbered
 from cohortwise.llm.quote_parsing import split_message
 from cohortwise.llm.reply_order import reply_order, with_latest_offer
 from cohortwise.llm.tasks import Batches, Columns, map_batches, text_chunks
-from cohortwise.operators.skew import keep_first, nulls_last
+from cohortwise.operators.skew import keep_first, lookup_join, nulls_last
 from cohortwise.sources.scratch import materialize, workspace
 
 BLOCK_MESSAGES = 1024
@@ -104,7 +104,7 @@ def link_replies(messages: DataFrame, block_size: int = BLOCK_MESSAGES) -> DataF
         parents = order.select(F.col("message").alias("answered"), F.col("position").alias("at"))
         placed = (
             tree.withColumn("answered", F.coalesce("parent", "message"))
-            .join(parents, "answered")
+            .transform(lookup_join, parents, "answered")
             .withColumn("reply_to", F.when(F.col("parent").isNotNull(), F.col("at")))
             .join(order, "message")
             .join(parsed, "message")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortwise.llm import web_links
 from cohortwise.llm.components import connected_components
 from cohortwise.llm.letters import lower_ascii
-from cohortwise.operators.skew import broadcast_if_small
+from cohortwise.operators.skew import hot_keys, join_dimension, lookup_join
 from cohortwise.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -42,13 +42,13 @@ def _with_rule(rows: DataFrame, rules: DataFrame) -> DataFrame:
     precedence = F.struct(F.length("rule"), F.col("verdict") == ALLOW, "rule", "verdict")
     decided = (
         rows.select("host", "path", F.explode(domains).alias("domain"))
-        .join(rules, "domain")
+        .transform(join_dimension, rules, ["domain"])
         .where(F.startswith("path", "prefix"))
         .groupBy("host", "path")
         .agg(F.max(precedence).alias("best"))
         .select("host", "path", "best.rule", "best.verdict")
     )
-    return rows.join(decided, ["host", "path"], "left")
+    return lookup_join(rows, decided, "host", "left", more_keys=["path"])
 
 
 def _blocked_aliases(links: DataFrame, rules: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def _blocked_aliases(links: DataFrame, rules: DataFrame) -> DataFrame:
         .groupBy("component")
         .agg(F.min("node").alias("blocked_alias"))
     )
-    tainted = aliases.join(blocked, "component")
+    tainted = lookup_join(aliases, blocked, "component")
     return tainted.select(F.col("node").alias("address"), "blocked_alias")
 
 
@@ -83,13 +83,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     rules and other columns are ignored, and without rules everything is allowed.
     """
     domain = F.substring_index("rule", "/", 1)
-    rules = broadcast_if_small(
-        rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (domain != "")).select(
-            "rule",
-            "verdict",
-            lower_ascii(domain).alias("domain"),
-            F.substr("rule", F.length(domain) + 1).alias("prefix"),
-        )
+    rules = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (domain != "")).select(
+        "rule",
+        "verdict",
+        lower_ascii(domain).alias("domain"),
+        F.substr("rule", F.length(domain) + 1).alias("prefix"),
     )
     targets = web_links.alias_targets(F.col("html")).alias("targets")
     parsed = _with_place(pages.select("page_id", "url", targets), F.col("url"))
@@ -100,9 +98,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
 
     inherited = F.when(F.col("rule").isNull(), F.col("blocked_alias"))
     verdict = F.coalesce("verdict", F.when(inherited.isNull(), ALLOW).otherwise(BLOCK))
+    tainted, hot = _blocked_aliases(links, rules), hot_keys(parsed, "address")
     return (
-        _with_rule(parsed, rules)
-        .join(_blocked_aliases(links, rules), "address", "left")
+        lookup_join(_with_rule(parsed, rules), tainted, "address", "left", hot)
         .withColumns({"verdict": verdict, "blocked_alias": inherited})
         .select("page_id", "host", "path", "rule", "verdict", "blocked_alias")
     )

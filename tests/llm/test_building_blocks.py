@@ -59,7 +59,7 @@ def test_components_of_a_chain_a_hub_and_random_edges(spark):
     chain = draw.sample(range(1000, 1200), 200)
     edges = [
         *zip(chain, chain[1:]),
-        *[(5000, spoke) for spoke in range(2000, 3000)],
+        *[(50_000, spoke) for spoke in range(10_000, 40_000)],
         *[(draw.randrange(300), draw.randrange(300)) for _ in range(200)],
     ]
     edges = [edge for edge in edges if edge[0] != edge[1]]
