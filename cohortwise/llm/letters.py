@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 
 def lower_ascii(text: Column) -> Column:
-    """Lower-case A-Z and nothing else. Pure ASCII takes the much faster built-in."""
-    is_ascii = F.octet_length(text) == F.length(text)
+    """Lower-case A-Z and nothing else. Most words have none, and skip the slow translation."""
     translated = F.translate(text, ascii_uppercase, ascii_lowercase)
-    return F.when(is_ascii, F.lower(text)).otherwise(translated)
+    return F.when(text.rlike("[A-Z]"), translated).otherwise(text)

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from cohortwise.llm.documents import document_key
 from cohortwise.llm.letters import lower_ascii
-from cohortwise.operators.skew import broadcast_if_small
+from cohortwise.operators.skew import join_dimension, matching
 from cohortwise.sources.scratch import materialize, workspace
 
-# Anything but ASCII punctuation, white space and control characters.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 _POSTINGS = "term bigint, doc_id bigint, text_hash bigint, position int"
 
 
