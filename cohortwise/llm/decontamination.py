@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.llm import positional_index
 from cohortwise.llm.documents import document_key
-from cohortwise.operators.skew import broadcast_if_small
+from cohortwise.operators.skew import broadcast_if_small, join_dimension
 from cohortwise.sources.scratch import Workspace, materialize, workspace
 
 WINDOW_WORDS = 10
@@ -40,8 +40,9 @@ def benchmark_matches(
         phrases = windows.select("terms").distinct()
         phrases = space.table(phrases.withColumn("phrase", F.monotonically_increasing_id()))
         items = windows.join(phrases, "terms").select("phrase", "item_id")
-        matches = positional_index.find_phrases(postings, phrases, slop).join(items, "phrase")
-        found = matches.select("document", "item_id", "first", "last", "is_exact")
+        matches = positional_index.find_phrases(postings, phrases, slop)
+        by_item = join_dimension(matches, space.table(items), ["phrase"])
+        found = by_item.select("document", "item_id", "first", "last", "is_exact")
         return materialize(found, "benchmark-matches")
 
 

@@ -50,16 +50,12 @@ def document_lengths(postings: DataFrame) -> DataFrame:
     return last.select(_document(), (F.col("last").cast("long") + 1).alias("n_words"))
 
 
-def _having(postings: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
-    return postings.join(broadcast_if_small(wanted.select(name).distinct()), name, "semi")
-
-
 def _ranked_terms(postings: DataFrame, phrases: DataFrame) -> DataFrame:
     """Each ``term`` of each phrase with its ``offset`` and its ``rarity``, 1 for the rarest."""
     terms = phrases.select(
         "phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
     )
-    frequencies = _having(postings, terms, "term").groupBy("term").count()
+    frequencies = matching(postings, terms, "term").groupBy("term").count()
     by_frequency = Window.partitionBy("phrase").orderBy(F.asc_nulls_first("count"), "offset")
     counted = terms.join(frequencies, "term", "left")
     return counted.withColumn("rarity", F.row_number().over(by_frequency)).drop("count")
@@ -71,11 +67,11 @@ def _intersect(
     """The places where ``terms`` stand within ``slop`` words of where a candidate expects them."""
     leeway = F.when(F.col("rarity") == 1, 0).otherwise(slop)
     expected = (
-        candidates.join(broadcast_if_small(terms), "phrase")
+        join_dimension(candidates, terms, ["phrase"])
         .withColumn("shift", F.explode(F.sequence(-leeway, leeway)))
         .withColumn("position", F.col("start") + F.col("offset") + F.col("shift"))
     )
-    found = _having(postings, terms, "term").select(_document(), "position", "term")
+    found = postings.select(_document(), "position", "term")
     return expected.join(found, ["document", "position", "term"], "semi")
 
 
@@ -94,14 +90,17 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> Data
         terms = space.table(_ranked_terms(postings, phrases))
         rarest = terms.where(F.col("rarity") == 1)
         second = terms.where(F.col("rarity") == F.least("length", F.lit(2)))
-        short_lists = space.table(_having(postings, terms.where(F.col("rarity") <= 2), "term"))
-        proposed = short_lists.join(broadcast_if_small(rarest), "term").select(
-            _document(), "phrase", (F.col("position") - F.col("offset")).alias("start")
+        short_lists = space.table(matching(postings, terms.where(F.col("rarity") <= 2), "term"))
+        proposed = (
+            join_dimension(short_lists, rarest, ["term"])
+            .where(F.col("phrase").isNotNull())
+            .select(_document(), "phrase", (F.col("position") - F.col("offset")).alias("start"))
         )
         likely = _intersect(proposed, second, short_lists, slop).select(*candidate).distinct()
         likely = space.table(likely)
 
-        nearby = _having(postings, likely.select("document.text_hash"), "text_hash")
+        all_lists = matching(postings, terms, "term")
+        nearby = matching(all_lists, likely.select("document.text_hash"), "text_hash")
         # Of two places equally far off, the earlier counts.
         distance = F.abs(F.col("shift") + 0.25)
         matches = (

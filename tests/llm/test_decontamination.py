@@ -7,6 +7,7 @@ import pytest
 
 from cohortwise.llm import decontamination, positional_index, queries
 from cohortwise.llm.tables import CORPUS_TABLES
+from cohortwise.operators import skew
 from cohortwise.sources.tables import small_table
 from tests.llm.corpus import (
     ODD_DOCUMENTS,
@@ -85,6 +86,12 @@ def test_report_equals_brute_force(spark):
     assert_exact(spark, DOCUMENTS, ITEMS)
 
 
+def test_a_benchmark_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", 0)
+    assert_exact(spark, [*DOCUMENTS[:8], (8, "ha " * 30_000)], ITEMS)
+
+
 def test_texts_of_only_common_words(spark):
     items = [(n, prose(-n - 0.5, 4 + n, 3)) for n in range(8)]
     assert_exact(spark, [(n, prose(n, 60, 3)) for n in range(60)], items, width=6)
