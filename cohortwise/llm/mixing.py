@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.llm.numbering import numbered
-from cohortwise.operators.skew import broadcast_if_small
+from cohortwise.operators.skew import join_dimension
 from cohortwise.sources.scratch import Workspace, materialize, workspace
 from cohortwise.sources.tables import small_table
 
@@ -25,6 +25,9 @@ Weights = Mapping[str | None, float] | Sequence[float]
 # last lot that fits thus misses a target by about a thousandth, be it a tiny or a large fraction.
 _LOT_FINENESS = 1024
 _DRAW_BITS = 53
+_DRAW_STATE = """struct<
+    room: double, stop: bigint, later: array<bigint>, spare: struct<size: bigint, lot: bigint>
+>"""
 
 
 def _size() -> Column:
@@ -32,19 +35,23 @@ def _size() -> Column:
     return F.coalesce(words, F.lit(0)).cast("long").alias("size")
 
 
+def _origin() -> Column:
+    """The source as a key that is never null, and sorts the null source last."""
+    return F.coalesce(F.concat(F.lit("+"), "source"), F.lit("-")).alias("origin")
+
+
 def _lot(seed: int) -> Column:
-    """A document's source, and the place of its lot in that source's seeded order."""
+    """The place of a document's lot in the seeded order of its source."""
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _DRAW_BITS)
-    place = F.floor(F.log1p(draw) * _LOT_FINENESS).alias("place")
-    return F.struct(F.struct("source").alias("origin"), place).alias("lot")
+    return F.floor(F.log1p(draw) * _LOT_FINENESS).alias("lot")
 
 
 def _weighted(sources: DataFrame, weights: Weights, space: Workspace) -> DataFrame:
     if isinstance(weights, Mapping):
         given = small_table(sources.sparkSession, weights.items(), "source string, weight double")
-        given = given.select(F.struct("source").alias("origin"), "weight")
-        return sources.join(given, "origin", "left").fillna(0.0, ["weight"])
-    ranked = numbered(sources, [F.asc_nulls_last("origin.source")], "rank", space)
+        weighted = sources.join(given.select(_origin(), "weight"), "origin", "left")
+        return weighted.fillna(0.0, ["weight"])
+    ranked = numbered(sources, [F.col("origin")], "rank", space)
     cycle = F.lit([float(weight) for weight in weights])
     return ranked.withColumn("weight", cycle[F.col("rank") % len(weights)]).drop("rank")
 
@@ -72,59 +79,58 @@ def water_fill(sources: DataFrame, budget: float, max_epochs: float) -> DataFram
 def _draw(lots: Column, words: Column) -> Column:
     """Go through the lots in order and take each that still fits into ``words``.
 
-    Gives ``taken``, a 0 or 1 per lot as text, and ``filler``: the place of the smallest lot left
-    over, if overshooting with it comes closer than stopping short.
+    Gives ``stop``, the first lot that did not fit, and the ``later`` ones that are taken all the
+    same. Those include the smallest lot left over, if overshooting with it comes closer.
     """
 
-    def state(room: Column, taken: Column, spare: Column) -> Column:
-        return F.struct(room.alias("room"), taken.alias("taken"), spare.alias("spare"))
-
-    def step(before: Column, lot: Column) -> Column:
-        fits = (lot.size <= before.room) & (before.room > 0)
-        passed = F.when(~fits, F.struct(lot.size.alias("size"), lot.place.alias("place")))
-        return state(
-            before.room - F.when(fits, lot.size).otherwise(0),
-            F.concat(before.taken, fits.cast("int").cast("string")),
-            F.least(before.spare, passed),
+    def step(state: Column, entry: Column) -> Column:
+        fits = (entry.size <= state.room) & (state.room > 0)
+        passed = F.when(~fits, F.struct(entry.size.alias("size"), entry.lot.alias("lot")))
+        later = F.when(fits & state.stop.isNotNull(), F.array_append(state.later, entry.lot))
+        return F.struct(
+            (state.room - F.when(fits, entry.size).otherwise(0)).alias("room"),
+            F.coalesce(state.stop, passed.lot).alias("stop"),
+            F.coalesce(later, state.later).alias("later"),
+            F.least(state.spare, passed).alias("spare"),
         )
 
-    def finish(last: Column) -> Column:
-        filler = F.when(last.spare.size < 2 * last.room, last.spare.place)
-        return F.struct(last.taken.alias("taken"), filler.alias("filler"))
+    def finish(state: Column) -> Column:
+        filler = F.when(state.spare.size < 2 * state.room, state.spare.lot)
+        later = F.array_compact(F.array_append(state.later, filler))
+        return F.struct(state.stop.alias("stop"), later.alias("later"))
+
+    start = F.struct(words, F.lit(None), F.array(), F.lit(None)).cast(_DRAW_STATE)
+    return F.aggregate(lots, start, step, finish)
 
-    no_spare = F.lit(None).cast("struct<size: bigint, place: bigint>")
-    return F.aggregate(lots, state(words, F.lit(""), no_spare), step, finish)
+
+def _copies() -> Column:
+    """How often a document is taken, given its ``lot`` and its source's plan."""
+    lot, stop = F.col("lot"), F.col("draw.stop")
+    is_drawn = stop.isNull() | (lot < stop) | F.array_contains("draw.later", lot)
+    return F.col("epochs") + is_drawn.cast("int")
 
 
 def _plan(measured: DataFrame, weights: Weights, budget: float, max_epochs: float) -> DataFrame:
-    """Per ``lot``: its source's ``source_size`` and ``target``, and the ``copies`` to take."""
+    """Per ``origin``: ``source_size``, ``target``, whole ``epochs`` and the rest's ``draw``."""
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(*values, budget, max_epochs) < 0:
         raise ValueError("give weights, and no negative weight, budget or number of epochs")
     with workspace(measured.sparkSession, "mixture") as space:
         # A source has at most 1024 * ln(2 ** 53), some 38,000 lots, however many documents.
         sources = space.table(
-            measured.groupBy("lot.origin", "lot.place")
+            measured.groupBy("origin", "lot")
             .agg(F.sum("size").alias("size"))
             .groupBy("origin")
             .agg(
                 F.sum("size").alias("source_size"),
-                F.sort_array(F.collect_list(F.struct("place", "size"))).alias("lots"),
+                F.sort_array(F.collect_list(F.struct("lot", "size"))).alias("lots"),
             )
         )
         filled = water_fill(space.table(_weighted(sources, weights, space)), budget, max_epochs)
         epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
         rest = F.col("target") - epochs * F.col("source_size")
         drawn = filled.withColumns({"epochs": epochs, "draw": _draw(F.col("lots"), rest)})
-
-        def decide(lot: Column, taken: Column) -> Column:
-            extra = (taken == "1") | lot.place.eqNullSafe(F.col("draw.filler"))
-            key = F.struct("origin", lot.place.alias("place")).alias("lot")
-            return F.struct(key, (F.col("epochs") + extra.cast("int")).alias("copies"))
-
-        decided = F.inline(F.zip_with("lots", F.split("draw.taken", ""), decide))
-        plan = space.table(drawn).select("source_size", "target", decided)
-        return broadcast_if_small(materialize(plan, "mixture-plan"))
+        return materialize(drawn.drop("lots", "weight"), "mixture-plan")
 
 
 def mixture_report(
@@ -139,18 +145,18 @@ def mixture_report(
     repeatedly over the sources in code point order, null last. ``budget`` is the size of the mix as
     a multiple of the input. The result depends on the rows and ``seed`` alone.
     """
-    measured = materialize(documents.select("doc_id", _lot(seed), _size()), "sizes")
-    taken = (F.col("size") * F.col("copies")).alias("taken")
-    return measured.join(_plan(measured, weights, budget, max_epochs), "lot").select(
-        "doc_id", "size", "source_size", "target", taken, "copies", "lot.origin.source"
-    )
+    measured = documents.select("doc_id", "source", _origin(), _lot(seed), _size())
+    measured = materialize(measured, "sizes")
+    planned = join_dimension(measured, _plan(measured, weights, budget, max_epochs), ["origin"])
+    counted = planned.withColumns({"copies": _copies(), "taken": F.col("size") * _copies()})
+    return counted.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
 def mix_documents(
     documents: DataFrame, weights: Weights, budget: float, max_epochs: float, seed: int = 0
 ) -> DataFrame:
     """The mix itself: each row, with all its columns, as often as ``mixture_report`` says."""
-    plan = _plan(documents.select(_lot(seed), _size()), weights, budget, max_epochs)
-    planned = documents.select(_lot(seed), F.struct("*").alias("row")).join(plan, "lot")
-    repeats = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
-    return planned.select("row", repeats).select("row.*")
+    plan = _plan(documents.select(_origin(), _lot(seed), _size()), weights, budget, max_epochs)
+    rows = documents.select(_origin(), _lot(seed), F.struct("*").alias("row"))
+    repeats = F.explode(F.array_repeat(F.lit(True), _copies().cast("int")))
+    return join_dimension(rows, plan, ["origin"]).select("row", repeats).select("row.*")
