@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.llm.arrays import bounds_of, ranges, run_starts, scramble
 from cohortwise.llm.projection_trees import Forest
+from cohortwise.llm.sampling import lowest_draws
 from cohortwise.llm.tasks import Batches, Columns, groups, map_batches
 from cohortwise.operators.skew import spread_out
 from cohortwise.sources.scratch import materialize, workspace
@@ -47,8 +48,8 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return embeddings.where(usable).select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
-def _sample(vectors: DataFrame, size: int) -> pa.Table:
-    return vectors.orderBy(F.xxhash64("vec_id", "vector")).limit(size).toArrow()
+def _sample(vectors: DataFrame, size: int, total: int) -> pa.Table:
+    return lowest_draws(vectors, F.xxhash64("vec_id", "vector"), size, total).toArrow()
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
@@ -72,10 +73,9 @@ def build_index(
     """
     vectors = _usable(embeddings)
     lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-    commonest = lengths.orderBy(F.desc("count"), "length").first()
-    dimensions = commonest.length if commonest else 0
+    dimensions, total = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
     vectors = vectors.where(F.size("vector") == dimensions)
-    sample = _matrix(_sample(vectors, sample_size)["vector"], dimensions)
+    sample = _matrix(_sample(vectors, sample_size, total)["vector"], dimensions)
     forest = Forest.grow(sample, trees, leaf_size, seed)
 
     def route(batches: Batches) -> Iterator[Columns]:
@@ -253,7 +253,9 @@ def nearest_neighbours(
     queries = _usable(queries).where(F.size("vector") == forest.dimensions)
     with workspace(queries.sparkSession, "neighbours") as space:
         rows = space.table(_contenders(index.rows, k))
-        budget, reached = _calibrate(forest, rows, _sample(queries, trial_queries), k, recall)
+        queries = space.table(queries.distinct())
+        trials = _sample(queries, trial_queries, queries.count())
+        budget, reached = _calibrate(forest, rows, trials, k, recall)
 
         members = rows.select("vec_id", "vector", F.explode("leaves").alias("leaf"))
         counted = members.groupBy("leaf").count().toArrow()
@@ -264,7 +266,7 @@ def nearest_neighbours(
         # Among this many candidates, some tree has given k + 1 different rows.
         search = partial(cells.place_queries, forest, budget, forest.trees * (k + 1))
         visits = map_batches(members, cells.place_rows, _VISITS).unionByName(
-            map_batches(spread_out(queries.distinct(), ["vec_id"]), search, _VISITS)
+            map_batches(spread_out(queries, ["vec_id"]), search, _VISITS)
         )
         by_cell = spread_out(visits, ["cell"])
         by_cell = by_cell.sortWithinPartitions("cell", "is_query", F.col("leaves")[0])

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from cohortwise.llm.arrays import bounds_of, owners
 from cohortwise.llm.chain_crf import ChainCrf
 from cohortwise.llm.line_features import FEATURES, Lines, describe_lines, with_neighbours
+from cohortwise.llm.sampling import lowest_draws
 from cohortwise.llm.tasks import Batches, Columns, map_batches, text_chunks, text_function
 
 THRESHOLD = 0.7
@@ -71,20 +72,19 @@ def _training_sample(
 ) -> tuple[Lines, np.ndarray]:
     """The lines of whole documents, drawn by hash, and whether each document is good."""
     texts = documents.select("doc_id", "text")
-    chosen = (
+    usable = (
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min("quality").cast("int").alias("quality"))
         .join(texts.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_documents)
     )
+    chosen = lowest_draws(usable, F.xxhash64("doc_id"), max_documents, usable.count())
     labelled = texts.join(F.broadcast(chosen), "doc_id")
     labelled = labelled.select(F.xxhash64("doc_id", "text").alias("draw"), "quality", "text")
     schema = "draw bigint, quality int, lengths array<bigint>, features array<double>"
     in_order = Window.orderBy("draw").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sample = (
-        map_batches(labelled, _describe_labelled, schema)
+        map_batches(labelled.distinct(), _describe_labelled, schema)
         .where(F.size("lengths").between(1, max_lines))
         .orderBy("draw")
         .limit(max_documents)
@@ -122,8 +122,8 @@ def train_quality_model(
 
     The fit uses a repeatable sample of whole labelled documents: at most ``max_documents``, with at
     most ``max_lines`` lines between them. Null ids, other label values and labels without a
-    document are ignored, and of conflicting labels the bad one counts. Without any usable label
-    the model passes every text that has a line.
+    document are ignored, repeated rows count once, and of conflicting labels the bad one counts.
+    Without any usable label the model passes every text that has a line.
     """
     lines, is_good = _training_sample(documents, labels, max_documents, max_lines)
     if not len(is_good):

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from cohortwise.llm import arrays, tasks
 from cohortwise.llm.components import connected_components
 from cohortwise.llm.numbering import numbered
+from cohortwise.llm.sampling import lowest_draws
 from cohortwise.sources.scratch import workspace
 from cohortwise.sources.tables import small_table
 from tests.llm.corpus import components_of, words_of
@@ -54,6 +56,12 @@ def test_numbers_run_through_all_partitions(spark):
     assert sorted(result) == [(n, n) for n in range(1000)]
 
 
+@pytest.mark.parametrize("size", [1, 300, 10_000])
+def test_a_sample_is_the_rows_with_the_lowest_draws(spark, size):
+    rows, draw = spark.range(5000), F.xxhash64("id")
+    assert rows_of(lowest_draws(rows, draw, size, 5000)) == rows_of(rows.orderBy(draw))[:size]
+
+
 def test_components_of_a_chain_a_hub_and_random_edges(spark):
     draw = random.Random(1)
     chain = draw.sample(range(1000, 1200), 200)
