@@ -50,15 +50,17 @@ def alias_targets(html: Column) -> Column:
 
 
 def _without_dot_segments(path: Column) -> Column:
-    """An absolute path with its ``.`` and ``..`` segments applied."""
+    """An absolute path with its ``.`` and ``..`` segments applied, a run of ``..`` at a time."""
 
-    def step(kept: Column, segment: Column) -> Column:
-        parent = F.regexp_replace(kept, r"/[^/]*\z", "")
-        longer = F.concat(kept, F.lit("/"), segment)
-        return F.when(segment == "..", parent).when(segment == ".", kept).otherwise(longer)
+    def step(kept: Column, piece: Column) -> Column:
+        longer, climbs = F.concat(kept, piece), F.regexp_count(piece, F.lit(r"/\.\.(?=/|\z)"))
+        undone = F.call_function("substring_index", longer, F.lit("/"), -2 * climbs)
+        shorter = F.left(longer, F.length(longer) - F.length(undone) - 1)
+        return F.when(climbs > 0, shorter).otherwise(longer)
 
     closed = F.regexp_replace(path, r"(/\.\.?)\z", "$1/")
-    return F.aggregate(F.split(F.substr(closed, F.lit(2)), "/"), F.lit(""), step)
+    pieces = F.split(F.regexp_replace(closed, r"/\.(?=/)", ""), r"(?<=/\.\.)(?=/)(?!/\.\./)")
+    return F.aggregate(pieces, F.lit(""), step)
 
 
 def resolve_targets(links: DataFrame) -> DataFrame:

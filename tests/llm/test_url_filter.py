@@ -71,13 +71,18 @@ def test_blocks_spread_to_aliases_unless_a_rule_allows_them(spark):
 def test_targets_resolve_as_in_the_standard_library(spark):
     base = "http://a.test/b/c/d?q"
     targets = "g ./g g/ /g //g.test/h ?y g?y/../x#s".split()
-    targets += ". .. ../ ../g ../../../g /./g g/../h g. ..g".split()
+    targets += ". .. ../ ../g ../../../g /./g g/../h g. ..g a/b/../../c/./../d/...".split()
     links = small_table(spark, [(base, target) for target in targets], "url string, target string")
     found = web_links.resolve_targets(links).select(web_links.address_of(F.col("target")))
     expected = [urljoin(base, target).removeprefix("http://").split("#")[0] for target in targets]
     assert [row[0] for row in rows_of(found)] == expected
 
 
+def test_a_very_long_relative_link(spark):
+    rows = [(1, "http://example.com/" + "x/" * 100_000, canonical("../" * 100_001 + "de/"))]
+    assert judged(spark, rows)[0][4:] == ("block", "example.com/de/")
+
+
 def test_ties_and_incomplete_rules(spark):
     rules = [("block", "a.test/"), ("allow", "a.test/"), ("block", None), ("maybe", "b.test/")]
     rows = [(n, f"http://{host}.test/", None) for n, host in enumerate("abc")]
