@@ -52,6 +52,14 @@ def _index(documents: DataFrame, space: Workspace) -> DataFrame:
     return positional_index.read_index(documents.sparkSession, path)
 
 
+def find_leaks(
+    documents: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, slop: int = 0
+) -> DataFrame:
+    """``benchmark_matches`` through an index that is built for this search alone."""
+    with workspace(documents.sparkSession, "postings") as space:
+        return benchmark_matches(_index(documents, space), benchmark, width, slop)
+
+
 def contamination_report(
     documents: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:
@@ -90,7 +98,6 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:
     """The rows, with all their columns, that ``contamination_report`` finds clean."""
-    with workspace(documents.sparkSession, "postings") as space:
-        matches = benchmark_matches(_index(documents, space), benchmark, width, slop)
+    matches = find_leaks(documents, benchmark, width, slop)
     leaks = broadcast_if_small(materialize(matches.select("document").distinct(), "leaks"))
     return documents.join(leaks, document_key(documents) == leaks["document"], "anti")

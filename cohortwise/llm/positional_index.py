@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.llm.documents import document_key
 from cohortwise.llm.letters import lower_ascii
-from cohortwise.operators.skew import join_dimension, matching
+from cohortwise.operators.skew import join_dimension, lookup_join, matching
 from cohortwise.sources.scratch import materialize, workspace
 
 _WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
@@ -57,7 +57,7 @@ def _ranked_terms(postings: DataFrame, phrases: DataFrame) -> DataFrame:
     )
     frequencies = matching(postings, terms, "term").groupBy("term").count()
     by_frequency = Window.partitionBy("phrase").orderBy(F.asc_nulls_first("count"), "offset")
-    counted = terms.join(frequencies, "term", "left")
+    counted = lookup_join(terms, frequencies, "term", "left")
     return counted.withColumn("rarity", F.row_number().over(by_frequency)).drop("count")
 
 

@@ -74,6 +74,18 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_proximity_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document quotes which item, with how many exact and how many lightly edited matches."""
+    tables = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    matches = decontamination.find_leaks(*tables, slop=settings.QUOTATION_SLOP)
+    return matches.groupBy("document.doc_id", "item_id").agg(
+        F.count_if("is_exact").alias("n_exact"),
+        F.count_if(~F.col("is_exact")).alias("n_near"),
+        F.min("first").alias("first_word"),
+        F.max("last").alias("last_word"),
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, from a classifier that saw no label of the held-out quarter."""
     documents = read_corpus_table(spark, data_dir, "documents")

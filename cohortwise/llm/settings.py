@@ -9,6 +9,9 @@ QUALITY_FOLD = (2, 4)
 # Every vector whose id is a multiple of this is a query.
 QUERY_ID_STEP = 100
 
+# How many words from its place a word of an edited quotation may stand.
+QUOTATION_SLOP = 2
+
 # Hosts with a path prefix; the longest that fits a URL decides.
 URL_RULES = (
     ("block", "net/"),

@@ -16,6 +16,7 @@ from tests.llm.corpus import (
     lower_ascii,
     prose,
     with_clashes,
+    write_corpus,
 )
 from tests.support import assert_rows_equal, rows_of
 
@@ -139,3 +140,11 @@ def test_proximity_matches_in_a_stored_index(spark, tmp_path):
 def test_query_matches_its_statement(spark, medium_dir):
     result = queries.benchmark_contamination(spark, medium_dir)
     assert_matches_statement(result, medium_dir, "benchmark_contamination")
+
+
+def test_the_proximity_query_finds_a_quotation_with_an_inserted_word(spark, tmp_path):
+    item = " ".join(QUESTION[:10])
+    edited = " ".join([*QUESTION[:5], "inserted", *QUESTION[5:10]])
+    data_dir = write_corpus(tmp_path, documents=[(1, item), (2, edited)], benchmark=[(7, item)])
+    found = queries.benchmark_proximity_matches(spark, data_dir)
+    assert sorted(rows_of(found)) == [(1, 7, 1, 0, 0, 9), (2, 7, 0, 1, 0, 10)]
