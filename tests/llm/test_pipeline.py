@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from cohortwise.llm.__main__ import main
 from cohortwise.llm.tables import read_corpus_table
 from cohortwise.llm.token_files import TokenStore
 from cohortwise.sources.scratch import materialize
@@ -56,3 +57,8 @@ def test_every_stage_takes_effect_on_what_the_last_kept(spark, planted_dir, tmp_
 
 def test_empty_tables(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_corpus(tmp_path))) == []
+
+
+def test_the_command_line_saves_a_query(spark, small_dir, tmp_path):
+    main(["url_verdicts", small_dir, "--save", f"{tmp_path}/verdicts"])
+    assert spark.read.parquet(f"{tmp_path}/verdicts").count() == len(read_rows(small_dir, "pages"))
