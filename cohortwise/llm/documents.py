@@ -12,8 +12,9 @@ def document_key(documents: DataFrame) -> Column:
     Unlike the id alone it is never null, and tells apart different texts that share an id.
     Repeated rows have the same key.
     """
-    doc_id = documents["doc_id"].cast("long").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64(documents["text"]).alias("text_hash")).alias("document")
+    key = F.struct(documents["doc_id"], F.xxhash64(documents["text"]))
+    # With exactly the type of a stored key, a join needs no cast and can reuse a partitioning.
+    return key.cast(DOCUMENT_KEY).alias("document")
 
 
 def in_fold(fold: int, folds: int) -> Column:
