@@ -4,7 +4,7 @@ Recompression gives every window of words an anchor, a high-level symbol that eq
 Consecutive windows with one anchor form a span, so only one row is shuffled for about every eight
 words. Spans whose anchor no other document has are dropped. The rest are verified by 128-bit
 digests of their words: whole spans first, which settles copies however many there are, and then
-single windows, only where different spans share an anchor.
+single windows, only where two documents have different spans with one anchor.
 """
 
 from collections.abc import Iterator
@@ -111,19 +111,19 @@ def _with_is_repeat(digested: DataFrame) -> DataFrame:
     return joined.withColumn("is_repeat", is_repeat).drop("first")
 
 
-def _where_anchor_has_several(spans: DataFrame, *names: str) -> DataFrame:
-    """The spans whose anchor occurs with more than one value of the named columns."""
-    varies = F.array_max(F.array(*[F.min(name) < F.max(name) for name in names]))
-    anchors = spans.groupBy("anchor").agg(varies.alias("varies")).where("varies")
-    return lookup_join(spans, anchors.drop("varies"), "anchor")
+def _sharing_an_anchor(spans: DataFrame) -> DataFrame:
+    """The spans whose anchor occurs in more than one document."""
+    is_shared = F.min("document.doc_id") < F.max("document.doc_id")
+    anchors = spans.groupBy("anchor").agg(is_shared.alias("is_shared")).where("is_shared")
+    return lookup_join(spans, anchors.select("anchor"), "anchor")
 
 
 def _repeated_spans(texts: DataFrame, width: int, space: Workspace) -> DataFrame:
     anchored = map_batches(texts, partial(_anchored_spans, width), f"{_DIGESTED}, anchor long")
-    shared = space.table(_where_anchor_has_several(space.table(anchored), "document.doc_id"))
+    shared = space.table(_sharing_an_anchor(space.table(anchored)))
     spans = space.table(_with_is_repeat(shared))
     # The first occurrence of any window lies in a span that is no repeat as a whole.
-    unsettled = _where_anchor_has_several(spans.where(~F.col("is_repeat")), *_DIGEST)
+    unsettled = _sharing_an_anchor(spans.where(~F.col("is_repeat")))
     to_verify = texts.join(_per_document(unsettled), "document")
     windows = space.table(map_batches(to_verify, partial(_single_windows, width), _DIGESTED))
     judged = spans.drop("anchor").unionByName(_with_is_repeat(windows))
