@@ -67,6 +67,8 @@ def map_batches(
     def run(batches: Batches) -> Batches:
         for columns in function(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_fields)
+        # The worker outlives the task, and would keep this memory from the JVM while it idles.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, fields)
 
@@ -78,7 +80,9 @@ def text_function(
     _prepare(spark)
 
     def run(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([function(texts[part]) for part in _parts(texts)]))
+        numbers = [function(texts[part]) for part in _parts(texts, CHUNK_BYTES // 4)]
+        pa.default_memory_pool().release_unused()
+        return pa.array(np.concatenate(numbers))
 
     return F.arrow_udf(run, result_type)
 
@@ -88,7 +92,7 @@ def _equal_stretches(values: np.ndarray) -> list[slice]:
     return [slice(a, b) for a, b in pairwise([0, *cuts.tolist(), len(values)]) if a < b]
 
 
-def _parts(texts: pa.Array, size: int = CHUNK_BYTES) -> list[slice]:
+def _parts(texts: pa.Array, size: int) -> list[slice]:
     lengths = pc.binary_length(texts).fill_null(0).to_numpy()
     return _equal_stretches((np.cumsum(lengths, dtype=np.int64) - lengths) // size)
 
