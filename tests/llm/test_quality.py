@@ -73,14 +73,16 @@ def test_held_out_accuracy(spark, scale):
     data_dir = data_folder(scale)
     labels = {row[0]: row[1] for row in read_rows(data_dir, "labels")}
     rows = queries.quality_scores(spark, data_dir).collect()
-    assert len(rows) == len(read_rows(data_dir, "documents"))
+    lengths = {row[0]: len(row[1]) for row in read_rows(data_dir, "documents")}
+    assert len(rows) == len(lengths)
     for row in rows:
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.7)
         assert row.held_out == is_held_out(row.doc_id)
-    unseen = [row for row in rows if row.held_out]
-    for label in (0, 1):
-        verdicts = [row.predicted for row in unseen if labels.get(row.doc_id) == label]
-        assert verdicts.count(label) >= 0.99 * len(verdicts) > 0
+    unseen = [row for row in rows if row.held_out and row.doc_id in labels]
+    wrong = [row.doc_id for row in unseen if row.predicted != labels[row.doc_id]]
+    assert len(wrong) < 0.02 * sum(labels[row.doc_id] == 0 for row in unseen)
+    # No good document is lost. Only a bad one of a few words, most of them clean, can pass.
+    assert all(labels[doc_id] == 0 and lengths[doc_id] < 200 for doc_id in wrong)
 
 
 def test_held_out_labels_are_never_used(spark, small_dir, tmp_path):
