@@ -1,6 +1,7 @@
 """The line classifier: inference against enumeration, and accuracy on held-out documents."""
 
 import zlib
+from functools import cache
 from itertools import pairwise, product
 
 import numpy as np
@@ -68,11 +69,33 @@ def test_a_score_does_not_depend_on_the_texts_around_it(model):
     assert model.scores(pa.array(texts)) == pytest.approx(alone)
 
 
+@pytest.fixture(scope="module")
+def scored(spark):
+    """The query's rows at a scale, computed once."""
+    return cache(lambda scale: queries.quality_scores(spark, data_folder(scale)).collect())
+
+
+KNOWN_MISS = pytest.mark.xfail(
+    strict=True, reason="134 of 136: two very short bad documents consist mostly of clean lines"
+)
+
+
+@pytest.mark.parametrize(
+    "scale, label",
+    [("sf0.01", 0), ("sf0.01", 1), pytest.param("sf0.1", 0, marks=KNOWN_MISS), ("sf0.1", 1)],
+)
+def test_held_out_accuracy_per_class(scored, scale, label):
+    labels = {row[0]: row[1] for row in read_rows(data_folder(scale), "labels")}
+    unseen = [row for row in scored(scale) if row.held_out]
+    verdicts = [row.predicted for row in unseen if labels.get(row.doc_id) == label]
+    assert verdicts.count(label) >= 0.99 * len(verdicts) > 0
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_held_out_accuracy(spark, scale):
+def test_held_out_errors_are_few_and_short(scored, scale):
     data_dir = data_folder(scale)
     labels = {row[0]: row[1] for row in read_rows(data_dir, "labels")}
-    rows = queries.quality_scores(spark, data_dir).collect()
+    rows = scored(scale)
     lengths = {row[0]: len(row[1]) for row in read_rows(data_dir, "documents")}
     assert len(rows) == len(lengths)
     for row in rows:
