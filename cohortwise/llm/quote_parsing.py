@@ -10,8 +10,9 @@ import xxhash
 
 _MARKS = re.compile(r"(?:[ \t]*>)*")
 _FENCE = re.compile(r" {0,3}(?:```|~~~)")
-_SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
-_WORD = re.compile(r"\w+")
+_SENTENCE_END = re.compile(r"[.!?]\s")
+_ASCII_FILLERS = bytes(byte for byte in range(128) if not chr(byte).isalnum()).replace(b"\n", b"")
+_OTHER_FILLER = re.compile(r"[^\x00-\x7f\w]")
 _GAP = re.compile(r"\n(?:[ \t]*\n){2,}")
 
 # How mail programs end the line that introduces a quotation, in English, German, French, Spanish.
@@ -37,19 +38,23 @@ def _without_attributions(lines: list[tuple[int, str]]) -> list[tuple[int, str]]
     return kept[::-1]
 
 
+def _passages(paragraph: str) -> list[bytes]:
+    """The case-folded letters and digits of each sentence of a text without line breaks."""
+    sentences = _SENTENCE_END.sub("\n", unicodedata.normalize("NFKC", paragraph).casefold())
+    return _OTHER_FILLER.sub("", sentences).encode().translate(None, _ASCII_FILLERS).split()
+
+
 def split_message(text: str) -> tuple[str, list[tuple[int, int, int]]]:
     """A message's own text, and the level, hash and length of each distinct passage in it.
 
-    Level 0 is the message's own. A passage is a sentence reduced to its case-folded words, so that
+    Level 0 is the message's own. A passage is a sentence reduced to its letters and digits, so that
     a quotation matches its original even if it is shortened, wrapped anew or spaced differently.
     """
     lines = _without_attributions(list(_levelled_lines(text)))
     passages = set()
     for (level, _), paragraph in groupby(lines, lambda line: (line[0], not line[1].strip())):
-        joined = unicodedata.normalize("NFKC", " ".join(map(itemgetter(1), paragraph)))
-        for sentence in _SENTENCE_END.split(joined.casefold()):
-            if words := " ".join(_WORD.findall(sentence)):
-                passages.add((level, xxhash.xxh3_64_intdigest(words.encode()) >> 1, len(words)))
+        for passage in _passages(" ".join(map(itemgetter(1), paragraph))):
+            passages.add((level, xxhash.xxh3_64_intdigest(passage) >> 1, len(passage)))
     if any(level for level, _ in lines):
         own = "\n".join(line if level == 0 else "" for level, line in lines)
         text = _GAP.sub("\n\n", own).strip()
