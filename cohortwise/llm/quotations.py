@@ -2,6 +2,9 @@
 
 Messages have the columns ``conv_id`` (the thread, topic or mailbox within which quotations are
 looked up), ``turn`` (the posting order), ``role`` and ``text``; others are ignored.
+
+Messages are parsed where they are read, so quoted text is never shuffled. Ordering and linking work
+on keys and hashes, and a message's own text joins them at the end.
 """
 
 from collections.abc import Iterator
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.llm.numbering import numbered
 from cohortwise.llm.quote_parsing import split_message
-from cohortwise.llm.reply_order import reply_order, with_latest_offer
+from cohortwise.llm.reply_order import reply_order, touches_block_end, with_latest_offer
 from cohortwise.llm.tasks import Batches, Columns, map_batches, text_chunks
 from cohortwise.operators.skew import keep_first, lookup_join, nulls_last
 from cohortwise.sources.scratch import materialize, workspace
@@ -21,7 +24,7 @@ BLOCK_MESSAGES = 1024
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 
 _PARSED = (
-    "message bigint, conv_id bigint, turn bigint, role string, text string, "
+    "key struct<conv_id: bigint, turn: bigint, role: string, digest: binary>, text string, "
     "passages array<struct<level: int, passage: bigint, length: int>>"
 )
 
@@ -30,16 +33,31 @@ def _parse(batches: Batches) -> Iterator[Columns]:
     for chunk in text_chunks(batches):
         texts = chunk["text"].cast(pa.binary()).fill_null(b"").to_pylist()
         own, passages = zip(*(split_message(text.decode(errors="replace")) for text in texts))
-        kept = {name: chunk[name] for name in ("message", "conv_id", "turn", "role")}
-        yield {**kept, "text": own, "passages": passages}
+        yield {"key": chunk["key"], "text": own, "passages": passages}
+
+
+def _keyed(messages: DataFrame) -> DataFrame:
+    """Each ``text`` with a ``key`` that only repeats of its row share."""
+    place = (F.col(name).cast("long").alias(name) for name in ("conv_id", "turn"))
+    key = F.struct(*place, "role", F.unhex(F.md5("text")).alias("digest"))
+    return messages.select(key.alias("key"), "text")
 
 
-def _quoted_parents(parsed: DataFrame, block_size: int) -> DataFrame:
+def _once(parsed: DataFrame, column: str) -> DataFrame:
+    return parsed.select("key", column).dropDuplicates(["key"])
+
+
+def _quoted_parents(posted: DataFrame, parsed: DataFrame, block_size: int) -> DataFrame:
     """The ``quoted`` parent and the kind of ``link`` of each message that quotations place."""
-    passages = parsed.select("message", F.struct("conv_id").alias("thread"), F.inline("passages"))
-    passages = passages.withColumn("offers", F.col("level") == 0)
+    passages = (
+        posted.withColumn("thread", F.struct("key.conv_id"))
+        .withColumn("may_span", touches_block_end(F.col("thread"), block_size))
+        .join(_once(parsed, "passages"), "key")
+        .select("message", "thread", "may_span", F.inline("passages"))
+        .withColumn("offers", F.col("level") == 0)
+    )
     support = (
-        with_latest_offer(passages, ["thread", "passage"], block_size)
+        with_latest_offer(passages, ["thread", "passage"], block_size, F.col("may_span"))
         .where(~F.col("offers") & F.col("latest").isNotNull())
         .repartition("message")
         .groupBy("message", "level", F.col("latest").alias("quoted"))
@@ -60,14 +78,14 @@ def _quoted_parents(parsed: DataFrame, block_size: int) -> DataFrame:
     return best.withColumnRenamed("reply", "message")
 
 
-def _reply_tree(parsed: DataFrame, block_size: int) -> DataFrame:
+def _reply_tree(posted: DataFrame, parsed: DataFrame, block_size: int) -> DataFrame:
     """Each ``message`` with its ``parent`` and ``link``; both are null where a thread opens."""
-    openers = parsed.groupBy("conv_id").agg(F.min("message").alias("message"))
+    openers = posted.groupBy("key.conv_id").agg(F.min("message").alias("message"))
     is_reply = F.col("opens").isNull()
     return (
-        parsed.select("message")
+        posted.select("message")
         .join(openers.select("message", F.lit(True).alias("opens")), "message", "left")
-        .join(_quoted_parents(parsed, block_size), "message", "left")
+        .join(_quoted_parents(posted, parsed, block_size), "message", "left")
         .select(
             "message",
             F.when(is_reply, F.coalesce("quoted", F.col("message") - 1)).alias("parent"),
@@ -94,12 +112,11 @@ def link_replies(messages: DataFrame, block_size: int = BLOCK_MESSAGES) -> DataF
     conversation. An empty table gives no rows. ``block_size`` bounds a task's work and changes no
     result.
     """
-    distinct = messages.select("conv_id", "turn", "role", "text").distinct()
-    tie = F.xxhash64("role", F.col("role").isNull(), "text")
+    posting_order = nulls_last("key.conv_id", "key.turn", "key.role", "key.digest")
     with workspace(messages.sparkSession, "replies") as space:
-        posted = numbered(distinct, [*nulls_last("conv_id", "turn"), tie], "message", space)
-        parsed = space.table(map_batches(posted, _parse, _PARSED))
-        tree = space.table(_reply_tree(parsed, block_size))
+        parsed = space.table(map_batches(_keyed(messages), _parse, _PARSED))
+        posted = numbered(parsed.select("key").distinct(), posting_order, "message", space)
+        tree = space.table(_reply_tree(posted, parsed, block_size))
         order = space.table(reply_order(tree.select("message", "parent"), block_size, space))
         parents = order.select(F.col("message").alias("answered"), F.col("position").alias("at"))
         placed = (
@@ -107,7 +124,9 @@ def link_replies(messages: DataFrame, block_size: int = BLOCK_MESSAGES) -> DataF
             .transform(lookup_join, parents, "answered")
             .withColumn("reply_to", F.when(F.col("parent").isNotNull(), F.col("at")))
             .join(order, "message")
-            .join(parsed, "message")
+            .join(posted, "message")
+            .join(_once(parsed, "text"), "key")
+            .select("*", "key.*")
             .select("conv_id", "position", "turn", "role", "text", "depth", "reply_to", "link")
         )
         return materialize(placed, "replies")

@@ -7,7 +7,7 @@ summary per block crosses blocks, so one conversation may be a large part of the
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwise.llm.tasks import Batches, Columns, map_batches, whole_groups
@@ -17,15 +17,32 @@ _NONE = -1
 _STOPS = "stop bigint, previous bigint, entered bigint, depth bigint"
 
 
-def with_latest_offer(events: DataFrame, keys: Sequence[str], block_size: int) -> DataFrame:
-    """Add ``latest``: the last earlier ``message`` with the same keys whose ``offers`` is true."""
+def _block(block_size: int) -> Column:
+    return F.floor(F.col("message") / block_size)
+
+
+def touches_block_end(thread: Column, block_size: int) -> Column:
+    """Whether a message's thread is the first or last in its block. No other can go beyond it."""
+    block = Window.partitionBy(_block(block_size))
+    first, last = (pick(thread, "message").over(block) for pick in (F.min_by, F.max_by))
+    return (thread == first) | (thread == last)
+
+
+def with_latest_offer(
+    events: DataFrame, keys: Sequence[str], block_size: int, may_span: Column | bool = True
+) -> DataFrame:
+    """Add ``latest``: the last earlier ``message`` with the same keys whose ``offers`` is true.
+
+    Where ``may_span`` is false, the keys are known to occur in one block only and need no summary.
+    """
     offer = F.when(F.col("offers"), F.col("message"))
-    events = events.withColumn("block", F.floor(F.col("message") / block_size))
+    events = events.withColumn("block", _block(block_size))
     earlier = (Window.unboundedPreceding, -1)
     in_block = Window.partitionBy(*keys, "block").orderBy("message").rangeBetween(*earlier)
     of_blocks = Window.partitionBy(*keys).orderBy("block").rowsBetween(*earlier)
     carried = (
-        events.groupBy(*keys, "block")
+        events.where(F.lit(may_span))
+        .groupBy(*keys, "block")
         .agg(F.max(offer).alias("last"))
         .select(*keys, "block", F.max("last").over(of_blocks).alias("carried"))
         .where(F.col("carried").isNotNull())

@@ -61,6 +61,29 @@ def test_what_counts_as_quoted(text, own, levels):
     assert (kept, [level for level, _, _ in passages]) == (own, levels)
 
 
+@pytest.mark.parametrize(
+    "quoted",
+    [
+        "> DIE STRASSE ist gesperrt!  Nimm den Zug",
+        "> Die Straße ist ge-\n> sperrt. Nimm\u00a0den Zug.",
+        "> „Die Straße“ – ist gesperrt… Ｎimm den *Zug*?",
+    ],
+)
+def test_a_quotation_matches_whatever_its_case_wrapping_and_punctuation(quoted):
+    original = split_message("Die Straße ist gesperrt. Nimm den Zug.")[1]
+    assert len(original) == 2
+    assert split_message(quoted)[1] == [(1, *passage) for _, *passage in original]
+
+
+def test_short_threads_link_alike_inside_and_across_blocks(spark):
+    texts = ["First.", "Second.", "> First.\nThird."]
+    threads = [*range(11), None]
+    rows = [(thread, turn, "user", text) for thread in threads for turn, text in enumerate(texts)]
+    replies = linked(spark, rows * 2, block_size=10).where("turn = 2")
+    found = rows_of(replies.select("conv_id", "reply_to", "link"))
+    assert_rows_equal(found, [(thread, 0, "quote") for thread in threads])
+
+
 @pytest.mark.parametrize("block_size", [7, 1024])
 def test_chains_hubs_and_random_trees_across_blocks(spark, block_size):
     draw = random.Random(0)
