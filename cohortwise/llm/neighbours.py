@@ -21,8 +21,8 @@ from cohortwise.llm.arrays import bounds_of, ranges, run_starts, scramble
 from cohortwise.llm.projection_trees import Forest
 from cohortwise.llm.sampling import lowest_draws
 from cohortwise.llm.tasks import Batches, Columns, groups, map_batches
-from cohortwise.operators.skew import spread_out
-from cohortwise.sources.scratch import materialize, workspace
+from cohortwise.operators.skew import join_dimension, spread_out
+from cohortwise.sources.scratch import Workspace, materialize, workspace
 
 # Leaves are laid end to end and cut into cells of about this many rows, so that small leaves share
 # a cell and a crowded one spreads over many. A task holds one cell at a time.
@@ -224,10 +224,24 @@ def _rerank(dimensions: int, k: int, batches: Batches) -> Iterator[Columns]:
             yield _distance_rows(found)
 
 
-def _contenders(rows: DataFrame, k: int) -> DataFrame:
-    """Of equal vectors, the ``k + 1`` lowest ids: ties go to them, so no other can be returned."""
+def _contenders(rows: DataFrame, k: int, space: Workspace) -> DataFrame:
+    """Of equal vectors, the ``k + 1`` lowest ids: ties go to them, so no other can be returned.
+
+    Hashes are counted first, and only vectors whose hash repeats are ranked.
+    """
+    hashed = rows.withColumn("hash", F.xxhash64("vector"))
+    repeated = space.table(hashed.groupBy("hash").count().where(F.col("count") > 1))
+    counted = join_dimension(hashed, repeated, ["hash"])
     place = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
-    return rows.distinct().withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
+    copies = counted.where(F.col("count").isNotNull()).distinct().withColumn("place", place)
+    lowest = copies.where(F.col("place") <= k + 1).drop("place")
+    return counted.where(F.col("count").isNull()).unionByName(lowest).select(*rows.columns)
+
+
+def _in_visited_leaves(members: DataFrame, searches: DataFrame) -> DataFrame:
+    """The members that some query will meet. At most the forest's leaf numbers are broadcast."""
+    visited = searches.select(F.explode("leaves").alias("leaf")).distinct()
+    return members.join(F.broadcast(visited), "leaf", "semi")
 
 
 def nearest_neighbours(
@@ -252,7 +266,7 @@ def nearest_neighbours(
     forest = index.forest
     queries = _usable(queries).where(F.size("vector") == forest.dimensions)
     with workspace(queries.sparkSession, "neighbours") as space:
-        rows = space.table(_contenders(index.rows, k))
+        rows = space.table(_contenders(index.rows, k, space))
         queries = space.table(queries.distinct())
         trials = _sample(queries, trial_queries, queries.count())
         budget, reached = _calibrate(forest, rows, trials, k, recall)
@@ -265,10 +279,9 @@ def nearest_neighbours(
 
         # Among this many candidates, some tree has given k + 1 different rows.
         search = partial(cells.place_queries, forest, budget, forest.trees * (k + 1))
-        visits = map_batches(members, cells.place_rows, _VISITS).unionByName(
-            map_batches(spread_out(queries, ["vec_id"]), search, _VISITS)
-        )
-        by_cell = spread_out(visits, ["cell"])
+        searches = space.table(map_batches(spread_out(queries, ["vec_id"]), search, _VISITS))
+        candidates = map_batches(_in_visited_leaves(members, searches), cells.place_rows, _VISITS)
+        by_cell = spread_out(candidates.unionByName(searches), ["cell"])
         by_cell = by_cell.sortWithinPartitions("cell", "is_query", F.col("leaves")[0])
         distances = map_batches(by_cell, partial(_rerank, forest.dimensions, k), _DISTANCES)
         found = _ranked(distances, k).withColumn("trial_recall", F.lit(reached))
