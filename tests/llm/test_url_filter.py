@@ -1,6 +1,6 @@
 """URL rules and aliases. All pages are made up for the tests."""
 
-from urllib.parse import urljoin
+from urllib.parse import urljoin, urlsplit
 
 from pyspark.sql import functions as F
 
@@ -8,7 +8,7 @@ from cohortwise.llm import queries, settings, web_links
 from cohortwise.llm.tables import CORPUS_TABLES
 from cohortwise.llm.url_filter import judge_urls, rule_table
 from cohortwise.sources.tables import small_table
-from tests.llm.corpus import read_rows, with_clashes
+from tests.llm.corpus import components_of, read_rows, with_clashes
 from tests.support import assert_rows_equal, rows_of
 
 
@@ -103,3 +103,38 @@ def test_query_judges_every_page_without_python(spark, small_dir):
     result = queries.url_verdicts(spark, small_dir)
     assert result.count() == len(read_rows(small_dir, "pages"))
     assert "Python" not in result._jdf.queryExecution().executedPlan().toString()
+
+
+def address(url):
+    parts = urlsplit(url)
+    return parts.netloc.lower() + (parts.path or "/") + (parts.query and f"?{parts.query}")
+
+
+def ruling(url):
+    """The verdict of the longest production rule that fits, if any does."""
+    parts, fitting = urlsplit(url), [(0, None)]
+    for verdict, rule in settings.URL_RULES:
+        host, prefix = rule.split("/", 1)
+        if f".{parts.netloc.lower()}".endswith(f".{host}") and parts.path.startswith(f"/{prefix}"):
+            fitting.append((len(rule), verdict))
+    return max(fitting)[1]
+
+
+def test_a_redirect_log_with_a_hub_and_chains_equals_brute_force(spark, medium_dir):
+    pages = [row[:2] for row in read_rows(medium_dir, "pages")]
+    # A made-up log: a third of the pages lead to one hub, the others in pairs down short chains.
+    log = [(url, "http://parked.test/") for n, url in pages if n % 3 == 0]
+    for n, url in pages:
+        if n % 3:
+            hops = [url, *(f"http://hop{hop}.test/{n // 3}" for hop in range(4))]
+            log += zip(hops, hops[1:])
+    edges = [(address(url), address(target)) for url, target in log]
+    component = components_of({end for edge in edges for end in edge}, edges)
+    blocked = {lowest for node, lowest in component.items() if ruling(f"//{node}") == "block"}
+    expected = [
+        (n, ruling(url) or ("block" if component[address(url)] in blocked else "allow"))
+        for n, url in pages
+    ]
+    found = judged(spark, [(*page, None) for page in pages], redirects=log)
+    assert_rows_equal([(row[0], row[4]) for row in found], expected)
+    assert {row[4] for row in found if row[3] is None} == {"allow", "block"}
