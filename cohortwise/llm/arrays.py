@@ -58,3 +58,15 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> 31)
+
+
+def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each stretch of values as one binary value, which Spark moves much faster than an array."""
+    buffers = (bounds * values.itemsize).astype(np.int32), np.ascontiguousarray(values)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *map(pa.py_buffer, buffers)])
+
+
+def unpack(packed: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values and the bounds that were given to ``pack``."""
+    data, bounds = text_bytes(packed)
+    return data.view(dtype), bounds // np.dtype(dtype).itemsize

@@ -6,6 +6,8 @@ text, split at ASCII white space with A-Z lower-cased, and then one end token.
 Every word has a class. A frequent word is an item of the clustering by itself. A rare word has too
 few contexts to be placed alone, so it forms one item with the other rare and the unseen words that
 end like it. Emission probabilities use the exact count of every word, however rare.
+
+Tasks hold a lexicon of the commonest words. All others get their item, class and count by a join.
 """
 
 from collections.abc import Iterator
@@ -15,14 +17,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.llm import exchange
-from cohortwise.llm.arrays import bounds_of, owners, split_words, text_bytes
+from cohortwise.llm.arrays import bounds_of, owners, pack, split_words, text_bytes, unpack
 from cohortwise.llm.tasks import Batches, Columns, map_batches, text_chunks
 from cohortwise.operators.skew import lookup_join
-from cohortwise.sources.scratch import materialize, workspace
+from cohortwise.sources.scratch import Workspace, materialize, workspace
+from cohortwise.sources.tables import small_table
 
 # No word is empty, so the empty text can stand for the end token.
 _END = ""
@@ -35,7 +38,9 @@ _FIRST_WORD_ITEM = 1 + _ENDINGS
 
 _LONGEST_LEXICON_WORD = 64
 _COUNTING_BYTES = 2**23
-_BIGRAMS_PER_COUNT = 2**21
+
+# A patch is an unlisted word's place among those of its text times this, plus its item or class.
+_PATCH_STEP = 2**32
 
 
 @dataclass(frozen=True)
@@ -48,7 +53,7 @@ class Lexicon:
 
     @property
     def items(self) -> int:
-        """The number of items to cluster."""
+        """The number of items up to the last of these words. Other frequent words follow."""
         return _FIRST_WORD_ITEM + self.frequent
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +65,10 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A trained model. ``vocabulary``, the count ``n`` of every ``word``, stays distributed."""
+    """A trained model. ``classes`` has those of the lexicon's items only.
+
+    ``vocabulary`` stays distributed: each ``word``, its count ``n`` and, if frequent, ``class``.
+    """
 
     vocabulary: DataFrame
     lexicon: Lexicon
@@ -86,9 +94,44 @@ def _words(chunk: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
     return words.values, words.offsets.to_numpy()
 
 
-def _item_sequence(items: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The items of consecutive texts. The end token of one is the context that starts the next."""
-    return np.insert(items, bounds, _END_ITEM)
+def _sequence(values: np.ndarray, bounds: np.ndarray, end: int) -> np.ndarray:
+    """The values of consecutive texts. The ``end`` of one is the context that starts the next."""
+    return np.insert(values, bounds, end)
+
+
+_DRAFT = "draft binary, unlisted array<string>"
+
+
+def _draft(words: pa.Array, bounds: np.ndarray, listed: np.ndarray, values: np.ndarray) -> Columns:
+    """Each text's items or classes. An unlisted word has that of its ending, bits inverted."""
+    return {
+        "draft": pack(np.where(listed, values, ~values), bounds),
+        "unlisted": pa.ListArray.from_arrays(bounds_of(~listed)[bounds], words.filter(~listed)),
+    }
+
+
+def _look_up_unlisted(
+    drafts: DataFrame, words: DataFrame, value: str, *totals: Column
+) -> DataFrame:
+    """Per ``row``, ``patches`` with any ``value`` that its unlisted words have, and ``totals``."""
+    patch = F.col("place").cast("long") * _PATCH_STEP + F.col(value)
+    return (
+        drafts.select("row", F.posexplode("unlisted").alias("place", "word"))
+        .transform(lookup_join, words, "word")
+        .repartition("row")
+        .groupBy("row")
+        .agg(F.collect_list(patch).alias("patches"), *totals)
+    )
+
+
+def _patched(batch: pa.RecordBatch, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The final values of a batch of drafts with patches, and the bounds of each text in them."""
+    draft, bounds = unpack(batch["draft"], dtype)
+    unlisted, values = np.flatnonzero(draft < 0), np.maximum(draft, ~draft)
+    place, value = np.divmod(batch["patches"].flatten().to_numpy(), _PATCH_STEP)
+    lengths = batch["patches"].value_lengths().fill_null(0).to_numpy()
+    values[unlisted[np.repeat(np.searchsorted(unlisted, bounds[:-1]), lengths) + place]] = value
+    return values, bounds
 
 
 def _count_words(batches: Batches) -> Iterator[Columns]:
@@ -98,49 +141,80 @@ def _count_words(batches: Batches) -> Iterator[Columns]:
         yield {"word": [_END], "n": [len(chunk)]}
 
 
-def _count_contexts(lexicon: Lexicon, batches: Batches) -> Iterator[Columns]:
-    pending = np.empty(0, np.int64)
+def _draft_items(lexicon: Lexicon, batches: Batches) -> Iterator[Columns]:
     for chunk in text_chunks(batches):
         words, bounds = _words(chunk)
-        items = _item_sequence(lexicon.look_up(words)[0], bounds).astype(np.int64)
-        pending = np.append(pending, items[:-1] * lexicon.items + items[1:])
-        if len(pending) >= _BIGRAMS_PER_COUNT:
-            yield from exchange.context_rows(pending, lexicon.items)
-            pending = pending[:0]
-    yield from exchange.context_rows(pending, lexicon.items)
+        items, counts = lexicon.look_up(words)
+        yield _draft(words, bounds, counts > 0, items.astype(np.int32))
+
 
+def _count_successors(items: int, batches: Batches) -> Iterator[Columns]:
+    sequences = (_sequence(*_patched(batch, np.int32), _END_ITEM) for batch in batches)
+    return exchange.successor_rows(sequences, items)
 
-def _count_types(lexicon: Lexicon, batches: Batches) -> np.ndarray:
-    types = np.zeros(lexicon.items)
+
+def _count_endings(batches: Batches) -> np.ndarray:
+    types = np.zeros(_FIRST_WORD_ITEM)
     for batch in batches:
-        types += np.bincount(lexicon.look_up(batch["word"])[0], minlength=lexicon.items)
+        types += np.bincount(_ending_items(batch["word"]), minlength=_FIRST_WORD_ITEM)
     return types
 
 
-def _lexicon(vocabulary: DataFrame, least_count: float, least_item_count: float) -> Lexicon:
-    listed = F.octet_length("word").between(1, _LONGEST_LEXICON_WORD)
-    common = vocabulary.where(listed & (F.col("n") >= min(least_count, least_item_count)))
+def _fits_lexicon() -> Column:
+    return F.octet_length("word").between(1, _LONGEST_LEXICON_WORD)
+
+
+def _lexicon(vocabulary: DataFrame, least_count: float, frequent_count: int) -> Lexicon:
+    common = vocabulary.where(_fits_lexicon() & (F.col("n") >= least_count))
     common = common.toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     counts = common["n"].to_numpy()
-    return Lexicon(common["word"].combine_chunks(), counts, int((counts >= least_item_count).sum()))
+    return Lexicon(common["word"].combine_chunks(), counts, int((counts >= frequent_count).sum()))
+
+
+def _number_items(frequent: DataFrame, space: Workspace) -> tuple[DataFrame, int]:
+    """The words with their ``item``, first the lexicon's in its order, and the number of items."""
+    ordered = frequent.orderBy(_fits_lexicon().desc(), F.desc("n"), "word")
+    marks = {"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    ordered = space.table(ordered.withColumns(marks))
+    parts = ordered.groupBy("part").agg(F.min("serial"), F.count("*")).collect()
+    shifts, items = [], _FIRST_WORD_ITEM
+    for part, first, count in sorted(parts):
+        shifts.append((part, items - first))
+        items += count
+    shifts = small_table(frequent.sparkSession, shifts, "part int, shift bigint")
+    item = (F.col("serial") + F.col("shift")).cast("int").alias("item")
+    return ordered.join(F.broadcast(shifts), "part").select("word", "n", item), items
+
+
+def _successors(
+    texts: DataFrame, lexicon: Lexicon, numbered: DataFrame, items: int, space: Workspace
+) -> DataFrame:
+    """A table in ``space`` of how often each item follows each other one."""
+    with workspace(texts.sparkSession, "drafts") as passing:
+        drafts = map_batches(texts, partial(_draft_items, lexicon), _DRAFT)
+        drafts = passing.table(drafts.withColumn("row", F.monotonically_increasing_id()))
+        unlisted = numbered.where(F.col("item") >= lexicon.items)
+        patches = passing.table(_look_up_unlisted(drafts, unlisted, "item"))
+        patched = drafts.join(patches, "row", "left").select("draft", "patches")
+        counted = map_batches(patched, partial(_count_successors, items), exchange.PARTIAL_COUNTS)
+        return space.table(exchange.merge_contexts(counted))
 
 
 def train_class_model(
     documents: DataFrame,
     classes: int = 64,
     sweeps: int = 4,
-    frequent_share: float = 1e-5,
     frequent_count: int = 10,
     smoothing: float = 0.1,
     lexicon_share: float = 1e-6,
 ) -> ClassModel:
     """Learn a model from the whole ``text`` of every row.
 
-    A word is frequent if it makes up ``frequent_share`` of the tokens, occurs ``frequent_count``
-    times and has at most 64 bytes. ``smoothing`` is added to every word's count, and one unseen
-    word per ending gets as much; transitions are smoothed towards the classes' frequencies.
-    ``lexicon_share`` changes no result: tasks hold the counts of words with that share, and join
-    the others. No more than 1 / share words can have a share, which bounds what is collected.
+    A word is frequent if it occurs ``frequent_count`` times, however long it is and however large
+    the input. ``smoothing`` is added to every word's count, and one unseen word per ending gets as
+    much; transitions are smoothed towards the classes' frequencies. ``lexicon_share`` changes no
+    result: tasks hold the counts and classes of words with that share of the tokens, and join the
+    others. No more than 1 / share words can have a share, which bounds what is collected.
 
     A null or empty text is just an end token, and repeated rows count each time. Without rows,
     every ending and the end token are equally likely. Other columns are ignored.
@@ -151,16 +225,23 @@ def train_class_model(
         vocabulary = materialize(counts.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
         ends = F.sum(F.when(F.col("word") == _END, F.col("n")))
         rows, tokens, types = vocabulary.agg(ends, F.sum("n"), F.count("n")).fillna(0).first()
-        least_item_count = max(frequent_count, tokens * frequent_share)
-        lexicon = _lexicon(vocabulary, tokens * lexicon_share, least_item_count)
-        counted = map_batches(texts, partial(_count_contexts, lexicon), exchange.CONTEXTS)
-        contexts = space.table(exchange.merge_contexts(counted, lexicon.items))
-        assigned, bigrams = exchange.exchange_clustering(contexts, lexicon.items, classes, sweeps)
-
-    words = vocabulary.where(F.col("word") != _END).select("word")
-    outcomes = exchange.summed(words, partial(_count_types, lexicon), lexicon.items)
-    outcomes[:_FIRST_WORD_ITEM] += 1
-    masses = bigrams.sum(axis=0) + smoothing * np.bincount(assigned, outcomes, classes)
+        lexicon = _lexicon(vocabulary, tokens * lexicon_share, frequent_count)
+        is_frequent = (F.col("word") != _END) & (F.col("n") >= frequent_count)
+        numbered, items = _number_items(vocabulary.where(is_frequent), space)
+        successors = _successors(texts, lexicon, numbered, items, space)
+        placed, bigrams = exchange.exchange_clustering(successors, items, classes, sweeps)
+        frequent = materialize(numbered.join(placed, "item").drop("item"), "word-classes")
+
+    listed = placed.where(F.col("item") < lexicon.items).toArrow().sort_by("item")
+    assigned = listed["class"].to_numpy()
+    others = vocabulary.where(~is_frequent)
+    vocabulary = frequent.unionByName(others, allowMissingColumns=True)
+    rare = others.where(F.col("word") != _END).select("word")
+    per_ending = 1 + exchange.summed(rare, _count_endings, _FIRST_WORD_ITEM)
+    outcomes = np.bincount(assigned[:_FIRST_WORD_ITEM], per_ending, classes)
+    for word_class, count in frequent.groupBy("class").count().collect():
+        outcomes[word_class] += count
+    masses = bigrams.sum(axis=0) + smoothing * outcomes
     smoothed = bigrams + classes * masses / masses.sum()
     transitions = smoothed / smoothed.sum(axis=1, keepdims=True)
     return ClassModel(
@@ -168,25 +249,17 @@ def train_class_model(
     )
 
 
-_PARTIAL_SCORES = (
-    "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, log_classes double, "
-    "unlisted array<string>"
-)
+_PARTIAL_SCORES = f"doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, {_DRAFT}"
+_SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, log_classes double"
 
 
 def _score_with_lexicon(
-    lexicon: Lexicon,
-    classes: np.ndarray,
-    steps: np.ndarray,
-    smoothing: float,
-    end_count: int,
-    batches: Batches,
+    lexicon: Lexicon, classes: np.ndarray, smoothing: float, end_count: int, batches: Batches
 ) -> Iterator[Columns]:
-    """Everything about a text's score but the counts of the words that the lexicon lacks."""
+    """A text's counts and classes, but for those of the words that the lexicon lacks."""
     for chunk in text_chunks(batches):
         words, bounds = _words(chunk)
         items, counts = lexicon.look_up(words)
-        path = classes[_item_sequence(items, bounds)]
         listed, n_words = counts > 0, np.diff(bounds)
         text_of_listed = owners(bounds)[listed]
         n_listed = np.bincount(text_of_listed, minlength=len(chunk))
@@ -196,10 +269,17 @@ def _score_with_lexicon(
             "n_tokens": n_words + 1,
             "n_known": n_listed + (end_count > 0),
             "log_counts": log_counts + np.log10(end_count + smoothing),
-            "log_classes": np.add.reduceat(steps[path[:-1], path[1:]], bounds_of(n_words + 1)[:-1]),
-            "unlisted": pa.ListArray.from_arrays(
-                bounds_of(n_words - n_listed), words.filter(~listed)
-            ),
+            **_draft(words, bounds, listed, classes[items]),
+        }
+
+
+def _score_classes(steps: np.ndarray, end_class: np.integer, batches: Batches) -> Iterator[Columns]:
+    for batch in batches:
+        classes, bounds = _patched(batch, end_class.dtype)
+        path, starts = _sequence(classes, bounds, end_class), bounds_of(np.diff(bounds) + 1)[:-1]
+        yield {
+            **{name: batch[name] for name in ("doc_id", "n_tokens", "n_known", "log_counts")},
+            "log_classes": np.add.reduceat(steps[path[:-1], path[1:]], starts),
         }
 
 
@@ -216,9 +296,8 @@ def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
     used = model.class_masses > 0
     steps = np.zeros_like(model.transitions)
     steps[:, used] = np.log10(model.transitions[:, used] / model.class_masses[used])
-    score = partial(
-        _score_with_lexicon, model.lexicon, model.classes, steps, smoothing, model.documents
-    )
+    classes = model.classes.astype(np.min_scalar_type(-len(steps)))
+    score = partial(_score_with_lexicon, model.lexicon, classes, smoothing, model.documents)
     scored = map_batches(documents.select("doc_id", "text"), score, _PARTIAL_SCORES)
     scored = materialize(
         scored.withColumns(
@@ -226,22 +305,24 @@ def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
         ),
         "partial-scores",
     )
-    rare = (
-        scored.select("row", F.explode("unlisted").alias("word"))
-        .transform(lookup_join, model.vocabulary, "word")
-        .groupBy("row")
-        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") / smoothing + 1)).alias("lift"))
-    )
+    lift = F.sum(F.log10(F.col("n") / smoothing + 1)).alias("lift")
+    rare = _look_up_unlisted(scored, model.vocabulary, "class", F.count("*").alias("n_rare"), lift)
     as_unseen = F.col("n_unlisted") * float(np.log10(smoothing))
     log_counts = F.col("log_counts") + as_unseen + F.coalesce("lift", F.lit(0.0))
+    n_known = F.col("n_known") + F.coalesce("n_rare", F.lit(0))
+    patched = (
+        scored.join(rare, "row", "left")
+        .withColumns({"n_known": n_known, "log_counts": log_counts})
+        .select("doc_id", "n_tokens", "n_known", "log_counts", "draft", "patches")
+    )
     log_total = float(np.log10(model.tokens + smoothing * (model.types + 1)))
-    log_probability = log_counts + F.col("log_classes")
-    return scored.join(rare, "row", "left").select(
+    log_probability = F.col("log_counts") + F.col("log_classes")
+    return map_batches(patched, partial(_score_classes, steps, classes[_END_ITEM]), _SCORES).select(
         "doc_id",
         "n_tokens",
-        (F.col("n_known") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+        "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
+        (F.col("log_counts") - F.col("n_tokens") * log_total).alias("base_score"),
         log_probability.alias("score"),
         F.pow(10.0, -log_probability / F.col("n_tokens")).alias("perplexity"),
     )

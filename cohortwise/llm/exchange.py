@@ -3,9 +3,14 @@
 The objective is that of Brown et al. (1992) and the moves are those of Kneser and Ney (1993). As
 in Uszkoreit and Brants (2008), tasks decide moves in parallel against the same counts, and only a
 part of the items may move before the counts are taken again.
+
+An item's contexts, its class and its profile (how often each class is its neighbour) are rows of
+distributed tables. Only the class bigram counts are collected, so there may be any number of items.
 """
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack
 from functools import partial
 
 import numpy as np
@@ -13,60 +18,163 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.llm.arrays import owners, run_starts
+from cohortwise.llm.arrays import owners, pack, run_starts, unpack
 from cohortwise.llm.tasks import Batches, Columns, groups, map_batches
+from cohortwise.operators.skew import BROADCAST_KEYS
+from cohortwise.sources.scratch import materialize, workspace
+
+# Counts are packed cells, whose key has an item in its high half and a column in its low half.
+# A context's column is twice the neighbouring item, plus one if the neighbour comes first.
+# A profile's columns are the classes that follow, those that precede, and the item after itself.
+_CELL = np.dtype([("key", np.int64), ("n", np.int64)])
+_COLUMN_BITS = 32
+
+# Cells are shuffled in blocks of items, as a row per item would hold only a few of them.
+PARTIAL_COUNTS = "block int, cells binary"
+_BLOCK_ITEMS = 1024
+_LEAST_BLOCKS = 1024
 
-# A context is twice a neighbouring item, plus one if the neighbour comes first.
-CONTEXTS = "item int, contexts array<int>, counts array<bigint>"
+# These bound a task's memory and change no result.
+_TASK_CELLS = 2**20
+_ROW_CELLS = 256
 
 # A move must gain this share of the bigram count, which rounding errors alone never do.
 _LEAST_GAIN = 1e-12
 
 
-def context_rows(pairs: np.ndarray, items: int) -> Iterator[Columns]:
-    """Count bigrams, each given as ``first * items + second``, into rows of ``CONTEXTS``."""
-    pairs, counts = np.unique(pairs, return_counts=True)
-    first, second = np.divmod(pairs, items)
-    for item, contexts in ((first, 2 * second), (second, 2 * first + 1)):
-        order = np.argsort(item, kind="stable")
-        starts = np.flatnonzero(run_starts(item[order]))
-        bounds = np.append(starts, len(order))
-        yield {
-            "item": item[order[starts]],
-            "contexts": pa.ListArray.from_arrays(bounds, contexts[order].astype(np.int32)),
-            "counts": pa.ListArray.from_arrays(bounds, counts[order]),
-        }
+def _cells(items: np.ndarray, columns: np.ndarray | int, counts: np.ndarray | int) -> np.ndarray:
+    cells = np.empty(len(items), _CELL)
+    cells["key"], cells["n"] = items.astype(np.int64) << _COLUMN_BITS | columns, counts
+    return cells
+
+
+def _fields(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return cells["key"] >> _COLUMN_BITS, cells["key"] & (2**_COLUMN_BITS - 1), cells["n"]
+
+
+def _added(parts: list[np.ndarray]) -> np.ndarray:
+    """One cell for each key whose counts do not cancel out, in the order of the keys."""
+    keys, counts = (np.concatenate([part[name] for part in parts]) for name in _CELL.names)
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(run_starts(keys))
+    cells = np.empty(len(starts), _CELL)
+    cells["key"], cells["n"] = keys[starts], np.add.reduceat(counts[order], starts)
+    return cells.compress(cells["n"] != 0)
+
+
+def _blocks(items: int) -> int:
+    return max(_LEAST_BLOCKS, math.ceil(items / _BLOCK_ITEMS))
+
+
+def _partial_counts(parts: Iterable[np.ndarray], items: int) -> Iterator[Columns]:
+    """Add up a stream of cells, as many at a time as a task may hold, to ``PARTIAL_COUNTS``."""
+
+    def rows(cells: np.ndarray) -> Columns:
+        block = (_fields(cells)[0] % _blocks(items)).astype(np.min_scalar_type(_blocks(items)))
+        order = np.argsort(block, kind="stable")
+        starts = np.flatnonzero(run_starts(block[order]))
+        packed = pack(cells.take(order), np.append(starts, len(order)))
+        return {"block": block[order[starts]].astype(np.int32), "cells": packed}
+
+    pending = []
+    for part in parts:
+        pending.append(part)
+        if sum(map(len, pending)) >= _TASK_CELLS:
+            yield rows(_added(pending))
+            pending = []
+    if pending:
+        yield rows(_added(pending))
+
+
+def _item_rows(cells: np.ndarray, row_cells: int | None = None) -> Columns:
+    """Ordered cells as a row per item, or as several if that keeps each within ``row_cells``."""
+    items = _fields(cells)[0]
+    is_start = run_starts(items)
+    if row_cells:
+        is_start[::row_cells] = True
+    starts = np.flatnonzero(is_start)
+    return {"item": items[starts], "cells": pack(cells, np.append(starts, len(cells)))}
+
+
+def _by_block(partial_counts: DataFrame) -> DataFrame:
+    return partial_counts.repartition("block").sortWithinPartitions("block")
+
+
+def successor_rows(sequences: Iterable[np.ndarray], items: int) -> Iterator[Columns]:
+    """Count which item follows which within each sequence, into rows of ``PARTIAL_COUNTS``."""
+    pairs = (_cells(run[:-1], 2 * run[1:].astype(np.int64), 1) for run in sequences)
+    return _partial_counts(pairs, items)
+
+
+def _predecessor_rows(items: int, successors: Batches) -> Iterator[Columns]:
+    fields = (_fields(unpack(batch["cells"], _CELL)[0]) for batch in successors)
+    pairs = (_cells(context >> 1, 2 * item + 1, n) for item, context, n in fields)
+    return _partial_counts(pairs, items)
 
 
-def merge_contexts(partial_counts: DataFrame, items: int) -> DataFrame:
-    """Add up rows of ``CONTEXTS`` to one per item. A task holds one item's totals at a time."""
+def merge_contexts(partial_counts: DataFrame) -> DataFrame:
+    """Add up ``PARTIAL_COUNTS`` of contexts. An item with many of them has several rows."""
 
     def merge(batches: Batches) -> Iterator[Columns]:
-        for item, parts in groups(batches, "item"):
-            totals = np.zeros(2 * items, np.int64)
+        for _, parts in groups(batches, "block"):
+            cells = np.empty(0, _CELL)
             for part in parts:
-                np.add.at(totals, part["contexts"].flatten(), part["counts"].flatten().to_numpy())
-            seen = np.flatnonzero(totals)
-            yield {"item": [item], "contexts": [seen.astype(np.int32)], "counts": [totals[seen]]}
+                if len(cells) >= _TASK_CELLS:
+                    yield _item_rows(cells, _ROW_CELLS)
+                    cells = cells[:0]
+                cells = _added([cells, unpack(part["cells"], _CELL)[0]])
+            yield _item_rows(cells, _ROW_CELLS)
 
-    by_item = partial_counts.repartition("item").sortWithinPartitions("item")
-    return map_batches(by_item, merge, CONTEXTS)
+    return map_batches(_by_block(partial_counts), merge, "item int, cells binary")
 
 
-def _profiles(
-    batches: Batches, classes: np.ndarray, size: int
-) -> Iterator[tuple[int, np.ndarray, np.ndarray, float]]:
-    """Per item: how often each class follows it, precedes it, and how often it follows itself."""
+def _merge_profiles(batches: Batches) -> Iterator[Columns]:
+    for _, parts in groups(batches, "block"):
+        cells = np.empty(0, _CELL)
+        for part in parts:
+            cells = _added([cells, unpack(part["cells"], _CELL)[0]])
+        yield _item_rows(cells)
+
+
+def _profile_changes(size: int, batches: Batches) -> Iterator[np.ndarray]:
+    """What the neighbours' profiles gain and lose as items enter a class, leaving any ``home``."""
     for batch in batches:
-        items, row = batch["item"].to_numpy(), owners(batch["contexts"].offsets.to_numpy())
-        contexts, counts = (batch[name].flatten().to_numpy() for name in ("contexts", "counts"))
-        cells = (2 * row + (contexts & 1)) * size + classes[contexts >> 1]
-        sides = np.bincount(cells, counts, 2 * size * len(items)).reshape(-1, 2, size)
-        doubled = np.bincount(row, counts * (contexts == 2 * items[row]), len(items))
-        yield from zip(items.tolist(), sides[:, 0], sides[:, 1], doubled, strict=True)
+        cells, bounds = unpack(batch["cells"], _CELL)
+        item, context, n = _fields(cells)
+        neighbour, side, lengths = context >> 1, (1 - (context & 1)) * size, np.diff(bounds)
+        yield _cells(neighbour, side + np.repeat(batch["class"].to_numpy(), lengths), n)
+        if "home" in batch.schema.names:
+            yield _cells(neighbour, side + np.repeat(batch["home"].to_numpy(), lengths), -n)
+        else:
+            doubled = context == 2 * item
+            yield _cells(item[doubled], 2 * size, n[doubled])
+
+
+def _profiles_after(
+    entering: DataFrame, profiles: DataFrame | None, items: int, size: int
+) -> DataFrame:
+    """One profile per item, once the items whose contexts are ``entering`` are in their class."""
+
+    def changes(batches: Batches) -> Iterator[Columns]:
+        return _partial_counts(_profile_changes(size, batches), items)
+
+    counts = map_batches(entering, changes, PARTIAL_COUNTS)
+    if profiles is not None:
+        block = (F.col("item") % _blocks(items)).alias("block")
+        counts = counts.unionByName(profiles.select(block, "cells"))
+    return map_batches(_by_block(counts), _merge_profiles, "item int, cells binary")
+
+
+def _profiles(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per item: how often each class follows it, precedes it, and how often it follows itself."""
+    cells, bounds = unpack(batch["cells"], _CELL)
+    dense = np.zeros((len(batch), 2 * size + 1))
+    dense[owners(bounds), _fields(cells)[1]] = cells["n"]
+    return dense[:, :size], dense[:, size:-1], dense[:, -1]
 
 
-def summed(rows: DataFrame, function: partial, length: int) -> np.ndarray:
+def summed(rows: DataFrame, function: Callable[[Batches], np.ndarray], length: int) -> np.ndarray:
     """The sum of the vectors of ``length`` that ``function`` makes of each partition's batches."""
 
     def cells(batches: Batches) -> Iterable[Columns]:
@@ -78,70 +186,115 @@ def summed(rows: DataFrame, function: partial, length: int) -> np.ndarray:
     return np.bincount(totals["cell"].to_numpy(), totals["n"].to_numpy(), length).astype(float)
 
 
-def _count_class_bigrams(classes: np.ndarray, size: int, batches: Batches) -> np.ndarray:
-    bigrams = np.zeros((size, size))
-    for item, following, _, _ in _profiles(batches, classes, size):
-        bigrams[classes[item]] += following
-    return bigrams.ravel()
+def _count_class_bigrams(size: int, batches: Batches) -> np.ndarray:
+    bigrams = np.zeros(size * size)
+    for batch in batches:
+        cells, bounds = unpack(batch["cells"], _CELL)
+        _, column, n = _fields(cells)
+        pair = np.repeat(batch["class"].to_numpy(), np.diff(bounds)) * size + column
+        bigrams += np.bincount(pair[column < size], n[column < size], size * size)
+    return bigrams
 
 
-def class_bigrams(contexts: DataFrame, classes: np.ndarray, size: int) -> np.ndarray:
+def class_bigrams(profiles: DataFrame, size: int) -> np.ndarray:
     """How often each class (row) is followed by each class (column)."""
-    count = partial(_count_class_bigrams, classes, size)
-    return summed(contexts, count, size * size).reshape(size, size)
+    return summed(profiles, partial(_count_class_bigrams, size), size * size).reshape(size, size)
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
+def _rise(counts: np.ndarray, more: np.ndarray) -> np.ndarray:
+    return _n_log_n(counts + more) - _n_log_n(counts)
+
+
 def move_gains(
-    bigrams: np.ndarray, home: int, following: np.ndarray, preceding: np.ndarray, doubled: float
+    bigrams: np.ndarray,
+    home: np.ndarray | int,
+    following: np.ndarray,
+    preceding: np.ndarray,
+    doubled: np.ndarray | float,
 ) -> np.ndarray:
-    """The change in log likelihood if one item moves from class ``home`` to each class."""
-    count, at_home = following.sum(), np.arange(len(bigrams)) == home
+    """The change in log likelihood if an item alone moves from class ``home`` to each class.
+
+    Given a row for each of several items, it returns a row for each.
+    """
+    shape, home, doubled = following.shape, np.atleast_1d(home), np.reshape(doubled, (-1, 1))
+    at_home = np.arange(len(bigrams)) == home[:, None]
+    count = following.sum(axis=-1).reshape(-1, 1)
     following, preceding = following - doubled * at_home, preceding - doubled * at_home
-    rest = bigrams.copy()
-    rest[home] -= following + doubled * at_home
-    rest[:, home] -= preceding
-    before = _n_log_n(rest)
-    cells = _n_log_n(rest + following) - before + _n_log_n(rest.T + preceding) - before.T
-    within = _n_log_n(rest.diagonal() + following + preceding + doubled) - before.diagonal()
-    np.fill_diagonal(cells, within)
-    totals = bigrams.sum(axis=1) - count * at_home
-    gains = cells.sum(axis=1) - 2 * (_n_log_n(totals + count) - _n_log_n(totals))
-    return gains - gains[home]
-
-
-def _best_moves(classes: np.ndarray, bigrams: np.ndarray, batches: Batches) -> Iterable[Columns]:
-    moves, worthwhile = {}, _LEAST_GAIN * bigrams.sum()
-    for item, *profile in _profiles(batches, classes, len(bigrams)):
-        gains = move_gains(bigrams, classes[item], *profile)
-        if gains.max() > worthwhile:
-            moves[item] = int(gains.argmax())
-    return [{"item": list(moves), "target": list(moves.values())}]
+
+    within = following + preceding + doubled
+    gains = _rise(bigrams.diagonal() - within * at_home, within)
+    gains -= 2 * _rise(bigrams.sum(axis=1) - count * at_home, count)
+    for pairs, near, far in ((bigrams, following, preceding), (bigrams.T, preceding, following)):
+        # Only the pairs with the home class hold counts of the item itself.
+        staying = (_rise(pairs[home] - near, near) * ~at_home).sum(axis=1, keepdims=True)
+        leaving = _rise(pairs.T[home] - far, near[at_home][:, None])
+        # Most items have few neighbours and the same small counts, so each rise is taken once.
+        for other, counts in enumerate((near * ~at_home).T):
+            rows = np.flatnonzero(counts)
+            distinct, which = np.unique(counts[rows], return_inverse=True)
+            rises = _rise(pairs[:, other], distinct[:, None])
+            rises[:, other] = 0
+            leaving[rows] += rises[which]
+        gains += np.where(at_home, staying, leaving)
+    return (gains - gains[at_home][:, None]).reshape(shape)
+
+
+def _best_moves(bigrams: np.ndarray, batches: Batches) -> Iterator[Columns]:
+    size, worthwhile = len(bigrams), _LEAST_GAIN * bigrams.sum()
+    step = math.ceil(_TASK_CELLS / (8 * size))
+    for batch in (whole[at : at + step] for whole in batches for at in range(0, len(whole), step)):
+        movable = np.flatnonzero(batch["movable"].to_numpy(zero_copy_only=False))
+        classes = batch["class"].to_numpy().copy()
+        gains = move_gains(bigrams, classes[movable], *_profiles(batch.take(movable), size))
+        better = gains.max(axis=1) > worthwhile
+        classes[movable[better]] = gains.argmax(axis=1)[better]
+        yield {"item": batch["item"], "home": batch["class"], "class": classes}
+
+
+def _join_items(rows: DataFrame, per_item: DataFrame, count: int) -> DataFrame:
+    return rows.join(F.broadcast(per_item) if count <= BROADCAST_KEYS else per_item, "item")
 
 
 def exchange_clustering(
-    contexts: DataFrame, items: int, size: int, sweeps: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each item among ``size`` classes, and the class bigram counts that result.
+    successors: DataFrame, items: int, size: int, sweeps: int
+) -> tuple[DataFrame, np.ndarray]:
+    """The ``class`` of each ``item`` among ``size`` classes, and the class bigram counts.
 
     In a sweep, one half of the items and then the other move to their best class. The result does
-    not depend on how ``contexts`` is partitioned.
+    not depend on how ``successors``, the merged ``successor_rows``, is partitioned.
     """
-    classes = np.arange(items) % size
-    bigrams = class_bigrams(contexts, classes, size)
-    for sweep in range(sweeps):
-        before = classes
-        for half in range(2):
-            movable = contexts.where(F.pmod(F.hash("item", F.lit(sweep)), 2) == half)
-            choose = partial(_best_moves, classes, bigrams)
-            moves = map_batches(movable, choose, "item int, target int").toArrow()
-            if len(moves):
-                classes = classes.copy()
-                classes[moves["item"].to_numpy()] = moves["target"].to_numpy()
-                bigrams = class_bigrams(contexts, classes, size)
-        if classes is before:
-            break
-    return classes, bigrams
+    spark, first_class = successors.sparkSession, F.col("item") % size
+    with workspace(spark, "exchange") as lasting, ExitStack() as latest:
+        mirrored = map_batches(successors, partial(_predecessor_rows, items), PARTIAL_COUNTS)
+        contexts = successors.unionByName(lasting.table(merge_contexts(mirrored)))
+        space = latest.enter_context(workspace(spark, "profiles"))
+        profiles = _profiles_after(contexts.withColumn("class", first_class), None, items, size)
+        profiles = space.table(profiles.withColumn("class", first_class))
+        bigrams = class_bigrams(profiles, size)
+        for sweep in range(sweeps):
+            before = profiles
+            for half in range(2):
+                movable = F.pmod(F.hash("item", F.lit(sweep)), 2) == half
+                offered = profiles.withColumn("movable", movable)
+                choose = partial(_best_moves, bigrams)
+                chosen = space.table(map_batches(offered, choose, "item int, home int, class int"))
+                moves = chosen.where(F.col("class") != F.col("home"))
+                if count := moves.count():
+                    entering = _join_items(contexts, moves, count)
+                    after = _profiles_after(entering, profiles, items, size)
+                    # The earlier profiles are given back as soon as the new ones are written.
+                    with latest.pop_all():
+                        space = latest.enter_context(workspace(spark, "profiles"))
+                        profiles = space.table(_join_items(after, chosen.drop("home"), items))
+                    bigrams = class_bigrams(profiles, size)
+            if profiles is before:
+                break
+        # An item that never occurs has no profile, and stays in its first class.
+        every = spark.range(items).select(F.col("id").cast("int").alias("item"))
+        placed = every.join(profiles.select("item", "class"), "item", "left")
+        classes = placed.withColumn("class", F.coalesce("class", first_class))
+        return materialize(classes, "classes"), bigrams

@@ -91,12 +91,28 @@ def test_neither_the_lexicon_size_nor_the_partitioning_matters(spark):
     scored, results = documents_of(spark, SCORED), []
     for share, partitions in ((1e-9, 1), (1.0, 5)):
         rows = documents_of(spark, TRAINING).repartition(partitions)
-        model = train_class_model(rows, 8, sweeps=2, frequent_share=0.005, lexicon_share=share)
+        model = train_class_model(rows, 8, sweeps=2, lexicon_share=share)
         results.append(rows_of(score_documents(scored, model)))
     assert len(model.lexicon.words) <= 10
     assert_rows_equal(*results)
 
 
+def test_ten_occurrences_earn_a_class_of_ones_own_in_a_large_corpus(spark):
+    # Made-up words that end alike, ten times each among 1.2 million tokens.
+    nouns, verbs = ["duckling", "d" * 70 + "ing"], ["running", "r" * 70 + "ing"]
+    texts = [sentences(0, 2000)] * 200
+    texts += [f"the {noun} runs" for noun in nouns] * 10
+    texts += [f"the cat {verb}" for verb in verbs] * 10
+    model = train_class_model(documents_of(spark, list(enumerate(texts))), lexicon_share=0.01)
+    assert not {*nouns, *verbs} & set(model.lexicon.words.to_pylist())
+
+    pairs = [*zip(nouns, verbs), *zip(verbs, nouns)]
+    probes = [(n, f"the {first} {second}") for n, (first, second) in enumerate(pairs)]
+    rows = sorted(score_documents(documents_of(spark, probes), model).collect())
+    for proper, swapped in zip(rows[:2], rows[2:]):
+        assert proper.score > swapped.score + 1
+
+
 def test_move_gains_equal_the_change_in_likelihood():
     draw = np.random.default_rng(0)
     counts = np.zeros((12, 12))
@@ -109,9 +125,12 @@ def test_move_gains_equal_the_change_in_likelihood():
         cells, totals = (n[n > 0] for n in (bigrams, bigrams.sum(1)))
         return cells @ np.log(cells) - 2 * totals @ np.log(totals)
 
+    profiles = counts @ member, counts.T @ member, counts.diagonal()
+    together = exchange.move_gains(member.T @ counts @ member, member.argmax(1), *profiles)
     for item in range(12):
         profile = counts[item] @ member, counts[:, item] @ member, counts[item, item]
         gains = exchange.move_gains(member.T @ counts @ member, member[item].argmax(), *profile)
+        assert together[item] == pytest.approx(gains)
         for target in range(4):
             moved = member.copy()
             moved[item] = np.eye(4)[target]
