@@ -1,8 +1,8 @@
 """One immutable folder of a stored table, laid out so that a lookup never shuffles it.
 
-Rows are bucketed by a hash of the lookup column and sorted by that column. Wanted keys are shuffled
-to the buckets, and if they are few, their ranges also skip most pages of the sorted files. The rows
-of a hot value are spread over all buckets instead, and found by a filter.
+Rows are bucketed by a hash of the lookup column and sorted by that column. Wanted keys are
+broadcast if a count shows them to be few, and else shuffled to the buckets. The rows of a hot value
+are spread over all buckets instead, and found by a filter.
 """
 
 import json
@@ -11,27 +11,16 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property, reduce
-from itertools import pairwise
-from operator import or_
-from os.path import commonprefix
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.operators.skew import hot_keys, shuffle_width
+from cohortwise.operators.skew import BROADCAST_KEYS, hot_keys, shuffle_width
 from cohortwise.sources.folders import Folder
 
 # Up to the width of the session's shuffles, there is a bucket for every so many rows.
 BUCKET_ROWS = 40_000
-PAGE_ROWS = 2_000
-
-# Up to this many wanted values are collected and summed up as so many ranges.
-FEW_VALUES = 20_000
-MAX_RANGES = 64
-
-# With more wanted rows per bucket than this, a join sorts instead of building a hash table.
-HASHED_PER_BUCKET = 1_000_000
 
 _SLOT = "_slot"
 
@@ -48,26 +37,6 @@ class Layout:
     partition: str | None = None
 
 
-class Wanted:
-    """The distinct values to look up in a column, and a filter that all of them pass."""
-
-    def __init__(self, rows: DataFrame, on: str):
-        self.values = rows.select(on).dropna().distinct()
-        some = sorted(self.values.limit(FEW_VALUES + 1).toArrow()[on].to_pylist())
-        is_all = len(some) <= FEW_VALUES
-        self.count = len(some) if is_all else self.values.count()
-        self.in_range = _within_ranges(F.col(on), some) if is_all else F.lit(True)
-
-
-def _within_ranges(column: Column, ordered: list) -> Column:
-    """Ranges that cover the values, parted where neighbours have the least beginning in common."""
-    shared = [len(commonprefix([str(low), str(high)])) for low, high in pairwise(ordered)]
-    gaps = sorted(range(1, len(ordered)), key=lambda gap: shared[gap - 1])[: MAX_RANGES - 1]
-    cuts = sorted({0, *gaps, len(ordered)})
-    ranges = [column.between(ordered[start], ordered[end - 1]) for start, end in pairwise(cuts)]
-    return reduce(or_, ranges, F.lit(False))
-
-
 @contextmanager
 def _passing_table(spark: SparkSession) -> Iterator[str]:
     """A new catalog name for a block. Spark knows of buckets only through an external table."""
@@ -107,7 +76,6 @@ class Part:
         else:
             slotted = rows.withColumn(_SLOT, self._slot(hot)).repartition(buckets, _SLOT)
             writer = slotted.write.bucketBy(buckets, _SLOT).sortBy(on)
-            writer = writer.option("parquet.page.row.count.limit", PAGE_ROWS)
             with _passing_table(self.folder.spark) as name:
                 writer.saveAsTable(name, "parquet", partitionBy=self._layout.partition, path=path)
         facts = {"rows": count, "buckets": buckets, "hot": hot, "note": note}
@@ -124,40 +92,39 @@ class Part:
         """All rows, for reading in blocks of any size."""
         return self.folder.spark.read.schema(self._schema).parquet(f"{self.folder.path}/rows")
 
-    def matching(self, wanted: Wanted, condition: Column) -> DataFrame:
-        """The rows that meet ``condition`` and have a wanted value in the lookup column."""
+    def matching(self, values: DataFrame, count: int) -> DataFrame:
+        """The rows that have one of ``count`` distinct ``values`` in the lookup column."""
         on, hot = self._layout.on, self.facts["hot"]
+        if count <= BROADCAST_KEYS:
+            return self.rows.join(F.broadcast(values), on, "semi").select(*self.rows.columns)
         if hot:
-            hot = [row[0] for row in wanted.values.where(F.col(on).isin(hot)).collect()]
-        values = wanted.values.withColumn(_SLOT, F.xxhash64(on))
-        found = self._join(values, wanted.count, [on], "left" if hot else "semi")
+            hot = [row[0] for row in values.where(F.col(on).isin(hot)).collect()]
+        slotted = values.withColumn(_SLOT, F.xxhash64(on))
+        found = self._join(slotted, [on], "left" if hot else "semi")
         if hot:
             found = found.where(F.col("_other").isNotNull() | F.col(on).isin(hot))
-        return found.where(wanted.in_range & condition).select(*self.rows.columns)
+        return found.select(*self.rows.columns)
 
-    def without(self, later: DataFrame, count: int) -> DataFrame:
-        """The rows whose identity is not among the ``count`` rows of ``later``."""
-        if self._layout.on is None:
+    def without(self, later: DataFrame) -> DataFrame:
+        """The rows whose identity is not among the rows of ``later``."""
+        few = later.count() <= BROADCAST_KEYS
+        if few or self._layout.on is None:
             others = later.select(F.struct(*self._identity).alias("_other"))
+            others = F.broadcast(others) if few else others
             return self.rows.join(others, F.struct(*self._identity) == F.col("_other"), "anti")
         slotted = later.withColumn(_SLOT, self._slot(self.facts["hot"]))
-        return self._join(slotted, count, self._identity, "anti").select(*self.rows.columns)
+        return self._join(slotted, self._identity, "anti").select(*self.rows.columns)
 
     def _slot(self, hot: list) -> Column:
         on = F.col(self._layout.on)
         return F.when(on.isin(hot), F.xxhash64(*self._identity)).otherwise(F.xxhash64(on))
 
-    def _join(self, others: DataFrame, count: int, names: Sequence[str], how: str) -> DataFrame:
-        """Join ``count`` slotted rows on some columns, moving the smaller side only."""
+    def _join(self, others: DataFrame, names: Sequence[str], how: str) -> DataFrame:
+        """Join slotted rows on some columns, leaving the stored rows in their buckets."""
         others = others.select(F.col(_SLOT).alias("_other_slot"), F.struct(*names).alias("_other"))
-        stored = self._in_buckets
-        if count <= HASHED_PER_BUCKET * self.facts["buckets"]:
-            others = others.hint("shuffle_hash")
-        elif count > self.facts["rows"]:
-            stored = self.rows.withColumn(_SLOT, self._slot(self.facts["hot"]))
         # As an equality this would become a second join key, and the buckets would no longer fit.
         same = F.struct(*names).between(F.col("_other"), F.col("_other"))
-        return stored.join(others, (F.col(_SLOT) == F.col("_other_slot")) & same, how)
+        return self._in_buckets.join(others, (F.col(_SLOT) == F.col("_other_slot")) & same, how)
 
     @cached_property
     def _in_buckets(self) -> DataFrame:

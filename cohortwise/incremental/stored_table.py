@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortwise.incremental.parts import Layout, Part, Wanted
+from cohortwise.incremental.parts import Layout, Part
 from cohortwise.operators.skew import keep_first, matching
 from cohortwise.sources.folders import Folder
 from cohortwise.sources.scratch import cached
@@ -114,8 +114,9 @@ class StoredTable:
             return self._live(self._union([]))
         if on != self._layout.on:
             return matching(self._live(self._merged(parts).where(condition)), wanted, on)
-        values = Wanted(wanted, on)
-        found = self._union(part.matching(values, condition) for part in parts)
+        values = wanted.select(on).dropna().distinct()
+        count = values.count()
+        found = self._union(part.matching(values, count).where(condition) for part in parts)
         return self._live(self._latest(found) if len(parts) > 1 else found)
 
     def written_in(self, batch: int) -> DataFrame:
@@ -172,8 +173,7 @@ class StoredTable:
         # The oldest part is by far the largest, so it is filtered in place and never ranked.
         oldest, *later = parts
         changes = self._union(part.rows for part in later)
-        untouched = oldest.without(changes, sum(part.facts["rows"] for part in later))
-        return untouched.unionByName(self._latest(changes))
+        return oldest.without(changes).unionByName(self._latest(changes))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         newest_first = [F.desc("_batch"), F.asc("_removed")]

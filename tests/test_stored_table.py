@@ -104,10 +104,22 @@ def shuffled_columns(plan):
     return set(re.findall(r"hashpartitioning\((\w+)", plan))
 
 
-@pytest.mark.parametrize(("few", "hashed"), [(1000, 1000), (0, 1000), (0, 0)])
-def test_stored_rows_are_never_shuffled(spark, crowded, monkeypatch, capsys, few, hashed):
-    monkeypatch.setattr(parts, "FEW_VALUES", few)
-    monkeypatch.setattr(parts, "HASHED_PER_BUCKET", hashed)
+def test_few_keys_take_plain_broadcast_joins(spark, crowded, capsys):
+    table, rows = crowded
+    keys = {"hot", "absent", "K7", "K700"}
+    wanted = small_table(spark, [(key,) for key in [*keys, None]], "key string")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        found, whole = table.lookup(wanted, "key", through=0), table.read()
+        for result, how in ((found, "LeftSemi"), (whole, "LeftAnti")):
+            plan = plan_of(result, capsys)
+            assert re.search(f"BroadcastHashJoin .*{how}", plan)
+            assert "_slot" not in plan and "K700" not in plan
+        assert_rows_equal(rows_of(found), [row for row in rows if row[0] in keys])
+        assert_rows_equal(rows_of(whole), rows[10:])
+
+
+def test_stored_rows_are_never_shuffled(spark, crowded, monkeypatch, capsys):
+    monkeypatch.setattr(parts, "BROADCAST_KEYS", 0)
     table, rows = crowded
     keys = {"hot", "absent", *[f"K{n}" for n in range(0, 1500, 7)]}
     wanted = small_table(spark, [(key,) for key in keys], "asked string").distinct().toDF("key")
@@ -120,8 +132,8 @@ def test_stored_rows_are_never_shuffled(spark, crowded, monkeypatch, capsys, few
         assert_rows_equal(rows_of(whole), rows[10:])
 
 
-def test_a_small_folder_moves_to_meet_very_many_keys(spark, crowded, monkeypatch):
-    monkeypatch.setattr(parts, "HASHED_PER_BUCKET", 0)
+def test_a_small_folder_meets_very_many_keys(spark, crowded, monkeypatch):
+    monkeypatch.setattr(parts, "BROADCAST_KEYS", 0)
     table, rows = crowded
     assert_rows_equal(rows_of(table.lookup(small_table(spark, rows, SCHEMA), "key")), rows[10:])
 
