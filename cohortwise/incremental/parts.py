@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortwise.operators.skew import BROADCAST_KEYS, hot_keys, shuffle_width
@@ -99,8 +99,7 @@ class Part:
             return self.rows.join(F.broadcast(values), on, "semi").select(*self.rows.columns)
         if hot:
             hot = [row[0] for row in values.where(F.col(on).isin(hot)).collect()]
-        slotted = values.withColumn(_SLOT, F.xxhash64(on))
-        found = self._join(slotted, [on], "left" if hot else "semi")
+        found = self._join(values.withColumn(_SLOT, F.xxhash64(on)), "left" if hot else "semi")
         if hot:
             found = found.where(F.col("_other").isNotNull() | F.col(on).isin(hot))
         return found.select(*self.rows.columns)
@@ -113,17 +112,38 @@ class Part:
             others = F.broadcast(others) if few else others
             return self.rows.join(others, F.struct(*self._identity) == F.col("_other"), "anti")
         slotted = later.withColumn(_SLOT, self._slot(self.facts["hot"]))
-        return self._join(slotted, self._identity, "anti").select(*self.rows.columns)
+        if self._identity == [self._layout.on]:
+            return self._join(slotted, "anti").select(*self.rows.columns)
+        return self._unreplaced(slotted)
+
+    def _unreplaced(self, later: DataFrame) -> DataFrame:
+        """Sort slotted rows into the buckets, and keep the stored rows that none of them names.
+
+        All rows of one lookup value share a slot, so a join on it would compare each with each.
+        """
+        dealt = later.select(F.col(_SLOT).alias("_other_slot"), *self._identity)
+        dealt = dealt.repartition(self.facts["buckets"], "_other_slot")
+        marks = dealt.withColumnRenamed("_other_slot", _SLOT).withColumn("_replaced", F.lit(True))
+        # The union keeps the buckets only if the slot is no longer qualified by the table's name.
+        stored = self._in_buckets.select(F.col(_SLOT).alias(_SLOT), *self.rows.columns)
+        replaced = F.max("_replaced").over(Window.partitionBy(_SLOT, *self._identity))
+        return (
+            stored.unionByName(marks, allowMissingColumns=True)
+            .withColumn("_replaced", replaced)
+            .where(F.col("_replaced").isNull())
+            .select(*self.rows.columns)
+        )
 
     def _slot(self, hot: list) -> Column:
         on = F.col(self._layout.on)
         return F.when(on.isin(hot), F.xxhash64(*self._identity)).otherwise(F.xxhash64(on))
 
-    def _join(self, others: DataFrame, names: Sequence[str], how: str) -> DataFrame:
-        """Join slotted rows on some columns, leaving the stored rows in their buckets."""
-        others = others.select(F.col(_SLOT).alias("_other_slot"), F.struct(*names).alias("_other"))
+    def _join(self, others: DataFrame, how: str) -> DataFrame:
+        """Join slotted rows on the lookup column, leaving the stored rows in their buckets."""
+        value = F.struct(self._layout.on)
+        others = others.select(F.col(_SLOT).alias("_other_slot"), value.alias("_other"))
         # As an equality this would become a second join key, and the buckets would no longer fit.
-        same = F.struct(*names).between(F.col("_other"), F.col("_other"))
+        same = value.between(F.col("_other"), F.col("_other"))
         return self._in_buckets.join(others, (F.col(_SLOT) == F.col("_other_slot")) & same, how)
 
     @cached_property

@@ -132,6 +132,22 @@ def test_stored_rows_are_never_shuffled(spark, crowded, monkeypatch, capsys):
         assert_rows_equal(rows_of(whole), rows[10:])
 
 
+def test_a_rewritten_history_is_not_compared_pair_by_pair(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(parts, "BUCKET_ROWS", 100)
+    monkeypatch.setattr(parts, "BROADCAST_KEYS", 0)
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["key", "value"], Layout("key", crowded=True))
+    history = [("long, but not hot", n) for n in range(200)]
+    kept = [(None, 1), ("K0", None), *[(f"K{n}", n) for n in range(3000)]]
+    gone = [(None, 2), ("K1", None), *history[150:]]
+    table.write(0, small_table(spark, kept + history[:150] + gone, SCHEMA))
+    table.write(1, small_table(spark, [*history[50:], ("new", 0)], SCHEMA))
+    table.write(2, small_table(spark, gone, SCHEMA), removed=True)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        whole = table.read()
+        assert set(re.findall(r"Join condition: (.*)", plan_of(whole, capsys))) <= {"None"}
+        assert_rows_equal(rows_of(whole), [*kept, *history[:150], ("new", 0)])
+
+
 def test_a_small_folder_meets_very_many_keys(spark, crowded, monkeypatch):
     monkeypatch.setattr(parts, "BROADCAST_KEYS", 0)
     table, rows = crowded
