@@ -113,4 +113,6 @@ class FactStore:
 
     @staticmethod
     def _build(registrations: DataFrame, orders: DataFrame) -> DataFrame:
-        return order_fact.fact_order_transactions(staging.resolve_customers(registrations), orders)
+        customers = staging.resolve_customers(registrations)
+        slices = order_fact.history_slices(orders).of_stored_rows()
+        return order_fact.fact_order_transactions(customers, orders, slices)

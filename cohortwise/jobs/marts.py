@@ -10,7 +10,7 @@ from cohortwise.functions.money import total_money
 from cohortwise.operators import quality
 from cohortwise.plans.layers import Layers
 from cohortwise.sources import schemas
-from cohortwise.sources.exports import ALL_FILES, publish, read_export
+from cohortwise.sources.exports import ALL_FILES, BULK_COMPRESSION, publish, read_export
 from cohortwise.sources.scratch import cached
 
 FACT = "fact_order_transactions"
@@ -37,12 +37,14 @@ def build_marts(
     output_dir: str,
     cutoff: datetime = STUDY_CUTOFF,
     multiline: str = ALL_FILES,
+    compression: str = BULK_COMPRESSION,
 ) -> DataFrame:
     """Build, check and export the three marts, with the staged spend that valuation needs.
 
     A failed check raises ``DataQualityError`` before anything is exported. Returns a summary
     of the exports. Input files whose names do not fit the pattern ``multiline`` must have no line
-    break inside a value, and are read in parallel blocks.
+    break inside a value, and are read in parallel blocks. The exported CSV files are gzipped unless
+    ``compression`` is "none".
     """
     layers = Layers(
         lambda name: read_export(spark, input_dir, name, schemas.INPUTS[name], multiline), cutoff
@@ -50,7 +52,7 @@ def build_marts(
     with cached(layers.payback_mart) as payback, cached(layers.survival_input) as survival:
         quality.require(quality.check_marts(payback, survival))
         marts = {FACT: layers.fact, PAYBACK: payback, SURVIVAL: survival, SPEND: layers.spend}
-        publish(marts, output_dir)
+        publish(marts, output_dir, compression=compression)
     return summarise_marts(spark, output_dir)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.operators import quality
 from cohortwise.operators.quarantine import PUBLISHED, triage_customers, triage_orders
-from cohortwise.sources.exports import publish
+from cohortwise.sources.exports import BULK_COMPRESSION, publish
 from cohortwise.sources.schemas import RAW_TABLES
 from cohortwise.sources.scratch import scratch_folder
 from cohortwise.sources.tables import read_table, small_table
@@ -31,11 +31,15 @@ def audit_and_export_raw(
 
 
 def quarantine_and_publish_raw(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    compression: str = BULK_COMPRESSION,
 ) -> DataFrame:
     """Split the raw rows into ``published`` ones that pass the audit and a ``quarantine``.
 
-    Quarantined rows are kept whole, with their reason. Returns every order row's outcome.
+    Quarantined rows are kept whole, with their reason. Returns every order row's outcome. The
+    published CSV files are gzipped unless ``compression`` is "none".
     """
     output = output_dir or scratch_folder(spark, "quarantine")
     raw = {name: read_table(spark, data_dir, name) for name in RAW_TABLES}
@@ -52,5 +56,5 @@ def quarantine_and_publish_raw(
 
     quality.require(quality.audit_raw(published["raw_customers"], published["raw_orders"]))
     publish(held_back, f"{output}/quarantine")
-    publish(raw | published, f"{output}/published")
+    publish(raw | published, f"{output}/published", compression=compression)
     return triaged["raw_orders"].select("order_id", "customer_id", "order_timestamp", "outcome")

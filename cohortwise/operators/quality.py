@@ -142,10 +142,13 @@ def audit_raw(raw_customers: DataFrame, raw_orders: DataFrame) -> DataFrame:
     repeated, hot = count_order_ids(raw_orders)
     repeats = repeated.agg(F.sum(F.col("count") - 1)).first()[0] or 0
     unique = _check("order_id_unique", F.lit(repeats).cast("long"))
-    flagged = flag_order_faults(raw_orders, raw_customers, hot)
+    # Judged ahead of the join, the amounts themselves stay out of its shuffle.
+    faults = amount_faults()
+    flagged = flag_order_faults(raw_orders.withColumns(faults), raw_customers, hot)
+    amounts = [_check(name, F.count_if(name)) for name in faults]
     return combine(
         check_unique_keys(raw_customers, "customer_id"),
-        _report(flagged, unique, _customer_exists(), *_amount_checks(), _order_after_signup()),
+        _report(flagged, unique, _customer_exists(), *amounts, _order_after_signup()),
     )
 
 

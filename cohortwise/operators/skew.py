@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortwise.sources.scratch import materialize
+
 BROADCAST_ROWS = 100_000
 BROADCAST_KEYS = 1_000_000
 
@@ -50,6 +52,24 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def store_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The rows of ``keep_first`` in scratch tables, from one narrow and one full pass.
+
+    If few keys repeat, only their rows are shuffled. The others keep the order in which they came,
+    so they compress and roll up better than they would after a shuffle.
+    """
+    key = F.struct(*keys)
+    counts = rows.groupBy(*keys).count().where(F.col("count") > 1)
+    repeated = materialize(counts.select(key.alias("_repeated")), "repeated-keys")
+    if repeated.count() > BROADCAST_KEYS:
+        return materialize(keep_first(rows, keys, order), "first-rows", compression="zstd")
+    marked = rows.join(F.broadcast(repeated), key == F.col("_repeated"), "left")
+    stored = materialize(marked, "marked-rows", compression="zstd")
+    alone = F.col("_repeated").isNull()
+    winners = materialize(keep_first(stored.where(~alone), keys, order), "first-rows")
+    return stored.where(alone).unionByName(winners).drop("_repeated")
+
+
 def flag_repeats(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep every row and add ``is_repeat``, false only for each key's first row in ``order``.
 
@@ -111,6 +131,14 @@ def join_dimension(rows: DataFrame, dimension: DataFrame, keys: Sequence[str]) -
     return lookup_join(rows, dimension, keys[0], "left", more_keys=keys[1:])
 
 
+def flag_keys(rows: DataFrame, listed: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add ``flag``: true if ``listed``, which has one row per key, has the row's key; else null."""
+    keys = listed.select(key, F.lit(True).alias(flag))
+    if keys.count() <= BROADCAST_KEYS:
+        return rows.join(F.broadcast(keys), key, "left")
+    return lookup_join(rows, keys, key, "left")
+
+
 def matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in ``wanted``. With few keys, ``rows`` are not shuffled."""
     keys = wanted.select(F.col(key).cast(rows.schema[key].dataType)).distinct()

@@ -8,7 +8,7 @@ and cost nothing extra. Results are exact wherever the cuts fall.
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from operator import and_
 
@@ -46,6 +46,7 @@ class Slices:
     order: Sequence[Column]
     cuts: list[dict]
     cut_type: str
+    rows_stored: bool = False
 
     @classmethod
     def measure(
@@ -71,6 +72,10 @@ class Slices:
         )
         return cls(key, order, json.loads(cuts.first()[0]), cut_type)
 
+    def of_stored_rows(self) -> "Slices":
+        """The same cuts for rows that come straight from a table, and so need no scratch copy."""
+        return replace(self, rows_stored=True)
+
     def spread(self, per_key: DataFrame) -> DataFrame:
         """Repeat each key's row for all of its slices, to be joined on the key and ``SLICE``."""
         if not self.cuts:
@@ -84,12 +89,14 @@ class Slices:
 
         Each aggregate pairs ``F.sum``, ``F.min`` or ``F.max`` with a column. Without earlier rows
         a sum is 0 and the others are null. Rows without a key have no history and drop out.
-        If any history is cut, the rows are computed once into a scratch table, of which only the
-        cut histories are read a second time.
+        If any history is cut, rows that are not stored yet are computed once into a scratch table.
+        Only the cut histories are read a second time.
         """
         labelled = rows.where(F.col(self.key).isNotNull()).withColumn(SLICE, self._slice())
         cut = labelled.limit(0)
-        if self.cuts:
+        if self.cuts and self.rows_stored:
+            cut = labelled.where(self._is_cut)
+        elif self.cuts:
             stored = materialize(labelled.withColumn("is_cut", self._is_cut), "slices", "is_cut")
             labelled, cut = stored.drop("is_cut"), stored.where("is_cut")
         earlier = (

@@ -8,7 +8,7 @@ from cohortwise.defaults import CHANNEL
 from cohortwise.functions.dates import month_start
 from cohortwise.functions.money import AMOUNT_LIMIT, TOTAL, to_amount
 from cohortwise.functions.text import lower_label, upper_label
-from cohortwise.operators.skew import keep_first, nulls_last
+from cohortwise.operators.skew import keep_first, nulls_last, store_first
 from cohortwise.sources.schemas import INPUTS
 
 AMOUNTS = ("gross_order_value", "discount_amount", "cogs_amount", "refund_amount")
@@ -78,20 +78,25 @@ def stage_channel_spend(raw: DataFrame) -> DataFrame:
     return clean_bookings(raw.where(F.col("spend_month").isNotNull()))
 
 
-def resolve_customers(staged: DataFrame) -> DataFrame:
-    """One registration per customer: the earliest."""
-    return keep_first(staged, ["customer_id"], nulls_last(*CUSTOMER_PRECEDENCE))
+def resolve_customers(staged: DataFrame, store: bool = False) -> DataFrame:
+    """One registration per customer: the earliest. With ``store``, they are computed once."""
+    first = store_first if store else keep_first
+    return first(staged, ["customer_id"], nulls_last(*CUSTOMER_PRECEDENCE))
 
 
-def resolve_orders(staged: DataFrame, through: str = "order_status") -> DataFrame:
+def resolve_orders(
+    staged: DataFrame, through: str = "order_status", store: bool = False
+) -> DataFrame:
     """One dated row per order id: the least by ``ORDER_PRECEDENCE``.
 
     Columns after ``through`` in that order cannot change the ones before them. They are dropped,
-    so that a caller who does not need them neither reads nor shuffles them.
+    so that a caller who does not need them neither reads nor shuffles them. With ``store``, the
+    rows are computed once.
     """
+    first = store_first if store else keep_first
     needed = ORDER_PRECEDENCE.index(through) + 1
     dated = staged.where(F.col("order_timestamp").isNotNull()).drop(*ORDER_PRECEDENCE[needed:])
-    resolved = keep_first(dated, ["order_id"], nulls_last(*ORDER_PRECEDENCE[:needed]))
+    resolved = first(dated, ["order_id"], nulls_last(*ORDER_PRECEDENCE[:needed]))
     # Deriving the month again is cheaper than carrying it through the shuffle.
     return resolved.withColumn("order_month", month_start(F.col("order_timestamp")))
 

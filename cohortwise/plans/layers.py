@@ -10,7 +10,6 @@ from cohortwise.defaults import STUDY_CUTOFF
 from cohortwise.operators import acquisition, cohorts, lifetimes, order_fact, payback, staging
 from cohortwise.operators.slices import Slices
 from cohortwise.sources.schemas import STAGED_SPEND
-from cohortwise.sources.scratch import materialize
 from cohortwise.sources.tables import read_table, small_table
 
 
@@ -35,9 +34,10 @@ class Layers:
     def pinned(self) -> "Layers":
         """The same layers over stored resolved rows, for jobs that build several marts."""
         layers = Layers(self.table, self.cutoff)
-        layers.customers = materialize(self.customers, "customers")
-        layers.orders = layers.order_times = materialize(self.orders, "orders")
-        layers.slices = order_fact.history_slices(layers.orders)
+        layers.customers = staging.resolve_customers(self.staged_customers, store=True)
+        resolved = staging.resolve_orders(self.staged_orders, through="refund_amount", store=True)
+        layers.orders = layers.order_times = staging.order_economics(resolved)
+        layers.slices = order_fact.history_slices(layers.orders).of_stored_rows()
         return layers
 
     @cached_property

@@ -17,6 +17,9 @@ from cohortwise.sources.folders import Folder
 ROWS_PER_FILE = 1_000_000
 ALL_FILES = "*"
 
+# For exports with a row per order. Their files are never split, so gzip costs no parallelism.
+BULK_COMPRESSION = "gzip"
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -73,15 +76,18 @@ def read_export(
     return read_raw_csv(spark, path, schema, multiline)
 
 
-def write_mart(rows: DataFrame, path: str, file_format: str = "csv") -> None:
+def write_mart(
+    rows: DataFrame, path: str, file_format: str = "csv", compression: str | None = None
+) -> None:
     """Write a new folder. In CSV, null is an empty field, empty text is quoted and spaces stay."""
+    codec = {"compression": compression} if compression else {}
     if file_format != "csv":
-        rows.write.save(path, file_format)
+        rows.write.save(path, file_format, **codec)
         return
     # The writer's own format stops at milliseconds; a cast spells all of a fraction, or none.
     times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
     spelled = rows.withColumns({name: F.col(name).cast("string") for name in times})
-    spelled.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    spelled.write.options(**_DIALECT, **codec, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def finish_commits(spark: SparkSession, folder: str) -> None:
@@ -106,10 +112,17 @@ class Publication:
     under ``_replaced``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, file_format: str = "csv"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        file_format: str = "csv",
+        compression: str | None = None,
+    ):
         self.spark = spark
         self.folder = Folder(spark, folder)
         self.file_format = file_format
+        self.compression = compression
         self.drafts: dict[str, Folder] = {}
         self._run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         finish_commits(spark, folder)
@@ -118,9 +131,10 @@ class Publication:
         """Write tables aside, all at the same time."""
         paths = {name: _draft(self.folder, self._run, name) for name in tables}
         in_this_job = inheritable_thread_target(self.spark)
+        form = (self.file_format, self.compression)
         with ThreadPoolExecutor(len(tables)) as pool:
             writes = [
-                pool.submit(in_this_job(write_mart), rows, paths[name].path, self.file_format)
+                pool.submit(in_this_job(write_mart), rows, paths[name].path, *form)
                 for name, rows in tables.items()
             ]
         for write in writes:
@@ -133,8 +147,14 @@ class Publication:
         finish_commits(self.spark, self.folder.path)
 
 
-def publish(tables: Mapping[str, DataFrame], folder: str, file_format: str = "csv") -> None:
+def publish(
+    tables: Mapping[str, DataFrame],
+    folder: str,
+    file_format: str = "csv",
+    compression: str | None = None,
+) -> None:
     """Write each table to ``folder/name``, replacing earlier exports only if all writes succeed."""
-    publication = Publication(next(iter(tables.values())).sparkSession, folder, file_format)
+    spark = next(iter(tables.values())).sparkSession
+    publication = Publication(spark, folder, file_format, compression)
     publication.draft(tables)
     publication.commit()

@@ -28,17 +28,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return (Folder(spark, scratch_root(spark)) / name).create_temporary().path
 
 
-def materialize(rows: DataFrame, purpose: str, split_by: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, purpose: str, split_by: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute rows once into a scratch table that outlives any executor.
 
     Unlike a cache, the table cuts the lineage, is pruned by column and has a known size. A filter
-    on ``split_by``, a column with few values, reads only the rows that pass it.
+    on ``split_by``, a column with few values, reads only the rows that pass it. ``compression``
+    replaces the session's Parquet codec.
     """
-    return _stored(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows", split_by)
+    path = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
+    return _stored(rows, path, split_by, compression)
 
 
-def _stored(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
-    rows.write.parquet(path, partitionBy=split_by)
+def _stored(
+    rows: DataFrame, path: str, split_by: str | None = None, compression: str | None = None
+) -> DataFrame:
+    rows.write.parquet(path, partitionBy=split_by, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

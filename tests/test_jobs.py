@@ -1,6 +1,7 @@
 """The batch jobs: what they export, and what they leave alone when they fail."""
 
 import csv
+import gzip
 import re
 from datetime import date, timedelta
 from pathlib import Path
@@ -160,6 +161,20 @@ def test_a_refresh_resumes_at_the_stage_that_failed(spark, tmp_path):
     assert rows_of(summary) == [("direct", 1, 1, 2, 200, 5, 200, 200)]
 
 
+def test_bulk_exports_are_headed_csv_and_gzipped_unless_asked_otherwise(spark, tmp_path):
+    def unzipped_lines(folder):
+        text = b"".join(gzip.decompress(part.read_bytes()) for part in folder.glob("*.csv.gz"))
+        return set(map(tuple, csv.reader(text.decode().splitlines())))
+
+    refresh.run_stages(spark, write_tables(tmp_path, **CLEAN), str(tmp_path), stop_after="build")
+    fact = unzipped_lines(tmp_path / "marts" / marts.FACT)
+    for lines in (unzipped_lines(tmp_path / "published" / "raw_orders"), fact):
+        assert sorted(line[0] for line in lines) == ["O1", "O2", "order_id"]
+
+    marts.build_marts(spark, f"{tmp_path}/published", f"{tmp_path}/plain", compression="none")
+    assert set(map(tuple, csv_lines(tmp_path / "plain" / marts.FACT))) == fact
+
+
 def test_star_schema_tables_are_replaced_only_by_sound_ones(spark, shop_dir, tmp_path):
     def publish_from(data_dir):
         return star_schema.publish_star_schema(spark, data_dir, f"{tmp_path}/star", "dashboards")

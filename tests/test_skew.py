@@ -1,6 +1,7 @@
 """Hot keys are spread over tasks, and spreading them changes no result."""
 
 import random
+import re
 import statistics
 from datetime import timedelta
 from decimal import Decimal
@@ -173,3 +174,55 @@ def test_only_repeated_ids_are_ranked_for_the_quarantine(spark, small_dir, monke
     quarantine.triage_orders(raw("raw_orders"), raw("raw_customers"))
     repeated = raw("raw_orders").groupBy("order_id").count().where("count > 1")
     assert ranked and set(ranked) <= set(rows_of(repeated.select("order_id")))
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_stored_first_rows_equal_the_ranked_ones(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", broadcast_keys)
+    rows = [("a", 2), ("a", 1), ("a", 1), ("b", None), (None, 4), (None, 3)]
+    table = small_table(spark, rows, "key string, value int")
+    stored = skew.store_first(table, ["key"], skew.nulls_last("value"))
+    assert_rows_equal(rows_of(stored), [("a", 1), ("b", None), (None, 3)])
+
+
+def test_pinned_layers_rank_only_repeated_ids(spark, tmp_path, monkeypatch):
+    ranked, keep_first = [], skew.keep_first
+
+    def recording(rows, keys, precedence):
+        ranked.extend(rows_of(rows.select(*keys)))
+        return keep_first(rows, keys, precedence)
+
+    monkeypatch.setattr(skew, "keep_first", recording)
+    orders = [order(f"O{n}", "C1", "2024-01-02") for n in range(5)]
+    data_dir = write_tables(tmp_path, raw_orders=[*orders, order("O0", "C2", "2024-01-01")])
+    resolved = Layers.from_parquet(spark, data_dir).pinned().orders
+    assert ranked == [("O0",), ("O0",)]
+    expected = [("O0", "C2"), *[row[:2] for row in orders[1:]]]
+    assert_rows_equal(rows_of(resolved.select("order_id", "customer_id")), expected)
+
+
+def test_stored_orders_are_cut_without_a_second_copy(spark, shop_dir):
+    layers = Layers.from_parquet(spark, shop_dir).pinned()
+    assert layers.slices.rows_stored
+    layers.slices = order_fact.history_slices(layers.orders, 40).of_stored_rows()
+    assert layers.slices.cuts
+    stored = {*layers.orders.inputFiles(), *layers.customers.inputFiles()}
+    assert set(layers.fact.inputFiles()) == stored
+    assert_matches_sql(layers.fact, shop_dir, statement("fact_order_transactions"))
+
+
+def test_the_audit_shuffles_no_amounts(spark, small_dir, capsys):
+    raw = Layers.from_parquet(spark, small_dir).table
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = plan_of(quality.audit_raw(raw("raw_customers"), raw("raw_orders")), capsys)
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput (.*)", plan))
+    assert "order_timestamp" in shuffled and "gross_order_value" not in shuffled
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_listed_keys_are_flagged_and_no_row_is_lost(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", broadcast_keys)
+    rows = small_table(spark, [("a",), ("a",), ("b",), (None,)], "key string")
+    listed = small_table(spark, [("a",), ("c",), (None,)], "key string")
+    flagged = skew.flag_keys(rows, listed, "key", "listed")
+    assert_rows_equal(rows_of(flagged), [("a", True), ("a", True), ("b", None), (None, None)])
