@@ -1,10 +1,12 @@
 """A positional inverted index, searched for phrases, in DataFrame operations alone.
 
 The index is partitioned by document, as in a search engine: each file is a segment with the
-postings of some documents, sorted by term. Building it needs no shuffle, and the list of a very
-common term is spread over all segments. A term is stored as a 64-bit hash.
+postings of some documents, sorted by term. Building it shuffles texts but no postings, and the list
+of a very common term is spread over all segments. A term is stored as a 64-bit hash.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from cohortwise.llm.letters import lower_ascii
 from cohortwise.operators.skew import join_dimension, lookup_join, matching
 from cohortwise.sources.scratch import materialize, workspace
 
+# The text in one segment. While they are sorted, its postings take about ten times as much memory.
+SEGMENT_BYTES = 16 << 20
+
 _WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 _POSTINGS = "term bigint, doc_id bigint, text_hash bigint, position int"
 
@@ -27,9 +32,18 @@ def term_of(word: Column) -> Column:
     return F.xxhash64(lower_ascii(word))
 
 
+def _in_segments(documents: DataFrame) -> DataFrame:
+    """Deal the texts out in portions whose postings one task can sort without spilling."""
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    segments = max(cores, math.ceil(size / SEGMENT_BYTES))
+    return documents.select("doc_id", "text").repartition(segments)
+
+
 def write_index(documents: DataFrame, path: str) -> None:
     """Store a posting for every word of every ``text`` in a new folder."""
-    words = documents.select(document_key(documents), "text").select("document.*", "text")
+    texts = _in_segments(documents)
+    words = texts.select(document_key(texts), "text").select("document.*", "text")
     words = words.select("*", F.posexplode(words_of("text")).alias("position", "word"))
     postings = words.select(term_of(F.col("word")).alias("term"), "doc_id", "text_hash", "position")
     postings.sortWithinPartitions("term").write.parquet(path)

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from cohortwise.llm import decontamination, positional_index, queries
@@ -137,6 +138,17 @@ def test_proximity_matches_in_a_stored_index(spark, tmp_path):
     assert_rows_equal(rows_of(found.select("document.doc_id", *found.columns[1:])), expected)
 
 
+def test_a_large_input_partition_is_indexed_in_small_segments(spark, tmp_path, monkeypatch):
+    rows = [(n, prose(n, 50)) for n in range(400)]
+    monkeypatch.setattr(positional_index, "SEGMENT_BYTES", sum(len(row[1]) for row in rows) // 20)
+    documents_of(spark, rows).coalesce(1).write.parquet(f"{tmp_path}/one-file")
+    positional_index.write_index(spark.read.parquet(f"{tmp_path}/one-file"), f"{tmp_path}/index")
+    segments = [pq.read_table(file)["term"].to_pylist() for file in tmp_path.glob("index/part-*")]
+    assert sum(map(len, segments)) == 400 * 50
+    assert max(map(len, segments)) <= 20 * 50
+    assert all(terms == sorted(terms) for terms in segments)
+
+
 def test_query_matches_its_statement(spark, medium_dir):
     result = queries.benchmark_contamination(spark, medium_dir)
     assert_matches_statement(result, medium_dir, "benchmark_contamination")
