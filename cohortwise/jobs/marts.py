@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.defaults import CHANNEL, STUDY_CUTOFF
-from cohortwise.functions.money import total_money
+from cohortwise.functions.money import sum_money, total_money
 from cohortwise.operators import quality
+from cohortwise.operators.skew import shuffles_sized_for
 from cohortwise.plans.layers import Layers
 from cohortwise.sources import schemas
 from cohortwise.sources.exports import ALL_FILES, BULK_COMPRESSION, publish, read_export
@@ -49,7 +50,11 @@ def build_marts(
     layers = Layers(
         lambda name: read_export(spark, input_dir, name, schemas.INPUTS[name], multiline), cutoff
     ).pinned()
-    with cached(layers.payback_mart) as payback, cached(layers.survival_input) as survival:
+    with (
+        shuffles_sized_for(layers.orders),
+        cached(layers.payback_mart) as payback,
+        cached(layers.survival_input) as survival,
+    ):
         quality.require(quality.check_marts(payback, survival))
         marts = {FACT: layers.fact, PAYBACK: payback, SURVIVAL: survival, SPEND: layers.spend}
         publish(marts, output_dir, compression=compression)
@@ -61,24 +66,29 @@ def summarise_marts(spark: SparkSession, marts_dir: str) -> DataFrame:
     keys = ["cohort_month", CHANNEL]
     latest = ["channel_cac", "cumulative_margin_ltv", "payback_status"]
     fact, survival, payback = (
-        read_mart(spark, marts_dir, name).select(*keys, F.lit(name).alias("mart"), *columns)
-        for name, columns in (
-            (FACT, ["gross_contribution_margin"]),
-            (SURVIVAL, ["event_churned_e", "observed_duration_t"]),
-            (PAYBACK, ["cohort_month_index", *latest]),
-        )
+        read_mart(spark, marts_dir, name) for name in (FACT, SURVIVAL, PAYBACK)
+    )
+    # Picking the latest status sorts all the rows it meets, so the large marts are totalled first.
+    orders = fact.groupBy(*keys).agg(
+        F.count("*").alias("orders"), sum_money("gross_contribution_margin").alias("order_margin")
+    )
+    customers = survival.groupBy(*keys).agg(
+        F.count("*").alias("customers"),
+        F.sum("event_churned_e").alias("churned_customers"),
+        sum_money("observed_duration_t").alias("total_duration"),
     )
+    ages = payback.select(*keys, F.lit(1).alias("payback_rows"), "cohort_month_index", *latest)
     return (
-        fact.unionByName(survival, allowMissingColumns=True)
-        .unionByName(payback, allowMissingColumns=True)
+        orders.unionByName(customers, allowMissingColumns=True)
+        .unionByName(ages, allowMissingColumns=True)
         .groupBy(*keys)
         .agg(
-            F.count_if(F.col("mart") == FACT).alias("orders"),
-            total_money("gross_contribution_margin").alias("order_margin"),
-            F.count_if(F.col("mart") == SURVIVAL).alias("customers"),
-            F.zeroifnull(F.sum("event_churned_e")).alias("churned_customers"),
-            total_money("observed_duration_t").alias("total_duration"),
-            F.count_if(F.col("mart") == PAYBACK).alias("payback_rows"),
+            F.zeroifnull(F.sum("orders")).alias("orders"),
+            total_money("order_margin").alias("order_margin"),
+            F.zeroifnull(F.sum("customers")).alias("customers"),
+            F.zeroifnull(F.sum("churned_customers")).alias("churned_customers"),
+            total_money("total_duration").alias("total_duration"),
+            F.count("payback_rows").alias("payback_rows"),
             *[F.max_by(name, "cohort_month_index").alias(name) for name in latest],
         )
     )

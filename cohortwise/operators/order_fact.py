@@ -12,6 +12,7 @@ from cohortwise.functions.numeric import whole_quotient
 from cohortwise.operators.cohorts import cohort_month_index, flag_paid_acquisition
 from cohortwise.operators.skew import HOT_ROWS
 from cohortwise.operators.slices import SLICE, Slices
+from cohortwise.operators.staging import order_economics
 from cohortwise.sources.schemas import ORDER_FACT
 
 
@@ -69,5 +70,9 @@ def fact_order_transactions(
     paid: Sequence[str] = PAID_CHANNELS,
 ) -> DataFrame:
     """Each order of a registered customer with its cohort, age, sequence, gap and amounts."""
-    fact = flag_paid_acquisition(with_cohort_age(order_histories(customers, orders, slices)), paid)
+    # Deriving month, revenue and margin again is cheaper than carrying them through the shuffle.
+    histories = order_economics(order_histories(customers, orders, slices)).withColumn(
+        "order_month", month_start(F.col("order_timestamp"))
+    )
+    fact = flag_paid_acquisition(with_cohort_age(histories), paid)
     return fact.select(*StructType.fromDDL(ORDER_FACT).names)

@@ -1,6 +1,8 @@
 """Deduplication and joins that stay balanced when one key holds much of a table."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,12 +12,18 @@ from cohortwise.sources.scratch import materialize
 BROADCAST_ROWS = 100_000
 BROADCAST_KEYS = 1_000_000
 
+# So many orders take about 200 MB while a task sorts them.
+ROWS_PER_SORT = 1_000_000
+
 # A key is hot from about HOT_ROWS rows. Only the MAX_HOT_KEYS heaviest get special treatment;
 # any other holds too small a share of the table to matter and takes the ordinary path.
 HOT_ROWS = 10_000
 MAX_HOT_KEYS = 4096
 SAMPLES_PER_HOT_KEY = 32
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_BITS_PER_LONG = 64
+
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast once a count has shown the table to be small; else leave it to shuffle."""
@@ -34,7 +42,26 @@ def spread_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def shuffle_width(rows: DataFrame) -> int:
     """The number of partitions that the session's shuffles start with."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(rows.sparkSession.conf.get(_SHUFFLE_PARTITIONS))
+
+
+def sort_width(total_rows: int) -> int:
+    """The least number of partitions with which every task can sort its rows in memory."""
+    return math.ceil(total_rows / ROWS_PER_SORT)
+
+
+@contextmanager
+def shuffles_sized_for(rows: DataFrame) -> Iterator[None]:
+    """Widen the session's shuffles for the length of a block, if sorting ``rows`` would spill."""
+    conf, before, needed = rows.sparkSession.conf, shuffle_width(rows), sort_width(rows.count())
+    if needed <= before:
+        yield
+        return
+    conf.set(_SHUFFLE_PARTITIONS, needed)
+    try:
+        yield
+    finally:
+        conf.set(_SHUFFLE_PARTITIONS, before)
 
 
 def nulls_last(*names: str) -> list[Column]:
@@ -55,19 +82,33 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
 def store_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The rows of ``keep_first`` in scratch tables, from one narrow and one full pass.
 
-    If few keys repeat, only their rows are shuffled. The others keep the order in which they came,
-    so they compress and roll up better than they would after a shuffle.
+    Keys are hashed into millions of buckets, and only buckets with a repeated key are shuffled and
+    ranked. All other rows keep the order in which they came, so they compress and roll up better
+    than they would after a shuffle. Buckets only route rows; the keys themselves decide.
     """
-    key = F.struct(*keys)
     counts = rows.groupBy(*keys).count().where(F.col("count") > 1)
-    repeated = materialize(counts.select(key.alias("_repeated")), "repeated-keys")
-    if repeated.count() > BROADCAST_KEYS:
+    repeated = materialize(counts.select(*keys), "repeated-keys")
+    buckets = BROADCAST_KEYS * _BITS_PER_LONG
+    if repeated.count() >= buckets:
         return materialize(keep_first(rows, keys, order), "first-rows", compression="zstd")
-    marked = rows.join(F.broadcast(repeated), key == F.col("_repeated"), "left")
+    marked = _flag_buckets(rows, repeated, buckets, "_contested")
     stored = materialize(marked, "marked-rows", compression="zstd")
-    alone = F.col("_repeated").isNull()
-    winners = materialize(keep_first(stored.where(~alone), keys, order), "first-rows")
-    return stored.where(alone).unionByName(winners).drop("_repeated")
+    contested = F.col("_contested")
+    ranked = keep_first(stored.where(contested), keys, order)
+    winners = materialize(ranked, "first-rows", compression="zstd")
+    return stored.where(~contested).unionByName(winners).drop("_contested")
+
+
+def _flag_buckets(rows: DataFrame, listed: DataFrame, buckets: int, flag: str) -> DataFrame:
+    """Add ``flag``: whether a listed key is in the row's bucket. A bit per bucket is broadcast."""
+    bucket = F.pmod(F.xxhash64(*listed.columns), F.lit(buckets))
+    word, bit = F.floor(bucket / _BITS_PER_LONG), (bucket % _BITS_PER_LONG).cast("int")
+    taken = listed.groupBy(word.alias("_word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits")
+    )
+    return rows.join(F.broadcast(taken), word == F.col("_word"), "left").select(
+        *rows.columns, F.getbit("_bits", bit).eqNullSafe(1).alias(flag)
+    )
 
 
 def flag_repeats(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

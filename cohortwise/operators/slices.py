@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwise.functions.numeric import constant, rank_among
-from cohortwise.operators.skew import HOT_ROWS, shuffle_width
+from cohortwise.operators.skew import HOT_ROWS, shuffle_width, sort_width
 from cohortwise.sources.scratch import materialize
 
 SLICE = "history_slice"
@@ -47,6 +47,7 @@ class Slices:
     cuts: list[dict]
     cut_type: str
     rows_stored: bool = False
+    total_rows: int = 0
 
     @classmethod
     def measure(
@@ -57,9 +58,9 @@ class Slices:
         cut_type = rows.select(position).schema["at"].dataType.simpleString()
         total = rows.count()
         if total <= min_slice_rows:
-            return cls(key, order, [], cut_type)
+            return cls(key, order, [], cut_type, total_rows=total)
 
-        wanted = min(MAX_CUTS, SLICES_PER_PARTITION * shuffle_width(rows))
+        wanted = min(MAX_CUTS, SLICES_PER_PARTITION * max(shuffle_width(rows), sort_width(total)))
         slice_rows = max(min_slice_rows, total // wanted)
         stride = min(SAMPLES_PER_SLICE, slice_rows)
         cuts = (
@@ -70,7 +71,7 @@ class Slices:
             .where(F.col("place") % stride == 0)
             .agg(F.to_json(F.slice(F.sort_array(F.collect_set("at")), 1, MAX_CUTS)))
         )
-        return cls(key, order, json.loads(cuts.first()[0]), cut_type)
+        return cls(key, order, json.loads(cuts.first()[0]), cut_type, total_rows=total)
 
     def of_stored_rows(self) -> "Slices":
         """The same cuts for rows that come straight from a table, and so need no scratch copy."""
@@ -104,7 +105,7 @@ class Slices:
             .orderBy(*self.order)
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        local = labelled.withColumns(
+        local = self._sortable(labelled).withColumns(
             {name: fold(value).over(earlier) for name, (fold, value) in aggregates.items()}
         )
         # One row per slice of a cut history, so at most twice MAX_CUTS.
@@ -117,6 +118,14 @@ class Slices:
             ],
         )
 
+    def _sortable(self, labelled: DataFrame) -> DataFrame:
+        """Take the place of the window's shuffle if that would leave a task too much to sort."""
+        width = sort_width(self.total_rows)
+        if width <= shuffle_width(labelled):
+            return labelled
+        # Without cuts the slice is a constant, which Spark drops from the window's keys.
+        return labelled.repartition(width, *([self.key, SLICE] if self.cuts else [self.key]))
+
     def _carried(self, cut: DataFrame, aggregates: dict[str, Aggregate]) -> DataFrame:
         earlier_slices = (
             Window.partitionBy(self.key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)

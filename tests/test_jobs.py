@@ -21,6 +21,7 @@ from cohortwise.jobs import (
     valuation_marts,
 )
 from cohortwise.models import kaplan_meier
+from cohortwise.operators import skew
 from cohortwise.plans import survival, value
 from cohortwise.sources import schemas
 from cohortwise.sources.exports import publish, read_export
@@ -34,6 +35,7 @@ from tests.support import (
     at,
     break_retention,
     order,
+    plan_of,
     rows_of,
     sql_rows,
     write_tables,
@@ -242,6 +244,30 @@ def test_the_mart_summary_shows_each_cohort_at_its_latest_age(spark, tmp_path):
     }
 
 
+def test_the_mart_summary_sorts_neither_orders_nor_customers(spark, marts_dir, capsys):
+    tree = plan_of(marts.summarise_marts(spark, marts_dir), capsys).split("\n\n")[0]
+    assert len(re.findall(r"HashAggregate.*\n.*Scan csv", tree)) == 2
+
+
+def test_the_mart_job_widens_its_shuffles_only_while_it_runs(spark, tmp_path, monkeypatch):
+    widths = []
+
+    def failing(checks):
+        widths.append(skew.shuffle_width(checks))
+        raise DataQualityError("stopped")
+
+    orders = [order(f"O{number}", "C1", "2024-01-01") for number in range(9)]
+    data_dir = write_tables(tmp_path, **CLEAN | {"raw_orders": orders})
+    publish({name: read_table(spark, data_dir, name) for name in schemas.RAW_TABLES}, data_dir)
+    monkeypatch.setattr(skew, "ROWS_PER_SORT", 2)
+    monkeypatch.setattr(marts.quality, "require", failing)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with pytest.raises(DataQualityError, match="stopped"):
+        marts.build_marts(spark, data_dir, f"{tmp_path}/marts")
+    assert widths == [5]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_cutoff_and_rate_reach_the_end_of_a_refresh_and_a_stream(spark, tmp_path):
     orders = [order("O1", "C1", "2024-12-01"), order("O2", "C1", "2025-12-15")]
     data_dir, later = write_tables(tmp_path, **CLEAN | {"raw_orders": orders}), at("2026-06-30")

@@ -185,6 +185,24 @@ def test_stored_first_rows_equal_the_ranked_ones(spark, monkeypatch, broadcast_k
     assert_rows_equal(rows_of(stored), [("a", 1), ("b", None), (None, 3)])
 
 
+def test_many_repeated_keys_leave_most_other_rows_unshuffled(spark, monkeypatch):
+    ranked, keep_first = [], skew.keep_first
+
+    def recording(rows, keys, precedence):
+        ranked.extend(rows_of(rows.select("key", "value")))
+        return keep_first(rows, keys, precedence)
+
+    monkeypatch.setattr(skew, "keep_first", recording)
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", 50)
+    firsts = [(None, 1), *[(f"K{number}", 1) for number in range(5000)]]
+    repeats = [(key, 2) for key, _ in firsts[:400]]
+    table = small_table(spark, repeats + firsts, "key string, value int")
+    stored = skew.store_first(table, ["key"], skew.nulls_last("value"))
+    assert_rows_equal(rows_of(stored), firsts)
+    # Some single keys share a bucket with a repeated one, and come through the ranking unharmed.
+    assert 2 * len(repeats) < len(ranked) < 1500
+
+
 def test_pinned_layers_rank_only_repeated_ids(spark, tmp_path, monkeypatch):
     ranked, keep_first = [], skew.keep_first
 
@@ -211,6 +229,26 @@ def test_stored_orders_are_cut_without_a_second_copy(spark, shop_dir):
     assert_matches_sql(layers.fact, shop_dir, statement("fact_order_transactions"))
 
 
+@pytest.mark.parametrize("slice_rows", [40, 10**6])
+def test_more_orders_are_sorted_by_more_tasks(spark, shop_dir, monkeypatch, capsys, slice_rows):
+    monkeypatch.setattr(skew, "ROWS_PER_SORT", 200)
+    layers = Layers.from_parquet(spark, shop_dir).pinned()
+    layers.slices = order_fact.history_slices(layers.orders, slice_rows).of_stored_rows()
+    sequenced = order_fact.order_sequence(layers.orders, layers.slices)
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan_of(sequenced, capsys))
+    assert sum("gross_order_value" in columns for columns in shuffled) == 1
+    tasks = [row[-1] for row in rows_of(sequenced.withColumn("task", F.spark_partition_id()))]
+    assert len(tasks) / len(set(tasks)) <= 200
+    assert_matches_sql(layers.fact, shop_dir, statement("fact_order_transactions"))
+
+
+def test_the_fact_shuffles_nothing_that_it_can_derive(spark, small_dir, capsys):
+    plan = plan_of(Layers.from_parquet(spark, small_dir).pinned().fact, capsys)
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput (.*)", plan))
+    assert "gross_order_value" in shuffled
+    assert not re.search("order_month|net_order_revenue|gross_contribution_margin", shuffled)
+
+
 def test_the_audit_shuffles_no_amounts(spark, small_dir, capsys):
     raw = Layers.from_parquet(spark, small_dir).table
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
