@@ -21,9 +21,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.llm import exchange
-from cohortwise.llm.arrays import bounds_of, owners, pack, split_words, text_bytes, unpack
-from cohortwise.llm.tasks import Batches, Columns, map_batches, text_chunks
-from cohortwise.operators.skew import lookup_join
+from cohortwise.llm.arrays import (
+    bounds_of,
+    owners,
+    pack,
+    run_starts,
+    split_words,
+    text_bytes,
+    unpack,
+)
+from cohortwise.llm.tasks import Batches, Columns, groups, map_batches, narrow_rows, text_chunks
+from cohortwise.operators.skew import lookup_join, shuffle_width
 from cohortwise.sources.scratch import Workspace, materialize, workspace
 from cohortwise.sources.tables import small_table
 
@@ -37,10 +45,21 @@ _ENDING_BYTES = 3
 _FIRST_WORD_ITEM = 1 + _ENDINGS
 
 _LONGEST_LEXICON_WORD = 64
-_COUNTING_BYTES = 2**23
 
-# A patch is an unlisted word's place among those of its text times this, plus its item or class.
-_PATCH_STEP = 2**32
+# Arrow builds a hash table of words anew for each chunk of text, so the chunks are large.
+_HASHING_BYTES = 2**23
+
+# A patch is what the join found for an unlisted word: its text's row, its place among that text's
+# unlisted words, and its item or class (-1 if it has none of its own). Scores need its count too.
+_PATCH = np.dtype([("row", np.int64), ("place", np.int32), ("value", np.int32)])
+_COUNTED_PATCH = np.dtype([*_PATCH.descr, ("n", np.int64)])
+
+# Patches return to their texts packed by bundle: rows that have about so many tokens together.
+_BUNDLE_TOKENS = 2**19
+
+# A join's hash table cannot spill. These are its largest size and what it adds to each word.
+_HASH_TABLE_BYTES = 2**26
+_HASH_ENTRY_BYTES = 128
 
 
 @dataclass(frozen=True)
@@ -59,7 +78,8 @@ class Lexicon:
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's item and count. The count is 0 if the lexicon does not hold the word."""
         place = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
-        items = np.where(place < self.frequent, _FIRST_WORD_ITEM + place, _ending_items(words))
+        items, others = _FIRST_WORD_ITEM + place, np.flatnonzero(place >= self.frequent)
+        items[others] = _ending_items(words, others)
         return items, np.append(self.counts, 0)[place]
 
 
@@ -81,11 +101,12 @@ class ClassModel:
     types: int
 
 
-def _ending_items(words: pa.Array) -> np.ndarray:
+def _ending_items(words: pa.Array, which: np.ndarray | slice = slice(None)) -> np.ndarray:
     data, bounds = text_bytes(words)
-    ending = np.zeros(len(words), np.int32)
+    starts, ends = bounds[:-1][which], bounds[1:][which]
+    ending = np.zeros(len(starts), np.int32)
     for back in range(1, _ENDING_BYTES + 1):
-        ending = ending << 8 | data[np.maximum(bounds[1:] - back, bounds[:-1])]
+        ending = ending << 8 | data[np.maximum(ends - back, starts)]
     return 1 + ending % _ENDINGS
 
 
@@ -99,57 +120,121 @@ def _sequence(values: np.ndarray, bounds: np.ndarray, end: int) -> np.ndarray:
     return np.insert(values, bounds, end)
 
 
-_DRAFT = "draft binary, unlisted array<string>"
+_DRAFT = "draft binary, unlisted array<string>, n_unlisted bigint"
 
 
 def _draft(words: pa.Array, bounds: np.ndarray, listed: np.ndarray, values: np.ndarray) -> Columns:
     """Each text's items or classes. An unlisted word has that of its ending, bits inverted."""
+    unlisted, draft = np.flatnonzero(~listed), values.copy()
+    draft[unlisted] = ~draft[unlisted]
+    offsets = np.searchsorted(unlisted, bounds)
     return {
-        "draft": pack(np.where(listed, values, ~values), bounds),
-        "unlisted": pa.ListArray.from_arrays(bounds_of(~listed)[bounds], words.filter(~listed)),
+        "draft": pack(draft, bounds),
+        "unlisted": pa.ListArray.from_arrays(offsets, words.take(unlisted)),
+        "n_unlisted": np.diff(offsets),
     }
 
 
+def _hashed_if_small(words: DataFrame) -> DataFrame:
+    """Hint a hash join, which spares sorting every occurrence, if a partition's words fit one."""
+    size = words.agg(F.sum(F.octet_length("word") + _HASH_ENTRY_BYTES)).first()[0] or 0
+    return words.hint("shuffle_hash") if size <= _HASH_TABLE_BYTES * shuffle_width(words) else words
+
+
+def _bundles(tokens: int) -> int:
+    """How many bundles to deal the rows to. It is odd, as rows start at multiples of 2**33."""
+    return tokens // _BUNDLE_TOKENS | 1
+
+
+def _pack_patches(patch_type: np.dtype, bundles: int, batches: Batches) -> Iterator[Columns]:
+    def rows(found: pa.RecordBatch) -> Columns:
+        bundle = found["row"].to_numpy() % bundles
+        order = np.argsort(bundle.astype(np.min_scalar_type(bundles)), kind="stable")
+        patches = np.empty(len(found), patch_type)
+        for name in patch_type.names:
+            patches[name] = found[name].to_numpy()[order]
+        starts = np.flatnonzero(run_starts(bundle[order]))
+        packed = pack(patches, np.append(starts, len(order)))
+        return {"bundle": bundle[order[starts]], "patches": packed}
+
+    pending, held = [], 0
+    for batch in batches:
+        pending.append(batch)
+        held += len(batch)
+        if held >= _BUNDLE_TOKENS:
+            yield rows(pa.concat_batches(pending))
+            pending, held = [], 0
+    if held:
+        yield rows(pa.concat_batches(pending))
+
+
 def _look_up_unlisted(
-    drafts: DataFrame, words: DataFrame, value: str, *totals: Column
+    drafts: DataFrame, words: DataFrame, patch_type: np.dtype, bundles: int
 ) -> DataFrame:
-    """Per ``row``, ``patches`` with any ``value`` that its unlisted words have, and ``totals``."""
-    patch = F.col("place").cast("long") * _PATCH_STEP + F.col(value)
+    """Each ``bundle``'s ``patches``, in several rows, for the unlisted words that ``words`` has."""
+    unlisted = drafts.select("row", F.posexplode("unlisted").alias("place", "word"))
+    found = lookup_join(unlisted, _hashed_if_small(words), "word").select(*patch_type.names)
+    packing = partial(_pack_patches, patch_type, bundles)
+    return map_batches(found, packing, "bundle bigint, patches binary")
+
+
+def _by_bundle(drafts: DataFrame, patches: DataFrame, bundles: int) -> DataFrame:
+    """Each bundle's patches, and after them its drafts in the order of their rows."""
     return (
-        drafts.select("row", F.posexplode("unlisted").alias("place", "word"))
-        .transform(lookup_join, words, "word")
-        .repartition("row")
-        .groupBy("row")
-        .agg(F.collect_list(patch).alias("patches"), *totals)
+        drafts.drop("unlisted")
+        .withColumn("bundle", F.col("row") % bundles)
+        .unionByName(patches, allowMissingColumns=True)
+        .repartition("bundle")
+        .sortWithinPartitions("bundle", F.asc_nulls_first("row"))
     )
 
 
-def _patched(batch: pa.RecordBatch, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+def _with_patches(
+    batches: Batches, patch_type: np.dtype
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The drafts of ``_by_bundle`` with their patches, whose ``row`` now counts within a batch."""
+    for _, parts in groups(batches, "bundle"):
+        patches = np.empty(0, patch_type)
+        for part in parts:
+            if leading := part["row"].null_count:
+                patches = np.append(patches, unpack(part["patches"][:leading], patch_type)[0])
+            if len(drafts := part[leading:]):
+                rows = drafts["row"].to_numpy()
+                own = patches.compress((patches["row"] >= rows[0]) & (patches["row"] <= rows[-1]))
+                own["row"] = np.searchsorted(rows, own["row"])
+                yield drafts, own
+
+
+def _patched(
+    drafts: pa.RecordBatch, patches: np.ndarray, dtype: np.dtype
+) -> tuple[np.ndarray, np.ndarray]:
     """The final values of a batch of drafts with patches, and the bounds of each text in them."""
-    draft, bounds = unpack(batch["draft"], dtype)
+    draft, bounds = unpack(drafts["draft"], dtype)
     unlisted, values = np.flatnonzero(draft < 0), np.maximum(draft, ~draft)
-    place, value = np.divmod(batch["patches"].flatten().to_numpy(), _PATCH_STEP)
-    lengths = batch["patches"].value_lengths().fill_null(0).to_numpy()
-    values[unlisted[np.repeat(np.searchsorted(unlisted, bounds[:-1]), lengths) + place]] = value
+    places = unlisted[np.searchsorted(unlisted, bounds)[patches["row"]] + patches["place"]]
+    values[places] = np.where(patches["value"] < 0, values[places], patches["value"])
     return values, bounds
 
 
 def _count_words(batches: Batches) -> Iterator[Columns]:
-    for chunk in text_chunks(batches, _COUNTING_BYTES):
+    for chunk in text_chunks(batches, _HASHING_BYTES):
         counted = _words(chunk)[0].value_counts()
         yield {"word": counted.field("values"), "n": counted.field("counts")}
         yield {"word": [_END], "n": [len(chunk)]}
 
 
 def _draft_items(lexicon: Lexicon, batches: Batches) -> Iterator[Columns]:
-    for chunk in text_chunks(batches):
+    for chunk in text_chunks(batches, _HASHING_BYTES):
         words, bounds = _words(chunk)
         items, counts = lexicon.look_up(words)
         yield _draft(words, bounds, counts > 0, items.astype(np.int32))
 
 
 def _count_successors(items: int, batches: Batches) -> Iterator[Columns]:
-    sequences = (_sequence(*_patched(batch, np.int32), _END_ITEM) for batch in batches)
+    sequences = (
+        _sequence(*_patched(drafts, patches, np.int32), _END_ITEM)
+        for drafts, patches in _with_patches(batches, _PATCH)
+    )
     return exchange.successor_rows(sequences, items)
 
 
@@ -187,17 +272,24 @@ def _number_items(frequent: DataFrame, space: Workspace) -> tuple[DataFrame, int
 
 
 def _successors(
-    texts: DataFrame, lexicon: Lexicon, numbered: DataFrame, items: int, space: Workspace
+    texts: DataFrame,
+    lexicon: Lexicon,
+    numbered: DataFrame,
+    items: int,
+    tokens: int,
+    space: Workspace,
 ) -> DataFrame:
     """A table in ``space`` of how often each item follows each other one."""
     with workspace(texts.sparkSession, "drafts") as passing:
         drafts = map_batches(texts, partial(_draft_items, lexicon), _DRAFT)
         drafts = passing.table(drafts.withColumn("row", F.monotonically_increasing_id()))
-        unlisted = numbered.where(F.col("item") >= lexicon.items)
-        patches = passing.table(_look_up_unlisted(drafts, unlisted, "item"))
-        patched = drafts.join(patches, "row", "left").select("draft", "patches")
+        unlisted = numbered.where(F.col("item") >= lexicon.items).withColumnRenamed("item", "value")
+        bundles = _bundles(tokens)
+        with narrow_rows(texts.sparkSession):
+            patches = passing.table(_look_up_unlisted(drafts, unlisted, _PATCH, bundles))
+        patched = _by_bundle(drafts, patches, bundles)
         counted = map_batches(patched, partial(_count_successors, items), exchange.PARTIAL_COUNTS)
-        return space.table(exchange.merge_contexts(counted))
+        return space.table(exchange.merge_contexts(counted, items))
 
 
 def train_class_model(
@@ -228,7 +320,7 @@ def train_class_model(
         lexicon = _lexicon(vocabulary, tokens * lexicon_share, frequent_count)
         is_frequent = (F.col("word") != _END) & (F.col("n") >= frequent_count)
         numbered, items = _number_items(vocabulary.where(is_frequent), space)
-        successors = _successors(texts, lexicon, numbered, items, space)
+        successors = _successors(texts, lexicon, numbered, items, tokens, space)
         placed, bigrams = exchange.exchange_clustering(successors, items, classes, sweeps)
         frequent = materialize(numbered.join(placed, "item").drop("item"), "word-classes")
 
@@ -257,13 +349,14 @@ def _score_with_lexicon(
     lexicon: Lexicon, classes: np.ndarray, smoothing: float, end_count: int, batches: Batches
 ) -> Iterator[Columns]:
     """A text's counts and classes, but for those of the words that the lexicon lacks."""
-    for chunk in text_chunks(batches):
+    for chunk in text_chunks(batches, _HASHING_BYTES):
         words, bounds = _words(chunk)
         items, counts = lexicon.look_up(words)
         listed, n_words = counts > 0, np.diff(bounds)
-        text_of_listed = owners(bounds)[listed]
-        n_listed = np.bincount(text_of_listed, minlength=len(chunk))
-        log_counts = np.bincount(text_of_listed, np.log10(counts[listed] + smoothing), len(chunk))
+        places = np.flatnonzero(listed)
+        listed_bounds = np.searchsorted(places, bounds)
+        n_listed, text_of_listed = np.diff(listed_bounds), owners(listed_bounds)
+        log_counts = np.bincount(text_of_listed, np.log10(counts[places] + smoothing), len(chunk))
         yield {
             "doc_id": chunk["doc_id"],
             "n_tokens": n_words + 1,
@@ -273,12 +366,21 @@ def _score_with_lexicon(
         }
 
 
-def _score_classes(steps: np.ndarray, end_class: np.integer, batches: Batches) -> Iterator[Columns]:
-    for batch in batches:
-        classes, bounds = _patched(batch, end_class.dtype)
+def _score_patched(
+    steps: np.ndarray, end_class: np.integer, smoothing: float, batches: Batches
+) -> Iterator[Columns]:
+    """Add the counts of the unlisted words, and score each text's path through the classes."""
+    for drafts, patches in _with_patches(batches, _COUNTED_PATCH):
+        classes, bounds = _patched(drafts, patches, end_class.dtype)
         path, starts = _sequence(classes, bounds, end_class), bounds_of(np.diff(bounds) + 1)[:-1]
+        n_rare = np.bincount(patches["row"], minlength=len(drafts))
+        as_unseen = drafts["n_unlisted"].to_numpy() * np.log10(smoothing)
+        lift = np.bincount(patches["row"], np.log10(patches["n"] / smoothing + 1), len(drafts))
         yield {
-            **{name: batch[name] for name in ("doc_id", "n_tokens", "n_known", "log_counts")},
+            "doc_id": drafts["doc_id"],
+            "n_tokens": drafts["n_tokens"],
+            "n_known": drafts["n_known"].to_numpy() + n_rare,
+            "log_counts": drafts["log_counts"].to_numpy() + as_unseen + lift,
             "log_classes": np.add.reduceat(steps[path[:-1], path[1:]], starts),
         }
 
@@ -299,25 +401,16 @@ def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
     classes = model.classes.astype(np.min_scalar_type(-len(steps)))
     score = partial(_score_with_lexicon, model.lexicon, classes, smoothing, model.documents)
     scored = map_batches(documents.select("doc_id", "text"), score, _PARTIAL_SCORES)
-    scored = materialize(
-        scored.withColumns(
-            {"row": F.monotonically_increasing_id(), "n_unlisted": F.size("unlisted")}
-        ),
-        "partial-scores",
-    )
-    lift = F.sum(F.log10(F.col("n") / smoothing + 1)).alias("lift")
-    rare = _look_up_unlisted(scored, model.vocabulary, "class", F.count("*").alias("n_rare"), lift)
-    as_unseen = F.col("n_unlisted") * float(np.log10(smoothing))
-    log_counts = F.col("log_counts") + as_unseen + F.coalesce("lift", F.lit(0.0))
-    n_known = F.col("n_known") + F.coalesce("n_rare", F.lit(0))
-    patched = (
-        scored.join(rare, "row", "left")
-        .withColumns({"n_known": n_known, "log_counts": log_counts})
-        .select("doc_id", "n_tokens", "n_known", "log_counts", "draft", "patches")
-    )
+    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "drafts")
+    words = model.vocabulary.withColumn("value", F.coalesce("class", F.lit(-1)))
+    bundles = _bundles(scored.agg(F.sum("n_tokens")).first()[0] or 0)
+    with narrow_rows(documents.sparkSession):
+        patches = materialize(_look_up_unlisted(scored, words, _COUNTED_PATCH, bundles), "patches")
+    patched = _by_bundle(scored, patches, bundles)
+    finish = partial(_score_patched, steps, classes[_END_ITEM], smoothing)
     log_total = float(np.log10(model.tokens + smoothing * (model.types + 1)))
     log_probability = F.col("log_counts") + F.col("log_classes")
-    return map_batches(patched, partial(_score_classes, steps, classes[_END_ITEM]), _SCORES).select(
+    return map_batches(patched, finish, _SCORES).select(
         "doc_id",
         "n_tokens",
         "n_known",

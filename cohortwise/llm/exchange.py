@@ -4,97 +4,159 @@ The objective is that of Brown et al. (1992) and the moves are those of Kneser a
 in Uszkoreit and Brants (2008), tasks decide moves in parallel against the same counts, and only a
 part of the items may move before the counts are taken again.
 
-An item's contexts, its class and its profile (how often each class is its neighbour) are rows of
+An item's contexts, its class and its profile (how often each class is its neighbour) are kept in
 distributed tables. Only the class bigram counts are collected, so there may be any number of items.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack
+from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.llm.arrays import owners, pack, run_starts, unpack
+from cohortwise.llm.arrays import bounds_of, owners, pack, run_starts, unpack
 from cohortwise.llm.tasks import Batches, Columns, groups, map_batches
 from cohortwise.operators.skew import BROADCAST_KEYS
 from cohortwise.sources.scratch import materialize, workspace
 
-# Counts are packed cells, whose key has an item in its high half and a column in its low half.
+# Counts are the cells of a sparse grid with a line per item: their keys and their values.
 # A context's column is twice the neighbouring item, plus one if the neighbour comes first.
 # A profile's columns are the classes that follow, those that precede, and the item after itself.
-_CELL = np.dtype([("key", np.int64), ("n", np.int64)])
-_COLUMN_BITS = 32
+_Cells = tuple[np.ndarray, np.ndarray]
+
+# Nearly every count fits its byte of ``small``. For the others that byte is 0, and they are next
+# in ``large``. Every step reads and shuffles these bytes, so they set most of its cost.
+_PACKED = "keys binary, small binary, large binary"
+_CONTEXT_KEY = np.dtype(np.uint32)
 
 # Cells are shuffled in blocks of items, as a row per item would hold only a few of them.
-PARTIAL_COUNTS = "block int, cells binary"
+PARTIAL_COUNTS = f"block int, {_PACKED}"
 _BLOCK_ITEMS = 1024
 _LEAST_BLOCKS = 1024
 
 # These bound a task's memory and change no result.
 _TASK_CELLS = 2**20
+_PIECE_CELLS = 2**18
 _ROW_CELLS = 256
 
 # A move must gain this share of the bigram count, which rounding errors alone never do.
 _LEAST_GAIN = 1e-12
 
 
-def _cells(items: np.ndarray, columns: np.ndarray | int, counts: np.ndarray | int) -> np.ndarray:
-    cells = np.empty(len(items), _CELL)
-    cells["key"], cells["n"] = items.astype(np.int64) << _COLUMN_BITS | columns, counts
-    return cells
+@dataclass(frozen=True)
+class _Grid:
+    """Items are dealt out to blocks in turn. Keys run through a block, item by item."""
 
+    items: int
+    width: int
 
-def _fields(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return cells["key"] >> _COLUMN_BITS, cells["key"] & (2**_COLUMN_BITS - 1), cells["n"]
+    @property
+    def blocks(self) -> int:
+        return max(_LEAST_BLOCKS, math.ceil(self.items / _BLOCK_ITEMS))
 
+    @property
+    def height(self) -> int:
+        return math.ceil(self.items / self.blocks)
 
-def _added(parts: list[np.ndarray]) -> np.ndarray:
-    """One cell for each key whose counts do not cancel out, in the order of the keys."""
-    keys, counts = (np.concatenate([part[name] for part in parts]) for name in _CELL.names)
-    order = np.argsort(keys)
-    keys = keys[order]
-    starts = np.flatnonzero(run_starts(keys))
-    cells = np.empty(len(starts), _CELL)
-    cells["key"], cells["n"] = keys[starts], np.add.reduceat(counts[order], starts)
-    return cells.compress(cells["n"] != 0)
+    @property
+    def area(self) -> int:
+        return self.height * self.width
+
+    @property
+    def key_type(self) -> np.dtype:
+        """The narrowest type for keys that count from the start of their block."""
+        return np.min_scalar_type(self.area)
+
+    def keys(self, items: np.ndarray, columns: np.ndarray | int) -> np.ndarray:
+        line = items // self.blocks
+        return (items - line * self.blocks) * self.area + line * self.width + columns
+
+    def block_items(self) -> Column:
+        """The item of each line of a ``block``. The last may be beyond the items, and is empty."""
+        last = F.col("block") + (self.height - 1) * self.blocks
+        return F.sequence("block", last, F.lit(self.blocks))
+
+
+def _context_grid(items: int) -> _Grid:
+    return _Grid(items, 2 * items)
+
+
+def _pack_cells(keys: np.ndarray, counts: np.ndarray, starts: np.ndarray) -> Columns:
+    bounds, small = np.append(starts, len(keys)), counts.astype(np.int8)
+    large = np.flatnonzero(small != counts)
+    small[large] = 0
+    return {
+        "keys": pack(keys, bounds),
+        "small": pack(small, bounds),
+        "large": pack(counts[large], np.searchsorted(large, bounds)),
+    }
 
 
-def _blocks(items: int) -> int:
-    return max(_LEAST_BLOCKS, math.ceil(items / _BLOCK_ITEMS))
+def _unpack_cells(
+    batch: pa.RecordBatch, key_type: np.dtype
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys and counts of all rows, and the bounds of each row in them."""
+    keys, bounds = unpack(batch["keys"], key_type)
+    small = unpack(batch["small"], np.int8)[0]
+    counts = small.astype(np.int64)
+    counts[small == 0] = unpack(batch["large"], np.int64)[0]
+    return keys.astype(np.int64), counts, bounds
+
+
+def _per_cell(values: pa.Array, bounds: np.ndarray) -> np.ndarray:
+    return np.repeat(values.to_numpy().astype(np.int64), np.diff(bounds))
+
+
+def _pieces(batches: Batches, row_cells: int) -> Batches:
+    step = math.ceil(_PIECE_CELLS / row_cells)
+    return (batch[at : at + step] for batch in batches for at in range(0, len(batch), step))
+
+
+def _ordered(keys: np.ndarray, counts: np.ndarray) -> _Cells:
+    least = counts.min(initial=0)
+    bits = int(counts.max(initial=0) - least).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits >= 64:
+        order = np.argsort(keys)
+        return keys[order], counts[order]
+    # Sorting one integer that holds both is several times faster than sorting indices.
+    both = keys << bits | counts - least
+    both.sort()
+    return both >> bits, (both & (2**bits - 1)) + least
+
+
+def _added(parts: list[_Cells]) -> _Cells:
+    """One cell for each key whose counts do not cancel out, in the order of the keys."""
+    keys, counts = _ordered(*map(np.concatenate, zip(*parts)))
+    starts = np.flatnonzero(run_starts(keys))
+    counts = np.diff(bounds_of(counts)[np.append(starts, len(keys))])
+    kept = counts != 0
+    return keys[starts[kept]], counts[kept]
 
 
-def _partial_counts(parts: Iterable[np.ndarray], items: int) -> Iterator[Columns]:
+def _partial_counts(parts: Iterable[_Cells], grid: _Grid) -> Iterator[Columns]:
     """Add up a stream of cells, as many at a time as a task may hold, to ``PARTIAL_COUNTS``."""
 
-    def rows(cells: np.ndarray) -> Columns:
-        block = (_fields(cells)[0] % _blocks(items)).astype(np.min_scalar_type(_blocks(items)))
-        order = np.argsort(block, kind="stable")
-        starts = np.flatnonzero(run_starts(block[order]))
-        packed = pack(cells.take(order), np.append(starts, len(order)))
-        return {"block": block[order[starts]].astype(np.int32), "cells": packed}
-
-    pending = []
-    for part in parts:
-        pending.append(part)
-        if sum(map(len, pending)) >= _TASK_CELLS:
-            yield rows(_added(pending))
-            pending = []
-    if pending:
-        yield rows(_added(pending))
-
-
-def _item_rows(cells: np.ndarray, row_cells: int | None = None) -> Columns:
-    """Ordered cells as a row per item, or as several if that keeps each within ``row_cells``."""
-    items = _fields(cells)[0]
-    is_start = run_starts(items)
-    if row_cells:
-        is_start[::row_cells] = True
-    starts = np.flatnonzero(is_start)
-    return {"item": items[starts], "cells": pack(cells, np.append(starts, len(cells)))}
+    def rows(keys: np.ndarray, counts: np.ndarray) -> Columns:
+        block = keys // grid.area
+        starts = np.flatnonzero(run_starts(block))
+        keys = (keys - block * grid.area).astype(grid.key_type)
+        return {"block": block[starts], **_pack_cells(keys, counts, starts)}
+
+    pending, held = [], 0
+    for keys, counts in parts:
+        pending.append((keys, counts))
+        held += len(keys)
+        if held >= _TASK_CELLS:
+            yield rows(*_added(pending))
+            pending, held = [], 0
+    if held:
+        yield rows(*_added(pending))
 
 
 def _by_block(partial_counts: DataFrame) -> DataFrame:
@@ -103,74 +165,98 @@ def _by_block(partial_counts: DataFrame) -> DataFrame:
 
 def successor_rows(sequences: Iterable[np.ndarray], items: int) -> Iterator[Columns]:
     """Count which item follows which within each sequence, into rows of ``PARTIAL_COUNTS``."""
-    pairs = (_cells(run[:-1], 2 * run[1:].astype(np.int64), 1) for run in sequences)
-    return _partial_counts(pairs, items)
+    grid = _context_grid(items)
+
+    def pairs() -> Iterator[_Cells]:
+        for sequence in sequences:
+            for at in range(0, len(sequence) - 1, _PIECE_CELLS):
+                run = sequence[at : at + _PIECE_CELLS + 1].astype(np.int64)
+                yield grid.keys(run[:-1], 2 * run[1:]), np.ones_like(run[1:])
+
+    return _partial_counts(pairs(), grid)
 
 
 def _predecessor_rows(items: int, successors: Batches) -> Iterator[Columns]:
-    fields = (_fields(unpack(batch["cells"], _CELL)[0]) for batch in successors)
-    pairs = (_cells(context >> 1, 2 * item + 1, n) for item, context, n in fields)
-    return _partial_counts(pairs, items)
+    grid = _context_grid(items)
+
+    def pairs() -> Iterator[_Cells]:
+        for batch in _pieces(successors, _ROW_CELLS):
+            context, n, bounds = _unpack_cells(batch, _CONTEXT_KEY)
+            yield grid.keys(context >> 1, 2 * _per_cell(batch["item"], bounds) + 1), n
 
+    return _partial_counts(pairs(), grid)
 
-def merge_contexts(partial_counts: DataFrame) -> DataFrame:
+
+def merge_contexts(partial_counts: DataFrame, items: int) -> DataFrame:
     """Add up ``PARTIAL_COUNTS`` of contexts. An item with many of them has several rows."""
+    grid = _context_grid(items)
+
+    def rows(block: int, keys: np.ndarray, counts: np.ndarray) -> Columns:
+        line = keys // grid.width
+        is_start = run_starts(line)
+        is_start[::_ROW_CELLS] = True
+        starts = np.flatnonzero(is_start)
+        columns = (keys - line * grid.width).astype(_CONTEXT_KEY)
+        return {"item": block + line[starts] * grid.blocks, **_pack_cells(columns, counts, starts)}
 
     def merge(batches: Batches) -> Iterator[Columns]:
-        for _, parts in groups(batches, "block"):
-            cells = np.empty(0, _CELL)
+        for block, parts in groups(batches, "block"):
+            keys = counts = np.empty(0, np.int64)
             for part in parts:
-                if len(cells) >= _TASK_CELLS:
-                    yield _item_rows(cells, _ROW_CELLS)
-                    cells = cells[:0]
-                cells = _added([cells, unpack(part["cells"], _CELL)[0]])
-            yield _item_rows(cells, _ROW_CELLS)
+                if len(keys) >= _TASK_CELLS:
+                    yield rows(block, keys, counts)
+                    keys, counts = keys[:0], counts[:0]
+                keys, counts = _added([(keys, counts), _unpack_cells(part, grid.key_type)[:2]])
+            yield rows(block, keys, counts)
 
-    return map_batches(_by_block(partial_counts), merge, "item int, cells binary")
+    return map_batches(_by_block(partial_counts), merge, f"item int, {_PACKED}")
 
 
-def _merge_profiles(batches: Batches) -> Iterator[Columns]:
-    for _, parts in groups(batches, "block"):
-        cells = np.empty(0, _CELL)
+def _merge_profiles(grid: _Grid, batches: Batches) -> Iterator[Columns]:
+    for block, parts in groups(batches, "block"):
+        counts = np.zeros(grid.area, np.int64)
         for part in parts:
-            cells = _added([cells, unpack(part["cells"], _CELL)[0]])
-        yield _item_rows(cells)
+            np.add.at(counts, *_unpack_cells(part, grid.key_type)[:2])
+        keys = np.flatnonzero(counts != 0)
+        cells = _pack_cells(keys.astype(grid.key_type), counts[keys], np.array([0]))
+        yield {"block": [block], **cells}
 
 
-def _profile_changes(size: int, batches: Batches) -> Iterator[np.ndarray]:
+def _profile_changes(grid: _Grid, batches: Batches) -> Iterator[_Cells]:
     """What the neighbours' profiles gain and lose as items enter a class, leaving any ``home``."""
-    for batch in batches:
-        cells, bounds = unpack(batch["cells"], _CELL)
-        item, context, n = _fields(cells)
-        neighbour, side, lengths = context >> 1, (1 - (context & 1)) * size, np.diff(bounds)
-        yield _cells(neighbour, side + np.repeat(batch["class"].to_numpy(), lengths), n)
+    size = grid.width // 2
+    for batch in _pieces(batches, _ROW_CELLS):
+        context, n, bounds = _unpack_cells(batch, _CONTEXT_KEY)
+        side = grid.keys(context >> 1, (1 - (context & 1)) * size)
+        yield side + _per_cell(batch["class"], bounds), n
         if "home" in batch.schema.names:
-            yield _cells(neighbour, side + np.repeat(batch["home"].to_numpy(), lengths), -n)
+            yield side + _per_cell(batch["home"], bounds), -n
         else:
+            item = _per_cell(batch["item"], bounds)
             doubled = context == 2 * item
-            yield _cells(item[doubled], 2 * size, n[doubled])
+            yield grid.keys(item[doubled], 2 * size), n[doubled]
 
 
-def _profiles_after(
-    entering: DataFrame, profiles: DataFrame | None, items: int, size: int
-) -> DataFrame:
-    """One profile per item, once the items whose contexts are ``entering`` are in their class."""
+def _profiles_after(entering: DataFrame, profiles: DataFrame | None, grid: _Grid) -> DataFrame:
+    """Each block's profiles, once the items whose contexts are ``entering`` are in their class."""
 
     def changes(batches: Batches) -> Iterator[Columns]:
-        return _partial_counts(_profile_changes(size, batches), items)
+        return _partial_counts(_profile_changes(grid, batches), grid)
 
     counts = map_batches(entering, changes, PARTIAL_COUNTS)
     if profiles is not None:
-        block = (F.col("item") % _blocks(items)).alias("block")
-        counts = counts.unionByName(profiles.select(block, "cells"))
-    return map_batches(_by_block(counts), _merge_profiles, "item int, cells binary")
-
-
-def _profiles(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per item: how often each class follows it, precedes it, and how often it follows itself."""
-    cells, bounds = unpack(batch["cells"], _CELL)
-    dense = np.zeros((len(batch), 2 * size + 1))
-    dense[owners(bounds), _fields(cells)[1]] = cells["n"]
+        counts = counts.unionByName(profiles.select(counts.columns))
+    return map_batches(_by_block(counts), partial(_merge_profiles, grid), PARTIAL_COUNTS)
+
+
+def _profiles(
+    batch: pa.RecordBatch, grid: _Grid, lines: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per line: how often each class follows its item, precedes it, and the item follows itself."""
+    keys, n, bounds = _unpack_cells(batch, grid.key_type)
+    dense = np.zeros(len(batch) * grid.area)
+    dense[owners(bounds) * grid.area + keys] = n
+    dense, size = dense.reshape(-1, grid.width)[lines], grid.width // 2
     return dense[:, :size], dense[:, size:-1], dense[:, -1]
 
 
@@ -186,19 +272,21 @@ def summed(rows: DataFrame, function: Callable[[Batches], np.ndarray], length: i
     return np.bincount(totals["cell"].to_numpy(), totals["n"].to_numpy(), length).astype(float)
 
 
-def _count_class_bigrams(size: int, batches: Batches) -> np.ndarray:
-    bigrams = np.zeros(size * size)
-    for batch in batches:
-        cells, bounds = unpack(batch["cells"], _CELL)
-        _, column, n = _fields(cells)
-        pair = np.repeat(batch["class"].to_numpy(), np.diff(bounds)) * size + column
-        bigrams += np.bincount(pair[column < size], n[column < size], size * size)
-    return bigrams
+def _count_class_bigrams(grid: _Grid, batches: Batches) -> np.ndarray:
+    size = grid.width // 2
+    totals = np.zeros(size * grid.width)
+    for batch in _pieces(batches, grid.area):
+        keys, n, bounds = _unpack_cells(batch, grid.key_type)
+        line = keys // grid.width
+        classes = batch["class"].flatten().to_numpy()[owners(bounds) * grid.height + line]
+        totals += np.bincount(keys + (classes - line) * grid.width, n, len(totals))
+    return totals.reshape(size, -1)[:, :size].ravel()
 
 
-def class_bigrams(profiles: DataFrame, size: int) -> np.ndarray:
+def _class_bigrams(profiles: DataFrame, grid: _Grid) -> np.ndarray:
     """How often each class (row) is followed by each class (column)."""
-    return summed(profiles, partial(_count_class_bigrams, size), size * size).reshape(size, size)
+    size = grid.width // 2
+    return summed(profiles, partial(_count_class_bigrams, grid), size * size).reshape(size, size)
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
@@ -209,6 +297,25 @@ def _rise(counts: np.ndarray, more: np.ndarray) -> np.ndarray:
     return _n_log_n(counts + more) - _n_log_n(counts)
 
 
+def _sparse_rise(counts: np.ndarray, more: np.ndarray) -> np.ndarray:
+    rises, cells = np.zeros(more.size), np.flatnonzero(more != 0)
+    rises[cells] = _rise(counts.ravel()[cells], more.ravel()[cells])
+    return rises.reshape(more.shape)
+
+
+def _add_neighbour_rises(gains: np.ndarray, pairs: np.ndarray, near: np.ndarray) -> None:
+    """Add to ``gains`` what each class's pairs with the other classes rise by with ``near``."""
+    # Most items have few neighbours and the same small counts, so each rise is taken once.
+    others, rows = np.nonzero(near.T != 0)
+    kinds = near[rows, others].astype(np.int64) * len(pairs) + others
+    distinct, which = np.unique(kinds, return_inverse=True)
+    counts, other = np.divmod(distinct, len(pairs))
+    rises = _n_log_n(pairs.T[other] + counts[:, None]) - _n_log_n(pairs).T[other]
+    rises[np.arange(len(other)), other] = 0
+    for start, end in pairwise([*np.flatnonzero(run_starts(others)), len(others)]):
+        gains[rows[start:end]] += rises[which[start:end]]
+
+
 def move_gains(
     bigrams: np.ndarray,
     home: np.ndarray | int,
@@ -222,41 +329,53 @@ def move_gains(
     """
     shape, home, doubled = following.shape, np.atleast_1d(home), np.reshape(doubled, (-1, 1))
     at_home = np.arange(len(bigrams)) == home[:, None]
-    count = following.sum(axis=-1).reshape(-1, 1)
+    count = following.sum(axis=-1).reshape(-1)
     following, preceding = following - doubled * at_home, preceding - doubled * at_home
 
     within = following + preceding + doubled
-    gains = _rise(bigrams.diagonal() - within * at_home, within)
-    gains -= 2 * _rise(bigrams.sum(axis=1) - count * at_home, count)
+    gains = _sparse_rise(bigrams.diagonal() - within * at_home, within)
+    totals, (distinct, which) = bigrams.sum(axis=1), np.unique(count, return_inverse=True)
+    growth = _rise(totals, distinct[:, None])[which]
+    growth[at_home] = _rise(totals[home] - count, count)
+    gains -= 2 * growth
     for pairs, near, far in ((bigrams, following, preceding), (bigrams.T, preceding, following)):
         # Only the pairs with the home class hold counts of the item itself.
-        staying = (_rise(pairs[home] - near, near) * ~at_home).sum(axis=1, keepdims=True)
-        leaving = _rise(pairs.T[home] - far, near[at_home][:, None])
-        # Most items have few neighbours and the same small counts, so each rise is taken once.
-        for other, counts in enumerate((near * ~at_home).T):
-            rows = np.flatnonzero(counts)
-            distinct, which = np.unique(counts[rows], return_inverse=True)
-            rises = _rise(pairs[:, other], distinct[:, None])
-            rises[:, other] = 0
-            leaving[rows] += rises[which]
-        gains += np.where(at_home, staying, leaving)
+        near_home, near_others = near[at_home], near * ~at_home
+        rises, rows = np.zeros(near.shape), np.flatnonzero(near_home)
+        rises[rows] = _rise(pairs.T[home[rows]] - far[rows], near_home[rows, None])
+        _add_neighbour_rises(rises, pairs, near_others)
+        rises[at_home] = _sparse_rise(pairs[home] - near, near_others).sum(axis=1)
+        gains += rises
     return (gains - gains[at_home][:, None]).reshape(shape)
 
 
-def _best_moves(bigrams: np.ndarray, batches: Batches) -> Iterator[Columns]:
-    size, worthwhile = len(bigrams), _LEAST_GAIN * bigrams.sum()
-    step = math.ceil(_TASK_CELLS / (8 * size))
-    for batch in (whole[at : at + step] for whole in batches for at in range(0, len(whole), step)):
-        movable = np.flatnonzero(batch["movable"].to_numpy(zero_copy_only=False))
-        classes = batch["class"].to_numpy().copy()
-        gains = move_gains(bigrams, classes[movable], *_profiles(batch.take(movable), size))
+_CHOICES = "block int, home array<int>, class array<int>"
+
+
+def _best_moves(grid: _Grid, bigrams: np.ndarray, batches: Batches) -> Iterator[Columns]:
+    worthwhile = _LEAST_GAIN * bigrams.sum()
+    for batch in _pieces(batches, grid.area):
+        movable = np.flatnonzero(batch["movable"].flatten().to_numpy(zero_copy_only=False))
+        classes = batch["class"].flatten().to_numpy().copy()
+        gains = move_gains(bigrams, classes[movable], *_profiles(batch, grid, movable))
         better = gains.max(axis=1) > worthwhile
         classes[movable[better]] = gains.argmax(axis=1)[better]
-        yield {"item": batch["item"], "home": batch["class"], "class": classes}
+        per_block = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * grid.height, classes)
+        yield {"block": batch["block"], "home": batch["class"], "class": per_block}
+
+
+def _in_half(items: Column, sweep: int, half: int) -> Column:
+    return F.transform(items, lambda item: F.pmod(F.hash(item, F.lit(sweep)), 2) == half)
+
+
+def _per_item(blocks: DataFrame, grid: _Grid, *arrays: str) -> DataFrame:
+    """A row for each ``item`` of the blocks, with its element of each of the arrays."""
+    listed = blocks.withColumn("item", grid.block_items())
+    return listed.select(F.inline(F.arrays_zip("item", *arrays)))
 
 
-def _join_items(rows: DataFrame, per_item: DataFrame, count: int) -> DataFrame:
-    return rows.join(F.broadcast(per_item) if count <= BROADCAST_KEYS else per_item, "item")
+def _broadcast_if_few(rows: DataFrame, items: int) -> DataFrame:
+    return F.broadcast(rows) if items <= BROADCAST_KEYS else rows
 
 
 def exchange_clustering(
@@ -268,33 +387,36 @@ def exchange_clustering(
     not depend on how ``successors``, the merged ``successor_rows``, is partitioned.
     """
     spark, first_class = successors.sparkSession, F.col("item") % size
+    grid = _Grid(items, 2 * size + 1)
     with workspace(spark, "exchange") as lasting, ExitStack() as latest:
         mirrored = map_batches(successors, partial(_predecessor_rows, items), PARTIAL_COUNTS)
-        contexts = successors.unionByName(lasting.table(merge_contexts(mirrored)))
+        contexts = successors.unionByName(lasting.table(merge_contexts(mirrored, items)))
         space = latest.enter_context(workspace(spark, "profiles"))
-        profiles = _profiles_after(contexts.withColumn("class", first_class), None, items, size)
-        profiles = space.table(profiles.withColumn("class", first_class))
-        bigrams = class_bigrams(profiles, size)
+        profiles = _profiles_after(contexts.withColumn("class", first_class), None, grid)
+        first_classes = F.transform(grid.block_items(), lambda item: item % size)
+        profiles = space.table(profiles.withColumn("class", first_classes))
+        bigrams = _class_bigrams(profiles, grid)
         for sweep in range(sweeps):
             before = profiles
             for half in range(2):
-                movable = F.pmod(F.hash("item", F.lit(sweep)), 2) == half
-                offered = profiles.withColumn("movable", movable)
-                choose = partial(_best_moves, bigrams)
-                chosen = space.table(map_batches(offered, choose, "item int, home int, class int"))
-                moves = chosen.where(F.col("class") != F.col("home"))
+                offered = profiles.withColumn("movable", _in_half(grid.block_items(), sweep, half))
+                choose = partial(_best_moves, grid, bigrams)
+                chosen = space.table(map_batches(offered, choose, _CHOICES))
+                moves = _per_item(chosen, grid, "home", "class")
+                moves = moves.where(F.col("class") != F.col("home"))
                 if count := moves.count():
-                    entering = _join_items(contexts, moves, count)
-                    after = _profiles_after(entering, profiles, items, size)
+                    entering = contexts.join(_broadcast_if_few(moves, count), "item")
+                    after = _profiles_after(entering, profiles, grid)
+                    after = after.join(_broadcast_if_few(chosen.drop("home"), items), "block")
                     # The earlier profiles are given back as soon as the new ones are written.
                     with latest.pop_all():
                         space = latest.enter_context(workspace(spark, "profiles"))
-                        profiles = space.table(_join_items(after, chosen.drop("home"), items))
-                    bigrams = class_bigrams(profiles, size)
+                        profiles = space.table(after)
+                    bigrams = _class_bigrams(profiles, grid)
             if profiles is before:
                 break
         # An item that never occurs has no profile, and stays in its first class.
         every = spark.range(items).select(F.col("id").cast("int").alias("item"))
-        placed = every.join(profiles.select("item", "class"), "item", "left")
+        placed = every.join(_per_item(profiles, grid, "class"), "item", "left")
         classes = placed.withColumn("class", F.coalesce("class", first_class))
         return materialize(classes, "classes"), bigrams

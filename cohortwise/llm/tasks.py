@@ -5,6 +5,7 @@ import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from itertools import groupby, pairwise
 from pathlib import Path
 
@@ -28,6 +29,8 @@ CHUNK_BYTES = 2**21
 # A batch is held several times over, in the JVM and in Python. Spark's default is 64 MB.
 BATCH_BYTES = 2**23
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+_ANY_BYTES = 2**31 - 1
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
@@ -56,6 +59,22 @@ def _prepare(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
+@contextmanager
+def narrow_rows(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Arrow batches that have a limit on their rows have none on their bytes.
+
+    Spark measures a batch after every row, which costs more than sending a row of a few numbers.
+    """
+    _prepare(spark)
+    before = spark.conf.get(_BATCH_SETTING)
+    if int(spark.conf.get(_BATCH_ROWS_SETTING)) > 0:
+        spark.conf.set(_BATCH_SETTING, _ANY_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:

@@ -10,8 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cohortwise.llm import exchange, queries
+from cohortwise.llm import class_model, exchange, queries
 from cohortwise.llm.class_model import score_documents, train_class_model
+from cohortwise.llm.tasks import map_batches, narrow_rows
 from tests.llm.corpus import ODD_DOCUMENTS, documents_of, lower_ascii, read_rows, words_of
 from tests.support import assert_rows_equal, rows_of
 
@@ -137,6 +138,82 @@ def test_move_gains_equal_the_change_in_likelihood():
             assert gains[target] == pytest.approx(likelihood(moved) - likelihood(member), abs=1e-8)
 
 
+def test_a_counted_pair_takes_under_six_bytes_in_the_shuffle():
+    walk = np.random.default_rng(0).integers(0, 5000, 200_000)
+    batches = map(pa.RecordBatch.from_pydict, exchange.successor_rows([walk], 5000))
+    assert sum(batch.nbytes for batch in batches) < 6 * len(set(pairwise(walk)))
+
+
+def test_words_are_hash_joined_only_while_they_fit_in_memory(spark, model, capsys, monkeypatch):
+    def plan():
+        words = class_model._hashed_if_small(model.vocabulary)
+        spark.range(10**9).selectExpr("string(id) AS word").join(words, "word").explain()
+        return capsys.readouterr().out
+
+    assert "ShuffledHashJoin" in plan()
+    monkeypatch.setattr(class_model, "_HASH_TABLE_BYTES", 1)
+    assert "ShuffledHashJoin" not in plan()
+
+
+def test_the_limit_on_batch_bytes_returns_after_a_failure(spark, model):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    with pytest.raises(RuntimeError), narrow_rows(spark):
+        assert spark.conf.get(setting) != before
+        raise RuntimeError
+    assert spark.conf.get(setting) == before
+
+
+def test_scores_do_not_depend_on_where_bundles_and_batches_end(spark, monkeypatch):
+    # Made-up words, some frequent, some rare and some unseen, none of them in the lexicon.
+    draw = np.random.default_rng(0)
+    texts = [(n, " ".join(f"w{w}" for w in draw.zipf(1.3, n % 20))) for n in range(300)]
+    model = train_class_model(documents_of(spark, texts[:200]), 8, sweeps=1, lexicon_share=1.0)
+    expected = rows_of(score_documents(documents_of(spark, texts), model))
+    monkeypatch.setattr(class_model, "_BUNDLE_TOKENS", 200)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(setting, 3)
+    try:
+        assert_rows_equal(rows_of(score_documents(documents_of(spark, texts), model)), expected)
+    finally:
+        spark.conf.unset(setting)
+
+
+@pytest.mark.parametrize("top_key", [9, 2**62])
+def test_counts_of_any_size_are_added_and_packed_exactly(top_key):
+    keys = np.array([top_key, 0, 1, 2, 3, 4, 5, 5, top_key])
+    counts = np.array([2**40, 127, 128, -128, -129, 256, 7, -7, 1])
+    packed = exchange._pack_cells(*exchange._added([(keys, counts)]), np.array([0, 2]))
+    keys, counts, _ = exchange._unpack_cells(pa.RecordBatch.from_pydict(packed), np.int64)
+    assert keys.tolist() == [0, 1, 2, 3, 4, top_key]
+    assert counts.tolist() == [127, 128, -128, -129, 256, 2**40 + 1]
+
+
+def test_clustering_equals_exchange_on_a_full_matrix(spark):
+    items, size = 2500, 5
+    walk = np.r_[0, np.random.default_rng(0).zipf(1.4, 300_000) % items, 0]
+    counted = map_batches(
+        spark.range(1, numPartitions=1),
+        lambda batches: exchange.successor_rows((walk for _ in batches), items),
+        exchange.PARTIAL_COUNTS,
+    )
+    successors = exchange.merge_contexts(counted, items)
+    placed, bigrams = exchange.exchange_clustering(successors, items, size, sweeps=1)
+
+    counts, classes = np.zeros((items, items)), np.arange(items) % size
+    np.add.at(counts, (walk[:-1], walk[1:]), 1)
+    halves = np.ravel(spark.range(items).selectExpr("pmod(hash(int(id), 0), 2)").collect())
+    for half in range(2):
+        member = np.eye(size)[classes]
+        profiles = counts @ member, counts.T @ member, counts.diagonal()
+        gains = exchange.move_gains(member.T @ counts @ member, classes, *profiles)
+        moving = (halves == half) & (gains.max(1) > 1e-12 * counts.sum())
+        classes = np.where(moving, gains.argmax(1), classes)
+    member = np.eye(size)[classes]
+    assert dict(placed.collect()) == dict(enumerate(classes))
+    assert (bigrams == member.T @ counts @ member).all()
+
+
 def test_empty_tables(spark):
     nothing = documents_of(spark, [])
     model = train_class_model(nothing)
